@@ -12,6 +12,10 @@ from pathlib import Path
 INPUTS_LINE = re.compile(r"^-- inputs: (.+)$", re.MULTILINE)
 
 
+def statement_names() -> list[str]:
+    return sorted(_paths())
+
+
 def plain_sql(name: str) -> str:
     """The named statement, complete with all that it reads apart from the tables."""
     return with_inputs(_text(name))
@@ -34,7 +38,9 @@ def with_inputs(statement: str) -> str:
     return f"WITH {definitions}\nSELECT * FROM (\n{statement})"
 
 
+def _paths() -> dict[str, Path]:
+    return {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
+
+
 def _text(name: str) -> str:
-    for path in Path(__file__).parent.glob(f"*/sql/{name}.sql"):
-        return path.read_text(encoding="utf-8")
-    raise KeyError(f"no SQL statement is named {name}")
+    return _paths()[name].read_text(encoding="utf-8")
