@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from somnolake.operators.skew import HotKeys, salted_join
-from somnolake.storage.folders import checkpointed
+from somnolake.storage.folders import scratch_folder
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -20,18 +20,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     The columns are `node`, `component` (its component's least node) and `size`.
     """
-    edges = checkpointed(_simplified(edges))
+    keep = scratch_folder(edges.sparkSession).keep
+    edges = keep(_simplified(edges))
     passes = []
     while not passes or not edges.isEmpty():
-        # Checkpoints also put a plain shuffle under each join, which lets Spark split hub nodes.
-        leaders = checkpointed(_elect_leaders(edges, seed=len(passes)))
+        # Written steps cut the lineage, and let Spark broadcast them or split their hub nodes.
+        leaders = keep(_elect_leaders(edges, seed=len(passes)))
         passes.append(leaders)
-        edges = checkpointed(_simplified(_follow(_follow(edges, "a", leaders), "b", leaders)))
+        edges = keep(_simplified(_follow(_follow(edges, "a", leaders), "b", leaders)))
 
     labels = passes.pop()
     while passes:
         labels = _follow(passes.pop(), "leader", labels)
-    labels = checkpointed(labels)
+    labels = keep(labels)
 
     components = labels.groupBy("leader").agg(
         F.min("node").alias("component"), F.count("*").alias("size")
@@ -60,4 +61,5 @@ def _elect_leaders(edges: DataFrame, seed: int) -> DataFrame:
 def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
     """Replace the nodes in a column by their leaders, where they have one."""
     moves = leaders.select(F.col("node").alias(column), F.col("leader").alias("_moved"))
-    return rows.join(moves, column, "left").withColumn(column, F.coalesce("_moved", column)).drop("_moved")
+    moved = rows.join(moves, column, "left")
+    return moved.withColumn(column, F.coalesce("_moved", column)).drop("_moved")

@@ -2,7 +2,8 @@
 
 Adaptive execution splits a skewed join only when both sides come straight from a shuffle, which
 rules out the common lookup into an aggregate, and it never splits a window. Those two cases are
-handled here and in `timeline`. Which keys count as hot affects speed only, never results.
+handled here, in `next_day` and in `timeline`. Which keys count as hot affects speed only, never
+results.
 """
 
 from __future__ import annotations
@@ -15,18 +16,20 @@ from pyspark.sql import functions as F
 from somnolake.session import shuffle_partitions
 
 HOT_ROWS_SETTING = "spark.somnolake.hotKeyRows"
-DEFAULT_HOT_ROWS = 100_000
+DEFAULT_HOT_ROWS = 20_000
 SAMPLED_ROWS_PER_HOT_KEY = 50
 
 # A key outside the heaviest thousand holds under 0.1% of the rows and needs no splitting.
 MAX_HOT_KEYS = 1000
 
+# Parts are hashed to tasks. With several per task, chance collisions even out.
+PARTS_PER_TASK = 4
 PART = "_part"
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The values of a key column whose rows are each spread over `parts` tasks."""
+    """The values of a key column whose rows are each cut into `parts` parts."""
 
     key: str
     values: tuple
@@ -47,7 +50,8 @@ class HotKeys:
             .orderBy(F.desc("count"))
             .take(MAX_HOT_KEYS)
         )
-        return cls(key, tuple(row[key] for row in heaviest), shuffle_partitions(spark))
+        parts = PARTS_PER_TASK * shuffle_partitions(spark)
+        return cls(key, tuple(row[key] for row in heaviest), parts)
 
     def is_hot(self) -> Column:
         """Whether a row's key is hot; never null."""
@@ -57,6 +61,14 @@ class HotKeys:
             return key.isNull() | key.isin(known)
         return key.isNotNull() & key.isin(known)
 
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows of usual keys, and those of hot keys."""
+        return rows.where(~self.is_hot()), rows.where(self.is_hot())
+
+    def broadcast_rows(self, table: DataFrame) -> DataFrame:
+        """The hot keys' rows of a table with one row per key: `MAX_HOT_KEYS` at most."""
+        return F.broadcast(table.where(self.is_hot()))
+
     def scatter(self, rows: DataFrame) -> DataFrame:
         """Deal the rows of hot keys out over the parts; all other rows are in part 0.
 

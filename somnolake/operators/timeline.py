@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from somnolake.operators.frames import join_null_safe, union_all
 from somnolake.operators.layout import in_ranges
 from somnolake.operators.skew import PART, HotKeys
-from somnolake.storage.folders import checkpointed
+from somnolake.storage.folders import scratch_folder
 
 POSITION = "_position"
 
@@ -80,33 +80,25 @@ def ordinal() -> Measure:
 
 
 def along_timeline(
-    rows: DataFrame,
-    hot: HotKeys,
-    order: Sequence[Column | str],
-    measures: Mapping[str, Measure],
-    lookup: DataFrame | None = None,
+    rows: DataFrame, hot: HotKeys, order: Sequence[Column | str], measures: Mapping[str, Measure]
 ) -> DataFrame:
     """Add one column per measure, computed over the rows of each `hot.key` in `order`.
 
-    Null keys form one group. `lookup`, a table with one row per key, is left-joined while the
-    rows are still partitioned for the window, which saves shuffling them a second time.
+    Null keys form one group.
     """
     if not hot.values:
-        measured = _within_ranges(rows, Window.partitionBy(hot.key).orderBy(*order), measures)
-        return measured if lookup is None else measured.join(lookup, hot.key, "left")
+        return _within_ranges(rows, Window.partitionBy(hot.key).orderBy(*order), measures)
 
-    # Range bounds come from a sample; the checkpoint makes both uses below see the same cut.
-    cut = checkpointed(
-        in_ranges(rows.where(hot.is_hot()), [hot.key, *order], hot.parts).withColumns(
+    # Range bounds come from a sample; writing the cut makes both uses below see the same one.
+    usual, crowded = hot.split(rows)
+    cut = scratch_folder(rows.sparkSession).keep(
+        in_ranges(crowded, [hot.key, *order], hot.parts).withColumns(
             {PART: F.spark_partition_id(), POSITION: F.monotonically_increasing_id()}
         )
     )
-    uncut = rows.where(~hot.is_hot()).withColumn(PART, F.lit(0))
     range_key = [hot.key, PART]
-    window = Window.partitionBy(range_key).orderBy(*order, POSITION)
-    measured = _within_ranges(union_all([uncut, cut]), window, measures)
-    if lookup is not None:
-        measured = measured.join(hot.replicate(lookup), range_key, "left")
+    window = Window.partitionBy(range_key).orderBy(POSITION, *order)
+    measured = _within_ranges(union_all([usual.withColumn(PART, F.lit(0)), cut]), window, measures)
 
     # At most one row per hot key plus one per part, so the broadcast is bounded.
     hand_over = F.broadcast(_hand_over(cut, hot.key, measures))
@@ -171,5 +163,6 @@ def as_of_join(
     )
     time = F.desc_nulls_first("_time") if forward else F.asc_nulls_first("_time")
     measures = {into: last_known(F.col("_event"))}
-    matched = along_timeline(merged, HotKeys.find(merged, key), [time, "_is_row", "_event"], measures)
+    order = [time, "_is_row", "_event"]
+    matched = along_timeline(merged, HotKeys.find(merged, key), order, measures)
     return matched.where("_is_row").select(*rows.columns, into)

@@ -10,8 +10,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from somnolake.session import shuffle_partitions
+
 COPIES = "_copies"
-COPIES_PER_STEP = 4096
+COPIES_PER_PIECE = 4096
 
 
 def weight(rows: DataFrame) -> Column:
@@ -19,14 +21,20 @@ def weight(rows: DataFrame) -> Column:
     return F.col(COPIES) if COPIES in rows.columns else F.lit(1).cast("bigint")
 
 
+def spread_copies(rows: DataFrame) -> DataFrame:
+    """Cut heavy rows into pieces and deal them out, so that all tasks share in the copying."""
+    return _in_pieces(rows).repartition(shuffle_partitions(rows.sparkSession))
+
+
 def expand_copies(rows: DataFrame) -> DataFrame:
-    """Each row as often as its weight says, made in steps so that no large array is built."""
+    """Each row as often as its weight says, piece by piece so that no large array is built."""
     if COPIES not in rows.columns:
         return rows
-    remaining = F.explode(F.sequence(F.col(COPIES), F.lit(1), F.lit(-COPIES_PER_STEP)))
-    step = F.array_repeat(F.lit(True), F.least("_remaining", F.lit(COPIES_PER_STEP)).cast("int"))
-    return (
-        rows.withColumn("_remaining", remaining)
-        .withColumn("_copy", F.explode(step))
-        .drop(COPIES, "_remaining", "_copy")
-    )
+    copies = F.explode(F.array_repeat(F.lit(True), F.col(COPIES).cast("int")))
+    return _in_pieces(rows).withColumn(COPIES, copies).drop(COPIES)
+
+
+def _in_pieces(rows: DataFrame) -> DataFrame:
+    remaining = F.explode(F.sequence(F.col(COPIES), F.lit(1), F.lit(-COPIES_PER_PIECE)))
+    piece = F.least(COPIES, F.lit(COPIES_PER_PIECE))
+    return rows.withColumn(COPIES, remaining).withColumn(COPIES, piece)

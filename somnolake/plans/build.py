@@ -17,6 +17,8 @@ from somnolake.plans.star import Star
 from somnolake.session import side_by_side
 from somnolake.warehouse import BUILT_AT, LAYER_OF, LAYERS, Warehouse
 
+ALL_MODELS = tuple(NATURAL_IDS)
+
 # The tables of one step read only those of earlier steps, so they are built side by side.
 BUILD_STEPS = (
     ("dim_clinics",),
@@ -40,7 +42,7 @@ def published_star(warehouse: Warehouse, today: date) -> Star:
     return star
 
 
-def build(warehouse: Warehouse, today: date, models: Collection[str] = tuple(NATURAL_IDS)) -> Star:
+def build(warehouse: Warehouse, today: date, models: Collection[str] = ALL_MODELS) -> Star:
     """Publish the models, by default all eleven, each from the published ones that it reads.
 
     Every table is swapped whole, so a build that stopped can simply be run again.

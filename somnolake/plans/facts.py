@@ -1,13 +1,12 @@
 """The appointment and sleep study facts.
 
-A fact belongs in its table once per combination of matching dimension rows. Here each fact
-stays one row and carries that number as its weight (see `operators.weights`), so every join is
-many-to-one however often the dimensions repeat an id.
+A fact belongs in its table once per combination of matching dimension rows. Here a fact carries
+that number as its weight (see `operators.weights`), so every join is many-to-one however often
+the dimensions repeat an id.
 """
 
 from __future__ import annotations
 
-from math import prod
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -17,41 +16,44 @@ from somnolake.feeds import APPOINTMENTS
 from somnolake.functions import clinical
 from somnolake.functions.dates import days_between, month_start
 from somnolake.functions.text import surrogate_key
-from somnolake.operators.skew import HotKeys, salted_join
-from somnolake.operators.timeline import along_timeline, following
-from somnolake.operators.weights import COPIES
+from somnolake.operators.frames import union_all
+from somnolake.operators.next_day import next_day_by_summary, next_day_by_window
+from somnolake.operators.skew import HotKeys
+from somnolake.operators.weights import COPIES, spread_copies, weight
 
-ENTITIES = ("patient", "clinic", "clinician")
-DIMENSION_KEYS = [f"{entity}_sk" for entity in ENTITIES]
+DIMENSION_KEYS = ("patient_sk", "clinic_sk", "clinician_sk")
+
+# A patient's appointments of one day go by their other columns, never by input order.
+SAME_DAY_ORDER = tuple(
+    name for name in APPOINTMENTS.columns if name not in ("patient_id", "appointment_date")
+)
 
 
 class Dimensions(NamedTuple):
+    """The three dimensions that a fact points into."""
+
     patients: DataFrame
     clinics: DataFrame
     clinicians: DataFrame
 
 
-def with_next_appointment(
-    appointments: DataFrame, *columns: str, lookup: DataFrame | None = None
-) -> DataFrame:
-    """Add the struct `next`: these columns of the patient's following staged appointment.
+def hot_patients(*tables: DataFrame) -> HotKeys:
+    """The patient ids with too many facts, or versions that multiply them, for one task."""
+    return HotKeys.find(union_all(rows.select("patient_id") for rows in tables), "patient_id")
 
-    That one may have any clinic, type and status. Undated appointments come last, and those of
-    one day are ordered by their other columns, so the result never depends on input order.
-    """
-    tie_breakers = [name for name in APPOINTMENTS.columns if name != "appointment_date"]
-    order = [F.asc_nulls_last(name) for name in ("appointment_date", *tie_breakers)]
-    hot = HotKeys.find(appointments, "patient_id")
-    return along_timeline(appointments, hot, order, {"next": following(*columns)}, lookup)
 
+def appointment_facts(appointments: DataFrame, dimensions: Dimensions, hot: HotKeys) -> DataFrame:
+    """Weighted appointment facts: dimension keys, status flags and the wait for the next visit.
 
-def appointment_facts(appointments: DataFrame, dimensions: Dimensions) -> DataFrame:
-    """Weighted appointment facts: dimension keys, status flags and the wait for the next visit."""
-    patients = _key_lookup(dimensions.patients, "patient")
-    sequenced = with_next_appointment(appointments, "appointment_date", lookup=patients)
-    next_date = F.col("next.appointment_date")
-    gap = days_between(F.col("appointment_date"), next_date)
-    return _with_clinic_keys(sequenced, dimensions).select(
+    The next visit is the patient's following appointment, of any clinic, type and status.
+    """
+    order = "patient_id", "appointment_date", SAME_DAY_ORDER
+    usual, crowded = hot.split(appointments)
+    usual = next_day_by_window(usual, *order)
+    if hot.values:
+        crowded = next_day_by_summary(crowded, *order)
+    gap = days_between(F.col("appointment_date"), F.col("next_day"))
+    return _with_dimension_keys(usual, crowded, hot, dimensions).select(
         surrogate_key("appointment_id").alias("appointment_sk"),
         "appointment_id",
         *DIMENSION_KEYS,
@@ -62,7 +64,7 @@ def appointment_facts(appointments: DataFrame, dimensions: Dimensions) -> DataFr
         "duration_minutes",
         clinical.is_completed().alias("is_completed"),
         clinical.is_follow_up().alias("is_follow_up"),
-        next_date.alias("next_appointment_date"),
+        F.col("next_day").alias("next_appointment_date"),
         gap.alias("days_to_next_appointment"),
         clinical.within_follow_up_period(gap).alias("has_follow_up_within_30d"),
         "created_at",
@@ -70,11 +72,9 @@ def appointment_facts(appointments: DataFrame, dimensions: Dimensions) -> DataFr
     )
 
 
-def study_facts(studies: DataFrame, dimensions: Dimensions) -> DataFrame:
+def study_facts(studies: DataFrame, dimensions: Dimensions, hot: HotKeys) -> DataFrame:
     """Weighted sleep study facts: dimension keys, severity band and days until the report."""
-    patients = _key_lookup(dimensions.patients, "patient")
-    with_patient = salted_join(studies, patients, HotKeys.find(studies, "patient_id"))
-    return _with_clinic_keys(with_patient, dimensions).select(
+    return _with_dimension_keys(*hot.split(studies), hot, dimensions).select(
         surrogate_key("study_id").alias("study_sk"),
         "study_id",
         *DIMENSION_KEYS,
@@ -92,20 +92,29 @@ def study_facts(studies: DataFrame, dimensions: Dimensions) -> DataFrame:
     )
 
 
+def _with_dimension_keys(
+    usual: DataFrame, crowded: DataFrame, hot: HotKeys, dimensions: Dimensions
+) -> DataFrame:
+    """The facts of usual and of hot patients together, with their three keys and their weight."""
+    patients = _key_lookup(dimensions.patients, "patient")
+    facts = _with_key(usual, patients, "patient")
+    if hot.values:
+        crowded = _with_key(crowded, hot.broadcast_rows(patients), "patient")
+        facts = facts.unionByName(spread_copies(crowded))
+    for entity, dimension in (("clinic", dimensions.clinics), ("clinician", dimensions.clinicians)):
+        facts = _with_key(facts, _key_lookup(dimension, entity), entity)
+    return facts
+
+
 def _key_lookup(dimension: DataFrame, entity: str) -> DataFrame:
     """One row per id of a dimension, with its surrogate key and its number of rows."""
     return (
         dimension.groupBy(f"{entity}_id")
-        .agg(F.count("*").alias(f"{entity}_rows"))
+        .agg(F.count("*").alias("matches"))
         .withColumn(f"{entity}_sk", surrogate_key(f"{entity}_id"))
     )
 
 
-def _with_clinic_keys(facts: DataFrame, dimensions: Dimensions) -> DataFrame:
-    """Add the clinic's and clinician's keys, and the weight, to facts that have their patient's."""
-    matches = [F.coalesce(f"{entity}_rows", F.lit(1)) for entity in ENTITIES]
-    return (
-        facts.join(_key_lookup(dimensions.clinics, "clinic"), "clinic_id", "left")
-        .join(_key_lookup(dimensions.clinicians, "clinician"), "clinician_id", "left")
-        .withColumn(COPIES, prod(matches))
-    )
+def _with_key(facts: DataFrame, lookup: DataFrame, entity: str) -> DataFrame:
+    copies = weight(facts) * F.coalesce("matches", F.lit(1))
+    return facts.join(lookup, f"{entity}_id", "left").withColumn(COPIES, copies).drop("matches")

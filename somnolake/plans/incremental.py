@@ -32,9 +32,11 @@ class StoredMart:
         self.table = KeyedTable(root, TABLE_SCHEMAS[MART], keys=["month_date"])
 
     def read(self) -> DataFrame:
+        """The mart as of this call."""
         return self.table.read().drop(BUILT_AT)
 
     def rebuild(self, raw: TableReader) -> None:
+        """Replace every month by a full build over the raw tables."""
         self.table.replace(Star(raw)[MART].withColumn(BUILT_AT, utc_now()))
 
     def take_in(self, raw: TableReader, new: TableReader) -> None:
@@ -71,7 +73,8 @@ def reachable_months(raw: TableReader, new: TableReader) -> list[int | None]:
     followed = F.sequence(
         month_start(F.date_sub(booked, FOLLOW_UP_DAYS)), booked, F.expr("INTERVAL 1 MONTH")
     )
-    days.append(new("appointments").select(booked).distinct().select(F.explode(followed).alias("day")))
+    booked_days = new("appointments").select(booked).distinct()
+    days.append(booked_days.select(F.explode(followed).alias("day")))
     facts = union_all(
         raw(feed).select("patient_id", F.col(MART_DATES[feed]).alias("day"))
         for feed in ("appointments", "sleep_studies")

@@ -106,6 +106,7 @@ def monthly_mart(
 
 
 def in_mart_order(mart: DataFrame) -> DataFrame:
+    """Mart rows by clinic, then by month, with a clinic's undated row last."""
     return mart.orderBy("clinic_id", F.asc_nulls_last("month_date"))
 
 

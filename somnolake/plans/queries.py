@@ -17,6 +17,7 @@ from somnolake.plans.mart import in_mart_order
 from somnolake.plans.run import run_everything
 from somnolake.plans.schemas import MART
 from somnolake.plans.star import Star, read_staged
+from somnolake.session import side_by_side
 from somnolake.sources.extracts import read_extract
 from somnolake.sources.landing import read_landing_tables
 from somnolake.storage.folders import scratch_folder
@@ -82,7 +83,16 @@ def mart_clinic_monthly_metrics(spark: SparkSession, data_dir: str) -> DataFrame
 
 def mart_latest_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mart over one current row per id, which changed and re-sent rows do not inflate."""
-    return Star(lambda feed: current_rows(read_extract(spark, data_dir, feed), FEEDS[feed]))[MART]
+    scratch = scratch_folder(spark)
+
+    def current(feed: str) -> DataFrame:
+        return current_rows(read_extract(spark, data_dir, feed), FEEDS[feed])
+
+    # The facts read these more than once, so they are reduced once and written.
+    shared = ("patients", "appointments", "sleep_studies")
+    written = side_by_side(spark, lambda feed: scratch.keep(current(feed)), shared)
+    stored = dict(zip(shared, written, strict=True))
+    return Star(lambda feed: stored[feed] if feed in stored else current(feed))[MART]
 
 
 def mart_incremental_refresh(

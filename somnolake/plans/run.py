@@ -22,10 +22,12 @@ from somnolake.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 SKIPPED = "skipped"
-STEP_SCHEMA = "step string, status string, rows_ingested bigint"
+STEP_SCHEMA = "step_number int, step string, status string, rows_ingested bigint"
 
 
 class Step(NamedTuple):
+    """How one step of a run ended."""
+
     name: str
     status: str
     rows_ingested: int | None = None
@@ -39,6 +41,7 @@ class RunSummary:
 
     @property
     def succeeded(self) -> bool:
+        """Whether every load, the build and every check succeeded."""
         return self.steps[-1].status == SUCCESS
 
 
@@ -57,8 +60,9 @@ def run_everything(warehouse: Warehouse, landing: DataFrame, today: date) -> Run
     steps = [*loads, *_build_and_check(warehouse, today)]
     steps.append(Step("verdict", _overall(steps)))
 
-    rows = literal_frame(warehouse.spark, steps, STEP_SCHEMA).withColumn("finished_at", utc_now())
-    run_journal(warehouse).append(rows.hint("rebalance"))
+    numbered = [(number, *step) for number, step in enumerate(steps, start=1)]
+    rows = literal_frame(warehouse.spark, numbered, STEP_SCHEMA)
+    run_journal(warehouse).append(rows.withColumn("finished_at", utc_now()).hint("rebalance"))
     return RunSummary(tuple(steps))
 
 

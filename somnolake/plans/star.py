@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from datetime import date
-from functools import partial
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from somnolake.functions.dates import REPORTING_DAY
 from somnolake.plans.dimensions import clinic_dimension, clinician_dimension, patient_dimension
-from somnolake.plans.facts import Dimensions, appointment_facts, study_facts
+from somnolake.plans.facts import Dimensions, appointment_facts, hot_patients, study_facts
 from somnolake.plans.mart import monthly_mart
 from somnolake.plans.staging import STAGING_MODELS
 from somnolake.sources.extracts import read_extract
@@ -27,12 +27,13 @@ class Star:
     """
 
     def __init__(self, raw: TableReader, today: date = REPORTING_DAY):
-        self.raw = raw
+        self.raw = cache(raw)
         self.today = today
         self._models: dict[str, DataFrame] = {}
 
     @classmethod
     def over_extracts(cls, spark: SparkSession, data_dir: str, today: date = REPORTING_DAY) -> Star:
+        """The models with a folder's typed extracts as their raw tables."""
         return cls(partial(read_extract, spark, data_dir), today)
 
     def __getitem__(self, name: str) -> DataFrame:
@@ -53,9 +54,11 @@ class Star:
             case "dim_patients":
                 return patient_dimension(self["stg_patients"], self["dim_clinics"], self.today)
             case "fct_appointments":
-                return appointment_facts(self["stg_appointments"], self._dimensions())
+                hot = hot_patients(self.raw("appointments"), self.raw("patients"))
+                return appointment_facts(self["stg_appointments"], self._dimensions(), hot)
             case "fct_sleep_studies":
-                return study_facts(self["stg_sleep_studies"], self._dimensions())
+                hot = hot_patients(self.raw("sleep_studies"), self.raw("patients"))
+                return study_facts(self["stg_sleep_studies"], self._dimensions(), hot)
             case "mart_clinic_monthly_metrics":
                 facts = self["fct_appointments"], self["fct_sleep_studies"]
                 return monthly_mart(*facts, self["stg_billing"], self["dim_clinics"])

@@ -1,7 +1,7 @@
 """How patients move through care. All inputs are staged rows unless stated otherwise.
 
-Where a patient's events are put in order, they are first reduced to distinct days or months. The
-calendar then bounds each patient's rows, even those of a shared walk-in account.
+Wherever it is enough, a patient's events are reduced to distinct days or months before they are
+put in order. The calendar then bounds each patient's rows, even a shared walk-in account's.
 """
 
 from __future__ import annotations
@@ -21,6 +21,9 @@ from somnolake.functions.clinical import (
 from somnolake.functions.dates import day_literal, days_between, month_number, month_start
 from somnolake.functions.measures import money_sum, rate
 from somnolake.operators.frames import union_all
+from somnolake.operators.skew import HotKeys
+from somnolake.operators.timeline import along_timeline, following
+from somnolake.plans.facts import SAME_DAY_ORDER
 
 STUDY_STEP = "sleep_study"
 
@@ -35,7 +38,23 @@ FUNNEL_STEPS = {
 
 def visits(appointments: DataFrame) -> DataFrame:
     """The completed appointments that have a patient and a date."""
-    return appointments.where(is_completed() & F.isnotnull("patient_id") & F.isnotnull("appointment_date"))
+    return appointments.where(is_completed()).dropna(subset=["patient_id", "appointment_date"])
+
+
+def with_next_appointment(appointments: DataFrame) -> DataFrame:
+    """Each appointment with the date and type of its patient's following one, of any status.
+
+    The type depends on the order within a day, so a hot patient's rows are sorted in ranges.
+    """
+    shown = ["appointment_date", "appointment_type"]
+    order = [F.asc_nulls_last(name) for name in ("appointment_date", *SAME_DAY_ORDER)]
+    hot = HotKeys.find(appointments, "patient_id")
+    return along_timeline(appointments, hot, order, {"next": following(*shown)}).select(
+        "appointment_id",
+        "patient_id",
+        *shown,
+        *(F.col(f"next.{name}").alias(f"next_{name}") for name in shown),
+    )
 
 
 def follow_up_compliance(appointments: DataFrame) -> DataFrame:
@@ -91,7 +110,9 @@ def funnel(appointments: DataFrame, studies: DataFrame) -> DataFrame:
     """By month of first consult, how many patients reach each of the `FUNNEL_STEPS` in order."""
     visit_kinds = [kind for kind in FUNNEL_STEPS.values() if kind != STUDY_STEP]
     seen = appointments.where(is_completed() & F.col("appointment_type").isin(visit_kinds)).select(
-        "patient_id", F.col("appointment_type").alias("kind"), F.col("appointment_date").alias("day")
+        "patient_id",
+        F.col("appointment_type").alias("kind"),
+        F.col("appointment_date").alias("day"),
     )
     studied = studies.where(is_completed()).select(
         "patient_id", F.lit(STUDY_STEP).alias("kind"), F.col("study_date").alias("day")
@@ -104,9 +125,9 @@ def funnel(appointments: DataFrame, studies: DataFrame) -> DataFrame:
         events = events.withColumn(step, first_day.over(Window.partitionBy("patient_id")))
         in_turn = F.col("day") >= F.col(step)
 
-    first_consult = (F.col("kind") == FUNNEL_STEPS["consulted"]) & (F.col("day") == F.col("consulted"))
+    is_consult = F.col("kind") == FUNNEL_STEPS["consulted"]
     return (
-        events.where(first_consult)
+        events.where(is_consult & (F.col("day") == F.col("consulted")))
         .groupBy(month_start("consulted").alias("cohort_month"))
         .agg(*(F.count(step).alias(step) for step in FUNNEL_STEPS))
     )

@@ -16,6 +16,7 @@ def scorecard(appointments: DataFrame, studies: DataFrame) -> DataFrame:
     keys = ["clinic_id", "month_date", "clinician_id"]
     is_appointment = F.isnotnull("appointment_date")
     visit = is_appointment & is_completed()
+    booked, completed = F.count_if(is_appointment), F.count_if(visit)
     colleagues = Window.partitionBy("clinic_id", "month_date").orderBy(F.desc("visit_minutes"))
     return (
         union_all([appointments, studies])
@@ -23,11 +24,11 @@ def scorecard(appointments: DataFrame, studies: DataFrame) -> DataFrame:
         .dropna(subset=keys)
         .groupBy(keys)
         .agg(
-            F.count_if(is_appointment).alias("total_appointments"),
-            F.count_if(visit).alias("completed_appointments"),
+            booked.alias("total_appointments"),
+            completed.alias("completed_appointments"),
             F.count_if(~is_appointment & is_completed()).alias("completed_studies"),
             sum_or_zero(F.when(visit, F.col("duration_minutes"))).alias("visit_minutes"),
-            rate(F.count_if(visit), F.count_if(is_appointment)).alias("appointment_completion_rate"),
+            rate(completed, booked).alias("appointment_completion_rate"),
         )
         .withColumn("workload_rank", F.rank().over(colleagues))
     )

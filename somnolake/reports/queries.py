@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from somnolake.feeds import ACTIVITY_FEEDS, PATIENTS
 from somnolake.functions.dates import REPORTING_DAY
 from somnolake.history.current import current_bills, current_rows
-from somnolake.plans.facts import with_next_appointment
 from somnolake.plans.schemas import MART
 from somnolake.plans.staging import stage_billing, stage_patients
 from somnolake.plans.star import Star, read_staged
@@ -51,10 +50,7 @@ def rolling_clinic_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def next_appointment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each appointment with the date and type of its patient's next one."""
-    shown = ["appointment_date", "appointment_type"]
-    sequenced = with_next_appointment(read_staged(spark, data_dir, "appointments"), *shown)
-    following = [F.col(f"next.{name}").alias(f"next_{name}") for name in shown]
-    return sequenced.select("appointment_id", "patient_id", *shown, *following)
+    return care.with_next_appointment(read_staged(spark, data_dir, "appointments"))
 
 
 def patient_follow_up_compliance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +58,9 @@ def patient_follow_up_compliance(spark: SparkSession, data_dir: str) -> DataFram
     return care.follow_up_compliance(read_staged(spark, data_dir, "appointments"))
 
 
-def overdue_follow_ups(spark: SparkSession, data_dir: str, today: date = REPORTING_DAY) -> DataFrame:
+def overdue_follow_ups(
+    spark: SparkSession, data_dir: str, today: date = REPORTING_DAY
+) -> DataFrame:
     """A recall list: active patients last seen over 30 days ago who have nothing booked."""
     appointments = read_staged(spark, data_dir, "appointments")
     return care.recall_list(appointments, _current_patients(spark, data_dir), today)

@@ -82,7 +82,8 @@ def billing_gaps(appointments: DataFrame, bills: DataFrame) -> DataFrame:
     The two feeds are stacked and aggregated by id, so repeats on either side never multiply.
     """
     is_bill = F.isnotnull("billing_id")
-    billed, booked, completed = F.bool_or(is_bill), F.bool_or(~is_bill), F.count_if(is_completed()) > 0
+    billed, booked = F.bool_or(is_bill), F.bool_or(~is_bill)
+    completed = F.count_if(is_completed()) > 0
     finding = (
         F.when(completed & ~billed, "unbilled")
         .when(billed & ~booked, "unknown_appointment")

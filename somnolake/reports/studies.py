@@ -26,12 +26,12 @@ def review_lag(studies: DataFrame, appointments: DataFrame) -> DataFrame:
         "clinic_id",
         F.col("report_generated_at").cast("date").alias("report_date"),
     )
-    is_review = F.col("appointment_type") == "sleep_study_review"
-    reviews = appointments.where(is_completed() & is_review).select("patient_id", "appointment_date")
+    is_review = is_completed() & (F.col("appointment_type") == "sleep_study_review")
+    reviews = appointments.where(is_review).selectExpr("patient_id", "appointment_date AS day")
     matched = as_of_join(
-        reported, reviews, "patient_id", "report_date", "appointment_date", into="review", forward=True
+        reported, reviews, "patient_id", "report_date", "day", into="review", forward=True
     )
-    review_date = F.col("review.appointment_date")
+    review_date = F.col("review.day")
     return matched.select(
         *reported.columns,
         review_date.alias("review_date"),
@@ -54,10 +54,11 @@ def severity_by_demographics(studies: DataFrame, current_patients: DataFrame) ->
         .agg(F.count("*").alias("studies"))
     )
     age = age_in_years("date_of_birth", "study_year")
+    decade = F.when(age >= 0, age - age % 10)
     peers = Window.partitionBy("gender", "age_decade")
     return (
         per_patient.join(current_patients, "patient_id", "left")
-        .groupBy("gender", F.when(age >= 0, age - age % 10).alias("age_decade"), "severity_category")
+        .groupBy("gender", decade.alias("age_decade"), "severity_category")
         .agg(F.sum("studies").alias("studies"))
         .withColumn("share", F.col("studies") / F.sum("studies").over(peers))
     )

@@ -32,7 +32,7 @@ class Folder:
         return Folder(self.spark, files.makeQualified(path).toString())
 
     def names(self, prefix: str = "") -> list[str]:
-        """The sorted names of the entries that start with `prefix`; none if the folder is absent."""
+        """The sorted names in the folder that start with `prefix`; none if it is absent."""
         files, path = self._resolve()
         if not files.exists(path):
             return []
@@ -41,6 +41,7 @@ class Folder:
         return sorted(name for name in names if name.startswith(prefix))
 
     def create(self) -> Folder:
+        """Make the folder and its parents, unless they exist."""
         files, path = self._resolve()
         files.mkdirs(path)
         return self
@@ -89,9 +90,3 @@ def shared_folder(spark: SparkSession) -> Folder:
 def scratch_folder(spark: SparkSession) -> Folder:
     """An unused path in the shared folder, for results that are read after the job returns."""
     return shared_folder(spark) / f"somnolake-{uuid4().hex}"
-
-
-def checkpointed(rows: DataFrame) -> DataFrame:
-    """The rows with their lineage cut by a reliable checkpoint in the shared folder."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
