@@ -11,9 +11,11 @@ from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
-from somnolake.feeds import FEEDS
+from somnolake.feeds import FEEDS, INCREMENTAL_FEEDS
 from somnolake.ingestion import loader
 from somnolake.ingestion.audit import SUCCESS
+from somnolake.ingestion.backfill import backfill
+from somnolake.ingestion.raw_tables import compact
 from somnolake.plans.build import build, inventory, published_star
 from somnolake.plans.run import Step, load_steps, run_everything
 from somnolake.plans.schemas import MART
@@ -25,7 +27,7 @@ from somnolake.session import start_session
 from somnolake.sources.landing import read_drop_folder, read_landing_folder, read_landing_tables
 from somnolake.streaming.runner import DEFAULT_INTERVAL_MINUTES, read_arrivals
 from somnolake.streaming.warehouse_jobs import start_ingest, start_refresh, start_runs
-from somnolake.warehouse import Warehouse
+from somnolake.warehouse import LAYERS, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -93,6 +95,20 @@ def _ingest(spark: SparkSession, args: Namespace) -> bool:
     return _report(load_steps(loader.load_activity(warehouse, landing)))
 
 
+def _backfill(spark: SparkSession, args: Namespace) -> bool:
+    """Add the late records that the high-water marks kept out of the raw tables."""
+    entries = backfill(_warehouse(spark, args), _landing(spark, args), INCREMENTAL_FEEDS)
+    return _report(load_steps(entries))
+
+
+def _compact(spark: SparkSession, args: Namespace) -> bool:
+    """Rewrite each raw table's many small loads as one clustered batch."""
+    warehouse = _warehouse(spark, args)
+    for name in LAYERS["raw"]:
+        compact(warehouse, name)
+    return True
+
+
 def _build(spark: SparkSession, args: Namespace) -> bool:
     """Publish the staging views and rebuild the analytics tables."""
     warehouse = _warehouse(spark, args)
@@ -142,7 +158,8 @@ def _publish_roles(spark: SparkSession, args: Namespace) -> bool:
 def _export(spark: SparkSession, args: Namespace) -> bool:
     """Write a folder of masked rows for each clinic."""
     warehouse = _warehouse(spark, args)
-    print(export_by_clinic(published_star(warehouse, _today(args)), warehouse.root / "exports").path)
+    star = published_star(warehouse, _today(args))
+    print(export_by_clinic(star, warehouse.root / "exports").path)
     return True
 
 
@@ -217,6 +234,8 @@ def _parser() -> ArgumentParser:
     add("setup", _setup, warehouse)
     add("load-lists", _load_lists, warehouse, landing, layout)
     add("ingest", _ingest, warehouse, landing, layout).add_argument("--feed", choices=FEEDS)
+    add("backfill", _backfill, warehouse, landing, layout)
+    add("compact", _compact, warehouse)
     add("build", _build, warehouse)
     add("check", _check, warehouse)
     add("run", _run, warehouse, landing, layout)

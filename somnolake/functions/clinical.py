@@ -35,10 +35,12 @@ def has_status(*statuses: str) -> Column:
 
 
 def is_completed() -> Column:
+    """Whether an appointment or study took place."""
     return has_status("completed")
 
 
 def is_follow_up() -> Column:
+    """Whether an appointment is of one of the follow-up types; null if it has no type."""
     return F.col("appointment_type").isin(*FOLLOW_UP_TYPES)
 
 

@@ -12,6 +12,7 @@ REPORTING_DAY = date(2025, 1, 1)
 
 
 def day_literal(day: date) -> Column:
+    """A date, passed as text so that no time zone touches it."""
     return F.lit(day.isoformat()).cast("date")
 
 
@@ -26,10 +27,12 @@ def utc_now() -> Column:
 
 
 def month_start(day: Column | str) -> Column:
+    """The first day of a date's month."""
     return F.trunc(day, "month")
 
 
 def month_label(day: Column | str) -> Column:
+    """A date's month as text, such as 2024-01."""
     return F.date_format(day, "yyyy-MM")
 
 

@@ -33,6 +33,7 @@ def current_rows(extract: DataFrame, feed: Feed) -> DataFrame:
 
 
 def as_bills(rows: DataFrame, *, corrections: bool) -> DataFrame:
+    """Billing rows marked as original bills or as finance's corrections."""
     return rows.withColumn("is_correction", F.lit(corrections))
 
 
@@ -56,6 +57,7 @@ class CurrentTable:
 
     @classmethod
     def of_feed(cls, root: Folder, feed: Feed) -> CurrentTable:
+        """A table for the rows of a feed's typed extract."""
         return cls(root, EXTRACT_SCHEMAS[feed.name], feed.key, newest_by(feed))
 
     @classmethod
@@ -65,6 +67,7 @@ class CurrentTable:
         return cls(root, schema, BILLING.key, BILL_PRECEDENCE)
 
     def read(self) -> DataFrame:
+        """The current rows as of this call."""
         return self.table.read()
 
     def merge(self, extract: DataFrame) -> None:

@@ -88,4 +88,5 @@ def _merge_since(
 
 
 def _stored(history: DataFrame) -> DataFrame:
-    return Table(scratch_folder(history.sparkSession), history.schema.toNullable().toDDL()).replace(history)
+    table = Table(scratch_folder(history.sparkSession), history.schema.toNullable().toDDL())
+    return table.replace(history)

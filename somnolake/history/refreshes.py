@@ -36,9 +36,8 @@ def roster_history(rosters: DataFrame) -> DataFrame:
 
     Within an unbroken run of rosters, a roster's number less its rank in the run is constant.
     """
-    posts = (
-        rosters.groupBy("clinician_id", "snapshot", "delivered_at", "replaced_at")
-        .agg(F.max(F.struct("clinic_id", "specialty")).alias("post"))
+    posts = rosters.groupBy("clinician_id", "snapshot", "delivered_at", "replaced_at").agg(
+        F.max(F.struct("clinic_id", "specialty")).alias("post")
     )
     same_post = Window.partitionBy("clinician_id", "post").orderBy("snapshot")
     return (

@@ -33,8 +33,8 @@ MAX_ERROR_LENGTH = 2000
 
 def source_name() -> Column:
     """The audit trail's name for a row's `feed`."""
-    names = F.create_map(*(F.lit(name) for feed in FEEDS.values() for name in (feed.name, feed.source_name)))
-    return F.try_element_at(names, F.col("feed"))
+    pairs = [F.lit(name) for feed in FEEDS.values() for name in (feed.name, feed.source_name)]
+    return F.try_element_at(F.create_map(pairs), F.col("feed"))
 
 
 def not_yet_audited(warehouse: Warehouse, files: DataFrame) -> DataFrame:

@@ -146,15 +146,15 @@ def _replace_by_last_accepted(
     later = warehouse.read(feed.name).where(F.col("_delivered_at") > time_literal(last))
     if last and later.isEmpty():
         delivery = records.where(F.col("delivered_at") == time_literal(last))
-        warehouse.replace(feed.name, as_raw_rows(delivery.where(F.isnotnull("record_number")), feed))
+        warehouse.replace(feed.name, as_raw_rows(delivery.dropna(subset="record_number"), feed))
 
     invalid, held_back = F.isnotnull("problem"), F.col("held_back")
-    outcome = F.when(invalid, audit.INVALID).when(held_back, audit.HELD_BACK).otherwise(audit.LOADED)
+    failure = F.when(invalid, audit.INVALID).when(held_back, audit.HELD_BACK)
     reason = F.coalesce("problem", F.when(held_back, "another file of the delivery is bad"))
     return files.select(
         *FILE_COLUMNS,
         F.when(F.col("accepted"), F.col("records")).alias("rows_ingested"),
-        outcome.alias("outcome"),
+        failure.otherwise(audit.LOADED).alias("outcome"),
         reason.alias("error_message"),
     )
 

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from somnolake.feeds import Feed
-from somnolake.functions.measures import sum_or_zero
+from somnolake.functions.dates import days_between
+from somnolake.functions.measures import rate, sum_or_zero
 from somnolake.ingestion.audit import SUCCESS
 from somnolake.ingestion.raw_tables import past_mark
 from somnolake.operators.skew import HotKeys
@@ -17,7 +18,8 @@ EXTRACT_KEY = ["feed", "received_at"]
 
 def cursors(rows: DataFrame, feed: Feed) -> DataFrame:
     """The `feed`, `received_at` and `cursor` of each row of a typed extract."""
-    return rows.select(F.lit(feed.name).alias("feed"), "received_at", F.col(feed.cursor).alias("cursor"))
+    cursor = F.col(feed.cursor).alias("cursor")
+    return rows.select(F.lit(feed.name).alias("feed"), "received_at", cursor)
 
 
 def marks_before_extracts(rows: DataFrame) -> DataFrame:
@@ -48,6 +50,25 @@ def skipped_rows(rows: DataFrame, marks: DataFrame) -> DataFrame:
     )
 
 
+def lag_behind_mark(rows: DataFrame, marks: DataFrame) -> DataFrame:
+    """Per feed, how many skipped `cursors` rows each number of days of look-back would bring in.
+
+    Looking back n days means taking every cursor from the start of the nth day before the mark's
+    day. No look-back finds a row without a cursor, so those are left out.
+    """
+    cursor, mark = F.col("cursor"), F.col("mark")
+    feed = Window.partitionBy("feed")
+    recovered = F.sum("rows_skipped").over(feed.orderBy("look_back_days"))
+    return (
+        rows.join(marks, EXTRACT_KEY)
+        .where(cursor <= mark)
+        .groupBy("feed", days_between(cursor, mark).alias("look_back_days"))
+        .agg(F.count("*").alias("rows_skipped"))
+        .withColumn("rows_recovered", recovered)
+        .withColumn("share_recovered", rate(recovered, F.sum("rows_skipped").over(feed)))
+    )
+
+
 def daily_health(trail: DataFrame) -> DataFrame:
     """Attempts, failures and rows per source and day, with the last success so far."""
     succeeded = _succeeded()

@@ -8,13 +8,16 @@ from pyspark.sql import functions as F
 from somnolake import feeds
 from somnolake.functions.dates import time_literal
 from somnolake.ingestion import audit, monitoring
+from somnolake.ingestion.backfill import backfill
 from somnolake.ingestion.loader import load, load_activity, load_lists, store_new_files
 from somnolake.ingestion.raw_tables import clustered
+from somnolake.ingestion.screening import list_problems
 from somnolake.ingestion.typed_batches import offer_batches, rule_violations
 from somnolake.operators.frames import union_all
 from somnolake.session import side_by_side
 from somnolake.sources.extracts import EXTRACT_SCHEMAS, read_extract
 from somnolake.sources.landing import read_landing_tables, read_text_files, read_workbooks
+from somnolake.sources.records import read_records
 from somnolake.storage.folders import scratch_folder, shared_folder
 from somnolake.storage.tables import Table
 from somnolake.warehouse import AUDIT_TABLE, Warehouse
@@ -82,6 +85,29 @@ def ingest_resume_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def file_problems(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Everything that the source systems must put right in their files, found without loading."""
+    landing = read_landing_tables(spark, data_dir)
+    return union_all(list_problems(read_records(landing, feed)) for feed in feeds.FEEDS.values())
+
+
+def backfill_skipped_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the incremental feeds, then add the late records that the marks kept out; list those."""
+    warehouse, landing = Warehouse.scratch(spark), read_text_files(spark, data_dir)
+    load(warehouse, landing, feeds.INCREMENTAL_FEEDS)
+    backfill(warehouse, landing, feeds.INCREMENTAL_FEEDS)
+    return union_all(
+        warehouse.read(feed.name)
+        .where(F.isnull("_file_id"))
+        .select(
+            F.lit(feed.name).alias("feed"),
+            F.col(feed.key).alias("record_id"),
+            F.col(feed.cursor).alias("cursor_at"),
+        )
+        for feed in feeds.INCREMENTAL_FEEDS
+    )
+
+
 def raw_table_contract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Offer each typed extract to its raw table, and list the values that keep any of them out."""
     batches = {feed: read_extract(spark, data_dir, name) for name, feed in feeds.FEEDS.items()}
@@ -111,12 +137,12 @@ def clustered_write(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_rows_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each nightly extract's high-water mark, and the rows that it would silently skip."""
-    rows = union_all(
-        monitoring.cursors(read_extract(spark, data_dir, feed.name), feed)
-        for feed in feeds.INCREMENTAL_FEEDS
-    )
-    marks = scratch_folder(spark).keep(monitoring.marks_before_extracts(rows))
-    return monitoring.skipped_rows(rows, marks)
+    return monitoring.skipped_rows(*_cursors_and_marks(spark, data_dir))
+
+
+def look_back_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far behind its mark each feed would have to look to catch the rows that it skips."""
+    return monitoring.lag_behind_mark(*_cursors_and_marks(spark, data_dir))
 
 
 def load_health(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,6 +155,15 @@ def load_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.outages(read_extract(spark, data_dir, AUDIT_TABLE))
 
 
+def _cursors_and_marks(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The incremental feeds' cursors, and their marks, written so that Spark knows their size."""
+    rows = union_all(
+        monitoring.cursors(read_extract(spark, data_dir, feed.name), feed)
+        for feed in feeds.INCREMENTAL_FEEDS
+    )
+    return rows, scratch_folder(spark).keep(monitoring.marks_before_extracts(rows))
+
+
 def _loaded_table(landing: DataFrame, feed: feeds.Feed) -> DataFrame:
     warehouse = Warehouse.scratch(landing.sparkSession)
     load(warehouse, landing, [feed])

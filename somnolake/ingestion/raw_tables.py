@@ -1,4 +1,4 @@
-"""Writing typed rows to the raw tables, and reading their high-water marks."""
+"""Writing and compacting the raw tables, and reading their high-water marks."""
 
 from __future__ import annotations
 
@@ -7,11 +7,12 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from somnolake.feeds import Feed
+from somnolake.feeds import FEEDS, Feed
 from somnolake.functions.dates import time_literal, utc_now
 from somnolake.functions.measures import without_nan
 from somnolake.operators.layout import in_ranges
 from somnolake.storage.tables import Table
+from somnolake.warehouse import Warehouse
 
 
 def clustered(rows: DataFrame, feed: Feed) -> DataFrame:
@@ -25,7 +26,7 @@ def as_raw_rows(rows: DataFrame, feed: Feed) -> DataFrame:
     The stamps are the load time and, for rows that came from files, the file and delivery.
     """
     from_files = "file_id" in rows.columns
-    doubles = {field.name: without_nan(field.name) for field in feed.fields if field.type == "double"}
+    doubles = {name: without_nan(name) for name, kind in rows.dtypes if kind == "double"}
     stamped = rows.withColumns(doubles).select(
         *feed.columns,
         (F.col("file_id") if from_files else F.lit(None).cast("bigint")).alias("_file_id"),
@@ -35,6 +36,21 @@ def as_raw_rows(rows: DataFrame, feed: Feed) -> DataFrame:
     return clustered(stamped, feed)
 
 
+def compact(warehouse: Warehouse, name: str) -> None:
+    """Fold a raw table's batches into one, which undoes small files and restores its clustering.
+
+    Each load is clustered only within itself, so a table that is loaded often needs this now and
+    then. No load may run meanwhile.
+    """
+    feed = FEEDS.get(name)
+
+    def arrange(rows: DataFrame) -> DataFrame:
+        return clustered(rows, feed) if feed and feed.cluster_by else rows.hint("rebalance")
+
+    warehouse.table(name).compact(arrange)
+    warehouse.register(name)
+
+
 def high_water_mark(table: Table, cursor: str) -> datetime | None:
     """The greatest cursor in a table, or None if it has none.
 

@@ -1,19 +1,9 @@
--- Per extract, the mark left by earlier extracts and what it does to each row.
-WITH arrivals AS (
-    SELECT 'patients' AS feed, received_at, updated_at AS cursor_at FROM patients UNION ALL
-    SELECT 'appointments', received_at, created_at FROM appointments UNION ALL
-    SELECT 'sleep_studies', received_at, created_at FROM sleep_studies UNION ALL
-    SELECT 'clinician_notes', received_at, created_at FROM clinician_notes
-), marked AS (
-    SELECT *, (SELECT max(cursor_at) FROM arrivals AS earlier
-               WHERE earlier.feed = arrivals.feed AND earlier.received_at < arrivals.received_at
-              ) AS mark
-    FROM arrivals
-)
+-- Per extract, its mark and what that does to each row.
+-- inputs: marked_arrivals
 SELECT feed, received_at, mark, count(*) AS rows_received,
        count(*) FILTER (mark IS NULL OR cursor_at > mark) AS rows_loaded,
        count(*) FILTER (cursor_at = mark) AS skipped_equal,
        count(*) FILTER (cursor_at < mark) AS skipped_older,
        count(*) FILTER (mark IS NOT NULL AND cursor_at IS NULL) AS skipped_null
-FROM marked
+FROM marked_arrivals
 GROUP BY ALL

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from somnolake.functions.clinical import NOTE_TYPES
 from somnolake.operators.frames import literal_frame
 
-VOCABULARY_SLOTS = 1 << 16
+WORD_SLOTS = 1 << 16
 SMOOTHING = 0.1
 
 
@@ -33,7 +33,7 @@ def train(notes: DataFrame, path: str) -> bool:
     every_type = [(position, []) for position in range(len(NOTE_TYPES))]
     anchors = literal_frame(notes.sparkSession, every_type, "label bigint, words array<string>")
     stages = [
-        HashingTF(inputCol="words", outputCol="features", numFeatures=VOCABULARY_SLOTS, binary=True),
+        HashingTF(inputCol="words", outputCol="features", numFeatures=WORD_SLOTS, binary=True),
         NaiveBayes(smoothing=SMOOTHING),
     ]
     Pipeline(stages=stages).fit(examples.unionByName(anchors)).save(path)

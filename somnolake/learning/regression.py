@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import date
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +24,7 @@ class AhiFit(NamedTuple):
     per_spo2: float
 
     def estimate(self) -> Column:
+        """The fitted index of a study, floored at 0."""
         fitted = self.per_odi * F.col("odi_score") + self.per_spo2 * F.col("spo2_nadir")
         return F.greatest(fitted + self.intercept, F.lit(0.0))
 
@@ -42,11 +44,10 @@ def fit_ahi(studies: DataFrame) -> AhiFit | None:
     ).first()
     if not moments.both_vary:
         return None
-    determinant = moments.odi_odi * moments.spo2_spo2 - moments.odi_spo2**2
-    if determinant <= COLLINEARITY_TOLERANCE * moments.odi_odi * moments.spo2_spo2:
+    covariances = [[moments.odi_odi, moments.odi_spo2], [moments.odi_spo2, moments.spo2_spo2]]
+    if np.linalg.det(covariances) <= COLLINEARITY_TOLERANCE * moments.odi_odi * moments.spo2_spo2:
         return None
-    per_odi = (moments.spo2_spo2 * moments.odi_ahi - moments.odi_spo2 * moments.spo2_ahi) / determinant
-    per_spo2 = (moments.odi_odi * moments.spo2_ahi - moments.odi_spo2 * moments.odi_ahi) / determinant
+    per_odi, per_spo2 = np.linalg.solve(covariances, [moments.odi_ahi, moments.spo2_ahi]).tolist()
     return AhiFit(moments.ahi - per_odi * moments.odi - per_spo2 * moments.spo2, per_odi, per_spo2)
 
 

@@ -16,7 +16,9 @@ PLACEHOLDER_IDS = 50
 def contacts(patients: DataFrame) -> DataFrame:
     """The distinct usable emails and phone numbers of staged patients, with the birth date."""
     email, phone = F.col("email"), F.col("phone")
-    usable = F.array(F.when(email.contains("@"), email), F.when(phone.rlike("[1-9]"), digits(phone)))
+    usable = F.array(
+        F.when(email.contains("@"), email), F.when(phone.rlike("[1-9]"), digits(phone))
+    )
     return (
         patients.select("patient_id", "date_of_birth", F.explode(usable).alias("contact"))
         .where(F.isnotnull("contact"))

@@ -40,7 +40,7 @@ def read_as(warehouse: Warehouse, role: str, table: str) -> DataFrame:
 
 
 def publish_views(warehouse: Warehouse, *roles: str) -> None:
-    """Give each role a namespace, `<warehouse>_for_<role>`, with a view of each table it may see."""
+    """Give each role a namespace, `<warehouse>_for_<role>`, with views of what it may see."""
     spark = warehouse.spark
     namespaces = {role: warehouse.create_namespace(_namespace_suffix(role)) for role in roles}
     for table in LAYER_OF:

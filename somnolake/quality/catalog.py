@@ -129,4 +129,5 @@ ORPHAN_CHECKS: tuple[Relationship, ...] = tuple(
 
 
 def checks_of_kind(kind: type[Check]) -> list[Check]:
+    """Those of `CHECKS` that are of one kind."""
     return [check for check in CHECKS if isinstance(check, kind)]

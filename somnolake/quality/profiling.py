@@ -22,13 +22,13 @@ def profile_columns(rows: DataFrame) -> DataFrame:
     values = {
         name: without_nan(name) if kind == "double" else F.col(name) for name, kind in rows.dtypes
     }
-    texts = {name for name, kind in rows.dtypes if kind == "string"}
+    longest = {name: F.max(F.length(name)) for name, kind in rows.dtypes if kind == "string"}
     profiles = [
         F.struct(
             F.lit(name).alias("column_name"),
             F.count("*").alias("row_count"),
             F.count_if(value.isNull()).alias("null_count"),
-            F.max(F.length(value) if name in texts else F.lit(None).cast("int")).alias("max_length"),
+            longest.get(name, F.lit(None).cast("int")).alias("max_length"),
             F.hll_sketch_estimate(distinct_sketch(value)).alias("approx_distinct"),
         )
         for name, value in values.items()

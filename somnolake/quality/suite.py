@@ -26,6 +26,7 @@ from somnolake.warehouse import Warehouse
 
 CHECK_SCHEMA = "model string, column_name string, check_name string"
 RESULT_SCHEMA = f"{CHECK_SCHEMA}, failures bigint, passed boolean"
+JOURNAL_SCHEMA = f"checked_at timestamp_ntz, {RESULT_SCHEMA}, verdict boolean"
 
 
 class CheckReport(NamedTuple):
@@ -57,7 +58,7 @@ def failing_values(star: Star, checks: Sequence[Check]) -> DataFrame:
 
 def check_journal(warehouse: Warehouse) -> Table:
     """The results of every run of the suite, told apart by `checked_at`."""
-    return warehouse.journal("checks", f"checked_at timestamp_ntz, {RESULT_SCHEMA}, verdict boolean")
+    return warehouse.journal("checks", JOURNAL_SCHEMA)
 
 
 def check_and_record(warehouse: Warehouse, star: Star) -> CheckReport:
@@ -73,13 +74,14 @@ def _failing_evidence(star: Star, checks: Sequence[Check]) -> DataFrame:
     """One row per check, by its position in `checks`, and piece of evidence that fails it."""
     offers: dict[str, list[tuple[Column, Column, Column]]] = defaultdict(list)
     positions_by_kind = defaultdict(list)
+    weights = {model: weight(star[model]) for model in dict.fromkeys(c.model for c in checks)}
     for position, check in enumerate(checks):
-        number = F.lit(position)
+        number, value = F.lit(position), check.evidence(star.today)
         positions_by_kind[type(check)].append(position)
-        offers[check.model].append((number, check.evidence(star.today), weight(star[check.model])))
+        offers[check.model].append((number, value, weights[check.model]))
         if isinstance(check, Relationship):
             # A parent's key weighs nothing, which marks it out among the children's.
-            offers[check.parent].append((number, check.evidence(star.today), F.lit(0).cast("bigint")))
+            offers[check.parent].append((number, value, F.lit(0).cast("bigint")))
 
     evidence = union_all(_stacked(star[model], offered) for model, offered in offers.items())
     rows, has_parent = F.sum("weight"), F.min("weight") == 0

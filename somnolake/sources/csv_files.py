@@ -38,9 +38,10 @@ def csv_records(files: DataFrame, feed: Feed) -> DataFrame:
     records = headed.select("*", body).withColumns(
         {"record_number": F.col("index") + 1, "cells": _fields(F.col("line"))}
     )
+    found = F.array_size("cells")
     ragged = F.when(
-        F.array_size("cells") != F.col("width"),
-        F.format_string("record %d has %d fields, not %d", "record_number", F.size("cells"), "width"),
+        found != F.col("width"),
+        F.format_string("record %d has %d fields, not %d", "record_number", found, "width"),
     )
     return name_cells(records.withColumn("problem", F.coalesce("problem", ragged)), feed, _unquote)
 

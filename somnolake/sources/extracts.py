@@ -21,11 +21,14 @@ EXTRACT_SCHEMAS = {
     "extract_files": (
         "file_id bigint, feed string, file_name string, delivered_at timestamp_ntz, body string"
     ),
-    "billing_workbooks": "file_id bigint, file_name string, delivered_at timestamp_ntz, body binary",
+    "billing_workbooks": (
+        "file_id bigint, file_name string, delivered_at timestamp_ntz, body binary"
+    ),
 }
 
 
 def extract_path(data_dir: str, table: str) -> str:
+    """Where a table lies in a data folder, as one Parquet file or a folder of them."""
     return f"{data_dir}/{table}.parquet"
 
 

@@ -12,7 +12,7 @@ the rows it started with. A table has one writer at a time.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, Window
@@ -97,6 +97,16 @@ class Table:
             self._write(rows, version / _entry(BATCH, 1, label))
         return self.read()
 
+    def compact(self, arrange: Callable[[DataFrame], DataFrame]) -> None:
+        """Rewrite several batches as one, with the rows as `arrange` lays them out.
+
+        The newest label is kept, since a stream may yet repeat that batch, but no earlier one.
+        """
+        names = current_version(self.root).names(f"{BATCH}-")
+        if len(names) > 1:
+            labels = [label for name in names for label in name.split("-", 2)[2:]]
+            self.replace(arrange(self.read()), labels[-1] if labels else None)
+
     def _write(self, rows: DataFrame, folder: Folder) -> None:
         rows.select(self.scan([]).columns).write.parquet(folder.path)
 

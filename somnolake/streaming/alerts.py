@@ -32,9 +32,12 @@ class SevereStudyAlerts:
         self.names = clinics.groupBy("clinic_id").agg(F.min("clinic_name").alias("clinic_name"))
 
     def start(self, studies: DataFrame, every_minutes: float | None = None) -> StreamingQuery:
-        severe = stage_sleep_studies(studies).where(severity_category(F.col("ahi_score")) == "severe")
+        """Run on a stream of raw studies: at an interval, or until it is drained."""
+        is_severe = severity_category(F.col("ahi_score")) == "severe"
+        severe = stage_sleep_studies(studies).where(is_severe)
         first_seen = severe.select(RESULT_COLUMNS).dropDuplicates()
         return start_stream(first_seen, self.raise_alerts, self.root / "checkpoint", every_minutes)
 
     def raise_alerts(self, results: DataFrame, label: str) -> None:
+        """Store a batch of results never seen before, each with its clinic's name."""
         self.table.append(results.join(self.names, "clinic_id", "left"), label)

@@ -45,6 +45,7 @@ class BillingMatch:
     def start(
         self, appointments: DataFrame, billing: DataFrame, every_minutes: float | None = None
     ) -> StreamingQuery:
+        """Run on the two raw streams: at an interval, or until they are drained."""
         visits = (
             stage_appointments(appointments)
             .where(is_completed())
@@ -61,19 +62,29 @@ class BillingMatch:
         counted = arrivals.groupBy(arrivals.columns).count()
         new = self.seen.append(in_ranges(counted, ["day", "appointment_id", "billing_id"]), label)
         earlier = sorted(set(self.seen.batches()) - set(self.seen.batches(label)))
-        in_reach = near_months("day", months_present(new, "day"), MAX_DAYS_TO_BILL, MAX_DAYS_TO_BILL)
+        months = months_present(new, "day")
+        in_reach = near_months("day", months, MAX_DAYS_TO_BILL, MAX_DAYS_TO_BILL)
         old = self.seen.scan(earlier).where(in_reach)
         pairs = _pairs(new, old.unionByName(new)).unionByName(_pairs(old, new))
         self.table.append(expand_copies(pairs), label)
 
 
 def _pairs(visits_among: DataFrame, bills_among: DataFrame) -> DataFrame:
-    visits = visits_among.where(F.isnull("billing_id")).selectExpr(
-        "appointment_id", "clinic_id", "day AS appointment_date", "count AS visits"
+    """Weighted matches. Rows meet by id and 30-day period, so a hot id's far-apart rows never do.
+
+    A visit's bills fall in its own period or the next.
+    """
+    period = F.floor(F.unix_date("day") / MAX_DAYS_TO_BILL)
+    visits = visits_among.where(F.isnull("billing_id")).select(
+        "appointment_id",
+        "clinic_id",
+        F.col("day").alias("appointment_date"),
+        F.col("count").alias("visits"),
+        F.explode(F.array(period, period + 1)).alias("period"),
     )
     bills = bills_among.where(F.isnotnull("billing_id")).drop("clinic_id")
     return (
-        visits.join(bills, "appointment_id")
+        visits.join(bills.withColumn("period", period), ["appointment_id", "period"])
         .withColumn("days_to_bill", days_between(F.col("appointment_date"), F.col("day")))
         .where(F.col("days_to_bill").between(0, MAX_DAYS_TO_BILL))
         .withColumn(COPIES, F.col("visits") * F.col("count"))

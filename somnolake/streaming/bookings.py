@@ -29,7 +29,10 @@ def daily_counts(appointments: DataFrame) -> DataFrame:
         .groupBy(KEYS)
         .agg(
             F.count("*").alias("total_appointments"),
-            *(F.count_if(has_status(name)).alias(f"{name}_appointments") for name in COUNTED_STATUSES),
+            *(
+                F.count_if(has_status(status)).alias(f"{status}_appointments")
+                for status in COUNTED_STATUSES
+            ),
             F.sum("duration_minutes").alias("booked_minutes"),
         )
     )
@@ -43,5 +46,6 @@ class DailyBookings:
         self.table = KeyedTable(root / "daily_bookings", SCHEMA, KEYS)
 
     def start(self, appointments: DataFrame, every_minutes: float | None = None) -> StreamingQuery:
+        """Run on a stream of raw appointments: at an interval, or until it is drained."""
         counts, checkpoint = daily_counts(appointments), self.root / "checkpoint"
         return start_stream(counts, self.table.upsert, checkpoint, every_minutes, "update")

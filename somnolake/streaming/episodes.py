@@ -46,6 +46,7 @@ class CareEpisodes:
         self.table = KeyedTable(root / "episodes", SCHEMA, ["patient_id"])
 
     def start(self, appointments: DataFrame, every_minutes: float | None = None) -> StreamingQuery:
+        """Run on a stream of raw appointments: at an interval, or until it is drained."""
         seen = visits(stage_appointments(appointments)).select("patient_id", "appointment_date")
         return start_stream(seen, self.take_in, self.root / "checkpoint", every_minutes)
 

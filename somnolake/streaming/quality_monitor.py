@@ -31,6 +31,7 @@ class QualityMonitor:
         self.parents = {"patient": patients, "clinic": clinics}
 
     def start(self, appointments: DataFrame, every_minutes: float | None = None) -> StreamingQuery:
+        """Run on a stream of raw appointments: at an interval, or until it is drained."""
         flagged = appointments.select(
             "received_at",
             "patient_id",
@@ -49,8 +50,8 @@ class QualityMonitor:
         )
         orphans = [self._orphans(flagged, entity) for entity in self.parents]
         parts = union_all([self.table.rows_for(flagged), own_faults, *orphans])
-        totals = parts.groupBy("received_at").agg(*(sum_or_zero(name).alias(name) for name in COUNTS))
-        self.table.upsert(totals, label)
+        totals = [sum_or_zero(name).alias(name) for name in COUNTS]
+        self.table.upsert(parts.groupBy("received_at").agg(*totals), label)
 
     def _orphans(self, flagged: DataFrame, entity: str) -> DataFrame:
         """Rows are counted before the lookup, so a hot id is one row per extract."""

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from somnolake.feeds import APPOINTMENTS, FEEDS, INCREMENTAL_FEEDS
 from somnolake.functions.dates import REPORTING_DAY
 from somnolake.operators.frames import union_all
+from somnolake.plans.build import build
 from somnolake.plans.mart import in_mart_order
 from somnolake.plans.schemas import MART
 from somnolake.sources.extracts import read_extract
@@ -52,7 +53,9 @@ def stream_refresh(spark: SparkSession, data_dir: str, today: date = REPORTING_D
     """Stream appointments into a warehouse, rebuilding and checking it per batch; show the mart."""
     static_feeds = [name for name in FEEDS if name != APPOINTMENTS.name]
     warehouse = Warehouse.over_extracts(spark, data_dir, static_feeds)
-    replay(_extracts(spark, data_dir, "appointments"), partial(start_refresh, warehouse, today=today))
+    start = partial(start_refresh, warehouse, today=today)
+    if not replay(_extracts(spark, data_dir, "appointments"), start):
+        build(warehouse, today)
     return in_mart_order(warehouse.read(MART).drop(BUILT_AT))
 
 

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from datetime import datetime
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,31 +25,34 @@ def replay(
     arrival: str = "received_at",
     periods: int = REPLAY_PERIODS,
     read: Callable[..., DataFrame] = read_arrivals,
-) -> None:
+) -> bool:
     """Feed tables to a job in the order of their `arrival` times, which must not be null.
 
     `start` takes one stream per table and runs until they are drained. The time span is cut into
     equal periods; after each period's rows are put in the inboxes, the job is started anew from
-    its checkpoint, as a scheduled run would be.
+    its checkpoint, as a scheduled run would be. Returns False if there was nothing to feed.
     """
     spark = tables[0].sparkSession
+    times = union_all(rows.select(arrival) for rows in tables)
+    first, last = times.agg(F.min(arrival), F.max(arrival)).first()
+    if first is None:
+        return False
+
     with shared_folder(spark).work_folder() as work:
         inboxes = [
             Table(work / f"inbox{number}", rows.schema.toNullable().toDDL())
             for number, rows in enumerate(tables)
         ]
         streams = [read(spark, inbox.location().path, inbox.schema) for inbox in inboxes]
-        for in_period in _periods(tables, arrival, periods):
+        for in_period in _periods(arrival, first, last, periods):
             for inbox, rows in zip(inboxes, tables, strict=True):
                 inbox.append(rows.where(in_period))
             start(*streams).awaitTermination()
+    return True
 
 
-def _periods(tables: Sequence[DataFrame], arrival: str, periods: int) -> list[Column]:
-    times = union_all(rows.select(arrival) for rows in tables)
-    first, last = times.agg(F.min(arrival), F.max(arrival)).first()
-    if first is None:
-        return []
+def _periods(arrival: str, first: datetime, last: datetime, periods: int) -> list[Column]:
+    """One filter per period. The last period has no end, so that it takes `last` itself."""
     starts = [first + (last - first) * number / periods for number in range(periods)]
     begun = [F.col(arrival) >= time_literal(start) for start in starts]
-    return [this & ~following for this, following in zip(begun, [*begun[1:], F.lit(False)], strict=True)]
+    return [this & ~following for this, following in pairwise([*begun, F.lit(False)])]

@@ -9,15 +9,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from somnolake.feeds import APPOINTMENTS, INCREMENTAL_FEEDS, Feed
+from somnolake.feeds import APPOINTMENTS, FEEDS, INCREMENTAL_FEEDS, Feed
+from somnolake.ingestion.audit import not_yet_audited
 from somnolake.ingestion.loader import load
 from somnolake.ingestion.raw_tables import as_raw_rows
-from somnolake.plans.build import build
+from somnolake.plans.build import ALL_MODELS, build
 from somnolake.plans.run import run_everything
 from somnolake.plans.schemas import MART
 from somnolake.quality.suite import check_and_record
+from somnolake.sources.landing import FILE_COLUMNS
 from somnolake.streaming.runner import start_stream
-from somnolake.warehouse import LAYERS, Warehouse
+from somnolake.warehouse import Warehouse
 
 CHECKPOINTS = "checkpoints"
 READERS_OF_APPOINTMENTS = ("fct_appointments", MART)
@@ -33,9 +35,13 @@ def start_ingest(
 
     The loader skips what is audited and resumes what is not, so a repeated batch does no harm.
     """
+
+    def ingest(new: DataFrame, label: str) -> None:
+        load(warehouse, new, feeds)
+        _require_audited(warehouse, new)
+
     wanted = files.where(F.col("feed").isin([feed.name for feed in feeds]))
-    checkpoint = warehouse.root / CHECKPOINTS / "ingest"
-    return start_stream(wanted, lambda new, _: load(warehouse, new, feeds), checkpoint, every_minutes)
+    return start_stream(wanted, ingest, warehouse.root / CHECKPOINTS / "ingest", every_minutes)
 
 
 def start_runs(
@@ -48,8 +54,10 @@ def start_runs(
 
     def run(new: DataFrame, label: str) -> None:
         run_everything(warehouse, new, today or date.today())
+        _require_audited(warehouse, new)
 
-    return start_stream(files, run, warehouse.root / CHECKPOINTS / "runs", every_minutes)
+    wanted = files.where(F.col("feed").isin(*FEEDS))
+    return start_stream(wanted, run, warehouse.root / CHECKPOINTS / "runs", every_minutes)
 
 
 def start_refresh(
@@ -61,16 +69,23 @@ def start_refresh(
     """Append a stream of typed appointments, however late, and keep the mart and verdict current.
 
     A new appointment can change the follow-up flag of an earlier one anywhere, so the two tables
-    that read appointments are rebuilt per batch. The others are built once, if they never were.
-    Failing checks are recorded and stop nothing.
+    that read appointments are rebuilt per batch. The others are built only if there is no mart
+    yet. Failing checks are recorded and stop nothing.
     """
-    unbuilt = [name for name in LAYERS["analytics"] if not warehouse.table(name).batches()]
-    if unbuilt:
-        build(warehouse, today or date.today(), [*LAYERS["staging"], *unbuilt])
 
     def refresh(new: DataFrame, label: str) -> None:
         warehouse.append(APPOINTMENTS.name, as_raw_rows(new, APPOINTMENTS), label)
-        check_and_record(warehouse, build(warehouse, today or date.today(), READERS_OF_APPOINTMENTS))
+        models = READERS_OF_APPOINTMENTS if warehouse.table(MART).batches() else ALL_MODELS
+        check_and_record(warehouse, build(warehouse, today or date.today(), models))
 
     checkpoint = warehouse.root / CHECKPOINTS / "refresh"
     return start_stream(appointments, refresh, checkpoint, every_minutes)
+
+
+def _require_audited(warehouse: Warehouse, files: DataFrame) -> None:
+    """Fail the batch if an error, such as a full disk, left files neither loaded nor rejected.
+
+    A stream offers a file only once, unless the file's batch fails and is tried again.
+    """
+    if not not_yet_audited(warehouse, files.select(FILE_COLUMNS)).isEmpty():
+        raise RuntimeError("some files could not be stored; start the job again to retry them")

@@ -17,10 +17,11 @@ from somnolake.storage.tables import Table
 AUDIT_TABLE = "ingestion_log"
 BUILT_AT = "built_at"
 LOAD_STAMPS = "_file_id bigint, _delivered_at timestamp_ntz, _ingested_at timestamp_ntz"
+FILE_OUTCOME = "file_id bigint, delivered_at timestamp_ntz, outcome string"
 
 RAW_SCHEMAS = {
     **{name: f"{feed.schema}, {LOAD_STAMPS}" for name, feed in FEEDS.items()},
-    AUDIT_TABLE: f"{LOAD_HISTORY_SCHEMA}, file_id bigint, delivered_at timestamp_ntz, outcome string",
+    AUDIT_TABLE: f"{LOAD_HISTORY_SCHEMA}, {FILE_OUTCOME}",
 }
 TABLE_SCHEMAS = {
     **RAW_SCHEMAS,
@@ -104,11 +105,13 @@ class Warehouse:
         return self.table(name).read()
 
     def append(self, name: str, rows: DataFrame, label: str | None = None) -> DataFrame:
+        """`Table.append`, after which the catalog shows the new rows too."""
         stored = self.table(name).append(rows, label)
         self.register(name)
         return stored
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
+        """`Table.replace`, after which the catalog shows only the new rows."""
         stored = self.table(name).replace(rows)
         self.register(name)
         return stored
