@@ -25,7 +25,7 @@ class Loaded:
 
     tables: dict[str, list[dict]] = field(default_factory=lambda: defaultdict(list))
     files: list[dict] = field(default_factory=list)
-    refreshes: dict[str, dict[datetime, list[dict]]] = field(default_factory=lambda: defaultdict(dict))
+    refreshes: dict[str, dict[datetime, list]] = field(default_factory=lambda: defaultdict(dict))
 
 
 def delivered_files(data_dir: str) -> list[dict]:
@@ -77,10 +77,8 @@ def parse(file: dict, feed: Feed) -> list[dict] | None:
                 return None
             pairs = [zip(names, row, strict=True) for row in rows]
             records = [{k: v for k, v in row if v not in NULL_TOKENS} for row in pairs]
-        return [
-            {f.name: _typed(record.get(f.name), f) for f in feed.fields} | {"file_id": file["file_id"]}
-            for record in records
-        ]
+        typed = [{f.name: _typed(record.get(f.name), f) for f in feed.fields} for record in records]
+        return [{**record, "file_id": file["file_id"]} for record in typed]
     except (ValueError, KeyError, csv.Error, BadZipFile):
         return None
 

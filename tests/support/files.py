@@ -96,7 +96,8 @@ def arrow_table(table: str, records: Sequence[Mapping]) -> pa.Table:
     """Rows of a typed extract. Columns that a record leaves out are null."""
     columns = [column.split() for column in EXTRACT_SCHEMAS[table].split(",")]
     schema = pa.schema([(name, ARROW_TYPES[kind]) for name, kind in columns])
-    return pa.Table.from_pylist([{"received_at": datetime(2024, 1, 1), **r} for r in records], schema)
+    received = [{"received_at": datetime(2024, 1, 1), **record} for record in records]
+    return pa.Table.from_pylist(received, schema)
 
 
 def extract_of(spark: SparkSession, table: str, *records: Mapping) -> DataFrame:

@@ -18,6 +18,7 @@ ODD_DAYS = [None, date(1970, 1, 1), date(2023, 5, 31), date(2025, 1, 2), date(20
 TIMES = [datetime(day.year, day.month, day.day, hour) for day in DAYS for hour in (0, 23)]
 ARRIVALS = [datetime(2024, month, 1, hour) for month in (3, 6, 7, 11, 12) for hour in (0, 2)]
 NAMES = ["Ana", " ana ", "Anna", "ÁNA", "Bo", 'Bo "B"', "Li\n", "李", "Zoë 😴", "", None, "n" * 51]
+BIRTH_DATES = [date(1900, 1, 1), date(1984, 12, 31), date(1985, 1, 1), date(2030, 1, 1), None]
 SCORES = [None, math.nan, -1.0, 0.0, 4.9, 5.0, 14.9, 15.0, 29.9, 30.0, 61.5, 999.9]
 
 VALUES = {
@@ -34,7 +35,7 @@ VALUES = {
     "first_name": NAMES,
     "last_name": ["Lee", "lee", "Leé", "Le", "Leeds", None],
     "specialty": ["Sleep", " Sleep", "Lungs", None],
-    "date_of_birth": [date(1900, 1, 1), date(1984, 12, 31), date(1985, 1, 1), date(2030, 1, 1), None],
+    "date_of_birth": BIRTH_DATES,
     "gender": ["M", " f ", "Other", "x", "", "F\t", None],
     "email": [f" User{n}@Example.org" for n in range(20)] + ["user1@example.org", "none", "", None],
     "phone": [f"(555) 010-{n}" for n in range(20)] + ["555.0101", "000-0000", "n/a", None],
@@ -131,7 +132,8 @@ def _delivery(random: Random, feed: Feed, number: int) -> list[bytes]:
     """Up to three files. Cursors drift upwards from one delivery to the next, with an overlap."""
     bodies = []
     for _ in range(random.choice([1, 1, 2] if feed in LISTS else [0, 2, 2, 3, 3])):
-        records = [row for row in _rows(random, feed, random.choice([0, 24, 40])) if _fits(row, feed)]
+        rows = _rows(random, feed, random.choice([0, 24, 40]))
+        records = [row for row in rows if _fits(row, feed)]
         for record in records if feed.cursor else []:
             record[feed.cursor] = random.choice([*TIMES[: 6 + 3 * number], None])
         if records and random.random() < 0.08:
@@ -165,7 +167,8 @@ def _file(random: Random, feed: Feed, records: list[dict]) -> bytes:
     rows = [[spelled(record[column]) for column in columns] for record in records]
     if feed.file_format == "json":
         objects = [dict(zip(columns, row, strict=True), notes="") for row in rows]
-        return json_file(*objects, indent=random.choice([None, 2]), ensure_ascii=random.random() < 0.5)
+        indent = random.choice([None, 2])
+        return json_file(*objects, indent=indent, ensure_ascii=random.random() < 0.5)
     header = [random.choice([column, column.upper()]) for column in columns]
     if feed.file_format == "csv":
         return random.choice([b"", b"\xef\xbb\xbf"]) + csv_file(header, *rows)

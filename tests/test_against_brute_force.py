@@ -61,6 +61,25 @@ def test_audit_after_a_resumed_load(spark, data_dir, loaded):
     assert_same_rows(actual, expected)
 
 
+def test_exactly_the_bad_files_have_problems(spark, data_dir, loaded):
+    bad_files = {(file["feed"], file["file_id"]) for file in loaded.files if not file["good"]}
+    problems = ingestion.file_problems(spark, data_dir).collect()
+    assert bad_files
+    assert {(row.feed, row.file_id) for row in problems} == bad_files
+
+
+def test_backfilled_records(spark, data_dir, loaded):
+    expected = []
+    for feed in INCREMENTAL_FEEDS:
+        stored = {(row[feed.key], row[feed.cursor]) for row in loaded.tables[feed.name]}
+        files = [file for file in loaded.files if file["good"] and file["feed"] == feed.name]
+        columns = [feed.key, feed.cursor, *feed.columns]
+        delivered = {tuple(row) for file in files for row in values(file["records"], columns)}
+        expected += [(feed.name, *row[:2]) for row in delivered if row[:2] not in stored]
+    assert expected
+    assert_same_rows(ingestion.backfill_skipped_records(spark, data_dir), expected)
+
+
 def test_streamed_records(spark, data_dir, loaded):
     expected = [
         (feed.name, row[feed.key], row["patient_id"], row[feed.cursor], row["file_id"])
@@ -112,13 +131,14 @@ def test_clinician_history(spark, data_dir, loaded):
 
     expected, open_periods = [], {}
     for at, records in loaded.refreshes[CLINICIANS.name].items():
-        listed = sorted(values(records, ["clinician_id", "clinic_id", "specialty"]), key=null_lowest)
-        posts = {person: post for person, *post in listed}
+        listed = values(records, ["clinician_id", "clinic_id", "specialty"])
+        posts = {person: post for person, *post in sorted(listed, key=null_lowest)}
         for person, (since, post) in list(open_periods.items()):
             if posts.get(person) != post:
                 expected.append((person, since, at, *post, False))
                 del open_periods[person]
         for person, post in posts.items():
             open_periods.setdefault(person, (at, post))
-    expected += [(person, since, None, *post, True) for person, (since, post) in open_periods.items()]
+    for person, (since, post) in open_periods.items():
+        expected.append((person, since, None, *post, True))
     assert_same_rows(history.clinician_history(spark, data_dir), expected)

@@ -14,13 +14,17 @@ from somnolake.streaming import queries as streaming
 from tests.support.brute_force import load_one_by_one
 from tests.support.compare import assert_matches_sql, open_duckdb
 from tests.support.files import write_data_folder
+from tests.support.plans import assert_scalable
 
 QUERIES = ready_made_queries()
+STATED = sorted(set(QUERIES) & set(statement_names()))
 
 
-@pytest.mark.parametrize("name", sorted(set(QUERIES) & set(statement_names())))
-def test_query_matches_its_statement(spark, data_dir, database, name):
-    assert_matches_sql(QUERIES[name](spark, data_dir), database, plain_sql(name))
+@pytest.mark.parametrize("name", STATED)
+def test_query_matches_its_statement_by_a_plan_that_scales(spark, data_dir, database, name):
+    result = QUERIES[name](spark, data_dir)
+    assert_scalable(result)
+    assert_matches_sql(result, database, plain_sql(name))
 
 
 def test_streamed_mart_equals_the_batch_mart(spark, data_dir, database):
