@@ -31,24 +31,25 @@ def csv_records(files: DataFrame, feed: Feed) -> DataFrame:
     )
     broken_quote = ~F.try_element_at(lines, F.lit(-1)).rlike(rf"\A{RECORD}\z")
     problem = F.when(~F.col("is_text"), "not UTF-8 text").when(broken_quote, "a quote is unmatched")
-    header = F.transform(_fields(F.get(lines, 0)), _unquote)
+    header = _cells(F.get(lines, 0))
     headed = read_header(cut.withColumns({"header": header, "problem": problem}), feed)
 
     body = F.posexplode_outer(F.slice(lines, 2, F.size(lines))).alias("index", "line")
     records = headed.select("*", body).withColumns(
-        {"record_number": F.col("index") + 1, "cells": _fields(F.col("line"))}
+        {"record_number": F.col("index") + 1, "cells": _cells(F.col("line"))}
     )
     found = F.array_size("cells")
     ragged = F.when(
         found != F.col("width"),
         F.format_string("record %d has %d fields, not %d", "record_number", found, "width"),
     )
-    return name_cells(records.withColumn("problem", F.coalesce("problem", ragged)), feed, _unquote)
+    return name_cells(records.withColumn("problem", F.coalesce("problem", ragged)), feed)
 
 
-def _fields(line: Column) -> Column:
-    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(rf"\G({FIELD}),"))
-    return F.when(line.contains('"'), quoted).otherwise(F.split(line, ","))
+def _cells(line: Column) -> Column:
+    """A record's values. Most lines have no quotes, and a plain split does for those."""
+    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(rf"\G({FIELD}),"))
+    return F.when(line.contains('"'), F.transform(fields, _unquote)).otherwise(F.split(line, ","))
 
 
 def _unquote(field: Column) -> Column:

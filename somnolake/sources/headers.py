@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from somnolake.feeds import Feed
@@ -36,20 +34,12 @@ def read_header(files: DataFrame, feed: Feed) -> DataFrame:
     )
 
 
-def name_cells(
-    records: DataFrame, feed: Feed, unescape: Callable[[Column], Column] | None = None
-) -> DataFrame:
+def name_cells(records: DataFrame, feed: Feed) -> DataFrame:
     """Turn each record's array `cells` into the feed's columns, as text or null."""
-    named = records.selectExpr(
+    values = F.transform("cells", lambda cell: F.when(~cell.isin(*NULL_TOKENS), cell))
+    return records.withColumn("cells", values).selectExpr(
         *FILE_COLUMNS,
         "record_number",
         "problem",
         *(f"get(cells, positions[{index}]) AS {name}" for index, name in enumerate(feed.columns)),
     )
-    columns = {name: F.col(name) for name in feed.columns}
-    if unescape:
-        named = named.withColumns({name: unescape(cell) for name, cell in columns.items()})
-    null_tokens = F.lit(list(NULL_TOKENS))
-    return named.withColumns(
-        {name: F.when(~F.array_contains(null_tokens, cell), cell) for name, cell in columns.items()}
-    )

@@ -37,8 +37,10 @@ def workbook_records(files: DataFrame, feed: Feed, sheet: str = BILLING_SHEET) -
         .mapInArrow(partial(xlsx.sheet_chunks, sheet=sheet), f"{described}, {xlsx.CHUNK_SCHEMA}")
     )
     unnamed = F.when(F.array_size("cells") > F.col("width"), "a value has no column name")
+    # A blank sheet has no records, and so needs no header.
+    header = F.when(F.array_size("header") == 0, F.lit(feed.columns)).otherwise(F.col("header"))
     records = (
-        read_header(chunks, feed)
+        read_header(chunks.withColumn("header", header), feed)
         .select("*", F.posexplode_outer("rows").alias("index", "cells"))
         .withColumn("record_number", F.col("rows_before") + F.col("index") + 1)
         .withColumn("problem", F.coalesce("problem", unnamed))

@@ -10,10 +10,10 @@ import posixpath
 import re
 import zlib
 from collections.abc import Iterable, Iterator
-from functools import reduce
+from functools import cache, reduce
 from io import BytesIO
 from itertools import islice
-from xml.etree.ElementTree import Element, ParseError, iterparse
+from xml.etree.ElementTree import Element, ParseError, TreeBuilder, XMLParser
 from zipfile import BadZipFile, ZipFile
 
 import pyarrow as pa
@@ -31,6 +31,7 @@ CHUNK_FIELDS = [
 UNREADABLE = (BadZipFile, ParseError, zlib.error, EOFError, LookupError, RuntimeError, ValueError)
 ESCAPED_CHARACTER = re.compile("_x(00[0-9A-Fa-f]{2})_")
 MAX_COLUMNS = 16_384
+BLOCK_BYTES = 16_384
 
 
 def sheet_chunks(batches: Iterable[pa.RecordBatch], sheet: str) -> Iterator[pa.RecordBatch]:
@@ -47,16 +48,14 @@ def sheet_rows(workbook: bytes, sheet: str) -> Iterator[list[str]]:
     """The sheet's rows that are not blank, each up to its last filled cell."""
     with ZipFile(BytesIO(workbook)) as archive:
         sheet_part, shared_parts = _find_parts(archive, sheet)
-        shared = [_text(item) for part in shared_parts for item in _elements(archive, part, "si")]
-        positions: dict[str, int] = {}
-        for row in _elements(archive, sheet_part, "row"):
+        shared = [_text(item) for part in shared_parts for item in _children(archive, part, "sst")]
+        position_of = cache(_column_position)
+        for row in _children(archive, sheet_part, "sheetData"):
             texts = {}
             position = -1
             for cell in row:
                 letters = cell.get("r", "").rstrip("0123456789")
-                if letters not in positions:
-                    positions[letters] = _column_position(letters)
-                position = positions[letters] if letters else position + 1
+                position = position_of(letters) if letters else position + 1
                 if text := _cell_text(cell, shared):
                     texts[position] = text
             if texts:
@@ -79,26 +78,34 @@ def _chunks(workbook: bytes, sheet: str) -> Iterator[dict]:
 def _find_parts(archive: ZipFile, sheet: str) -> tuple[str, list[str]]:
     """The archive members that hold the named sheet and the shared strings."""
     parts, shared_parts = {}, []
-    for link in _elements(archive, "xl/_rels/workbook.xml.rels", "Relationship"):
+    for link in _children(archive, "xl/_rels/workbook.xml.rels", "Relationships"):
         part = posixpath.normpath(posixpath.join("/xl", link.attrib["Target"])).lstrip("/")
         parts[link.get("Id")] = part
         if link.get("Type", "").endswith("/sharedStrings"):
             shared_parts.append(part)
-    for entry in _elements(archive, "xl/workbook.xml", "sheet"):
+    for entry in _children(archive, "xl/workbook.xml", "sheets"):
         if entry.get("name") == sheet:
             link_ids = [value for name, value in entry.items() if name.endswith("}id")]
             return parts[link_ids[0]], shared_parts
     raise LookupError(f"no sheet is named {sheet}")
 
 
-def _elements(archive: ZipFile, part: str, tag: str) -> Iterator[Element]:
-    """Stream a member's elements with this local name, freeing each after its turn."""
-    suffix = "}" + tag
+def _children(archive: ZipFile, part: str, tag: str) -> Iterator[Element]:
+    """Stream the children of a member's element with this local name, freeing them in turn.
+
+    The tree is built block by block, which is much faster than `iterparse`'s event per element.
+    """
+    builder = TreeBuilder()
+    document, parser = builder.start("document", {}), XMLParser(target=builder)
+    path = f".//{{*}}{tag}"
     with archive.open(part) as stream:
-        for _, element in iterparse(stream):
-            if element.tag.endswith(suffix):
-                yield element
-                element.clear()
+        while block := stream.read(BLOCK_BYTES):
+            parser.feed(block)
+            if (parent := document.find(path)) is not None:
+                yield from parent[:-1]
+                del parent[:-1]
+    parser.close()
+    yield from document.iterfind(f"{path}/*")
 
 
 def _column_position(letters: str) -> int:
@@ -125,7 +132,11 @@ def _text(item: Element) -> str:
     text = ""
     for child in item:
         if child.tag.endswith("}t") and child.text:
-            text += ESCAPED_CHARACTER.sub(lambda match: chr(int(match[1], 16)), child.text)
+            text += _unescaped(child.text) if "_x" in child.text else child.text
         elif child.tag.endswith("}r"):
             text += _text(child)
     return text
+
+
+def _unescaped(text: str) -> str:
+    return ESCAPED_CHARACTER.sub(lambda match: chr(int(match[1], 16)), text)

@@ -125,6 +125,11 @@ def test_formatted_runs_escapes_formulas_and_cells_without_a_place():
     assert list(rows) == [["a\rb", "", "2"]]
 
 
+def test_a_blank_sheet_is_empty_not_bad(spark):
+    [row] = records(spark, BILLING, workbook_file({"Billing": []}))
+    assert (row.record_number, row.problem) == (None, None)
+
+
 def test_bad_workbooks(spark):
     def workbook(*rows):
         return workbook_file({"Billing": [["billing_id", "amount"], *rows]})
