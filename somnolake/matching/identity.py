@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from somnolake.functions.text import digits
 from somnolake.operators.components import connected_components
+from somnolake.operators.skew import HotKeys, salted_join
 from somnolake.storage.folders import scratch_folder
 
 # An email or phone that more ids than this hold is a placeholder, such as the front desk's.
@@ -38,10 +39,9 @@ def identity_clusters(patients: DataFrame, placeholder_ids: int = PLACEHOLDER_ID
     shared = scratch.keep(holders.where(F.col("ids").between(2, placeholder_ids)).select("contact"))
 
     least_holder = F.min("patient_id").over(Window.partitionBy("contact", "date_of_birth"))
-    links = (
-        held.where(F.isnotnull("date_of_birth"))
-        .join(shared, "contact", "semi")
-        .select(F.col("patient_id").alias("a"), least_holder.alias("b"))
+    dated = held.where(F.isnotnull("date_of_birth"))
+    links = salted_join(dated, shared, HotKeys.find(dated, "contact"), "semi").select(
+        F.col("patient_id").alias("a"), least_holder.alias("b")
     )
     clusters = connected_components(links).withColumnRenamed("node", "patient_id")
     return (

@@ -44,7 +44,8 @@ def near_texts(
         # Texts whose rest is no longer than the edits allowed are all near: nothing to split.
         sizes = shorter.where(F.length("rest") > max_edits).groupBy("bucket").count()
         crowded = scratch.keep(sizes.where(F.col("count") > max_bucket).select("bucket"))
-        pairs.append(_compare(shorter.join(crowded, "bucket", "anti"), longer, block, max_edits))
+        roomy = [side.join(crowded, "bucket", "anti") for side in (shorter, longer)]
+        pairs.append(_compare(*roomy, block, max_edits))
         if crowded.isEmpty():
             return union_all(pairs).distinct()
         shorter = scratch.keep(shorter.join(crowded, "bucket", "semi"))

@@ -50,7 +50,7 @@ def run_checks(star: Star, checks: Sequence[Check] = CHECKS) -> DataFrame:
 
 
 def failing_values(star: Star, checks: Sequence[Check]) -> DataFrame:
-    """The values that break uniqueness or accepted-value checks, each with its number of rows."""
+    """The repeated, stray or orphaned values that break checks, each with its number of rows."""
     failing = _failing_evidence(star, checks)
     described = failing.join(_describe(failing, checks), "check")
     return described.select("model", "column_name", "value", "row_count")

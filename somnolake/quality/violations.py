@@ -10,66 +10,38 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from somnolake.functions.dates import day_literal
-from somnolake.operators.frames import union_all
-from somnolake.operators.skew import HotKeys, salted_join
+from somnolake.operators.frames import empty_frame, union_all
 from somnolake.operators.weights import COPIES, expand_copies, weight
 from somnolake.plans.schemas import NATURAL_IDS
 from somnolake.plans.star import Star
 from somnolake.quality.catalog import any_rate_out_of_range, dated_after
-from somnolake.quality.checks import NotNull, Relationship
+from somnolake.quality.checks import Check, NotNull, Relationship
+from somnolake.quality.suite import failing_values
+from somnolake.storage.folders import scratch_folder
 
-GROWING_DIMENSIONS = ("dim_patients",)
+FINDING_KEY = ["model", "column_name", "value"]
+ORPHAN_SCHEMA = "model string, column_name string, record_id string, value string"
 
 
 def null_rows(star: Star, checks: Iterable[NotNull]) -> DataFrame:
-    """One row per model row and checked column that is null in it. Each model is read once."""
-    columns_by_model = defaultdict(list)
-    for check in checks:
-        columns_by_model[check.model].append(check.column)
-
-    def nulls_of(model: str, columns: Sequence[str]) -> DataFrame:
-        null_columns = F.array([F.when(F.isnull(column), column) for column in columns])
-        return star[model].select(
-            F.lit(model).alias("model"),
-            F.explode(null_columns).alias("column_name"),
-            F.col(NATURAL_IDS[model]).alias("record_id"),
-            weight(star[model]).alias(COPIES),
-        )
+    """One row per model row and checked column that is null in it."""
+    return expand_copies(_evidence_by_row(star, checks).drop("value"))
 
-    findings = union_all(nulls_of(model, columns) for model, columns in columns_by_model.items())
-    return expand_copies(findings.where(F.isnotnull("column_name")))
 
-
-def orphan_rows(star: Star, checks: Iterable[Relationship]) -> DataFrame:
+def orphan_rows(star: Star, checks: Sequence[Relationship]) -> DataFrame:
     """One row per model row and checked column whose value has no parent.
 
-    All children of one parent column are looked up together. The two lists are small enough to
-    be sent to every task; a parent that grows with the data is joined with its hot keys split.
+    An aggregate finds the orphaned values first. They are written, so Spark broadcasts them if
+    they are few and splits hot ones if not, and only the columns that have any are read again.
     """
-    children_by_parent = defaultdict(list)
-    for check in checks:
-        rows = star[check.model]
-        children_by_parent[check.parent, check.column].append(
-            rows.where(F.isnotnull(check.column)).select(
-                F.lit(check.model).alias("model"),
-                F.lit(check.column).alias("column_name"),
-                F.col(NATURAL_IDS[check.model]).alias("record_id"),
-                F.col(check.column).alias("value"),
-                weight(rows).alias(COPIES),
-            )
-        )
-
-    def orphans_of(parent: str, column: str, children: DataFrame) -> DataFrame:
-        known = star[parent].select(F.col(column).alias("value"))
-        if parent not in GROWING_DIMENSIONS:
-            return children.join(known, "value", "anti")
-        return salted_join(children, known.distinct(), HotKeys.find(children, "value"), "anti")
-
-    orphans = union_all(
-        orphans_of(parent, column, union_all(children))
-        for (parent, column), children in children_by_parent.items()
-    )
-    return expand_copies(orphans).select("model", "column_name", "record_id", "value")
+    spark = star[checks[0].model].sparkSession
+    values = scratch_folder(spark).keep(failing_values(star, checks).select(FINDING_KEY))
+    failed_columns = values.select("model", "column_name").distinct().take(len(checks))
+    failed = [check for check in checks if (check.model, check.column) in failed_columns]
+    if not failed:
+        return empty_frame(spark, ORPHAN_SCHEMA)
+    suspects = _evidence_by_row(star, failed)
+    return expand_copies(suspects.join(values, FINDING_KEY).select(suspects.columns))
 
 
 def future_appointments(facts: DataFrame, today: date) -> DataFrame:
@@ -88,3 +60,22 @@ def invalid_rates(mart: DataFrame) -> DataFrame:
         "followup_compliance_rate",
         "appointment_completion_rate",
     )
+
+
+def _evidence_by_row(star: Star, checks: Iterable[Check]) -> DataFrame:
+    """Weighted rows of each check's evidence and the record that gave it; one scan per model."""
+    cells_by_model = defaultdict(list)
+    for check in checks:
+        cells_by_model[check.model] += [F.lit(check.column), check.evidence(star.today)]
+    evidence = union_all(
+        star[model].select(
+            F.lit(model).alias("model"),
+            F.stack(F.lit(len(cells) // 2), *cells).alias("column_name", "value"),
+            F.col(NATURAL_IDS[model]).alias("record_id"),
+            weight(star[model]).alias(COPIES),
+        )
+        for model, cells in cells_by_model.items()
+    )
+    return evidence.dropna(subset="value").select(
+        "model", "column_name", "record_id", "value", COPIES
+    )

@@ -3,17 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from datetime import datetime
-from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from somnolake.functions.dates import time_literal
 from somnolake.operators.frames import union_all
 from somnolake.storage.folders import shared_folder
-from somnolake.storage.tables import Table
 from somnolake.streaming.runner import read_arrivals
 
 REPLAY_PERIODS = 3
@@ -38,21 +35,18 @@ def replay(
     if first is None:
         return False
 
+    begins = [first + (last - first) * number / periods for number in range(periods)]
+    period = sum((F.col(arrival) >= time_literal(begin)).cast("int") for begin in begins)
     with shared_folder(spark).work_folder() as work:
-        inboxes = [
-            Table(work / f"inbox{number}", rows.schema.toNullable().toDDL())
-            for number, rows in enumerate(tables)
-        ]
-        streams = [read(spark, inbox.location().path, inbox.schema) for inbox in inboxes]
-        for in_period in _periods(arrival, first, last, periods):
-            for inbox, rows in zip(inboxes, tables, strict=True):
-                inbox.append(rows.where(in_period))
+        routes = [(work / f"waiting{at}", work / f"inbox{at}") for at in range(len(tables))]
+        streams = []
+        for rows, (waiting, inbox) in zip(tables, routes, strict=True):
+            rows.withColumn("period", period).write.partitionBy("period").parquet(waiting.path)
+            streams.append(read(spark, inbox.create().path, rows.schema.toDDL()))
+
+        for number in range(1, periods + 1):
+            for waiting, inbox in routes:
+                if f"period={number}" in waiting.names():
+                    (waiting / f"period={number}").rename_to(inbox / str(number))
             start(*streams).awaitTermination()
     return True
-
-
-def _periods(arrival: str, first: datetime, last: datetime, periods: int) -> list[Column]:
-    """One filter per period. The last period has no end, so that it takes `last` itself."""
-    starts = [first + (last - first) * number / periods for number in range(periods)]
-    begun = [F.col(arrival) >= time_literal(start) for start in starts]
-    return [this & ~following for this, following in pairwise([*begun, F.lit(False)])]
