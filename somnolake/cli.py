@@ -184,7 +184,7 @@ def _query(spark: SparkSession, args: Namespace) -> bool:
 
 
 def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
-    return Warehouse(spark, args.warehouse, args.name).create()
+    return Warehouse(spark, args.warehouse, args.name, latest_only=args.latest_only).create()
 
 
 def _landing(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -211,6 +211,9 @@ def _parser() -> ArgumentParser:
     warehouse.add_argument("warehouse", help="the folder that holds the warehouse")
     warehouse.add_argument("--name", default="clinic", help="the prefix of its catalog namespaces")
     warehouse.add_argument("--today", type=date.fromisoformat, help="default: the current date")
+    warehouse.add_argument(
+        "--latest-only", action="store_true", help="build and check one current row per id"
+    )
 
     landing = ArgumentParser(add_help=False)
     landing.add_argument("landing", help="the folder where files are delivered")

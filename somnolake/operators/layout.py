@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Sequence
+from heapq import nlargest
+from itertools import chain, pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +12,7 @@ from pyspark.sql import functions as F
 from somnolake.functions.dates import month_start
 
 LONGEST_MONTH_DAYS = 31
+MAX_SKIPPED_GAPS = 16
 
 
 def in_ranges(
@@ -43,16 +46,17 @@ def in_months(day: str, months: Collection[int | None]) -> Column:
 def near_months(
     day: str, months: Collection[int | None], days_before: int = 0, days_after: int = 0
 ) -> Column:
-    """A filter for at least the dates in or near these months, as ranges that reach the scan."""
-    ranges: list[list[int]] = []
-    for first in sorted(first for first in months if first is not None):
-        start, end = first - days_before, first + LONGEST_MONTH_DAYS + days_after
-        if ranges and start <= ranges[-1][1]:
-            ranges[-1][1] = end
-        else:
-            ranges.append([start, end])
+    """A filter for at least the dates in or near these months, as ranges that reach the scan.
+
+    Only the widest gaps are left out, so that scattered mistyped dates cannot make it long.
+    """
+    firsts = sorted(first for first in months if first is not None)
+    spans = [(first - days_before, first + LONGEST_MONTH_DAYS + days_after) for first in firsts]
+    gaps = [(end, start) for (_, end), (start, _) in pairwise(spans) if end < start]
+    skipped = nlargest(MAX_SKIPPED_GAPS, gaps, key=lambda gap: gap[1] - gap[0])
+    edges = sorted([spans[0][0], *chain(*skipped), spans[-1][1]]) if spans else []
     tests = [
         f"{day} >= date_from_unix_date({start}) AND {day} < date_from_unix_date({end})"
-        for start, end in ranges
+        for start, end in zip(edges[::2], edges[1::2], strict=True)
     ]
     return F.expr(" OR ".join([*tests, f"{day} IS NULL" if None in months else "false"]))

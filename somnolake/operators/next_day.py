@@ -1,7 +1,7 @@
 """The date of each key's following row, in two ways that give the same rows.
 
 Rows are in order of `day`, then of `tie_breakers`, with nulls last. Both functions add the column
-`next_day`, which is null for a key's last row, and return weighted rows (see `weights`).
+`next_day`, which is null for a key's last row, and cost nothing if that column goes unused.
 """
 
 from __future__ import annotations
@@ -11,8 +11,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from somnolake.operators.frames import join_null_safe
-from somnolake.operators.weights import COPIES, weight
+from somnolake.operators.skew import dealt_out
+from somnolake.session import shuffle_partitions
+
+MAX_HEATS_PER_DAY = 1024
 
 
 def next_day_by_window(
@@ -20,32 +22,29 @@ def next_day_by_window(
 ) -> DataFrame:
     """For keys with few rows each: one shuffle, which leaves the rows partitioned by key."""
     in_order = Window.partitionBy(key).orderBy(*map(F.asc_nulls_last, (day, *tie_breakers)))
-    return rows.withColumns({"next_day": F.lead(day).over(in_order), COPIES: weight(rows)})
+    return rows.withColumn("next_day", F.lead(day).over(in_order))
 
 
-def next_day_by_summary(
+def next_day_by_heats(
     rows: DataFrame, key: str, day: str, tie_breakers: Sequence[str]
 ) -> DataFrame:
     """For hot keys, whose rows never have to meet in one task.
 
-    Every row but the last of a day is followed by a row of the same day. So only the last row of
-    each day is put in order, and the calendar bounds how many of those a key has. The tie
-    breakers must be all remaining columns, so that only identical rows tie.
+    Every row but the last of a day is followed by a row of the same day, so only that last one
+    must be found. Each day's rows are dealt into heats, and the last of each heat goes on to the
+    key's final, whose size the calendar bounds. All other rows stay spread out in their heats.
     """
-    counted = rows.groupBy(rows.columns).agg(F.count("*").alias("_alike"))
-    rank = F.struct([part for name in tie_breakers for part in (F.isnull(name), F.col(name))])
-    days = (
-        counted.groupBy(key, day)
-        .agg(F.max(rank).alias("_last"))
-        .withColumn(
-            "_later_day", F.lead(day).over(Window.partitionBy(key).orderBy(F.asc_nulls_last(day)))
-        )
-    )
-    # Of several identical last rows, just one is followed by the later day.
-    closing = (rank == F.col("_last")).cast("bigint")
-    outcomes = F.stack(F.lit(2), day, F.col("_alike") - closing, "_later_day", closing)
+    heats = min(shuffle_partitions(rows.sparkSession), MAX_HEATS_PER_DAY)
+    last_first = map(F.desc_nulls_first, tie_breakers)
+    in_heat = Window.partitionBy("_heat", day, key).orderBy(*last_first)
+
+    finalist = F.col("_place") == 1
+    order = map(F.asc_nulls_last, (day, *tie_breakers))
+    in_final = Window.partitionBy(F.when(~finalist, F.col("_heat")), key).orderBy(*order)
     return (
-        join_null_safe(counted, days, [key, day], "left")
-        .select(*rows.columns, outcomes.alias("next_day", COPIES))
-        .where(F.col(COPIES) > 0)
+        dealt_out(rows, "_heat", heats)
+        .withColumn("_heat", F.xxhash64(day, "_heat"))
+        .withColumn("_place", F.row_number().over(in_heat))
+        .withColumn("next_day", F.when(finalist, F.lead(day).over(in_final)).otherwise(F.col(day)))
+        .drop("_heat", "_place")
     )

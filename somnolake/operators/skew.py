@@ -84,6 +84,15 @@ class HotKeys:
         return table.withColumn(PART, F.explode(F.sequence(F.lit(0), last_part)))
 
 
+def dealt_out(rows: DataFrame, column: str, hands: int) -> DataFrame:
+    """Add a column that deals the rows, even identical ones, in turn to `hands` numbers.
+
+    Each task sorts first, so that a retry deals the same way in whatever order its rows arrive.
+    """
+    in_order = rows.sortWithinPartitions(F.xxhash64(*rows.columns), *rows.columns)
+    return in_order.withColumn(column, F.monotonically_increasing_id() % hands)
+
+
 def salted_join(rows: DataFrame, table: DataFrame, hot: HotKeys, how: str = "left") -> DataFrame:
     """Join rows to a table with one row per key, with no task taking all rows of a hot key."""
     if how not in ("inner", "left", "semi", "anti"):

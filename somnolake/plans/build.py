@@ -4,16 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Collection
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from somnolake.feeds import FEEDS
 from somnolake.functions.dates import utc_now
 from somnolake.operators.frames import union_all
-from somnolake.operators.weights import expand_copies
 from somnolake.plans.mart import in_mart_order
 from somnolake.plans.schemas import MART, NATURAL_IDS
-from somnolake.plans.star import Star
+from somnolake.plans.star import Star, latest_versions
 from somnolake.session import side_by_side
 from somnolake.warehouse import BUILT_AT, LAYER_OF, LAYERS, Warehouse
 
@@ -28,15 +29,25 @@ BUILD_STEPS = (
 )
 
 
-def publish(warehouse: Warehouse, name: str, rows: DataFrame) -> DataFrame:
-    """Replace an analytics table, stamped with the build time, and return its rows as stored."""
-    rows = in_mart_order(rows) if name == MART else expand_copies(rows)
-    return warehouse.replace(name, rows.withColumn(BUILT_AT, utc_now())).drop(BUILT_AT)
+def publish(warehouse: Warehouse, star: Star, name: str) -> DataFrame:
+    """Rebuild an analytics table, stamped with the build time, and return its rows as stored.
+
+    The star's later models then read those stored rows.
+    """
+    rows = star.assemble(name)
+    rows = in_mart_order(rows) if name == MART else star.unweighted(rows)
+    star[name] = warehouse.replace(name, rows.withColumn(BUILT_AT, utc_now())).drop(BUILT_AT)
+    return star[name]
 
 
 def published_star(warehouse: Warehouse, today: date) -> Star:
     """The models as the warehouse holds them now. A table that was never built is empty."""
-    star = Star(warehouse.read, today)
+
+    def as_received(feed: str) -> DataFrame:
+        received_at = F.coalesce("_delivered_at", "_ingested_at").alias("received_at")
+        return warehouse.read(feed).select(*FEEDS[feed].columns, received_at)
+
+    star = Star(latest_versions(as_received) if warehouse.latest_only else warehouse.read, today)
     for name in LAYERS["analytics"]:
         star[name] = warehouse.read(name).drop(BUILT_AT)
     return star
@@ -52,10 +63,7 @@ def build(warehouse: Warehouse, today: date, models: Collection[str] = ALL_MODEL
             warehouse.register(name)
 
     star = published_star(warehouse, today)
-
-    def rebuild(name: str) -> None:
-        star[name] = publish(warehouse, name, star.assemble(name))
-
+    rebuild = partial(publish, warehouse, star)
     for step in BUILD_STEPS:
         side_by_side(warehouse.spark, rebuild, [name for name in step if name in models])
     return star

@@ -16,10 +16,9 @@ from somnolake.feeds import APPOINTMENTS
 from somnolake.functions import clinical
 from somnolake.functions.dates import days_between, month_start
 from somnolake.functions.text import surrogate_key
-from somnolake.operators.frames import union_all
-from somnolake.operators.next_day import next_day_by_summary, next_day_by_window
+from somnolake.operators.next_day import next_day_by_heats, next_day_by_window
 from somnolake.operators.skew import HotKeys
-from somnolake.operators.weights import COPIES, spread_copies, weight
+from somnolake.operators.weights import COPIES, weight
 
 DIMENSION_KEYS = ("patient_sk", "clinic_sk", "clinician_sk")
 
@@ -37,21 +36,17 @@ class Dimensions(NamedTuple):
     clinicians: DataFrame
 
 
-def hot_patients(*tables: DataFrame) -> HotKeys:
-    """The patient ids with too many facts, or versions that multiply them, for one task."""
-    return HotKeys.find(union_all(rows.select("patient_id") for rows in tables), "patient_id")
-
-
 def appointment_facts(appointments: DataFrame, dimensions: Dimensions, hot: HotKeys) -> DataFrame:
     """Weighted appointment facts: dimension keys, status flags and the wait for the next visit.
 
-    The next visit is the patient's following appointment, of any clinic, type and status.
+    The next visit is the patient's following appointment, of any clinic, type and status. `hot`
+    names the patients with too many appointments for one task.
     """
     order = "patient_id", "appointment_date", SAME_DAY_ORDER
     usual, crowded = hot.split(appointments)
     usual = next_day_by_window(usual, *order)
     if hot.values:
-        crowded = next_day_by_summary(crowded, *order)
+        crowded = next_day_by_heats(crowded, *order)
     gap = days_between(F.col("appointment_date"), F.col("next_day"))
     return _with_dimension_keys(usual, crowded, hot, dimensions).select(
         surrogate_key("appointment_id").alias("appointment_sk"),
@@ -99,8 +94,7 @@ def _with_dimension_keys(
     patients = _key_lookup(dimensions.patients, "patient")
     facts = _with_key(usual, patients, "patient")
     if hot.values:
-        crowded = _with_key(crowded, hot.broadcast_rows(patients), "patient")
-        facts = facts.unionByName(spread_copies(crowded))
+        facts = facts.unionByName(_with_key(crowded, hot.broadcast_rows(patients), "patient"))
     for entity, dimension in (("clinic", dimensions.clinics), ("clinician", dimensions.clinicians)):
         facts = _with_key(facts, _key_lookup(dimension, entity), entity)
     return facts

@@ -11,7 +11,7 @@ from somnolake.operators.frames import join_null_safe, union_all
 from somnolake.operators.layout import in_months, months_present, near_months
 from somnolake.plans.mart import AMOUNTS, COUNTS
 from somnolake.plans.schemas import MART, model_columns
-from somnolake.plans.star import Star, TableReader
+from somnolake.plans.star import FACT_FEEDS, Star, TableReader
 from somnolake.storage.folders import Folder, shared_folder
 from somnolake.storage.tables import KeyedTable
 from somnolake.warehouse import BUILT_AT, TABLE_SCHEMAS
@@ -76,10 +76,11 @@ def reachable_months(raw: TableReader, new: TableReader) -> list[int | None]:
     booked_days = new("appointments").select(booked).distinct()
     days.append(booked_days.select(F.explode(followed).alias("day")))
     facts = union_all(
-        raw(feed).select("patient_id", F.col(MART_DATES[feed]).alias("day"))
-        for feed in ("appointments", "sleep_studies")
+        raw(feed).select("patient_id", month_start(MART_DATES[feed]).alias("day"))
+        for feed in FACT_FEEDS
     )
-    days.append(facts.join(new("patients"), "patient_id", "semi").select("day"))
+    changed_charts = new("patients").select("patient_id").distinct()
+    days.append(facts.distinct().join(changed_charts, "patient_id", "semi").select("day"))
     return months_present(union_all(days), "day")
 
 

@@ -10,14 +10,12 @@ from pyspark.sql import functions as F
 
 from somnolake.feeds import FEEDS, LISTS
 from somnolake.functions.dates import REPORTING_DAY, time_literal
-from somnolake.history.current import current_rows
 from somnolake.plans.build import build, inventory, publish
 from somnolake.plans.incremental import StoredMart, with_change
 from somnolake.plans.mart import in_mart_order
 from somnolake.plans.run import run_everything
 from somnolake.plans.schemas import MART
-from somnolake.plans.star import Star, read_staged
-from somnolake.session import side_by_side
+from somnolake.plans.star import Star, latest_versions, read_staged
 from somnolake.sources.extracts import read_extract
 from somnolake.sources.landing import read_landing_tables
 from somnolake.storage.folders import scratch_folder
@@ -83,16 +81,7 @@ def mart_clinic_monthly_metrics(spark: SparkSession, data_dir: str) -> DataFrame
 
 def mart_latest_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mart over one current row per id, which changed and re-sent rows do not inflate."""
-    scratch = scratch_folder(spark)
-
-    def current(feed: str) -> DataFrame:
-        return current_rows(read_extract(spark, data_dir, feed), FEEDS[feed])
-
-    # The facts read these more than once, so they are reduced once and written.
-    shared = ("patients", "appointments", "sleep_studies")
-    written = side_by_side(spark, lambda feed: scratch.keep(current(feed)), shared)
-    stored = dict(zip(shared, written, strict=True))
-    return Star(lambda feed: stored[feed] if feed in stored else current(feed))[MART]
+    return Star(latest_versions(partial(read_extract, spark, data_dir)))[MART]
 
 
 def mart_incremental_refresh(
@@ -131,5 +120,4 @@ def files_to_checked_mart(
 def _published(
     spark: SparkSession, data_dir: str, model: str, today: date = REPORTING_DAY
 ) -> DataFrame:
-    rows = Star.over_extracts(spark, data_dir, today)[model]
-    return publish(Warehouse.scratch(spark), model, rows)
+    return publish(Warehouse.scratch(spark), Star.over_extracts(spark, data_dir, today), model)

@@ -8,15 +8,22 @@ from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from somnolake.feeds import FEEDS
 from somnolake.functions.dates import REPORTING_DAY
+from somnolake.history.current import current_rows
+from somnolake.operators.skew import HotKeys
+from somnolake.operators.weights import COPIES, expand_copies, spread_copies
 from somnolake.plans.dimensions import clinic_dimension, clinician_dimension, patient_dimension
-from somnolake.plans.facts import Dimensions, appointment_facts, hot_patients, study_facts
+from somnolake.plans.facts import Dimensions, appointment_facts, study_facts
 from somnolake.plans.mart import monthly_mart
 from somnolake.plans.staging import STAGING_MODELS
 from somnolake.sources.extracts import read_extract
+from somnolake.storage.folders import scratch_folder
 
 TableReader = Callable[[str], DataFrame]
 
+FACT_FEEDS = ("appointments", "sleep_studies")
+
 
 class Star:
     """The models over one set of raw tables, by name; each is put together on first use.
@@ -54,10 +61,10 @@ class Star:
             case "dim_patients":
                 return patient_dimension(self["stg_patients"], self["dim_clinics"], self.today)
             case "fct_appointments":
-                hot = hot_patients(self.raw("appointments"), self.raw("patients"))
+                hot = self._hot_patients("appointments")
                 return appointment_facts(self["stg_appointments"], self._dimensions(), hot)
             case "fct_sleep_studies":
-                hot = hot_patients(self.raw("sleep_studies"), self.raw("patients"))
+                hot = self._hot_patients("sleep_studies")
                 return study_facts(self["stg_sleep_studies"], self._dimensions(), hot)
             case "mart_clinic_monthly_metrics":
                 facts = self["fct_appointments"], self["fct_sleep_studies"]
@@ -66,10 +73,36 @@ class Star:
                 stage = STAGING_MODELS[name]
                 return stage(self.raw(stage.feed.name))
 
+    def unweighted(self, rows: DataFrame) -> DataFrame:
+        """A model's rows as they are handed out, with all copies made.
+
+        If some patient has a flood of versions, a few facts stand for much of the table, and all
+        tasks share in copying them.
+        """
+        if COPIES in rows.columns and self._hot_patients("patients").values:
+            rows = spread_copies(rows)
+        return expand_copies(rows)
+
+    def _hot_patients(self, feed: str) -> HotKeys:
+        return HotKeys.find(self.raw(feed), "patient_id")
+
     def _dimensions(self) -> Dimensions:
         return Dimensions(self["dim_patients"], self["dim_clinics"], self["dim_clinicians"])
 
 
+def latest_versions(raw: TableReader) -> TableReader:
+    """A reader of the same tables, which need a `received_at`, with one current row per id.
+
+    A fact reads its feed more than once, so those two feeds are reduced once and written.
+    """
+
+    def current(feed: str) -> DataFrame:
+        rows = current_rows(raw(feed), FEEDS[feed])
+        return scratch_folder(rows.sparkSession).keep(rows) if feed in FACT_FEEDS else rows
+
+    return current
+
+
 def read_staged(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
     """A feed's typed extract, cleaned by its staging model."""
     return STAGING_MODELS[f"stg_{feed}"](read_extract(spark, data_dir, feed))

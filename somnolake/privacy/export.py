@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from somnolake.operators.weights import expand_copies
 from somnolake.plans.schemas import MART, model_columns
 from somnolake.plans.star import Star
 from somnolake.privacy.roles import MASK_TEXT, as_seen_by
@@ -28,7 +27,7 @@ def export_by_clinic(star: Star, root: Folder) -> Folder:
     folders = _clinic_folders(star["dim_clinics"]).select("clinic_sk", "clinic")
     with new_version(root) as export:
         for model in EXPORTED_MODELS:
-            masked = as_seen_by(EXPORT_ROLE, model, expand_copies(star[model]))
+            masked = as_seen_by(EXPORT_ROLE, model, star.unweighted(star[model]))
             (
                 masked.join(folders, "clinic_sk")
                 .select(*model_columns(model), "clinic", F.lit(model).alias("model"))

@@ -81,9 +81,8 @@ def shared_folder(spark: SparkSession) -> Folder:
     if not path:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        path = tempfile.mkdtemp(prefix="somnolake-")
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(path)
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="somnolake-"))
+        path = context.getCheckpointDir()
     return Folder(spark, path)
 
 

@@ -41,6 +41,9 @@ class Warehouse:
     The folders hold all state. The catalog only points at them, so that SQL can read them by
     name, and may be a metastore or the session's own. `external` maps raw tables to Parquet
     paths that belong to someone else; those are read in place and never written.
+
+    With `latest_only`, builds and checks see one current row per id of each raw table. The raw
+    tables and staging views keep every version.
     """
 
     def __init__(
@@ -49,6 +52,7 @@ class Warehouse:
         root: str,
         name: str = "clinic",
         external: Mapping[str, str] | None = None,
+        latest_only: bool = False,
     ):
         if not (name.isascii() and name.isidentifier()):
             raise ValueError(f"warehouse name {name!r} is not a plain identifier")
@@ -56,6 +60,7 @@ class Warehouse:
         self.root = Folder(spark, root).absolute()
         self.name = name
         self.external = dict(external or {})
+        self.latest_only = latest_only
 
     @classmethod
     def scratch(cls, spark: SparkSession, external: Mapping[str, str] | None = None) -> Warehouse:

@@ -56,6 +56,9 @@ def test_runs_over_files_that_are_rewritten_in_place(command, warehouse, tmp_pat
     assert steps["ingest_appointments"].rows_ingested == 0
     assert warehouse.read(MART).where("month_year = '2024-02'").first().total_appointments == 2
 
+    assert command("run", drop, "--layout", "drop", "--latest-only") == 0
+    assert_same_rows(warehouse.read(MART).select(*MART_COLUMNS), MART_ROWS)
+
 
 def test_a_failed_build_skips_the_checks(command, warehouse, landing):
     with patch.object(run, "build", side_effect=OSError):

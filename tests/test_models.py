@@ -10,7 +10,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from somnolake.functions.dates import REPORTING_DAY
-from somnolake.operators.weights import expand_copies
 from somnolake.plans import star as star_module
 from somnolake.plans.build import build, inventory
 from somnolake.plans.incremental import StoredMart
@@ -93,6 +92,6 @@ def test_no_task_gets_the_facts_of_a_flood_alone(spark, tmp_path, setting, flood
         tables["patients"] += [{**chart, "updated_at": datetime(2024, 6, 1)}] * size
 
     star = Star.over_extracts(spark, write_data_folder(tmp_path, **tables))
-    facts = expand_copies(star["fct_appointments"])
+    facts = star.unweighted(star["fct_appointments"])
     assert facts.count() == size + 6
     assert busiest_share(facts) < 0.25

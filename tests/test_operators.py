@@ -16,7 +16,7 @@ from somnolake.operators.components import connected_components
 from somnolake.operators.frames import join_null_safe, literal_frame
 from somnolake.operators.latest import latest_per_key
 from somnolake.operators.layout import in_months, in_ranges, months_present, near_months
-from somnolake.operators.next_day import next_day_by_summary, next_day_by_window
+from somnolake.operators.next_day import next_day_by_heats, next_day_by_window
 from somnolake.operators.similarity import near_texts
 from somnolake.operators.skew import HotKeys, salted_join
 from somnolake.operators.weights import COPIES, expand_copies, spread_copies
@@ -99,7 +99,7 @@ def test_as_of_join(spark, small_keys_are_hot, forward):
     assert_same_rows(joined.select("k", "at", "event.number"), [(*r, match(*r)) for r in rows])
 
 
-@pytest.mark.parametrize("next_day", [next_day_by_window, next_day_by_summary])
+@pytest.mark.parametrize("next_day", [next_day_by_window, next_day_by_heats])
 def test_next_day_among_ties_copies_and_nulls(spark, next_day):
     random = Random(3)
     choices = KEYS, [None, 1, 2, 5, 9], [None, 1, 2], [None, -1, 0]
@@ -110,7 +110,7 @@ def test_next_day_among_ties_copies_and_nulls(spark, next_day):
         expected += [(key, *row, after[0]) for row, after in pairwise([*own, (None,)])]
 
     frame = literal_frame(spark, rows, "k string, day int, a int, b int")
-    assert_same_rows(expand_copies(next_day(frame, "k", "day", ["a", "b"])), expected)
+    assert_same_rows(next_day(frame, "k", "day", ["a", "b"]), expected)
 
 
 def test_heavy_rows_are_copied_exactly_and_by_all_tasks(spark):
@@ -179,3 +179,10 @@ def test_month_filters(spark):
     assert_same_rows(rows.where(in_months("day", months)), days(*inside))
     assert_same_rows(rows.where(near_months("day", months, 2, 5)), days(*inside, *near))
     assert rows.where(near_months("day", [])).isEmpty()
+
+
+def test_a_filter_for_scattered_months_stays_short_and_loses_none(spark):
+    rows = literal_frame(spark, [(date(year, 7, 31),) for year in range(1900, 9999, 3)], "day date")
+    near = near_months("day", months_present(rows, "day"))
+    assert len(str(near)) < 3000
+    assert rows.where(near).count() == rows.count()
