@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import inspect
 import logging
+import time
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
@@ -56,12 +57,13 @@ def main(argv: Sequence[str] | None = None) -> int:
     """Run one command, in the active Spark session if there is one, and return its exit code."""
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    started = time.monotonic()
     try:
         succeeded = args.command(SparkSession.getActiveSession() or start_session(), args)
     except Exception:
         log.exception("the command stopped")
         succeeded = False
-    print("SUCCESS" if succeeded else "FAILED")
+    print("SUCCESS" if succeeded else "FAILED", f"after {time.monotonic() - started:.1f} s")
     return 0 if succeeded else 1
 
 

@@ -15,6 +15,7 @@ def without_nan(number: Column | str) -> Column:
 
 
 def sum_or_zero(number: Column | str) -> Column:
+    """The total, or 0 if there is nothing to add up."""
     return F.coalesce(F.sum(number), F.lit(0))
 
 

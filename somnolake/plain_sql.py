@@ -13,6 +13,7 @@ INPUTS_LINE = re.compile(r"^-- inputs: (.+)$", re.MULTILINE)
 
 
 def statement_names() -> list[str]:
+    """The names of all statements, including those that only serve as inputs."""
     return sorted(_paths())
 
 

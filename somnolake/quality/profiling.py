@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from somnolake.functions.measures import without_nan
+from somnolake.functions.measures import sum_or_zero, without_nan
 from somnolake.functions.sketches import distinct_sketch
 
 # Sketches are merged in this many groups first, so that no task receives one from every split.
@@ -23,17 +23,27 @@ def profile_columns(rows: DataFrame) -> DataFrame:
         name: without_nan(name) if kind == "double" else F.col(name) for name, kind in rows.dtypes
     }
     longest = {name: F.max(F.length(name)) for name, kind in rows.dtypes if kind == "string"}
+    summaries = [
+        F.struct(
+            F.count("*").alias("rows"),
+            F.count_if(value.isNull()).alias("nulls"),
+            longest.get(name, F.lit(None).cast("int")).alias("longest"),
+            distinct_sketch(value).alias("sketch"),
+        ).alias(name)
+        for name, value in values.items()
+    ]
     profiles = [
         F.struct(
             F.lit(name).alias("column_name"),
-            F.count("*").alias("row_count"),
-            F.count_if(value.isNull()).alias("null_count"),
-            longest.get(name, F.lit(None).cast("int")).alias("max_length"),
-            F.hll_sketch_estimate(distinct_sketch(value)).alias("approx_distinct"),
+            sum_or_zero(f"{name}.rows").alias("row_count"),
+            sum_or_zero(f"{name}.nulls").alias("null_count"),
+            F.max(f"{name}.longest").alias("max_length"),
+            F.hll_sketch_estimate(F.hll_union_agg(f"{name}.sketch")).alias("approx_distinct"),
         )
-        for name, value in values.items()
+        for name in values
     ]
-    return rows.agg(F.array(profiles).alias("profiles")).select(F.inline("profiles"))
+    merged = rows.groupBy(_merge_group()).agg(*summaries).agg(F.array(profiles).alias("profiles"))
+    return merged.select(F.inline("profiles"))
 
 
 def heavy_values(rows: DataFrame, columns: Sequence[str], share: float = 0.01) -> DataFrame:

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
+from itertools import starmap
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from somnolake.functions.dates import day_literal
@@ -64,18 +65,20 @@ def invalid_rates(mart: DataFrame) -> DataFrame:
 
 def _evidence_by_row(star: Star, checks: Iterable[Check]) -> DataFrame:
     """Weighted rows of each check's evidence and the record that gave it; one scan per model."""
-    cells_by_model = defaultdict(list)
+    evidence_by_model = defaultdict(dict)
     for check in checks:
-        cells_by_model[check.model] += [F.lit(check.column), check.evidence(star.today)]
-    evidence = union_all(
-        star[model].select(
+        evidence_by_model[check.model][check.column] = check.evidence(star.today)
+
+    def stacked(model: str, evidence: Mapping[str, Column]) -> DataFrame:
+        records = star[model].select(
             F.lit(model).alias("model"),
-            F.stack(F.lit(len(cells) // 2), *cells).alias("column_name", "value"),
             F.col(NATURAL_IDS[model]).alias("record_id"),
             weight(star[model]).alias(COPIES),
+            *(value.alias(column) for column, value in evidence.items()),
         )
-        for model, cells in cells_by_model.items()
-    )
-    return evidence.dropna(subset="value").select(
-        "model", "column_name", "record_id", "value", COPIES
-    )
+        cells = [cell for column in evidence for cell in (F.lit(column), column)]
+        pairs = F.stack(F.lit(len(evidence)), *cells).alias("column_name", "value")
+        return records.select("model", "record_id", COPIES, pairs)
+
+    found = union_all(starmap(stacked, evidence_by_model.items())).where(F.isnotnull("value"))
+    return found.select("model", "column_name", "record_id", "value", COPIES)

@@ -5,7 +5,6 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from somnolake.feeds import ACTIVITY_FEEDS, PATIENTS
 from somnolake.functions.dates import REPORTING_DAY

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from somnolake.feeds import BILLING, FEEDS
 from somnolake.sources.extracts import read_extract
@@ -24,6 +25,11 @@ DELIVERY_TIME_FORMAT = "yyyy-MM-dd'T'HHmmss"
 FEED_FILES = "{" + ",".join(f"{feed.name}*.{feed.file_format}" for feed in FEEDS.values()) + "}"
 
 
+def file_stream(spark: SparkSession) -> DataStreamReader:
+    """A reader that takes every new file. By default, Spark skips those over a week old."""
+    return spark.readStream.option("maxFileAge", "36500d")
+
+
 def read_text_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The CSV and JSON files of a landing area that is held as tables."""
     files = read_extract(spark, data_dir, "extract_files")
@@ -47,7 +53,7 @@ def read_landing_folder(spark: SparkSession, path: str, streaming: bool = False)
     The folder names the delivery, and a file's name starts with its feed's. Both come from file
     metadata, so filters on them skip files unopened. Spark does not list files of zero bytes.
     """
-    reader = spark.readStream if streaming else spark.read
+    reader = file_stream(spark) if streaming else spark.read
     files = reader.load(
         f"{path}/{DELIVERY_FOLDERS}", "binaryFile", BINARY_FILE_SCHEMA, pathGlobFilter=FEED_FILES
     )

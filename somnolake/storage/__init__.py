@@ -1 +1 @@
-"""Where results are kept: Parquet tables, the warehouse that names them, and scratch space."""
+"""Where results are kept: Parquet folders that are published whole, and scratch space."""

@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from somnolake.sources.landing import file_stream
 from somnolake.storage.folders import Folder, shared_folder
 
 DEFAULT_INTERVAL_MINUTES = 5
@@ -22,7 +23,7 @@ def read_arrivals(
 
     A backlog is worked off in micro-batches of at most `max_batch_bytes`; None takes all at once.
     """
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
+    reader = file_stream(spark).schema(schema).option("recursiveFileLookup", True)
     if max_batch_bytes:
         reader = reader.option("maxBytesPerTrigger", max_batch_bytes)
     return reader.parquet(path)

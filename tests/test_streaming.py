@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import os
 from contextlib import contextmanager
-from datetime import date
+from datetime import date, datetime
 from functools import partial
 from unittest.mock import patch
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -27,7 +29,7 @@ from somnolake.streaming.quality_monitor import QualityMonitor
 from somnolake.streaming.runner import read_arrivals
 from somnolake.warehouse import Warehouse
 from tests.support.compare import assert_matches_sql, assert_same_rows, open_duckdb
-from tests.support.files import extract_of, write_data_folder
+from tests.support.files import arrow_table, extract_of, write_data_folder
 from tests.support.small_chain import MART_COLUMNS, MART_ROWS, small_chain, write_delivery
 
 # Each job under the name of its statement, with its static and its streamed tables.
@@ -102,6 +104,28 @@ def test_a_running_job_joins_two_episodes_when_a_late_visit_comes(spark, folder)
         query.stop()
 
 
+def test_files_that_were_written_long_before_they_arrive_still_count(spark, warehouse, tmp_path):
+    landing, inbox = tmp_path / "landing", tmp_path / "inbox"
+    inbox.mkdir()
+    bookings = DailyBookings(warehouse.root / "bookings")
+
+    for day, written in ((1, datetime(2025, 1, 1)), (2, datetime(2023, 1, 1))):
+        visit = {**small_chain()["appointments"][0], "created_at": datetime(2024, 1, day)}
+        delivery, extract = landing / f"2025-01-0{day}T020000", inbox / f"{day}.parquet"
+        write_delivery(delivery, {"appointments": [visit]})
+        pq.write_table(arrow_table("appointments", [visit]), extract)
+        for file in (delivery / "appointments.json", extract):
+            os.utime(file, (written.timestamp(), written.timestamp()))
+
+        files = read_landing_folder(spark, str(landing), streaming=True)
+        warehouse_jobs.start_ingest(warehouse, files).awaitTermination()
+        rows = read_arrivals(spark, str(inbox), EXTRACT_SCHEMAS["appointments"])
+        bookings.start(rows).awaitTermination()
+
+    counted = bookings.table.read().first().total_appointments
+    assert (warehouse.read("appointments").count(), counted) == (2, 2)
+
+
 def test_files_that_could_not_be_stored_are_offered_again(spark, warehouse, tmp_path):
     landing = tmp_path / "landing"
     write_delivery(landing / "2025-01-01T020000", {"patients": small_chain()["patients"]})
