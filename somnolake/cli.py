@@ -20,6 +20,7 @@ from somnolake.ingestion.raw_tables import compact
 from somnolake.plans.build import build, inventory, published_star
 from somnolake.plans.run import Step, load_steps, run_everything
 from somnolake.plans.schemas import MART
+from somnolake.plans.star import Star
 from somnolake.privacy.export import export_by_clinic
 from somnolake.privacy.roles import STANDARD_ROLES, publish_views
 from somnolake.quality.suite import check_and_record
@@ -122,7 +123,7 @@ def _build(spark: SparkSession, args: Namespace) -> bool:
 def _check(spark: SparkSession, args: Namespace) -> bool:
     """Run the quality checks on the published models, and list those that fail."""
     warehouse = _warehouse(spark, args)
-    report = check_and_record(warehouse, published_star(warehouse, _today(args)))
+    report = check_and_record(warehouse, _built_star(warehouse, args))
     _show(report.results.where("NOT passed").drop("checked_at", "passed", "verdict"))
     return report.passed
 
@@ -160,7 +161,7 @@ def _publish_roles(spark: SparkSession, args: Namespace) -> bool:
 def _export(spark: SparkSession, args: Namespace) -> bool:
     """Write a folder of masked rows for each clinic."""
     warehouse = _warehouse(spark, args)
-    star = published_star(warehouse, _today(args))
+    star = _built_star(warehouse, args)
     print(export_by_clinic(star, warehouse.root / "exports").path)
     return True
 
@@ -189,6 +190,13 @@ def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
     return Warehouse(spark, args.warehouse, args.name, latest_only=args.latest_only).create()
 
 
+def _built_star(warehouse: Warehouse, args: Namespace) -> Star:
+    """The published models. Without a build they would be empty, and pass every check."""
+    if not warehouse.table(MART).batches():
+        raise LookupError(f"nothing has been built in {warehouse.root.path} yet")
+    return published_star(warehouse, _today(args))
+
+
 def _landing(spark: SparkSession, args: Namespace) -> DataFrame:
     return LANDING_LAYOUTS[args.layout](spark, args.landing)
 

@@ -69,6 +69,8 @@ def read_drop_folder(spark: SparkSession, path: str) -> DataFrame:
     """
     files = spark.read.load(path, "binaryFile", BINARY_FILE_SCHEMA, pathGlobFilter=FEED_FILES)
     newest = files.agg(F.unix_micros(F.max("modificationTime"))).first()[0]
+    if newest is None:
+        raise FileNotFoundError(f"{path} holds no file of any feed")
     epoch = F.lit("1970-01-01").cast("timestamp_ntz")
     return _as_landing(files, F.timestamp_add("MICROSECOND", F.lit(newest).cast("bigint"), epoch))
 

@@ -60,6 +60,11 @@ def test_runs_over_files_that_are_rewritten_in_place(command, warehouse, tmp_pat
     assert_same_rows(warehouse.read(MART).select(*MART_COLUMNS), MART_ROWS)
 
 
+def test_having_nothing_to_load_or_check_is_no_success(command, tmp_path):
+    (tmp_path / "drop").mkdir()
+    assert command("run", tmp_path / "drop", "--layout", "drop") == command("check") == 1
+
+
 def test_a_failed_build_skips_the_checks(command, warehouse, landing):
     with patch.object(run, "build", side_effect=OSError):
         assert command("run", landing) == 1
