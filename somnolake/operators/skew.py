@@ -10,30 +10,38 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
 
+from somnolake.operators.frames import join_null_safe
 from somnolake.session import shuffle_partitions
+from somnolake.storage.folders import scratch_folder
 
 HOT_ROWS_SETTING = "spark.somnolake.hotKeyRows"
 DEFAULT_HOT_ROWS = 20_000
 SAMPLED_ROWS_PER_HOT_KEY = 50
 
-# A key outside the heaviest thousand holds under 0.1% of the rows and needs no splitting.
-MAX_HOT_KEYS = 1000
+# So many hot keys are spelled out in the plan, where they reach the scan. More are joined in.
+MAX_LISTED_KEYS = 1000
 
 # Parts are hashed to tasks. With several per task, chance collisions even out.
 PARTS_PER_TASK = 4
 PART = "_part"
+HOT = "_hot"
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The values of a key column whose rows are each cut into `parts` parts."""
+    """The values of a key column whose rows are each cut into `parts` parts.
+
+    They are either listed in `values` or, however many they are, written out as `table`.
+    """
 
     key: str
     values: tuple
     parts: int
+    table: DataFrame | None = None
 
     @classmethod
     def find(cls, rows: DataFrame, key: str) -> HotKeys:
@@ -41,47 +49,63 @@ class HotKeys:
         spark = rows.sparkSession
         hot_rows = int(spark.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
         fraction = min(1.0, SAMPLED_ROWS_PER_HOT_KEY / hot_rows)
-        heaviest = (
+        heavy = (
             rows.select(key)
             .sample(fraction=fraction, seed=0)
             .groupBy(key)
             .count()
             .where(F.col("count") >= hot_rows * fraction)
-            .orderBy(F.desc("count"))
-            .take(MAX_HOT_KEYS)
+            .select(key)
         )
+        values = tuple(value for (value,) in heavy.orderBy(key).take(MAX_LISTED_KEYS + 1))
         parts = PARTS_PER_TASK * shuffle_partitions(spark)
-        return cls(key, tuple(row[key] for row in heaviest), parts)
-
-    def is_hot(self) -> Column:
-        """Whether a row's key is hot; never null."""
-        known = [value for value in self.values if value is not None]
+        listable = MAX_LISTED_KEYS if isinstance(heavy.schema[key].dataType, AtomicType) else 0
+        if len(values) > listable:
+            return cls(key, (), parts, scratch_folder(spark).keep(heavy))
+        return cls(key, values, parts)
+
+    def __bool__(self) -> bool:
+        return bool(self.values) or self.table is not None
+
+    def mark(self, rows: DataFrame) -> DataFrame:
+        """Add the column `HOT`, which says whether a row's key is hot and is never null."""
+        if self.table is not None:
+            flags = self.table.withColumn(HOT, F.lit(True))
+            return join_null_safe(rows, flags, [self.key], "left").fillna({HOT: False})
         key = F.col(self.key)
-        if None in self.values:
-            return key.isNull() | key.isin(known)
-        return key.isNotNull() & key.isin(known)
+        listed = key.isin([value for value in self.values if value is not None])
+        is_hot = key.isNull() | listed if None in self.values else key.isNotNull() & listed
+        return rows.withColumn(HOT, is_hot)
 
     def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The rows of usual keys, and those of hot keys."""
-        return rows.where(~self.is_hot()), rows.where(self.is_hot())
+        marked = self.mark(rows)
+        return marked.where(~F.col(HOT)).drop(HOT), marked.where(HOT).drop(HOT)
+
+    def broadcast_if_listed(self, table: DataFrame) -> DataFrame:
+        """A table with a row per hot key or part, to be broadcast if the list bounds its size."""
+        return F.broadcast(table) if self.table is None else table
 
-    def broadcast_rows(self, table: DataFrame) -> DataFrame:
-        """The hot keys' rows of a table with one row per key: `MAX_HOT_KEYS` at most."""
-        return F.broadcast(table.where(self.is_hot()))
+    def look_up(self, crowded: DataFrame, table: DataFrame) -> DataFrame:
+        """Left-join rows that all have hot keys to a table with one row per key."""
+        if self.table is not None:
+            return salted_join(crowded, table, self)
+        _, entries = self.split(table)
+        return crowded.join(self.broadcast_if_listed(entries), self.key, "left")
 
     def scatter(self, rows: DataFrame) -> DataFrame:
-        """Deal the rows of hot keys out over the parts; all other rows are in part 0.
+        """Deal the rows of hot keys out over the parts from 1 on; all other rows are in part 0.
 
         A row's part follows from its values and its input split, so a retried task deals the
         same way, and identical rows from different splits still separate.
         """
-        part = F.pmod(F.hash(*rows.columns, F.spark_partition_id()), F.lit(self.parts))
-        return rows.withColumn(PART, F.when(self.is_hot(), part).otherwise(0))
+        part = F.pmod(F.hash(*rows.columns, F.spark_partition_id()), F.lit(self.parts)) + 1
+        return self.mark(rows).withColumn(PART, F.when(F.col(HOT), part).otherwise(0)).drop(HOT)
 
     def replicate(self, table: DataFrame) -> DataFrame:
         """Give every part its own copy of the hot keys' rows of a lookup table."""
-        last_part = F.when(self.is_hot(), self.parts - 1).otherwise(0)
-        return table.withColumn(PART, F.explode(F.sequence(F.lit(0), last_part)))
+        parts = F.when(F.col(HOT), F.sequence(F.lit(1), F.lit(self.parts))).otherwise(F.lit([0]))
+        return self.mark(table).withColumn(PART, F.explode(parts)).drop(HOT)
 
 
 def dealt_out(rows: DataFrame, column: str, hands: int) -> DataFrame:
@@ -97,6 +121,6 @@ def salted_join(rows: DataFrame, table: DataFrame, hot: HotKeys, how: str = "lef
     """Join rows to a table with one row per key, with no task taking all rows of a hot key."""
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"a {how} join would return the table's rows once per part")
-    if not hot.values:
+    if not hot:
         return rows.join(table, hot.key, how)
     return hot.scatter(rows).join(hot.replicate(table), [hot.key, PART], how).drop(PART)

@@ -86,7 +86,7 @@ def along_timeline(
 
     Null keys form one group.
     """
-    if not hot.values:
+    if not hot:
         return _within_ranges(rows, Window.partitionBy(hot.key).orderBy(*order), measures)
 
     # Range bounds come from a sample; writing the cut makes both uses below see the same one.
@@ -100,8 +100,7 @@ def along_timeline(
     window = Window.partitionBy(range_key).orderBy(POSITION, *order)
     measured = _within_ranges(union_all([usual.withColumn(PART, F.lit(0)), cut]), window, measures)
 
-    # At most one row per hot key plus one per part, so the broadcast is bounded.
-    hand_over = F.broadcast(_hand_over(cut, hot.key, measures))
+    hand_over = hot.broadcast_if_listed(_hand_over(cut, hot.key, measures))
     corrected = {
         name: measure.combine(F.col(name), F.col("_hand_over")[name])
         for name, measure in measures.items()

@@ -45,7 +45,7 @@ def appointment_facts(appointments: DataFrame, dimensions: Dimensions, hot: HotK
     order = "patient_id", "appointment_date", SAME_DAY_ORDER
     usual, crowded = hot.split(appointments)
     usual = next_day_by_window(usual, *order)
-    if hot.values:
+    if hot:
         crowded = next_day_by_heats(crowded, *order)
     gap = days_between(F.col("appointment_date"), F.col("next_day"))
     return _with_dimension_keys(usual, crowded, hot, dimensions).select(
@@ -93,8 +93,8 @@ def _with_dimension_keys(
     """The facts of usual and of hot patients together, with their three keys and their weight."""
     patients = _key_lookup(dimensions.patients, "patient")
     facts = _with_key(usual, patients, "patient")
-    if hot.values:
-        facts = facts.unionByName(_with_key(crowded, hot.broadcast_rows(patients), "patient"))
+    if hot:
+        facts = facts.unionByName(_weighed(hot.look_up(crowded, patients)))
     for entity, dimension in (("clinic", dimensions.clinics), ("clinician", dimensions.clinicians)):
         facts = _with_key(facts, _key_lookup(dimension, entity), entity)
     return facts
@@ -110,5 +110,9 @@ def _key_lookup(dimension: DataFrame, entity: str) -> DataFrame:
 
 
 def _with_key(facts: DataFrame, lookup: DataFrame, entity: str) -> DataFrame:
-    copies = weight(facts) * F.coalesce("matches", F.lit(1))
-    return facts.join(lookup, f"{entity}_id", "left").withColumn(COPIES, copies).drop("matches")
+    return _weighed(facts.join(lookup, f"{entity}_id", "left"))
+
+
+def _weighed(matched: DataFrame) -> DataFrame:
+    copies = weight(matched) * F.coalesce("matches", F.lit(1))
+    return matched.withColumn(COPIES, copies).drop("matches")

@@ -37,6 +37,7 @@ class Star:
         self.raw = cache(raw)
         self.today = today
         self._models: dict[str, DataFrame] = {}
+        self._hot: dict[str, HotKeys] = {}
 
     @classmethod
     def over_extracts(cls, spark: SparkSession, data_dir: str, today: date = REPORTING_DAY) -> Star:
@@ -79,12 +80,14 @@ class Star:
         If some patient has a flood of versions, a few facts stand for much of the table, and all
         tasks share in copying them.
         """
-        if COPIES in rows.columns and self._hot_patients("patients").values:
+        if COPIES in rows.columns and self._hot_patients("patients"):
             rows = spread_copies(rows)
         return expand_copies(rows)
 
     def _hot_patients(self, feed: str) -> HotKeys:
-        return HotKeys.find(self.raw(feed), "patient_id")
+        if feed not in self._hot:
+            self._hot[feed] = HotKeys.find(self.raw(feed), "patient_id")
+        return self._hot[feed]
 
     def _dimensions(self) -> Dimensions:
         return Dimensions(self["dim_patients"], self["dim_clinics"], self["dim_clinicians"])
