@@ -8,6 +8,8 @@ a chain of n needs about log n passes, each smaller than the one before.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,12 +17,15 @@ from somnolake.operators.skew import HotKeys, salted_join
 from somnolake.storage.folders import scratch_folder
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(
+    edges: DataFrame, keep: Callable[[DataFrame], DataFrame] | None = None
+) -> DataFrame:
     """Label the nodes of undirected edges `a`-`b`; a node linked only to itself is left out.
 
-    The columns are `node`, `component` (its component's least node) and `size`.
+    The columns are `node`, `component` (its component's least node) and `size`. `keep` writes
+    the steps, which the result reads; by default they go to a new scratch folder.
     """
-    keep = scratch_folder(edges.sparkSession).keep
+    keep = keep or scratch_folder(edges.sparkSession).keep
     edges = keep(_simplified(edges))
     passes = []
     while not passes or not edges.isEmpty():
@@ -34,8 +39,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         labels = _follow(passes.pop(), "leader", labels)
     labels = keep(labels)
 
-    components = labels.groupBy("leader").agg(
-        F.min("node").alias("component"), F.count("*").alias("size")
+    components = keep(
+        labels.groupBy("leader").agg(F.min("node").alias("component"), F.count("*").alias("size"))
     )
     return salted_join(labels, components, HotKeys.find(labels, "leader"), "inner").drop("leader")
 

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Collection, Sequence
 from heapq import nlargest
-from itertools import chain, pairwise
+from itertools import accumulate, chain, pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from somnolake.functions.dates import month_start
+from somnolake.storage.folders import scratch_folder
 
 LONGEST_MONTH_DAYS = 31
 MAX_SKIPPED_GAPS = 16
@@ -29,6 +30,20 @@ def in_ranges(
     return ranged.drop("_split").sortWithinPartitions(*order)
 
 
+def numbered(rows: DataFrame, order: Sequence[Column | str], into: str) -> DataFrame:
+    """Add each row's place in `order`, from 0, without taking all rows through one task.
+
+    Each range numbers its own rows, and only the ranges' sizes are gathered to add them up.
+    """
+    marks = {"_range": F.spark_partition_id(), into: F.monotonically_increasing_id()}
+    ranged = scratch_folder(rows.sparkSession).keep(in_ranges(rows, order).withColumns(marks))
+    ranges = sorted(ranged.groupBy("_range").agg(F.min(into), F.count("*")).collect())
+    starts = accumulate((size for _, _, size in ranges), initial=0)
+    shifts = {part: start - first for (part, first, _), start in zip(ranges, starts, strict=False)}
+    listed = ", ".join(f"{shifts.get(part, 0)}L" for part in range(max(shifts, default=0) + 1))
+    return ranged.withColumn(into, F.expr(f"{into} + array({listed})[_range]")).drop("_range")
+
+
 def months_present(rows: DataFrame, day: str) -> list[int | None]:
     """The months of a date column, as day numbers of their first days; None stands for no date.
 
