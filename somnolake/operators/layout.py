@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Sequence
+from functools import reduce
 from heapq import nlargest
 from itertools import accumulate, chain, pairwise
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +16,9 @@ from somnolake.storage.folders import scratch_folder
 
 LONGEST_MONTH_DAYS = 31
 MAX_SKIPPED_GAPS = 16
+MAX_SPELLED_KEYS = 1000
+# Spark passes a longer list to Parquet as a set, of which statistics see only the two ends.
+KEYS_PER_LIST = 10
 
 
 def in_ranges(
@@ -44,6 +49,21 @@ def numbered(rows: DataFrame, order: Sequence[Column | str], into: str) -> DataF
     return ranged.withColumn(into, F.expr(f"{into} + array({listed})[_range]")).drop("_range")
 
 
+def skipping_other_keys(rows: DataFrame, keys: DataFrame, column: str) -> DataFrame:
+    """At least the rows whose text `column` occurs in `keys`, to be joined to those afterwards.
+
+    If the keys are few, they become a filter by which a scan skips the row groups and pages of
+    sorted files that hold none of them. More keys than that would leave little to skip.
+    """
+    if dict(keys.dtypes)[column] != "string":
+        return rows
+    values = [value for (value,) in keys.select(column).dropna().take(MAX_SPELLED_KEYS + 1)]
+    if len(values) > MAX_SPELLED_KEYS:
+        return rows
+    lists = (values[at : at + KEYS_PER_LIST] for at in range(0, len(values), KEYS_PER_LIST))
+    return rows.where(reduce(or_, map(F.col(column).isin, lists), F.isnull(column)))
+
+
 def months_present(rows: DataFrame, day: str) -> list[int | None]:
     """The months of a date column, as day numbers of their first days; None stands for no date.
 
@@ -52,12 +72,6 @@ def months_present(rows: DataFrame, day: str) -> list[int | None]:
     return [month for (month,) in rows.select(F.unix_date(month_start(day))).distinct().collect()]
 
 
-def in_months(day: str, months: Collection[int | None]) -> Column:
-    """Whether a date is in one of the `months_present`."""
-    listed = F.unix_date(month_start(day)).isin([first for first in months if first is not None])
-    return F.when(F.isnull(day), None in months).otherwise(listed)
-
-
 def near_months(
     day: str, months: Collection[int | None], days_before: int = 0, days_after: int = 0
 ) -> Column:

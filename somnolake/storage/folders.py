@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+WORK_PREFIX = "_work-"
+
+# The work folders that this process has renamed into place. Nothing else is ever removed.
+_published_here: set[str] = set()
 
 
 class Folder:
@@ -18,9 +22,12 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
+        self._in_work_folder = False
 
     def __truediv__(self, name: str) -> Folder:
-        return Folder(self.spark, f"{self.path}/{name}")
+        child = Folder(self.spark, f"{self.path}/{name}")
+        child._in_work_folder = self._in_work_folder
+        return child
 
     def _resolve(self):
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
@@ -36,8 +43,11 @@ class Folder:
         files, path = self._resolve()
         if not files.exists(path):
             return []
-        entries = files.listStatus(path)
-        names = (entries[index].getPath().getName() for index in range(len(entries)))
+        # The listing leaves the JVM as one text, since a call per entry would be slow.
+        java = self.spark._jvm
+        paths = getattr(java, "org.apache.hadoop.fs.FileUtil").stat2Paths(files.listStatus(path))
+        joined = getattr(java, "scala.Predef").genericWrapArray(paths).mkString("\0")
+        names = (entry.rpartition("/")[2] for entry in joined.split("\0") if entry)
         return sorted(name for name in names if name.startswith(prefix))
 
     def create(self) -> Folder:
@@ -52,11 +62,26 @@ class Folder:
         _, destination = target._resolve()
         if files.exists(destination) or not files.rename(path, destination):
             raise OSError(f"cannot publish {target.path}; is another job writing there?")
+        if self._in_work_folder:
+            _published_here.add(target.path)
+
+    def own_subfolders(self) -> list[Folder]:
+        """The subfolders that this process itself wrote and renamed into place."""
+        own = (path for path in list(_published_here) if path.rpartition("/")[0] == self.path)
+        return [Folder(self.spark, path) for path in sorted(own)]
+
+    def remove_if_own(self) -> None:
+        """Remove the folder if this process itself wrote it and renamed it into place."""
+        if self.path in _published_here:
+            files, path = self._resolve()
+            files.delete(path, True)
+            _published_here.remove(self.path)
 
     @contextmanager
     def work_folder(self) -> Iterator[Folder]:
         """A new hidden subfolder, removed on leaving the block unless it was renamed into place."""
-        folder = (self / f"_work-{uuid4().hex}").create()
+        folder = (self / f"{WORK_PREFIX}{uuid4().hex}").create()
+        folder._in_work_folder = True
         try:
             yield folder
         finally:
@@ -89,3 +114,9 @@ def shared_folder(spark: SparkSession) -> Folder:
 def scratch_folder(spark: SparkSession) -> Folder:
     """An unused path in the shared folder, for results that are read after the job returns."""
     return shared_folder(spark) / f"somnolake-{uuid4().hex}"
+
+
+def result_of(spark: SparkSession, job: Callable[[Folder], DataFrame]) -> DataFrame:
+    """Give a job a work folder for its steps, and keep nothing but its result."""
+    with shared_folder(spark).work_folder() as work:
+        return scratch_folder(spark).keep(job(work))

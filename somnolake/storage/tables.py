@@ -6,8 +6,9 @@ Rows are written to a hidden folder, which one rename then moves into place:
                              batch-00000002-<label>/part-….parquet
 
 Appending adds a batch to the newest version, and replacing adds a version. Published files are
-never changed or removed, so a stopped job leaves the table as it was and a running reader keeps
-the rows it started with. A table has one writer at a time.
+never changed, so a stopped job leaves the table as it was. A running reader keeps the rows it
+started with through `SPARE_VERSIONS` replacements; older versions are removed by the process that
+wrote them, and by no other. A table has one writer at a time.
 """
 
 from __future__ import annotations
@@ -19,10 +20,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from somnolake.operators.frames import empty_frame, join_null_safe, union_all
-from somnolake.storage.folders import Folder
+from somnolake.operators.layout import skipping_other_keys
+from somnolake.storage.folders import WORK_PREFIX, Folder
 
 VERSION = "version"
 BATCH = "batch"
+SPARE_VERSIONS = 2
+MAX_LOG_BATCHES = 32
+
+Arrangement = Callable[[DataFrame], DataFrame]
 
 
 def _entry(kind: str, number: int, label: str | None = None) -> str:
@@ -44,6 +50,31 @@ def new_version(root: Folder) -> Iterator[Folder]:
     with root.work_folder() as work:
         yield work
         work.rename_to(root / _entry(VERSION, _last_number(root, VERSION) + 1))
+    if len(root.own_subfolders()) > SPARE_VERSIONS:
+        remove_superseded(root, SPARE_VERSIONS)
+
+
+def remove_superseded(root: Folder, spare: int = 0) -> None:
+    """Remove what this process wrote of the versions before the newest and `spare` more."""
+    own = {version.path for version in root.own_subfolders()}
+    for name in root.names(f"{VERSION}-")[: -1 - spare]:
+        version = root / name
+        for batch in version.own_subfolders():
+            batch.remove_if_own()
+        # Any batch that is left besides the version's first was appended by another process.
+        if version.path in own and len(version.names(f"{BATCH}-")) <= 1:
+            version.remove_if_own()
+
+
+def leftovers(root: Folder) -> list[str]:
+    """The paths of the superseded versions and abandoned writes that still hold anything."""
+    names = [*root.names(f"{VERSION}-")[:-1], *root.names(WORK_PREFIX)]
+    return [(root / name).path for name in names if (root / name).names()]
+
+
+def rebalanced(rows: DataFrame) -> DataFrame:
+    """The rows in as few partitions of even size as they need."""
+    return rows.hint("rebalance")
 
 
 class Table:
@@ -64,11 +95,16 @@ class Table:
         paths = [(version / name).path for name in version.names(f"{BATCH}-")]
         return [path for path in paths if label is None or path.endswith(f"-{label}")]
 
+    def last_label(self) -> str | None:
+        """The label of the newest batch that has one."""
+        names = current_version(self.root).names(f"{BATCH}-")
+        return next((label for name in reversed(names) for label in name.split("-", 2)[2:]), None)
+
     def scan(self, paths: Sequence[str]) -> DataFrame:
         """The rows of some of the batches."""
         if not paths:
             return empty_frame(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(*paths)
+        return self.spark.read.schema(self.schema).parquet(*paths, recursiveFileLookup=True)
 
     def read(self) -> DataFrame:
         """The rows as of this call; later writes do not change the result."""
@@ -77,9 +113,10 @@ class Table:
     def append(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Add the rows as one batch and return them as stored. No rows leave no batch.
 
-        If a batch has this `label` already, nothing is written, so a replay doubles no rows.
+        If a batch has this `label` already, nothing is written, so a replay doubles no rows. What
+        stands before a dot in a label names its writer, and a table takes only one writer's.
         """
-        if label and (written := self.batches(label)):
+        if written := self._written_before(label):
             return self.scan(written)
         with self.root.work_folder() as work:
             staged = work / BATCH
@@ -97,20 +134,54 @@ class Table:
             self._write(rows, version / _entry(BATCH, 1, label))
         return self.read()
 
-    def compact(self, arrange: Callable[[DataFrame], DataFrame]) -> None:
-        """Rewrite several batches as one, with the rows as `arrange` lays them out.
+    def rewrite(self, change: Arrangement) -> None:
+        """Replace the table by what `change` makes of its rows.
 
         The newest label is kept, since a stream may yet repeat that batch, but no earlier one.
         """
-        names = current_version(self.root).names(f"{BATCH}-")
-        if len(names) > 1:
-            labels = [label for name in names for label in name.split("-", 2)[2:]]
-            self.replace(arrange(self.read()), labels[-1] if labels else None)
+        self.replace(change(self.read()), self.last_label())
+
+    def compact(self, arrange: Arrangement) -> None:
+        """Rewrite several batches as one, with the rows as `arrange` lays them out."""
+        if len(self.batches()) > 1:
+            self.rewrite(arrange)
+
+    def _written_before(self, label: str | None) -> list[str]:
+        if not label:
+            return []
+        writers = {each.rpartition(".")[0] for each in (label, self.last_label() or label)}
+        if len(writers) > 1:
+            raise RuntimeError(
+                f"{self.root.path} was written by a stream with another checkpoint, so rows could "
+                "be lost or doubled; restore that checkpoint or write to a new table"
+            )
+        return self.batches(label)
 
     def _write(self, rows: DataFrame, folder: Folder) -> None:
         rows.select(self.scan([]).columns).write.parquet(folder.path)
 
 
+class LogTable(Table):
+    """A table for frequent appends, which compacts itself once `max_batches` have piled up."""
+
+    def __init__(
+        self,
+        root: Folder,
+        schema: str,
+        arrange: Arrangement = rebalanced,
+        max_batches: int = MAX_LOG_BATCHES,
+    ):
+        super().__init__(root, schema)
+        self.arrange = arrange
+        self.max_batches = max_batches
+
+    def append(self, rows: DataFrame, label: str | None = None) -> DataFrame:
+        """As `Table.append`. Compaction comes first, so the newest batch is always these rows."""
+        if len(self.batches()) >= self.max_batches and not self._written_before(label):
+            self.compact(self.arrange)
+        return super().append(rows, label)
+
+
 class KeyedTable(Table):
     """A table in which a later batch restates all rows of the keys that it holds.
 
@@ -130,16 +201,30 @@ class KeyedTable(Table):
         return self._overlay(self.scan(paths[:1]), self._newest_per_key(paths[1:]))
 
     def rows_for(self, keys: DataFrame) -> DataFrame:
-        """The stored rows whose key occurs in `keys`."""
-        return join_null_safe(self.read(), keys.select(self.keys).distinct(), self.keys, "semi")
+        """The stored rows whose key occurs in `keys`. Few keys read few parts of the files."""
+        wanted = keys.select(self.keys).distinct()
+        nearby = skipping_other_keys(self.read(), wanted, self.keys[0])
+        return join_null_safe(nearby, wanted, self.keys, "semi")
 
     def upsert(self, rows: DataFrame, label: str | None = None) -> None:
         """Put `rows` in place of all stored rows with the same keys, once per `label`."""
-        if len(self.batches()) < self.max_batches or (label and self.batches(label)):
-            self.append(rows, label)
+        if len(self.batches()) < self.max_batches or self._written_before(label):
+            self.append(rows.sortWithinPartitions(self.keys), label)
             return
         with self.root.work_folder() as work:
-            self.replace(self._overlay(self.read(), work.keep(rows)), label)
+            folded = self._overlay(self.read(), work.keep(rows))
+            self.replace(folded.sortWithinPartitions(self.keys), label)
+
+    def select_from(self, all_batches: str) -> str:
+        """The same as `read`, as the text of a view over a catalog table of the whole version."""
+        number = f"int(regexp_extract(_metadata.file_path, '{BATCH}-([0-9]+)[^/]*/[^/]+$', 1))"
+        keys = ", ".join(self.keys)
+        same_key = " AND ".join(f"stored.{key} <=> later.{key}" for key in self.keys)
+        return f"""
+            WITH stored AS (SELECT *, {number} AS _batch FROM {all_batches}),
+            later AS (SELECT {keys}, max(_batch) AS _last FROM stored WHERE _batch > 1 GROUP BY ALL)
+            SELECT * EXCEPT (_batch) FROM stored ANTI JOIN later ON {same_key} AND _batch < _last
+        """
 
     def _overlay(self, older: DataFrame, newer: DataFrame) -> DataFrame:
         untouched = join_null_safe(older, newer.select(self.keys), self.keys, "anti")

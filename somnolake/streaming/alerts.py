@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from somnolake.functions.clinical import severity_category
 from somnolake.plans.staging import stage_sleep_studies
 from somnolake.storage.folders import Folder
-from somnolake.storage.tables import Table
+from somnolake.storage.tables import LogTable
 from somnolake.streaming.runner import start_stream
 
 RESULT_COLUMNS = ["study_id", "patient_id", "clinic_id", "study_date", "ahi_score"]
@@ -28,7 +28,7 @@ class SevereStudyAlerts:
 
     def __init__(self, root: Folder, clinics: DataFrame):
         self.root = root
-        self.table = Table(root / "alerts", SCHEMA)
+        self.table = LogTable(root / "alerts", SCHEMA)
         self.names = clinics.groupBy("clinic_id").agg(F.min("clinic_name").alias("clinic_name"))
 
     def start(self, studies: DataFrame, every_minutes: float | None = None) -> StreamingQuery:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import cached_property, reduce
 from operator import or_
 
 from pyspark.sql import DataFrame
@@ -13,8 +13,9 @@ from somnolake.functions.clinical import APPOINTMENT_STATUSES
 from somnolake.functions.measures import sum_or_zero
 from somnolake.functions.text import folded
 from somnolake.operators.frames import union_all
+from somnolake.operators.layout import in_ranges, skipping_other_keys
 from somnolake.storage.folders import Folder
-from somnolake.storage.tables import KeyedTable
+from somnolake.storage.tables import KeyedTable, Table
 from somnolake.streaming.runner import start_stream
 
 REQUIRED_COLUMNS = ("appointment_id", "patient_id", "clinic_id", "appointment_date")
@@ -53,12 +54,23 @@ class QualityMonitor:
         totals = [sum_or_zero(name).alias(name) for name in COUNTS]
         self.table.upsert(parts.groupBy("received_at").agg(*totals), label)
 
+    @cached_property
+    def _known_ids(self) -> dict[str, DataFrame]:
+        """Each parent's ids, written once and in order, so that a batch reads few of them."""
+        known = {}
+        for entity, rows in self.parents.items():
+            key = f"{entity}_id"
+            table = Table(self.root / f"known_{key}s", f"{key} string")
+            known[entity] = table.replace(in_ranges(rows.select(key).dropna().distinct(), [key]))
+        return known
+
     def _orphans(self, flagged: DataFrame, entity: str) -> DataFrame:
         """Rows are counted before the lookup, so a hot id is one row per extract."""
         key = f"{entity}_id"
+        known = skipping_other_keys(self._known_ids[entity], flagged.select(key).distinct(), key)
         return (
             flagged.where(F.isnotnull(key))
             .groupBy("received_at", key)
             .agg(F.count("*").alias(f"unknown_{entity}"))
-            .join(self.parents[entity].select(key).distinct(), key, "anti")
+            .join(known, key, "anti")
         )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import Future
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -39,23 +40,27 @@ def start_stream(
     """Call `handle(batch, label)` per micro-batch: at an interval, or until drained if it is None.
 
     A batch that was cut short comes again under the same label, which tables use to write it only
-    once. It is handed over as a written copy, which can be read repeatedly and has a known size.
+    once. The label also names the checkpoint, so that a table can refuse the batches of another.
+    A batch is handed over as a written copy, which can be read repeatedly and has a known size.
     """
     shared = shared_folder(rows.sparkSession)
+    checkpoint_id: Future[str] = Future()
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         with shared.work_folder() as work:
-            handle(work.keep(batch), f"stream{batch_id}")
+            handle(work.keep(batch), f"{checkpoint_id.result()}.{batch_id}")
 
     trigger = (
         {"availableNow": True}
         if every_minutes is None
         else {"processingTime": f"{round(every_minutes * 60)} seconds"}
     )
-    return (
+    query = (
         rows.writeStream.outputMode(output_mode)
         .foreachBatch(on_batch)
         .option("checkpointLocation", checkpoint.path)
         .trigger(**trigger)
         .start()
     )
+    checkpoint_id.set_result(str(query.id))
+    return query

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
+from hashlib import sha256
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +13,7 @@ from somnolake.plans.schemas import ANALYTICS_SCHEMAS
 from somnolake.plans.staging import STAGING_MODELS
 from somnolake.sources.extracts import LOAD_HISTORY_SCHEMA, extract_path
 from somnolake.storage.folders import Folder, scratch_folder
-from somnolake.storage.tables import Table
+from somnolake.storage.tables import KeyedTable, LogTable, Table
 
 AUDIT_TABLE = "ingestion_log"
 BUILT_AT = "built_at"
@@ -34,6 +35,10 @@ LAYERS = {
 }
 LAYER_OF = {name: layer for layer, names in LAYERS.items() for name in names}
 
+# The tables of which a refresh restates some rows, with the key that it restates them by.
+RESTATED_BY = {"fct_appointments": ["appointment_id"]}
+MAX_RESTATEMENTS = 32
+
 
 class Warehouse:
     """Tables under `root`, known to the catalog as `<name>_<layer>.<table>`.
@@ -61,6 +66,8 @@ class Warehouse:
         self.name = name
         self.external = dict(external or {})
         self.latest_only = latest_only
+        self._namespaces: set[str] = set()
+        self._locations: dict[str, str] = {}
 
     @classmethod
     def scratch(cls, spark: SparkSession, external: Mapping[str, str] | None = None) -> Warehouse:
@@ -79,14 +86,16 @@ class Warehouse:
         for layer in LAYERS:
             self.create_namespace(layer)
         for name in LAYERS["raw"]:
-            self._create_table(name)
+            self._create_table(self.qualified(name), name)
         return self
 
     def create_namespace(self, suffix: str) -> str:
         """Create the namespace of a layer or role if absent, and return its name."""
         namespace = f"{self.name}_{suffix}"
-        location = {"path": (self.root / suffix).path}
-        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {namespace} LOCATION :path", location)
+        if namespace not in self._namespaces:
+            location = {"path": (self.root / suffix).path}
+            self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {namespace} LOCATION :path", location)
+            self._namespaces.add(namespace)
         return namespace
 
     def qualified(self, name: str) -> str:
@@ -97,11 +106,20 @@ class Warehouse:
         """A raw or analytics table that this warehouse writes."""
         if name in self.external:
             raise ValueError(f"{name} is external to the warehouse and cannot be written")
-        return Table(self.root / LAYER_OF[name] / name, TABLE_SCHEMAS[name])
+        root = self.root / LAYER_OF[name] / name
+        if name in RESTATED_BY:
+            return KeyedTable(root, TABLE_SCHEMAS[name], RESTATED_BY[name], MAX_RESTATEMENTS)
+        return Table(root, TABLE_SCHEMAS[name])
 
     def journal(self, name: str, schema: str) -> Table:
         """A table about the warehouse's own runs, kept outside the three layers."""
-        return Table(self.root / "journal" / name, schema)
+        return LogTable(self.root / "journal" / name, schema)
+
+    def state(self) -> str:
+        """A digest that changes with every write to a feed's raw table or an analytics table."""
+        names = (name for name in (*FEEDS, *ANALYTICS_SCHEMAS) if name not in self.external)
+        newest = [path for name in names for path in self.table(name).batches()[-1:]]
+        return sha256(repr((newest, self.latest_only)).encode()).hexdigest()[:32]
 
     def read(self, name: str) -> DataFrame:
         """The rows of a raw or analytics table as of this call."""
@@ -121,6 +139,12 @@ class Warehouse:
         self.register(name)
         return stored
 
+    def restate(self, name: str, rows: DataFrame) -> None:
+        """`KeyedTable.upsert` on a table of `RESTATED_BY`, which SQL sees as a view meanwhile."""
+        self._show_as_view(name)
+        self.table(name).upsert(rows)
+        self.register(name)
+
     def register(self, name: str) -> None:
         """Make the catalog show a table's current rows, or a staging view's current rules."""
         self.create_namespace(LAYER_OF[name])
@@ -129,15 +153,41 @@ class Warehouse:
             self.register(model.feed.name)
             select = model.select_from(self.qualified(model.feed.name))
             self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(name)} AS {select}")
-        elif self.spark.catalog.tableExists(self.qualified(name)):
-            location = {"path": self._location(name)}
-            self.spark.sql(f"ALTER TABLE {self.qualified(name)} SET LOCATION :path", location)
+        elif name in RESTATED_BY and len(self.table(name).batches()) > 1:
+            self._show_as_view(name)
+        else:
+            if name in RESTATED_BY and self._kind(name) == "VIEW":
+                self.spark.sql(f"DROP VIEW {self.qualified(name)}")
+            self._point(self.qualified(name), name)
+
+    def _show_as_view(self, name: str) -> None:
+        """Hide the rows that later batches restate. Dropping an external table leaves its files."""
+        shown = self.qualified(name)
+        self.create_namespace(LAYER_OF[name])
+        self._point(f"{shown}_batches", name)
+        if self._kind(name) == "EXTERNAL":
+            self.spark.sql(f"DROP TABLE {shown}")
+        select = self.table(name).select_from(f"{shown}_batches")
+        self.spark.sql(f"CREATE OR REPLACE VIEW {shown} AS {select}")
+
+    def _kind(self, name: str) -> str | None:
+        catalog, shown = self.spark.catalog, self.qualified(name)
+        return catalog.getTable(shown).tableType if catalog.tableExists(shown) else None
+
+    def _point(self, shown: str, name: str) -> None:
+        """Point a catalog table at the current version of a table's folder."""
+        path = self._location(name)
+        if not self.spark.catalog.tableExists(shown):
+            self._create_table(shown, name)
+        elif self._locations.get(shown) == path:
+            self.spark.catalog.refreshTable(shown)
         else:
-            self._create_table(name)
+            self.spark.sql(f"ALTER TABLE {shown} SET LOCATION :path", {"path": path})
+        self._locations[shown] = path
 
-    def _create_table(self, name: str) -> None:
+    def _create_table(self, shown: str, name: str) -> None:
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.qualified(name)} ({TABLE_SCHEMAS[name]}) "
+            f"CREATE TABLE IF NOT EXISTS {shown} ({TABLE_SCHEMAS[name]}) "
             "USING parquet OPTIONS (recursiveFileLookup true) LOCATION :path",
             {"path": self._location(name)},
         )

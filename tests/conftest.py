@@ -9,7 +9,7 @@ from uuid import uuid4
 
 import duckdb
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from somnolake.operators.skew import HOT_ROWS_SETTING
 from somnolake.session import start_session
@@ -17,6 +17,7 @@ from somnolake.storage.folders import Folder
 from somnolake.warehouse import Warehouse
 from tests.support.compare import open_duckdb
 from tests.support.odd_data import write_odd_data
+from tests.support.plans import physical_plan
 
 
 @pytest.fixture(scope="session")
@@ -30,6 +31,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
             "spark.checkpoint.dir": str(scratch / "shared"),
             "spark.sql.warehouse.dir": str(scratch / "catalog"),
             "spark.sql.shuffle.partitions": "8",
+            "spark.sql.maxMetadataStringLength": "1000",
             "spark.sql.session.timeZone": "America/Toronto",
             "spark.ui.showConsoleProgress": "false",
         }
@@ -61,8 +63,23 @@ def small_keys_are_hot(setting: Callable[[str, str], None]) -> None:
     setting(HOT_ROWS_SETTING, "12")
 
 
+@pytest.fixture
+def written_plans(monkeypatch: pytest.MonkeyPatch) -> list[str]:
+    """The physical plan of everything that is written as Parquet until the test ends."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def note_and_write(writer: DataFrameWriter, *arguments, **options) -> None:
+        plans.append(physical_plan(writer._df))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    return plans
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", 2)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

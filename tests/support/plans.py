@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import io
 import re
-from contextlib import redirect_stdout
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,14 +16,14 @@ UNSCALABLE = {
 
 
 def physical_plan(rows: DataFrame, mode: str = "simple") -> str:
-    with redirect_stdout(io.StringIO()) as printed:
-        rows.explain(mode)
-    return printed.getvalue()
+    """What `explain` prints, taken without printing so that any thread may ask."""
+    return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), mode)
 
 
-def assert_scalable(rows: DataFrame) -> None:
-    plan = physical_plan(rows)
-    found = [name for name, pattern in UNSCALABLE.items() if re.search(pattern, plan)]
+def assert_scalable(rows: DataFrame | str, but_for: str | None = None) -> None:
+    """A frame's plan, or the text of one, has none of the `UNSCALABLE` steps."""
+    plan = rows if isinstance(rows, str) else physical_plan(rows)
+    found = {name for name, pattern in UNSCALABLE.items() if re.search(pattern, plan)} - {but_for}
     assert not found, f"the plan has {found}:\n{plan}"
 
 

@@ -15,7 +15,7 @@ from somnolake.operators import timeline
 from somnolake.operators.components import connected_components
 from somnolake.operators.frames import join_null_safe, literal_frame
 from somnolake.operators.latest import latest_per_key
-from somnolake.operators.layout import in_months, in_ranges, months_present, near_months
+from somnolake.operators.layout import in_ranges, months_present, near_months, numbered
 from somnolake.operators.next_day import next_day_by_heats, next_day_by_window
 from somnolake.operators.similarity import near_texts
 from somnolake.operators.skew import HotKeys, salted_join
@@ -176,7 +176,6 @@ def test_month_filters(spark):
     inside = [date(2024, 1, 1), date(2024, 1, 31), None]
     near = [date(2023, 12, 30), date(2024, 2, 5)]
     rows = days(*inside, *near, date(2023, 12, 29), date(2024, 2, 6))
-    assert_same_rows(rows.where(in_months("day", months)), days(*inside))
     assert_same_rows(rows.where(near_months("day", months, 2, 5)), days(*inside, *near))
     assert rows.where(near_months("day", [])).isEmpty()
 
@@ -186,3 +185,9 @@ def test_a_filter_for_scattered_months_stays_short_and_loses_none(spark):
     near = near_months("day", months_present(rows, "day"))
     assert len(str(near)) < 3000
     assert rows.where(near).count() == rows.count()
+
+
+def test_rows_are_numbered_across_ranges(spark, setting):
+    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    places = numbered(spark.range(500), [F.desc("id")], "place")
+    assert_same_rows(places, [(number, 499 - number) for number in range(500)])

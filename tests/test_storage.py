@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from somnolake.operators.frames import literal_frame
 from somnolake.storage.folders import scratch_folder, shared_folder
-from somnolake.storage.tables import KeyedTable, Table
+from somnolake.storage.tables import MAX_LOG_BATCHES, KeyedTable, LogTable, Table, leftovers
 from somnolake.warehouse import LAYERS, Warehouse
 from tests.support.compare import assert_same_rows
+from tests.support.plans import physical_plan
 
 
 @pytest.fixture
@@ -71,6 +72,30 @@ def test_upserts_restate_whole_keys_and_fold_up(spark, folder):
     assert len(table.batches()) == 2
 
 
+def test_a_few_keys_are_looked_up_by_filters_that_reach_the_scan(spark, folder):
+    table = KeyedTable(folder, "k string", ["k"])
+    table.upsert(spark.range(100).selectExpr("string(id) AS k"))
+    found = table.rows_for(literal_frame(spark, [("7",), ("absent",)], "k string"))
+    assert "In(k, [7,absent])" in physical_plan(found)
+    assert found.collect() == [("7",)]
+
+
+def test_fifty_appends_leave_few_batches(spark, folder):
+    log = LogTable(folder, "id bigint")
+    for number in range(50):
+        log.append(spark.range(number, number + 1, numPartitions=1), f"stream.{number}")
+    assert len(log.batches()) <= MAX_LOG_BATCHES
+    assert ids(log) == list(range(50))
+
+
+def test_old_versions_are_removed_only_by_the_process_that_wrote_them(spark, table):
+    of_another = table.root / "version-00000001"
+    spark.range(1).write.parquet((of_another / "batch-00000001").path)
+    for _ in range(5):
+        table.replace(spark.range(1))
+    assert [path[-1] for path in leftovers(table.root)] == ["1", "4", "5"]
+
+
 def test_a_work_folder_takes_only_itself_away(folder):
     (folder / "kept").create()
     with folder.work_folder() as work:
