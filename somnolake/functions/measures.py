@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-MONEY_UNITS = 10_000.0
+MONEY_UNITS = 10_000
 RATE_UNITS = 10_000
 
 
@@ -22,10 +22,12 @@ def sum_or_zero(number: Column | str) -> Column:
 def money_sum(amount: Column) -> Column:
     """The total of amounts to four decimals, or 0 if there are none.
 
-    Whole ten-thousandths add up exactly in a double as far as 900 billion, and lose only
-    relative precision beyond, where a decimal sum would be slower and could overflow.
+    Whole ten-thousandths are added up as decimals, so the total is exact until it is handed out as
+    a double. A single amount of more than 900 trillion is added as the double that it is.
     """
-    return sum_or_zero(F.rint(amount * MONEY_UNITS)) / MONEY_UNITS
+    units = F.rint(amount * MONEY_UNITS).try_cast("bigint")
+    exact = sum_or_zero(units.cast("decimal(20,0)")) / MONEY_UNITS
+    return exact.cast("double") + sum_or_zero(F.when(units.isNull(), amount))
 
 
 def rate(part: Column, whole: Column) -> Column:

@@ -6,9 +6,19 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def lower_case(text: Column | str) -> Column:
+    """Lower case by the rules of Unicode. Plain `lower` would follow the JVM's locale."""
+    return F.lower(F.collate(text, "UNICODE")).cast("string")
+
+
+def upper_case(text: Column | str) -> Column:
+    """Upper case by the rules of Unicode, whatever the JVM's locale."""
+    return F.upper(F.collate(text, "UNICODE")).cast("string")
+
+
 def folded(text: Column | str) -> Column:
     """Lower-case text without its outer spaces. Tabs and line breaks stay."""
-    return F.lower(F.trim(text))
+    return lower_case(F.trim(text))
 
 
 def digits(text: Column | str) -> Column:

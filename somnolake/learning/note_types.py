@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from somnolake.functions.clinical import NOTE_TYPES
+from somnolake.functions.text import upper_case
 from somnolake.operators.frames import literal_frame
 
 WORD_SLOTS = 1 << 16
@@ -49,4 +50,4 @@ def suggest(notes: DataFrame, path: str) -> DataFrame:
 
 def _words() -> Column:
     """All words of the note. Upper case folds more spellings together than lower case does."""
-    return F.regexp_extract_all(F.upper(F.coalesce("content", F.lit(""))), F.lit(r"\p{L}+"), 0)
+    return F.regexp_extract_all(upper_case(F.coalesce("content", F.lit(""))), F.lit(r"\p{L}+"), 0)

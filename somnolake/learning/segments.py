@@ -16,7 +16,6 @@ from somnolake.functions.clinical import SCORES, is_completed, is_plausible, sev
 from somnolake.storage.folders import shared_folder
 
 SEGMENTS = 4
-MAX_PASSES = 100
 
 # The search ends once no more than this share of the studies would still change segment.
 SETTLED_SHARE = 0.01
@@ -45,7 +44,7 @@ def _search(points: DataFrame) -> Column:
 
     assignment = nearest_of(bands)
     groups = _groups(points, assignment)
-    for _ in range(MAX_PASSES):
+    while True:
         proposal = nearest_of(groups)
         regrouped = _groups(points, proposal, assignment)
         moved = sum(group.newcomers for group in regrouped)

@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame
 from somnolake import feeds
 
 TRIMMED = "trim({})"
-LOWER_CASE = "lower(trim({}))"
-UPPER_CASE = "upper(trim({}))"
+# Without the collation, changes of case would follow the JVM's locale.
+LOWER_CASE = "CAST(lower(trim({}) COLLATE UNICODE) AS string)"
+UPPER_CASE = "CAST(upper(trim({}) COLLATE UNICODE) AS string)"
 WITHOUT_NAN = "nanvl({}, CAST(NULL AS double))"
 
 DEFAULT_DURATION_MINUTES = 30

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from somnolake.functions import clinical, dates, measures, text
 from somnolake.operators.frames import literal_frame
+from somnolake.plans.staging import stage_patients
+from tests.support.files import extract_of
 
 
 def apply(spark, function, types, *cases):
@@ -86,3 +88,24 @@ def test_money_adds_up_exactly_however_it_is_partitioned(spark):
     for partitions in (1, 7):
         dimes = spark.range(0, 100_001, numPartitions=partitions)
         assert dimes.agg(measures.money_sum(F.lit(0.1))).first()[0] == 10_000.1
+
+
+def test_money_stays_exact_beyond_the_reach_of_a_double(spark):
+    amount = F.expr("CASE id WHEN 0 THEN 2e12 WHEN 101 THEN -2e12 ELSE 1e-4 END")
+    total = spark.range(0, 102, numPartitions=1).agg(measures.money_sum(amount))
+    assert total.first()[0] == 0.01
+    assert spark.range(2).agg(measures.money_sum(F.lit(1e300))).first()[0] == 2e300
+
+
+def test_case_does_not_follow_a_turkish_locale(spark):
+    locale = spark._jvm.java.util.Locale
+    usual = locale.getDefault()
+    locale.setDefault(locale.forLanguageTag("tr-TR"))
+    try:
+        chart = {"patient_id": "P1", "email": "IRÈNE@X.ORG", "gender": "indéfini"}
+        staged = stage_patients(extract_of(spark, "patients", chart)).select("email", "gender")
+        assert staged.collect() == [("irène@x.org", "INDÉFINI")]
+        assert staged.dtypes == [("email", "string"), ("gender", "string")]
+        assert apply(spark, text.folded, "string", "IRÈNE") == ["irène"]
+    finally:
+        locale.setDefault(usual)
