@@ -1,13 +1,13 @@
-"""The audit trail: one row per delivered file, which is also the record of what is done."""
+"""The audit trail: what became of each delivered file, and so also the record of what is done."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from somnolake.feeds import FEEDS
+from somnolake.feeds import FEEDS, Feed
 from somnolake.functions.dates import utc_now
 from somnolake.functions.measures import sum_or_zero
 from somnolake.operators.frames import empty_frame, join_null_safe, union_all
@@ -27,6 +27,7 @@ OUTCOME_SCHEMA = (
     "feed string, delivered_at timestamp_ntz, file_id bigint, file_name string, "
     "rows_ingested bigint, outcome string, error_message string"
 )
+ENTRY_KEY = ["source_name", "delivered_at", "file_id"]
 MAX_FILE_NAME_LENGTH = 255
 MAX_ERROR_LENGTH = 2000
 
@@ -38,11 +39,49 @@ def source_name() -> Column:
 
 
 def not_yet_audited(warehouse: Warehouse, files: DataFrame) -> DataFrame:
-    """Those of the files, or of the notes that a feed is missing, that have no audit row."""
-    key = ["source_name", "delivered_at", "file_id"]
-    settled = warehouse.read(AUDIT_TABLE).where(F.isnotnull("delivered_at")).select(key)
-    named = files.withColumn("source_name", source_name())
-    return join_null_safe(named, settled, key, "anti").drop("source_name")
+    """The files without an audit row, and whether each is `rewritten` over one that has one."""
+    trail = _of_deliveries(warehouse)
+    place = ["source_name", "delivered_at", "file_name"]
+    taken = trail.where(F.isnotnull("file_id")).select(*place, F.lit(True).alias("rewritten"))
+    return (
+        files.withColumn("source_name", source_name())
+        .join(trail.select(ENTRY_KEY), ENTRY_KEY, "anti")
+        .join(taken.distinct(), place, "left")
+        .fillna({"rewritten": False})
+        .drop("source_name")
+    )
+
+
+def news_among(warehouse: Warehouse, outcomes: DataFrame) -> DataFrame:
+    """The outcomes that differ from what the trail last said of the same file or missing feed."""
+    latest = _of_deliveries(warehouse).groupBy(ENTRY_KEY).agg(_latest_outcome())
+    named = outcomes.withColumn("source_name", source_name())
+    return join_null_safe(named, latest, latest.columns, "anti").drop("source_name")
+
+
+def still_failing(warehouse: Warehouse, feeds: Iterable[Feed]) -> set[str]:
+    """The source names of those feeds whose newest delivery has not been put right."""
+    trail = _of_deliveries(warehouse).where(
+        F.col("source_name").isin([feed.source_name for feed in feeds])
+    )
+    newest = trail.groupBy("source_name").agg(F.max("delivered_at").alias("delivered_at"))
+    outcome = F.col("outcome")
+    failing = F.bool_or(outcome.isin(INVALID, HELD_BACK)) | F.bool_and(outcome == MISSING)
+    sources = (
+        trail.join(F.broadcast(newest), newest.columns)
+        .groupBy("source_name", "file_name")
+        .agg(_latest_outcome())
+        .groupBy("source_name")
+        .agg(failing.alias("failing"))
+    )
+    return {row.source_name for row in sources.where("failing").collect()}
+
+
+def last_log_id(warehouse: Warehouse) -> int:
+    """The greatest log id so far, or 0."""
+    trail = warehouse.table(AUDIT_TABLE)
+    newest = trail.batches()[-1:]
+    return trail.scan(newest).agg(F.max("log_id")).first()[0] if newest else 0
 
 
 def record_outcomes(warehouse: Warehouse, outcomes: DataFrame) -> DataFrame:
@@ -50,13 +89,10 @@ def record_outcomes(warehouse: Warehouse, outcomes: DataFrame) -> DataFrame:
 
     Log ids are unique and rise from one call to the next, but may have gaps.
     """
-    trail = warehouse.table(AUDIT_TABLE)
-    newest = trail.batches()[-1:]
-    last_id = trail.scan(newest).agg(F.max("log_id")).first()[0] if newest else 0
     complete = union_all([empty_frame(warehouse.spark, OUTCOME_SCHEMA), outcomes])
     entries = complete.hint("rebalance", "file_id").withColumns(
         {
-            "log_id": F.monotonically_increasing_id() + (last_id + 1),
+            "log_id": F.monotonically_increasing_id() + (last_log_id(warehouse) + 1),
             "source_name": source_name(),
             "file_name": F.substring("file_name", 1, MAX_FILE_NAME_LENGTH),
             "rows_ingested": F.zeroifnull("rows_ingested"),
@@ -77,3 +113,11 @@ def summarize(entries: DataFrame, by: Sequence[str]) -> DataFrame:
         sum_or_zero("rows_ingested").alias("rows_ingested"),
         F.when(any_failed, FAILED).otherwise(SUCCESS).alias("status"),
     )
+
+
+def _of_deliveries(warehouse: Warehouse) -> DataFrame:
+    return warehouse.read(AUDIT_TABLE).where(F.isnotnull("delivered_at"))
+
+
+def _latest_outcome() -> Column:
+    return F.max_by("outcome", "log_id").alias("outcome")

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from somnolake.feeds import Feed
 from somnolake.ingestion.audit import LOADED
 from somnolake.ingestion.loader import FILE_KEY
+from somnolake.ingestion.raw_tables import not_stored
 from somnolake.ingestion.typed_batches import offer_batches
-from somnolake.operators.frames import join_null_safe
 from somnolake.session import side_by_side
 from somnolake.sources.records import read_records
 from somnolake.storage.folders import shared_folder
@@ -29,9 +29,7 @@ def lost_records(warehouse: Warehouse, landing: DataFrame, feed: Feed) -> DataFr
     )
     delivered = read_records(landing.join(loaded_files, FILE_KEY, "semi"), feed)
     records = delivered.dropna(subset="record_number").select(feed.columns).distinct()
-    version = [feed.key, feed.cursor]
-    stored = warehouse.read(feed.name).select(version).distinct()
-    return join_null_safe(records, stored, version, "anti")
+    return not_stored(records, warehouse.read(feed.name), feed)
 
 
 def backfill(warehouse: Warehouse, landing: DataFrame, feeds: Sequence[Feed]) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from somnolake.feeds import ACTIVITY_FEEDS, FEEDS, LISTS, Feed
 from somnolake.functions.dates import time_literal
 from somnolake.ingestion import audit
-from somnolake.ingestion.raw_tables import as_raw_rows, high_water_mark, past_mark
+from somnolake.ingestion.raw_tables import as_raw_rows, high_water_mark, not_stored, past_mark
 from somnolake.ingestion.screening import (
     DELIVERY_KEY,
     in_delivery_order,
@@ -66,7 +66,7 @@ def load(
         outcomes = store_new_files(warehouse, landing, feeds, work)
         if expected:
             outcomes = union_all([outcomes, _missing_feeds(landing, expected)])
-        return audit.record_outcomes(warehouse, audit.not_yet_audited(warehouse, outcomes))
+        return audit.record_outcomes(warehouse, audit.news_among(warehouse, outcomes))
 
 
 def store_new_files(
@@ -78,37 +78,54 @@ def store_new_files(
     result reads from `work`, which must last until the files are audited.
     """
     waiting = audit.not_yet_audited(warehouse, landing.select(FILE_COLUMNS))
-    names = [feed.name for feed in feeds]
-    since = waiting.groupBy().pivot("feed", names).agg(F.min("delivered_at")).first()
+    backlog = waiting.groupBy("feed").agg(F.min("delivered_at"), F.bool_or("rewritten"))
+    backlogs = {feed: rest for feed, *rest in backlog.where(F.col("feed").isin(*FEEDS)).collect()}
 
     def store(feed: Feed) -> DataFrame:
-        recent = landing.where(F.col("delivered_at") >= time_literal(since[feed.name]))
+        since, any_rewritten = backlogs[feed.name]
+        recent = landing.where(F.col("delivered_at") >= time_literal(since))
         try:
-            records = work.keep(read_records(recent, feed))
             if feed.cursor:
-                return _append_past_mark(warehouse, feed, records, since[feed.name], work)
-            return _replace_by_last_accepted(warehouse, feed, records, recent, work)
+                rewritten = waiting.where("rewritten") if any_rewritten else None
+                return _append_past_mark(warehouse, feed, recent, since, rewritten, work)
+            return _replace_by_last_accepted(warehouse, feed, recent, work)
         except Exception as error:
             log.exception("loading %s failed; its files stay unaudited for the next run", feed.name)
             outcome = (feed.name, None, None, _usual_file_name(feed), 0, audit.ERROR, repr(error))
             return literal_frame(warehouse.spark, [outcome], audit.OUTCOME_SCHEMA)
 
-    outcomes = side_by_side(warehouse.spark, store, [feed for feed in feeds if since[feed.name]])
+    behind = [feed for feed in feeds if feed.name in backlogs]
+    outcomes = side_by_side(warehouse.spark, store, behind)
     return union_all([empty_frame(warehouse.spark, audit.OUTCOME_SCHEMA), *outcomes])
 
 
 def _append_past_mark(
-    warehouse: Warehouse, feed: Feed, records: DataFrame, since: datetime, work: Folder
+    warehouse: Warehouse,
+    feed: Feed,
+    landing: DataFrame,
+    since: datetime,
+    rewritten: DataFrame | None,
+    work: Folder,
 ) -> DataFrame:
     """Append the records of good files whose cursor is past the mark of their delivery.
 
     Skipped records never exceed the mark, so the mark before a delivery is the greatest cursor
-    in the table or in any good file of an earlier delivery: a running maximum.
+    in the table or in any good file of an earlier delivery: a running maximum. The mark may have
+    passed a file that was `rewritten` after its first load, so such a file also brings whichever
+    of its other records the table lacks.
     """
+    cursor = F.col(feed.cursor)
+    stored_mark = time_literal(high_water_mark(warehouse.table(feed.name), feed.cursor))
+    records = read_records(landing, feed)
+    if rewritten is None:
+        # Of a record that is sure to be skipped, only the verdict needs writing down.
+        is_new = past_mark(cursor, stored_mark)
+        records = records.withColumns({name: F.when(is_new, F.col(name)) for name in feed.columns})
+    records = work.keep(records)
+
     files = judge_files(records, feed)
     good = F.isnull("problem")
     earlier = in_delivery_order().rowsBetween(Window.unboundedPreceding, -1)
-    stored_mark = time_literal(high_water_mark(warehouse.table(feed.name), feed.cursor))
     marks = (
         files.groupBy(DELIVERY_KEY)
         .agg(F.max(F.when(good, F.col("newest_cursor"))).alias("newest"))
@@ -117,10 +134,14 @@ def _append_past_mark(
     files = work.keep(files.join(marks, DELIVERY_KEY))
 
     admitted = files.where(good).join(_rows_per_file(warehouse, feed, since), FILE_KEY, "anti")
-    new = records.where(F.isnotnull("record_number")).join(
+    offered = records.where(F.isnotnull("record_number")).join(
         admitted.select(*FILE_KEY, "mark"), FILE_KEY
     )
-    new = new.where(past_mark(F.col(feed.cursor), F.col("mark")))
+    is_past = past_mark(cursor, F.col("mark"))
+    new = offered.where(is_past)
+    if rewritten is not None:
+        passed = offered.where(~is_past.eqNullSafe(True)).join(rewritten, FILE_KEY, "semi")
+        new = new.unionByName(not_stored(passed, warehouse.read(feed.name), feed))
     warehouse.append(feed.name, as_raw_rows(new, feed))
 
     return files.join(_rows_per_file(warehouse, feed, since), FILE_KEY, "left").select(
@@ -132,13 +153,14 @@ def _append_past_mark(
 
 
 def _replace_by_last_accepted(
-    warehouse: Warehouse, feed: Feed, records: DataFrame, landing: DataFrame, work: Folder
+    warehouse: Warehouse, feed: Feed, landing: DataFrame, work: Folder
 ) -> DataFrame:
     """Replace the table by the last accepted delivery, unless it holds a later one already.
 
     Earlier accepted deliveries are audited with their record counts, but writing them only to
     replace them at once is skipped.
     """
+    records = work.keep(read_records(landing, feed))
     files = judge_files(records, feed)
     files = work.keep(files.join(judge_refreshes(files, feed, landing), DELIVERY_KEY))
 

@@ -11,13 +11,12 @@ from somnolake.ingestion import audit, monitoring
 from somnolake.ingestion.backfill import backfill
 from somnolake.ingestion.loader import load, load_activity, load_lists, store_new_files
 from somnolake.ingestion.raw_tables import clustered
-from somnolake.ingestion.screening import list_problems
 from somnolake.ingestion.typed_batches import offer_batches, rule_violations
 from somnolake.operators.frames import union_all
 from somnolake.session import side_by_side
 from somnolake.sources.extracts import EXTRACT_SCHEMAS, read_extract
 from somnolake.sources.landing import read_landing_tables, read_text_files, read_workbooks
-from somnolake.sources.records import read_records
+from somnolake.sources.records import list_faults
 from somnolake.storage.folders import scratch_folder, shared_folder
 from somnolake.storage.tables import Table
 from somnolake.warehouse import AUDIT_TABLE, Warehouse
@@ -88,7 +87,7 @@ def ingest_resume_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def file_problems(spark: SparkSession, data_dir: str) -> DataFrame:
     """Everything that the source systems must put right in their files, found without loading."""
     landing = read_landing_tables(spark, data_dir)
-    return union_all(list_problems(read_records(landing, feed)) for feed in feeds.FEEDS.values())
+    return union_all(list_faults(landing, feed) for feed in feeds.FEEDS.values())
 
 
 def backfill_skipped_records(spark: SparkSession, data_dir: str) -> DataFrame:

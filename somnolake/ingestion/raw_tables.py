@@ -1,4 +1,4 @@
-"""Writing and compacting the raw tables, and reading their high-water marks."""
+"""Writing the raw tables, and reading their high-water marks."""
 
 from __future__ import annotations
 
@@ -7,17 +7,17 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from somnolake.feeds import FEEDS, Feed
+from somnolake.feeds import Feed
 from somnolake.functions.dates import time_literal, utc_now
 from somnolake.functions.measures import without_nan
+from somnolake.operators.frames import join_null_safe
 from somnolake.operators.layout import in_ranges
 from somnolake.storage.tables import Table
-from somnolake.warehouse import Warehouse
 
 
-def clustered(rows: DataFrame, feed: Feed) -> DataFrame:
+def clustered(rows: DataFrame, feed: Feed, files: int | None = None) -> DataFrame:
     """The rows laid out by the feed's date and clinic, so that filters on them skip most files."""
-    return in_ranges(rows, [*feed.cluster_by, feed.key]) if feed.cluster_by else rows
+    return in_ranges(rows, [*feed.cluster_by, feed.key], files) if feed.cluster_by else rows
 
 
 def as_raw_rows(rows: DataFrame, feed: Feed) -> DataFrame:
@@ -36,19 +36,10 @@ def as_raw_rows(rows: DataFrame, feed: Feed) -> DataFrame:
     return clustered(stamped, feed)
 
 
-def compact(warehouse: Warehouse, name: str) -> None:
-    """Fold a raw table's batches into one, which undoes small files and restores its clustering.
-
-    Each load is clustered only within itself, so a table that is loaded often needs this now and
-    then. No load may run meanwhile.
-    """
-    feed = FEEDS.get(name)
-
-    def arrange(rows: DataFrame) -> DataFrame:
-        return clustered(rows, feed) if feed and feed.cluster_by else rows.hint("rebalance")
-
-    warehouse.table(name).compact(arrange)
-    warehouse.register(name)
+def not_stored(records: DataFrame, stored: DataFrame, feed: Feed) -> DataFrame:
+    """The records of an incremental feed whose id the stored rows lack with that cursor."""
+    version = [feed.key, feed.cursor]
+    return join_null_safe(records, stored.select(version).distinct(), version, "anti")
 
 
 def high_water_mark(table: Table, cursor: str) -> datetime | None:

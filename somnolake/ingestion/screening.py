@@ -32,11 +32,6 @@ def judge_files(records: DataFrame, feed: Feed) -> DataFrame:
     )
 
 
-def list_problems(records: DataFrame) -> DataFrame:
-    """One row per file and problem: a fault of the whole file, or the first of a bad record."""
-    return records.where(F.isnotnull("problem")).select(*FILE_COLUMNS, "problem").distinct()
-
-
 def judge_refreshes(files: DataFrame, feed: Feed, landing: DataFrame) -> DataFrame:
     """One row per delivery of a fully refreshed feed: whether it is `held_back` or `accepted`.
 

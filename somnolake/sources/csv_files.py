@@ -11,8 +11,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from somnolake.feeds import Feed
+from somnolake.sources.faults import FIELD_COUNT, fault, if_not_text, those_present
 from somnolake.sources.headers import name_cells, read_header
 from somnolake.sources.landing import FILE_COLUMNS
+from somnolake.sources.large_files import in_pieces
 
 # All repetition is possessive, so matching takes linear time and no stack on large files.
 FIELD = r'"(?:[^"]++|"")*+"|(?!")[^,\r\n]*+'
@@ -24,26 +26,33 @@ NEXT_LINE = rf"\G(?:\A\x{{FEFF}})?+[\r\n]*+(?!\z)({RECORD}(?=[\r\n]|\z)|[\s\S]++
 def csv_records(files: DataFrame, feed: Feed) -> DataFrame:
     """One row of text columns per record, and one empty row for a file without records."""
     text, lines = F.col("body").cast("string"), F.col("lines")
-    cut = files.select(
+    cut = in_pieces(files, "csv").select(
         *FILE_COLUMNS,
+        "records_before",
         F.is_valid_utf8(text).alias("is_text"),
         F.regexp_extract_all(text, F.lit(NEXT_LINE)).alias("lines"),
     )
     broken_quote = ~F.try_element_at(lines, F.lit(-1)).rlike(rf"\A{RECORD}\z")
-    problem = F.when(~F.col("is_text"), "not UTF-8 text").when(broken_quote, "a quote is unmatched")
-    header = _cells(F.get(lines, 0))
-    headed = read_header(cut.withColumns({"header": header, "problem": problem}), feed)
-
-    body = F.posexplode_outer(F.slice(lines, 2, F.size(lines))).alias("index", "line")
-    records = headed.select("*", body).withColumns(
-        {"record_number": F.col("index") + 1, "cells": _cells(F.col("line"))}
+    faults = those_present(
+        if_not_text(F.col("is_text")),
+        F.when(broken_quote, fault("unmatched_quote", "a quote is unmatched")),
     )
-    found = F.array_size("cells")
-    ragged = F.when(
-        found != F.col("width"),
-        F.format_string("record %d has %d fields, not %d", "record_number", found, "width"),
+    whole_records = F.greatest(F.size(lines) - F.when(broken_quote, 2).otherwise(1), F.lit(0))
+    parts = {
+        "header": _cells(F.get(lines, 0)),
+        "lines": F.slice(lines, 2, whole_records),
+        "file_faults": faults,
+    }
+    records = (
+        read_header(cut.withColumns(parts), feed)
+        .select("*", F.posexplode_outer(lines).alias("index", "line"))
+        .withColumn("record_number", F.col("records_before") + F.col("index") + 1)
+        .withColumn("cells", _cells(F.col("line")))
     )
-    return name_cells(records.withColumn("problem", F.coalesce("problem", ragged)), feed)
+    found = F.array_size("cells")
+    miscount = F.format_string("record %d has %d fields, not %d", "record_number", found, "width")
+    ragged = F.when(found != F.col("width"), fault(FIELD_COUNT, miscount))
+    return name_cells(records.withColumn("shape_fault", ragged), feed)
 
 
 def _cells(line: Column) -> Column:

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from somnolake.feeds import Feed
+from somnolake.functions.text import lower_case
+from somnolake.sources.faults import NO_HEADER, fault
 from somnolake.sources.landing import FILE_COLUMNS
 
 # The ways in which CSV files and workbooks spell a missing value.
@@ -15,23 +17,31 @@ NULL_TOKENS = ("", "NA", "N/A", "NULL", "null", "NaN", "nan", "None")
 def read_header(files: DataFrame, feed: Feed) -> DataFrame:
     """Swap the array `header` for its `width` and the `positions` of the feed's columns in it.
 
-    A header that is missing, or has unknown or repeated names, becomes the file's `problem`.
+    A missing header, or each unknown or repeated name, is added to the `file_faults`.
     Names are quoted only if some are known, for otherwise the line may be a patient's record.
     """
     names, known = F.col("header"), F.lit(feed.columns)
-    unknown = F.array_except(names, known)
-    problem = (
-        F.when(F.col("problem").isNotNull(), F.col("problem"))
-        .when(~F.coalesce(F.arrays_overlap(names, known), F.lit(False)), "there is no header")
-        .when(F.size(unknown) > 0, F.concat(F.lit("unknown column: "), F.array_join(unknown, ", ")))
-        .when(F.size(F.array_distinct(names)) < F.size(names), "a column is named twice")
+    repeated = F.filter(names, lambda name, at: F.array_position(names, name) <= at)
+    misnamed = F.concat(
+        F.transform(
+            F.array_except(names, known),
+            lambda name: fault("unknown_column", F.concat(F.lit("unknown column: "), name), name),
+        ),
+        F.transform(
+            F.array_distinct(repeated),
+            lambda name: fault("repeated_column", F.concat(name, F.lit(" is named twice")), name),
+        ),
     )
-    positions = F.transform(known, lambda name: (F.array_position(names, name) - 1).cast("int"))
-    return (
-        files.withColumn("header", F.transform(names, F.lower))
-        .withColumns({"problem": problem, "positions": positions, "width": F.size(names)})
-        .drop("header")
+    faults = F.when(F.arrays_overlap(names, known), misnamed).otherwise(
+        F.array(fault(NO_HEADER, "there is no header"))
     )
+    bound = {
+        "file_faults": F.concat("file_faults", faults),
+        "positions": F.transform(known, lambda name: F.array_position(names, name).cast("int") - 1),
+        "width": F.size(names),
+    }
+    folded = files.withColumn("header", F.transform(names, lower_case))
+    return folded.withColumns(bound).drop("header")
 
 
 def name_cells(records: DataFrame, feed: Feed) -> DataFrame:
@@ -40,6 +50,7 @@ def name_cells(records: DataFrame, feed: Feed) -> DataFrame:
     return records.withColumn("cells", values).selectExpr(
         *FILE_COLUMNS,
         "record_number",
-        "problem",
+        "file_faults",
+        "shape_fault",
         *(f"get(cells, positions[{index}]) AS {name}" for index, name in enumerate(feed.columns)),
     )

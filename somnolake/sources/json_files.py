@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from somnolake.feeds import Feed
+from somnolake.sources.faults import FAULT_TYPE, fault, if_not_text, those_present
 from somnolake.sources.landing import FILE_COLUMNS
+from somnolake.sources.large_files import in_pieces
 
 # `from_json` forgives a lone object, nested values and trailing text, so the shape of the file
 # is checked first. Repetition is possessive, which keeps the match linear in the file's size.
@@ -24,13 +26,23 @@ def json_records(files: DataFrame, feed: Feed) -> DataFrame:
     Absent keys give null, extra keys are ignored, and strings stay as they are.
     """
     text = F.col("body").cast("string")
-    problem = F.when(~F.is_valid_utf8(text), "not UTF-8 text").when(
-        ~text.rlike(FLAT_ARRAY), "not one JSON array of flat objects"
+    faults = those_present(
+        if_not_text(F.is_valid_utf8(text)),
+        F.when(~F.col("is_array"), fault("not_json", "not one JSON array of flat objects")),
     )
     as_text = ", ".join(f"{name} string" for name in feed.columns)
-    objects = F.when(F.col("problem").isNull(), F.from_json(text, f"array<struct<{as_text}>>"))
+    objects = F.from_json(F.make_valid_utf8(text), f"array<struct<{as_text}>>")
+    numbered = F.posexplode_outer(F.when(F.col("is_array"), objects)).alias("index", "record")
     return (
-        files.withColumn("problem", problem)
-        .select(*FILE_COLUMNS, "problem", F.posexplode_outer(objects).alias("index", "record"))
-        .select(*FILE_COLUMNS, (F.col("index") + 1).alias("record_number"), "problem", "record.*")
+        in_pieces(files, "json")
+        .withColumn("is_array", text.rlike(FLAT_ARRAY))
+        .withColumn("file_faults", faults)
+        .select(*FILE_COLUMNS, "records_before", "file_faults", numbered)
+        .select(
+            *FILE_COLUMNS,
+            (F.col("records_before") + F.col("index") + 1).alias("record_number"),
+            "file_faults",
+            F.lit(None).cast(FAULT_TYPE).alias("shape_fault"),
+            "record.*",
+        )
     )

@@ -1,17 +1,23 @@
 """The landing area, where source systems leave their files.
 
 Whatever holds the files, the loaders see one row per file in the shape of `LANDING_SCHEMA`.
-Files with the same `delivered_at` form a delivery. A file is read whole by one task, since none
-of the three formats can be split safely, so a feed scales by its number of files.
+Files with the same `delivered_at` form a delivery. In a folder, a file is identified by its
+delivery, name, length and modification time, so one that is rewritten counts as a new file. A file
+too large for one value has no `body`, but says where it lies in the extra column `LARGE_FILE`.
 """
 
 from __future__ import annotations
 
+from datetime import datetime
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from somnolake.feeds import BILLING, FEEDS
+from somnolake.functions.dates import time_literal, utc_now
+from somnolake.operators.frames import literal_frame, union_all
 from somnolake.sources.extracts import read_extract
 
 LANDING_SCHEMA = (
@@ -19,6 +25,10 @@ LANDING_SCHEMA = (
 )
 FILE_COLUMNS = ["feed", "delivered_at", "file_id", "file_name"]
 
+LARGE_FILE = "large_file"
+MAX_TEXT_BODY_BYTES = 256 * 2**20
+MAX_BODY_SETTING = "spark.sql.sources.binaryFile.maxLength"
+
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 DELIVERY_FOLDERS = "????-??-??T??????"
 DELIVERY_TIME_FORMAT = "yyyy-MM-dd'T'HHmmss"
@@ -47,40 +57,76 @@ def read_landing_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_text_files(spark, data_dir).unionByName(read_workbooks(spark, data_dir))
 
 
-def read_landing_folder(spark: SparkSession, path: str, streaming: bool = False) -> DataFrame:
+def read_landing_folder(spark: SparkSession, path: str) -> DataFrame:
     """Files laid out like `<path>/2025-01-31T020000/patients_001.csv`.
 
     The folder names the delivery, and a file's name starts with its feed's. Both come from file
-    metadata, so filters on them skip files unopened. Spark does not list files of zero bytes.
+    metadata, so filters on them skip files unopened.
     """
-    reader = file_stream(spark) if streaming else spark.read
-    files = reader.load(
+    folder = F.regexp_extract("uri", "([^/]+)/[^/]+$", 1)
+    files = _list_files(spark, f"{path}/{DELIVERY_FOLDERS}")
+    return _as_landing(files, F.to_timestamp_ntz(folder, F.lit(DELIVERY_TIME_FORMAT)))
+
+
+def watch_landing_folder(spark: SparkSession, path: str) -> DataFrame:
+    """A stream that has a batch whenever files appear in a landing folder; it opens none."""
+    files = file_stream(spark).load(
         f"{path}/{DELIVERY_FOLDERS}", "binaryFile", BINARY_FILE_SCHEMA, pathGlobFilter=FEED_FILES
     )
-    folder = F.regexp_extract("_metadata.file_path", "([^/]+)/[^/]+$", 1)
-    return _as_landing(files, F.to_timestamp_ntz(folder, F.lit(DELIVERY_TIME_FORMAT)))
+    return files.select("path")
 
 
-def read_drop_folder(spark: SparkSession, path: str) -> DataFrame:
+def read_drop_folder(spark: SparkSession, path: str, at: datetime | None = None) -> DataFrame:
     """Files like `<path>/patients.csv` that their source rewrites in place.
 
-    The folder is one delivery, dated (in UTC) by its newest file. Any rewrite makes a new
-    delivery of all the files, and the high-water marks pick out what is new in them.
+    Each reading takes all the files, changed or not, as a new delivery made `at` some time, by
+    default now in UTC. The high-water marks pick out what is new, and a bad file fails every load.
     """
-    files = spark.read.load(path, "binaryFile", BINARY_FILE_SCHEMA, pathGlobFilter=FEED_FILES)
-    newest = files.agg(F.unix_micros(F.max("modificationTime"))).first()[0]
-    if newest is None:
+    files = _list_files(spark, path)
+    if files.select("uri").isEmpty():
         raise FileNotFoundError(f"{path} holds no file of any feed")
-    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-    return _as_landing(files, F.timestamp_add("MICROSECOND", F.lit(newest).cast("bigint"), epoch))
+    return _as_landing(files, time_literal(at) if at else utc_now())
+
+
+def _list_files(spark: SparkSession, pattern: str) -> DataFrame:
+    """Every feed file, also those that Spark's reader skips as empty or refuses as too large."""
+    found = spark.read.load(pattern, "binaryFile", BINARY_FILE_SCHEMA, pathGlobFilter=FEED_FILES)
+    files = found.select(
+        "path",
+        F.col("_metadata.file_path").alias("uri"),
+        F.col("_metadata.file_size").alias("length"),
+        F.unix_micros("modificationTime").alias("modified"),
+        F.col("content").alias("body"),
+    )
+    limit = int(spark.conf.get(MAX_BODY_SETTING))
+    is_text = ~F.col("uri").endswith(BILLING.file_format)
+    is_large = F.col("length") > F.when(is_text, min(limit, MAX_TEXT_BODY_BYTES)).otherwise(limit)
+    filled, large = files.agg(F.count("*"), F.count_if(is_large)).first()
+
+    kinds = [files.where(~is_large)]
+    if large:
+        unread = files.where(is_large).drop("body")
+        kinds.append(unread.withColumn(LARGE_FILE, F.struct("path", "uri")))
+    if len(listed := found.inputFiles()) > filled:
+        kinds.append(_empty_files(listed, files))
+    return union_all(kinds)
+
+
+def _empty_files(listed: list[str], filled: DataFrame) -> DataFrame:
+    """Those of the listed files that gave no row."""
+    spark, schema = filled.sparkSession, "path string, uri string, length bigint, body binary"
+    every = literal_frame(spark, [(unquote(uri), uri, 0, b"") for uri in listed], schema)
+    place = F.substring_index("path", "/", -2).alias("place")
+    empty = every.select("*", place).join(filled.select(place), "place", "anti").drop("place")
+    return literal_frame(spark, empty.collect(), schema)
 
 
 def _as_landing(files: DataFrame, delivered_at: Column) -> DataFrame:
-    name = F.col("_metadata.file_name")
+    name = F.substring_index("path", "/", -1)
     return files.select(
-        F.xxhash64(delivered_at, name).alias("file_id"),
-        F.regexp_extract(name, f"^({'|'.join(FEEDS)})", 1).alias("feed"),
-        F.substring_index("path", "/", -1).alias("file_name"),
+        F.xxhash64(delivered_at, name, "length", "modified").alias("file_id"),
+        F.regexp_extract("uri", f"/({'|'.join(FEEDS)})[^/]*$", 1).alias("feed"),
+        name.alias("file_name"),
         delivered_at.alias("delivered_at"),
-        F.col("content").alias("body"),
+        *(column for column in ("body", LARGE_FILE) if column in files.columns),
     )

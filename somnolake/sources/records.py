@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from somnolake.feeds import Feed, Field
 from somnolake.sources.csv_files import csv_records
+from somnolake.sources.faults import FIELD_COUNT, NO_HEADER, fault, those_present
 from somnolake.sources.json_files import json_records
 from somnolake.sources.landing import FILE_COLUMNS
 from somnolake.sources.workbooks import workbook_records
@@ -18,13 +19,16 @@ READERS = {"csv": csv_records, "json": json_records, "xlsx": workbook_records}
 
 # How a value of each type is spelled. Casts alone would take "2024" for a date and "y" for true.
 DAY = r"\d{4}-\d\d-\d\d"
+ZONE = r"(Z|[+-]\d\d(:?\d\d)?)"
 SPELLINGS = {
     "date": DAY,
-    "timestamp_ntz": DAY + r"([T ]\d\d:\d\d(:\d\d(\.\d+)?(Z|[+-]\d\d(:?\d\d)?)?)?)?",
+    "timestamp_ntz": rf"{DAY}([T ]\d\d:\d\d(:\d\d(\.\d+)?)?)?",
     "boolean": "(?i)true|false",
     "bigint": r"[+-]?\d+",
     "double": r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?",
 }
+# What may follow and is dropped: a time's zone, and the zero fraction of a whole number.
+SUFFIXES = {"timestamp_ntz": rf"(?<!{DAY}){ZONE}", "bigint": r"\.0+"}
 
 
 class Rule(NamedTuple):
@@ -52,27 +56,69 @@ def read_records(landing: DataFrame, feed: Feed) -> DataFrame:
     Bad input never raises: it sets `problem`, in words that quote no values. A file without
     records still gives one row, with a null `record_number`, so that it can be audited.
     """
-    files = landing.where(F.col("feed") == feed.name)
-    return conform(READERS[feed.file_format](files, feed), feed)
-
-
-def conform(texts: DataFrame, feed: Feed) -> DataFrame:
-    """Cast text records to the feed's types. A time's zone is dropped, not converted."""
-    typed = {f"_{field.name}": field for field in feed.fields if field.type != "string"}
-    faults = [F.when(rule.broken, rule.message) for rule in table_rules(feed)] + [
-        F.when(F.isnotnull(field.name) & F.isnull(cast), f"{field.name} is no valid {field.type}")
-        for cast, field in typed.items()
-    ]
-    number = F.col("record_number").cast("string")
-    fault = F.concat(F.lit("record "), number, F.lit(": "), F.coalesce(*faults))
+    broken = [F.when(rule.broken, rule.message) for rule in _value_rules(feed)]
+    first_of_file = F.get("file_faults", 0)["problem"]
+    problem = F.coalesce(first_of_file, "shape_fault.problem", _in_record(F.coalesce(*broken)))
     return (
-        texts.withColumns({cast: _parse(field) for cast, field in typed.items()})
-        .withColumn("problem", F.coalesce("problem", fault))
-        .withColumns({field.name: F.col(cast) for cast, field in typed.items()})
+        _parsed_texts(landing, feed)
+        .withColumn("problem", problem)
+        .withColumns({field.name: F.col(cast) for cast, field in _typed_fields(feed).items()})
         .select(*FILE_COLUMNS, "record_number", "problem", *feed.columns)
     )
 
 
+def list_faults(landing: DataFrame, feed: Feed) -> DataFrame:
+    """Every fault of a feed's files: `record_number`, `column_name`, `rule` and `problem`.
+
+    A fault of a whole file has no record number. Values are checked wherever they can be matched
+    to their columns: not without a header, in a record of the wrong length or after a broken quote.
+    """
+    of_values = those_present(
+        *(
+            F.when(rule.broken, fault(rule.name, _in_record(F.lit(rule.message)), rule.column))
+            for rule in _value_rules(feed)
+        )
+    )
+    of_shape = those_present(F.col("shape_fault"))
+    unmatched = F.isnull("record_number") | F.array_contains("file_faults.rule", NO_HEADER)
+    of_record = (
+        F.when(unmatched, F.array())
+        .when(F.col("shape_fault.rule") == FIELD_COUNT, of_shape)
+        .otherwise(F.concat(of_shape, of_values))
+    )
+    scopes = F.array(
+        F.struct(F.lit(None).alias("record_number"), F.col("file_faults").alias("faults")),
+        F.struct("record_number", of_record.alias("faults")),
+    )
+    return (
+        _parsed_texts(landing, feed)
+        .select(*FILE_COLUMNS, F.inline(scopes))
+        .select(*FILE_COLUMNS, "record_number", F.inline("faults"))
+        .distinct()
+    )
+
+
+def _typed_fields(feed: Feed) -> dict[str, Field]:
+    return {f"_{field.name}": field for field in feed.fields if field.type != "string"}
+
+
+def _parsed_texts(landing: DataFrame, feed: Feed) -> DataFrame:
+    """The feed's records as text, and the values of its `_typed_fields` where they are valid."""
+    texts = READERS[feed.file_format](landing.where(F.col("feed") == feed.name), feed)
+    return texts.withColumns({cast: _parse(field) for cast, field in _typed_fields(feed).items()})
+
+
+def _value_rules(feed: Feed) -> Iterator[Rule]:
+    yield from table_rules(feed)
+    for cast, field in _typed_fields(feed).items():
+        unparsed = F.isnotnull(field.name) & F.isnull(cast)
+        yield Rule(field.name, "invalid", unparsed, f"{field.name} is no valid {field.type}")
+
+
+def _in_record(message: Column) -> Column:
+    return F.concat(F.lit("record "), F.col("record_number").cast("string"), F.lit(": "), message)
+
+
 def _parse(field: Field) -> Column:
-    text = F.col(field.name)
-    return F.when(text.rlike(rf"\A(?:{SPELLINGS[field.type]})\z"), text.try_cast(field.type))
+    spelling = rf"\A({SPELLINGS[field.type]})(?:{SUFFIXES.get(field.type, '')})?\z"
+    return F.regexp_extract(field.name, spelling, 1).try_cast(field.type)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from somnolake.feeds import Feed, Field
 from somnolake.session import shuffle_partitions
 from somnolake.sources import xlsx
+from somnolake.sources.faults import fault, those_present
 from somnolake.sources.headers import name_cells, read_header
 from somnolake.sources.landing import FILE_COLUMNS
 
@@ -36,14 +37,17 @@ def workbook_records(files: DataFrame, feed: Feed, sheet: str = BILLING_SHEET) -
         .repartition(shuffle_partitions(files.sparkSession), "file_id")
         .mapInArrow(partial(xlsx.sheet_chunks, sheet=sheet), f"{described}, {xlsx.CHUNK_SCHEMA}")
     )
-    unnamed = F.when(F.array_size("cells") > F.col("width"), "a value has no column name")
-    # A blank sheet has no records, and so needs no header.
-    header = F.when(F.array_size("header") == 0, F.lit(feed.columns)).otherwise(F.col("header"))
+    stray = F.format_string("record %d: a value has no column name", "record_number")
+    unnamed = F.when(F.array_size("cells") > F.col("width"), fault("unnamed_value", stray))
+    unreadable = F.when(F.isnotnull("problem"), fault("unreadable_workbook", F.col("problem")))
+    # A blank or unreadable sheet has no records, and so needs no header.
+    header = F.when(F.array_size("header") > 0, F.col("header")).otherwise(F.lit(feed.columns))
+    headed = chunks.withColumns({"header": header, "file_faults": those_present(unreadable)})
     records = (
-        read_header(chunks.withColumn("header", header), feed)
+        read_header(headed, feed)
         .select("*", F.posexplode_outer("rows").alias("index", "cells"))
         .withColumn("record_number", F.col("rows_before") + F.col("index") + 1)
-        .withColumn("problem", F.coalesce("problem", unnamed))
+        .withColumn("shape_fault", unnamed)
     )
     dates = [field for field in feed.fields if field.type in ("date", "timestamp_ntz")]
     return name_cells(records, feed).withColumns(

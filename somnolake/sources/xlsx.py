@@ -62,8 +62,10 @@ def sheet_rows(workbook: bytes, sheet: str) -> Iterator[list[str]]:
                 yield [texts.get(position, "") for position in range(max(texts) + 1)]
 
 
-def _chunks(workbook: bytes, sheet: str) -> Iterator[dict]:
+def _chunks(workbook: bytes | None, sheet: str) -> Iterator[dict]:
     try:
+        if workbook is None:
+            raise ValueError("it is too large to open")
         rows = sheet_rows(workbook, sheet)
         header, rows_before = next(rows, []), 0
         while chunk := list(islice(rows, ROWS_PER_CHUNK)):

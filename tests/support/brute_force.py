@@ -6,8 +6,10 @@ import csv
 import io
 import json
 from collections import defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 from datetime import date, datetime, timedelta
+from itertools import product
 from xml.etree import ElementTree
 from zipfile import BadZipFile, ZipFile
 
@@ -17,6 +19,7 @@ from somnolake.feeds import CLINICIANS, CLINICS, FEEDS, Feed, Field
 from somnolake.sources.extracts import extract_path
 
 NULL_TOKENS = {"", "NA", "N/A", "NULL", "null", "NaN", "nan", "None"}
+UNREADABLE = {"csv": "unmatched_quote", "json": "not_json", "xlsx": "unreadable_workbook"}
 
 
 @dataclass
@@ -83,6 +86,42 @@ def parse(file: dict, feed: Feed) -> list[dict] | None:
         return None
 
 
+def faults_of(file: dict, feed: Feed) -> Iterator[tuple]:
+    """The record number, column and rule of everything that is wrong with a file."""
+    records, rows = [], []
+    try:
+        if feed.file_format == "json":
+            if not isinstance(objects := json.loads(file["body"]), list):
+                raise ValueError
+            records = list(enumerate(objects, start=1))
+        else:
+            for row in (_csv_rows if feed.file_format == "csv" else _sheet_rows)(file["body"]):
+                rows.append(row)
+    except (ValueError, KeyError, csv.Error, BadZipFile):
+        yield None, None, UNREADABLE[feed.file_format]
+
+    if rows or feed.file_format == "csv":
+        names = [name.lower() for name in (rows or [[]])[0]]
+        if not set(names) & set(feed.columns):
+            yield None, None, "no_header"
+            return
+        yield from ((None, name, "unknown_column") for name in set(names) - set(feed.columns))
+        for number, row in enumerate(rows[1:], start=1):
+            if len(row) == len(names):
+                pairs = zip(names, row, strict=True)
+                records.append((number, {k: v for k, v in pairs if v not in NULL_TOKENS}))
+            else:
+                yield number, None, "field_count"
+
+    for (number, record), column in product(records, feed.fields):
+        value = record.get(column.name)
+        try:
+            _typed(value, column)
+        except (ValueError, KeyError):
+            unfit = "too_long" if column.type == "string" else "invalid"
+            yield number, column.name, "required" if value is None else unfit
+
+
 def _typed(value: object, column: Field) -> object:
     if value is None:
         if column.required:
@@ -103,8 +142,8 @@ def _typed(value: object, column: Field) -> object:
     }[column.type](value)
 
 
-def _csv_rows(body: bytes) -> list[list]:
-    return list(csv.reader(io.StringIO(body.decode("utf-8-sig"), newline=""), strict=True))
+def _csv_rows(body: bytes) -> Iterator[list]:
+    return csv.reader(io.StringIO(body.decode("utf-8-sig"), newline=""), strict=True)
 
 
 def _sheet_rows(body: bytes) -> list[list]:

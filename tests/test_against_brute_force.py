@@ -6,13 +6,21 @@ from collections import defaultdict
 
 import pytest
 
-from somnolake.feeds import ACTIVITY_FEEDS, BILLING, CLINICIANS, CLINICS, INCREMENTAL_FEEDS, LISTS
+from somnolake.feeds import (
+    ACTIVITY_FEEDS,
+    BILLING,
+    CLINICIANS,
+    CLINICS,
+    FEEDS,
+    INCREMENTAL_FEEDS,
+    LISTS,
+)
 from somnolake.history import queries as history
 from somnolake.ingestion import queries as ingestion
 from somnolake.ingestion.loader import load_everything
 from somnolake.sources.landing import read_landing_folder
 from somnolake.streaming import queries as streaming
-from tests.support.brute_force import Loaded, load_one_by_one
+from tests.support.brute_force import Loaded, faults_of, load_one_by_one
 from tests.support.compare import assert_same_rows
 
 
@@ -61,11 +69,19 @@ def test_audit_after_a_resumed_load(spark, data_dir, loaded):
     assert_same_rows(actual, expected)
 
 
-def test_exactly_the_bad_files_have_problems(spark, data_dir, loaded):
+def test_every_fault_of_exactly_the_bad_files_is_listed(spark, data_dir, loaded):
     bad_files = {(file["feed"], file["file_id"]) for file in loaded.files if not file["good"]}
     problems = ingestion.file_problems(spark, data_dir).collect()
     assert bad_files
     assert {(row.feed, row.file_id) for row in problems} == bad_files
+    assert_same_rows(
+        [(row.feed, row.file_id, row.record_number, row.column_name, row.rule) for row in problems],
+        [
+            (file["feed"], file["file_id"], *fault)
+            for file in loaded.files
+            for fault in faults_of(file, FEEDS[file["feed"]])
+        ],
+    )
 
 
 def test_backfilled_records(spark, data_dir, loaded):

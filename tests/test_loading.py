@@ -12,8 +12,9 @@ import pytest
 from somnolake.feeds import APPOINTMENTS, CLINICS, PATIENTS
 from somnolake.ingestion import audit
 from somnolake.ingestion.backfill import backfill
+from somnolake.ingestion.compaction import compact
 from somnolake.ingestion.loader import load, load_activity, load_lists
-from somnolake.ingestion.raw_tables import compact, high_water_mark
+from somnolake.ingestion.raw_tables import high_water_mark
 from somnolake.ingestion.typed_batches import offer_batches
 from somnolake.warehouse import AUDIT_TABLE
 from tests.support.files import csv_file, extract_of, json_file, landing_of

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 from datetime import date, datetime
 
 import pytest
@@ -10,7 +9,8 @@ import pytest
 from somnolake.feeds import APPOINTMENTS, BILLING, CLINICS, PATIENTS
 from somnolake.sources import xlsx
 from somnolake.sources.landing import read_drop_folder, read_landing_folder
-from somnolake.sources.records import read_records
+from somnolake.sources.records import list_faults, read_records
+from tests.support.compare import assert_same_rows
 from tests.support.files import csv_file, json_file, landing_of, workbook_file
 
 
@@ -45,11 +45,40 @@ def test_only_the_exact_null_spellings_are_null(spark):
 
 def test_a_zone_is_dropped_not_converted(spark):
     times = ["2024-03-10T02:30:00", "2024-03-10 02:30:00Z", "2024-03-10T02:30:00.000-05:00"]
+    times += ["2024-03-10T02:30", "2024-03-10T02:30Z", "2024-03-10 02:30+0100"]
     body = csv_file(["patient_id", "updated_at"], *(["P", time] for time in times))
     found = {row.updated_at for row in records(spark, PATIENTS, body)}
     assert found == {datetime(2024, 3, 10, 2, 30)}
 
 
+def test_a_whole_number_may_have_a_zero_fraction(spark):
+    body = json_file(*({"appointment_id": "A", "duration_minutes": n} for n in (30.0, "-5.00", 0.5)))
+    found = [(row.duration_minutes, bool(row.problem)) for row in records(spark, APPOINTMENTS, body)]
+    assert found == [(30, False), (-5, False), (None, True)]
+
+
+def test_every_fault_of_a_file_is_listed(spark):
+    header = ["patient_id", "shoe", "gender", "Gender", "hat", "date_of_birth"]
+    body = csv_file(header, ["", 1, "x" * 11, "", 1, "soon"], ["P2"], ["P3", 1, "F", "F", 1, "never"])
+    files = [("patients", 1, body + b'"open'), ("patients", 1, b"P1,Ana\nP2,Ben")]
+    faults = list_faults(landing_of(spark, *files), PATIENTS)
+    assert_same_rows(
+        faults.select("file_id", "record_number", "column_name", "rule"),
+        [
+            (1, None, None, "unmatched_quote"),
+            (1, None, "shoe", "unknown_column"),
+            (1, None, "hat", "unknown_column"),
+            (1, None, "gender", "repeated_column"),
+            (1, 1, "patient_id", "required"),
+            (1, 1, "gender", "too_long"),
+            (1, 1, "date_of_birth", "invalid"),
+            (1, 2, None, "field_count"),
+            (1, 3, "date_of_birth", "invalid"),
+            (2, None, None, "no_header"),
+        ],
+    )
+
+
 def test_length_limits_count_code_points(spark):
     body = csv_file(["patient_id"], ["😴" * 36], ["😴" * 37])
     problems = [row.problem for row in records(spark, PATIENTS, body)]
@@ -172,9 +201,11 @@ def test_a_landing_folder_shows_only_feed_files_of_finished_deliveries(spark, tm
     ]
 
 
-def test_a_drop_folder_is_one_delivery_dated_by_its_newest_file(spark, tmp_path):
-    for name, seconds in {"patients.csv": 60, "billing_report.xlsx": 3600}.items():
+def test_each_reading_of_a_drop_folder_is_one_new_delivery(spark, tmp_path):
+    for name in ("patients.csv", "billing_report.xlsx"):
         (tmp_path / name).write_bytes(b"x")
-        os.utime(tmp_path / name, (seconds, seconds))
-    files = read_drop_folder(spark, str(tmp_path)).select("feed", "delivered_at")
-    assert dict(files.collect()) == dict.fromkeys(["patients", "billing"], datetime(1970, 1, 1, 1))
+    first, second = (
+        dict(read_drop_folder(spark, str(tmp_path)).select("feed", "delivered_at").collect())
+        for _ in range(2)
+    )
+    assert first["patients"] == first["billing"] < second["patients"] == second["billing"]
