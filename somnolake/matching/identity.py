@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from somnolake.functions.text import digits
 from somnolake.operators.components import connected_components
 from somnolake.operators.skew import HotKeys, salted_join
-from somnolake.storage.folders import scratch_folder
+from somnolake.storage.folders import Folder, result_of
 
 # An email or phone that more ids than this hold is a placeholder, such as the front desk's.
 PLACEHOLDER_IDS = 50
@@ -31,19 +31,14 @@ def identity_clusters(patients: DataFrame, placeholder_ids: int = PLACEHOLDER_ID
     """Each staged patient id with the least id that any chain of links leads to, as `person_id`.
 
     Ids are linked by the same birth date and contact. Placeholders are removed first, which
-    bounds the ids per contact, and each of those is linked only to the least of them.
+    bounds the ids per contact, and each of those is linked only to the least of them. No contact
+    or birth date stays in scratch space.
     """
-    scratch = scratch_folder(patients.sparkSession)
-    held = scratch.keep(contacts(patients))
-    holders = held.groupBy("contact").agg(F.count_distinct("patient_id").alias("ids"))
-    shared = scratch.keep(holders.where(F.col("ids").between(2, placeholder_ids)).select("contact"))
 
-    least_holder = F.min("patient_id").over(Window.partitionBy("contact", "date_of_birth"))
-    dated = held.where(F.isnotnull("date_of_birth"))
-    links = salted_join(dated, shared, HotKeys.find(dated, "contact"), "semi").select(
-        F.col("patient_id").alias("a"), least_holder.alias("b")
-    )
-    clusters = connected_components(links).withColumnRenamed("node", "patient_id")
+    def components(work: Folder) -> DataFrame:
+        return connected_components(_links(patients, placeholder_ids, work), work.keep)
+
+    clusters = result_of(patients.sparkSession, components).withColumnRenamed("node", "patient_id")
     return (
         patients.select("patient_id")
         .distinct()
@@ -54,3 +49,15 @@ def identity_clusters(patients: DataFrame, placeholder_ids: int = PLACEHOLDER_ID
             F.coalesce("size", F.lit(1)).alias("cluster_size"),
         )
     )
+
+
+def _links(patients: DataFrame, placeholder_ids: int, work: Folder) -> DataFrame:
+    held = work.keep(contacts(patients))
+    holders = held.groupBy("contact").agg(F.count_distinct("patient_id").alias("ids"))
+    shared = work.keep(holders.where(F.col("ids").between(2, placeholder_ids)).select("contact"))
+
+    least_holder = F.min("patient_id").over(Window.partitionBy("contact", "date_of_birth"))
+    dated = held.where(F.isnotnull("date_of_birth"))
+    return salted_join(dated, shared, HotKeys.find(dated, "contact"), "semi").select(
+        F.col("patient_id").alias("a"), least_holder.alias("b")
+    )

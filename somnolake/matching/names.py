@@ -5,11 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from somnolake.functions.text import full_name
+from somnolake.functions.text import full_name, lower_case
 from somnolake.operators.similarity import near_texts
-from somnolake.storage.folders import scratch_folder
+from somnolake.session import shuffle_partitions
+from somnolake.storage.folders import Folder, result_of
 
 MAX_NAME_EDITS = 2
+IDS_PER_BLOCK = 128
+BEARERS = ["date_of_birth", "name"]
 
 
 def duplicate_candidates(patients: DataFrame, max_edits: int = MAX_NAME_EDITS) -> DataFrame:
@@ -17,25 +20,56 @@ def duplicate_candidates(patients: DataFrame, max_edits: int = MAX_NAME_EDITS) -
 
     Names are matched, not rows, and ids are attached last, so only real matches are ever paired.
     """
-    name = full_name(F.lower("first_name"), F.lower("last_name"))
-    registrations = scratch_folder(patients.sparkSession).keep(
-        patients.select("patient_id", "date_of_birth", name.alias("name")).dropna().distinct()
-    )
-    shared_names = (
-        registrations.groupBy("date_of_birth", "name")
-        .count()
-        .where(F.col("count") > 1)
-        .selectExpr("date_of_birth", "name AS text_a", "name AS text_b", "0 AS distance")
+    return (
+        id_pairs(patients, max_edits)
+        .groupBy("patient_id_a", "patient_id_b")
+        .agg(F.min("distance").alias("distance"))
     )
-    pairs = near_texts(registrations, "date_of_birth", "name", max_edits).unionByName(shared_names)
-    for side in ("a", "b"):
-        bearers = registrations.toDF(f"id_{side}", "date_of_birth", f"text_{side}")
-        pairs = pairs.join(bearers, ["date_of_birth", f"text_{side}"])
+
+
+def id_pairs(patients: DataFrame, max_edits: int = MAX_NAME_EDITS) -> DataFrame:
+    """Each pair of ids once per pair of names that matches them, with those names' `distance`.
+
+    The ids that share a name and birth date, perhaps a placeholder, are cut into blocks, and the
+    pairs of blocks are dealt out over all tasks. No name or birth date stays in scratch space.
+    """
+    spark = patients.sparkSession
+    blocks = result_of(spark, lambda work: _block_pairs(patients, max_edits, work))
     return (
-        pairs.where(F.col("id_a") != F.col("id_b"))
-        .groupBy(
+        blocks.repartition(shuffle_partitions(spark))
+        .withColumn("id_a", F.explode("ids_a"))
+        .withColumn("id_b", F.explode("ids_b"))
+        .where("id_a < id_b OR id_a > id_b AND NOT same_block")
+        .select(
             F.least("id_a", "id_b").alias("patient_id_a"),
             F.greatest("id_a", "id_b").alias("patient_id_b"),
+            "distance",
         )
-        .agg(F.min("distance").alias("distance"))
+    )
+
+
+def _block_pairs(patients: DataFrame, max_edits: int, work: Folder) -> DataFrame:
+    name = full_name(lower_case("first_name"), lower_case("last_name"))
+    registrations = work.keep(
+        patients.select("patient_id", "date_of_birth", name.alias("name")).dropna().distinct()
+    )
+    shared = work.keep(registrations.groupBy(BEARERS).count().where("count > 1"))
+    block = F.pmod(F.xxhash64("patient_id"), F.ceil(F.col("count") / IDS_PER_BLOCK))
+    blocks = work.keep(
+        registrations.join(shared, BEARERS, "left")
+        .groupBy(F.struct(*BEARERS, F.zeroifnull(block).alias("block")).alias("key"))
+        .agg(F.collect_list("patient_id").alias("ids"))
+        .select("key.*", "ids")
+    )
+
+    same = shared.selectExpr("date_of_birth", "name AS text_a", "name AS text_b", "0 AS distance")
+    near = near_texts(registrations, "date_of_birth", "name", max_edits, scratch=work)
+    pairs = near.unionByName(same)
+    for side in ("a", "b"):
+        bearers = blocks.toDF("date_of_birth", f"text_{side}", f"block_{side}", f"ids_{side}")
+        pairs = pairs.repartition(shuffle_partitions(work.spark)).join(
+            bearers, ["date_of_birth", f"text_{side}"]
+        )
+    return pairs.where("text_a <> text_b OR block_a <= block_b").selectExpr(
+        "ids_a", "ids_b", "distance", "text_a = text_b AND block_a = block_b AS same_block"
     )

@@ -13,20 +13,26 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from somnolake.operators.frames import union_all
-from somnolake.storage.folders import scratch_folder
+from somnolake.storage.folders import Folder, scratch_folder
 
 MAX_BUCKET_TEXTS = 200
 
 
 def near_texts(
-    rows: DataFrame, block: str, text: str, max_edits: int, max_bucket: int = MAX_BUCKET_TEXTS
+    rows: DataFrame,
+    block: str,
+    text: str,
+    max_edits: int,
+    max_bucket: int = MAX_BUCKET_TEXTS,
+    scratch: Folder | None = None,
 ) -> DataFrame:
     """All pairs of different texts in a block that are at most `max_edits` apart, each pair once.
 
     The columns are `block`, `text_a`, `text_b` and `distance`. An edit inserts, deletes or
-    replaces a code point. `max_bucket` only decides when a bucket is split; no pair is lost.
+    replaces a code point. `max_bucket` only decides when a bucket is split; no pair is lost. The
+    result reads steps that are written to `scratch`, by default a new scratch folder.
     """
-    scratch = scratch_folder(rows.sparkSession)
+    scratch = scratch or scratch_folder(rows.sparkSession)
     texts = rows.select(block, F.col(text).alias("text")).dropna().distinct()
 
     def seeking(surplus: Column) -> DataFrame:

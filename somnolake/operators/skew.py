@@ -44,10 +44,13 @@ class HotKeys:
     table: DataFrame | None = None
 
     @classmethod
-    def find(cls, rows: DataFrame, key: str) -> HotKeys:
-        """Estimate from a thin sample of the key column which values, null included, are hot."""
+    def find(cls, rows: DataFrame, key: str, hot_rows: int = DEFAULT_HOT_ROWS) -> HotKeys:
+        """Estimate from a thin sample of the key column which values, null included, are hot.
+
+        A key is hot from `hot_rows` rows on, unless the session sets another number.
+        """
         spark = rows.sparkSession
-        hot_rows = int(spark.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
+        hot_rows = int(spark.conf.get(HOT_ROWS_SETTING, str(hot_rows)))
         fraction = min(1.0, SAMPLED_ROWS_PER_HOT_KEY / hot_rows)
         heavy = (
             rows.select(key)

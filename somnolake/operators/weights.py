@@ -21,6 +21,23 @@ def weight(rows: DataFrame) -> Column:
     return F.col(COPIES) if COPIES in rows.columns else F.lit(1).cast("bigint")
 
 
+def net_rows(plus: DataFrame, minus: DataFrame) -> DataFrame:
+    """The distinct rows of which two weighted tables hold unequal numbers, weighing the surplus."""
+    signed = plus.withColumn(COPIES, weight(plus)).unionByName(negated(minus))
+    totals = signed.groupBy(plus.drop(COPIES).columns).agg(F.sum(COPIES).alias(COPIES))
+    return totals.where(F.col(COPIES) != 0)
+
+
+def negated(rows: DataFrame) -> DataFrame:
+    """The rows with their weights' signs turned."""
+    return rows.withColumn(COPIES, -weight(rows))
+
+
+def expand_evenly(rows: DataFrame) -> DataFrame:
+    """`expand_copies` with all tasks sharing the work, for rows that are few before copying."""
+    return expand_copies(spread_copies(rows)) if COPIES in rows.columns else rows
+
+
 def spread_copies(rows: DataFrame) -> DataFrame:
     """Cut heavy rows into pieces and deal them out, so that all tasks share in the copying."""
     return _in_pieces(rows).repartition(shuffle_partitions(rows.sparkSession))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from somnolake.functions.dates import day_literal
 from somnolake.operators.frames import empty_frame, union_all
-from somnolake.operators.weights import COPIES, expand_copies, weight
+from somnolake.operators.weights import COPIES, expand_evenly, weight
 from somnolake.plans.schemas import NATURAL_IDS
 from somnolake.plans.star import Star
 from somnolake.quality.catalog import any_rate_out_of_range, dated_after
@@ -26,7 +26,7 @@ ORPHAN_SCHEMA = "model string, column_name string, record_id string, value strin
 
 def null_rows(star: Star, checks: Iterable[NotNull]) -> DataFrame:
     """One row per model row and checked column that is null in it."""
-    return expand_copies(_evidence_by_row(star, checks).drop("value"))
+    return expand_evenly(_evidence_by_row(star, checks).drop("value"))
 
 
 def orphan_rows(star: Star, checks: Sequence[Relationship]) -> DataFrame:
@@ -42,12 +42,12 @@ def orphan_rows(star: Star, checks: Sequence[Relationship]) -> DataFrame:
     if not failed:
         return empty_frame(spark, ORPHAN_SCHEMA)
     suspects = _evidence_by_row(star, failed)
-    return expand_copies(suspects.join(values, FINDING_KEY).select(suspects.columns))
+    return expand_evenly(suspects.join(values, FINDING_KEY).select(suspects.columns))
 
 
 def future_appointments(facts: DataFrame, today: date) -> DataFrame:
     """The appointment facts dated after `today`."""
-    return expand_copies(facts.where(dated_after(today))).select(
+    return expand_evenly(facts.where(dated_after(today))).select(
         "appointment_id", "appointment_date", day_literal(today).alias("today")
     )
 

@@ -15,14 +15,19 @@ from somnolake.functions.clinical import is_completed
 from somnolake.functions.dates import days_between
 from somnolake.operators.frames import union_all
 from somnolake.operators.layout import in_ranges, months_present, near_months
-from somnolake.operators.weights import COPIES, expand_copies
+from somnolake.operators.skew import PART, HotKeys
+from somnolake.operators.weights import COPIES, expand_evenly
 from somnolake.plans.staging import stage_appointments, stage_billing
+from somnolake.session import shuffle_partitions
 from somnolake.storage.folders import Folder
-from somnolake.storage.tables import Table
+from somnolake.storage.tables import LogTable
 from somnolake.streaming.runner import start_stream
 
 MAX_DAYS_TO_BILL = 30
 
+# An id's pairs can grow with the square of its rows, so it counts as hot sooner than usual.
+HOT_ID_ROWS = 500
+
 # A remembered row is a bill if it has a billing id, and otherwise a visit.
 SEEN_SCHEMA = (
     "appointment_id string, day date, clinic_id string, billing_id string, amount double, "
@@ -39,8 +44,8 @@ class BillingMatch:
 
     def __init__(self, root: Folder):
         self.root = root
-        self.table = Table(root / "matches", SCHEMA)
-        self.seen = Table(root / "seen", SEEN_SCHEMA)
+        self.table = LogTable(root / "matches", SCHEMA)
+        self.seen = LogTable(root / "seen", SEEN_SCHEMA, _by_day)
 
     def start(
         self, appointments: DataFrame, billing: DataFrame, every_minutes: float | None = None
@@ -60,19 +65,26 @@ class BillingMatch:
     def match(self, arrivals: DataFrame, label: str) -> None:
         """Remember a batch, and append the pairs of which it brings one side or both."""
         counted = arrivals.groupBy(arrivals.columns).count()
-        new = self.seen.append(in_ranges(counted, ["day", "appointment_id", "billing_id"]), label)
+        new = self.seen.append(_by_day(counted), label)
         earlier = sorted(set(self.seen.batches()) - set(self.seen.batches(label)))
         months = months_present(new, "day")
         in_reach = near_months("day", months, MAX_DAYS_TO_BILL, MAX_DAYS_TO_BILL)
         old = self.seen.scan(earlier).where(in_reach)
-        pairs = _pairs(new, old.unionByName(new)).unionByName(_pairs(old, new))
-        self.table.append(expand_copies(pairs), label)
+        both = old.unionByName(new)
+        hot = HotKeys.find(both, "appointment_id", HOT_ID_ROWS)
+        pairs = _pairs(new, both, hot).unionByName(_pairs(old, new, hot))
+        self.table.append(expand_evenly(pairs), label)
+
+
+def _by_day(rows: DataFrame) -> DataFrame:
+    return in_ranges(rows, ["day", "appointment_id", "billing_id"])
 
 
-def _pairs(visits_among: DataFrame, bills_among: DataFrame) -> DataFrame:
+def _pairs(visits_among: DataFrame, bills_among: DataFrame, hot: HotKeys) -> DataFrame:
     """Weighted matches. Rows meet by id and 30-day period, so a hot id's far-apart rows never do.
 
-    A visit's bills fall in its own period or the next.
+    A visit's bills fall in its own period or the next. A hot id's bills are also dealt out over
+    all tasks, each of which gets a copy of its visits.
     """
     period = F.floor(F.unix_date("day") / MAX_DAYS_TO_BILL)
     visits = visits_among.where(F.isnull("billing_id")).select(
@@ -83,8 +95,12 @@ def _pairs(visits_among: DataFrame, bills_among: DataFrame) -> DataFrame:
         F.explode(F.array(period, period + 1)).alias("period"),
     )
     bills = bills_among.where(F.isnotnull("billing_id")).drop("clinic_id")
+    bills = hot.scatter(bills.withColumn("period", period))
+    keys = ["appointment_id", "period", PART]
+    if hot:
+        bills = bills.repartition(shuffle_partitions(bills.sparkSession), *keys)
     return (
-        visits.join(bills.withColumn("period", period), ["appointment_id", "period"])
+        bills.join(hot.replicate(visits), keys)
         .withColumn("days_to_bill", days_between(F.col("appointment_date"), F.col("day")))
         .where(F.col("days_to_bill").between(0, MAX_DAYS_TO_BILL))
         .withColumn(COPIES, F.col("visits") * F.col("count"))
