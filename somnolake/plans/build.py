@@ -16,6 +16,7 @@ from somnolake.plans.mart import in_mart_order
 from somnolake.plans.schemas import MART, NATURAL_IDS
 from somnolake.plans.star import Star, latest_versions
 from somnolake.session import side_by_side
+from somnolake.storage.folders import Folder, shared_folder
 from somnolake.warehouse import BUILT_AT, LAYER_OF, LAYERS, Warehouse
 
 ALL_MODELS = tuple(NATURAL_IDS)
@@ -40,14 +41,15 @@ def publish(warehouse: Warehouse, star: Star, name: str) -> DataFrame:
     return star[name]
 
 
-def published_star(warehouse: Warehouse, today: date) -> Star:
+def published_star(warehouse: Warehouse, today: date, work: Folder | None = None) -> Star:
     """The models as the warehouse holds them now. A table that was never built is empty."""
 
     def as_received(feed: str) -> DataFrame:
         received_at = F.coalesce("_delivered_at", "_ingested_at").alias("received_at")
         return warehouse.read(feed).select(*FEEDS[feed].columns, received_at)
 
-    star = Star(latest_versions(as_received) if warehouse.latest_only else warehouse.read, today)
+    raw = latest_versions(as_received, work) if warehouse.latest_only else warehouse.read
+    star = Star(raw, today)
     for name in LAYERS["analytics"]:
         star[name] = warehouse.read(name).drop(BUILT_AT)
     return star
@@ -62,11 +64,11 @@ def build(warehouse: Warehouse, today: date, models: Collection[str] = ALL_MODEL
         if name in models:
             warehouse.register(name)
 
-    star = published_star(warehouse, today)
-    rebuild = partial(publish, warehouse, star)
-    for step in BUILD_STEPS:
-        side_by_side(warehouse.spark, rebuild, [name for name in step if name in models])
-    return star
+    with shared_folder(warehouse.spark).work_folder() as work:
+        rebuild = partial(publish, warehouse, published_star(warehouse, today, work))
+        for step in BUILD_STEPS:
+            side_by_side(warehouse.spark, rebuild, [name for name in step if name in models])
+    return published_star(warehouse, today)
 
 
 def inventory(warehouse: Warehouse) -> DataFrame:

@@ -1,32 +1,124 @@
-"""Keeping a stored mart current by recomputing only the months that new rows can reach."""
+"""What new rows change in the facts and the mart, worked out from few of the old rows.
+
+A new appointment changes one old fact at most: that of its patient's appointment just before it.
+A new version of a chart changes the weight of all of that patient's facts. So the facts are built
+twice over just those old rows, with and without the new ones, and the difference is added to the
+mart. Of the history, only the patient and date columns are scanned whole, and none is rewritten.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from somnolake.functions.clinical import FOLLOW_UP_DAYS
-from somnolake.functions.dates import month_start, utc_now
-from somnolake.operators.frames import join_null_safe, union_all
-from somnolake.operators.layout import in_months, months_present, near_months
-from somnolake.plans.mart import AMOUNTS, COUNTS
-from somnolake.plans.schemas import MART, model_columns
-from somnolake.plans.star import FACT_FEEDS, Star, TableReader
+from somnolake.feeds import FEEDS
+from somnolake.functions.dates import utc_now
+from somnolake.operators.frames import empty_frame, join_null_safe, union_all
+from somnolake.operators.layout import months_present, near_months
+from somnolake.operators.weights import net_rows
+from somnolake.plans.facts import SAME_DAY_ORDER
+from somnolake.plans.mart import AMOUNTS, COUNTS, billing_by_month, mart_of_parts, monthly_parts
+from somnolake.plans.schemas import ANALYTICS_SCHEMAS, MART, model_columns
+from somnolake.plans.staging import STAGING_MODELS
+from somnolake.plans.star import Star, TableReader
 from somnolake.storage.folders import Folder, shared_folder
 from somnolake.storage.tables import KeyedTable
 from somnolake.warehouse import BUILT_AT, TABLE_SCHEMAS
 
-# The date by which each feed's rows fall into the mart's months.
-MART_DATES = {
-    "appointments": "appointment_date",
-    "sleep_studies": "study_date",
-    "billing": "service_date",
-}
+GROWING_FEEDS = ("patients", "appointments", "sleep_studies", "billing")
 MART_KEY = ["clinic_id", "month_date"]
+PATIENT_DAY = ["patient_id", "appointment_date"]
+
+
+class Change:
+    """The effect of adding `new` rows, by feed, to the `old` raw tables; it lives in `work`.
+
+    `reached` holds the old rows, staged, that have to be looked at again. `facts` holds what is to
+    be added to each fact table: weighted rows, with negative weights for those that go.
+    """
+
+    def __init__(self, old: TableReader, new: Mapping[str, DataFrame], work: Folder):
+        self.work = work
+        self.old = Star(old)
+        self.new = {feed: self._nothing_of(feed) for feed in GROWING_FEEDS} | {
+            feed: STAGING_MODELS[f"stg_{feed}"](rows) for feed, rows in new.items()
+        }
+        self.reached = self._reached_rows(charts_changed="patients" in new)
+
+        before = Star(lambda feed: self.reached.get(feed) or old(feed))
+        grown = {feed: rows.unionByName(self.new[feed]) for feed, rows in self.reached.items()}
+        after = Star(lambda feed: grown.get(feed) or old(feed))
+        self.facts = {
+            fact: work.keep(net_rows(after[fact], before[fact]))
+            if {feed, "patients"} & set(new)
+            else empty_frame(work.spark, ANALYTICS_SCHEMAS[fact])
+            for feed, fact in (
+                ("appointments", "fct_appointments"),
+                ("sleep_studies", "fct_sleep_studies"),
+            )
+        }
+
+    def applied_to(self, old_mart: DataFrame) -> DataFrame:
+        """The mart of the old and new rows together, given that of the old rows."""
+        clinics, key = self.old["dim_clinics"], ["clinic_sk", "month_date"]
+        added = self.work.keep(monthly_parts(*self.facts.values(), self.new["billing"], clinics))
+        known = old_mart.select(*key, *COUNTS, *AMOUNTS).distinct()
+
+        # Bills alone make no mart row, so a clinic-month that is new may have old bills waiting.
+        opened = added.join(known, key, "anti")
+        in_reach = near_months("service_date", months_present(opened, "month_date"))
+        waiting = billing_by_month(self.old["stg_billing"].where(in_reach), clinics)
+        return mart_of_parts(union_all([known, added, waiting.join(opened, key, "semi")]), clinics)
+
+    def _reached_rows(self, charts_changed: bool) -> dict[str, DataFrame]:
+        keep, appointments = self.work.keep, self.old["stg_appointments"]
+        visits, studies = self._neighbours(appointments), self._nothing_of("sleep_studies")
+        if charts_changed:
+            charts = keep(self.new["patients"].select("patient_id").distinct())
+            theirs = appointments.join(charts, "patient_id", "semi")
+            visits = visits.join(charts, "patient_id", "anti").unionByName(theirs)
+            studies = keep(self.old["stg_sleep_studies"].join(charts, "patient_id", "semi"))
+
+        named = (self.new[feed].select("patient_id") for feed in GROWING_FEEDS if feed != "billing")
+        touched = keep(union_all(named).distinct())
+        patients = self.old["stg_patients"].join(touched, "patient_id", "semi")
+        return {"patients": keep(patients), "appointments": keep(visits), "sleep_studies": studies}
+
+    def _neighbours(self, appointments: DataFrame) -> DataFrame:
+        """The last old appointment of each new one's day, and of its patient's days either side.
+
+        Every other row of a day is followed by one of the same day, and stays as it is. The day
+        after is there only to be followed: its own fact comes out alike in both builds.
+        """
+        new_days = self.new["appointments"].select(*PATIENT_DAY, F.lit(True).alias("is_new"))
+        booked = self.work.keep(new_days.select("patient_id").distinct())
+        old_days = join_null_safe(appointments.select(PATIENT_DAY), booked, ["patient_id"], "semi")
+        in_order = Window.partitionBy("patient_id").orderBy(F.asc_nulls_last("appointment_date"))
+        days = self.work.keep(
+            union_all([old_days, new_days])
+            .groupBy(PATIENT_DAY)
+            .agg(F.bool_or("is_new").alias("is_new"))
+            .withColumn("is_near", F.bool_or("is_new").over(in_order.rowsBetween(-1, 1)))
+            .where("is_near")
+            .select(PATIENT_DAY)
+        )
+        in_reach = near_months("appointment_date", months_present(days, "appointment_date"))
+        last_first = map(F.desc_nulls_first, SAME_DAY_ORDER)
+        place = F.row_number().over(Window.partitionBy(PATIENT_DAY).orderBy(*last_first))
+        of_days = join_null_safe(appointments.where(in_reach), days, PATIENT_DAY, "semi")
+        return of_days.withColumn("place", place).where("place = 1").drop("place")
+
+    def _nothing_of(self, feed: str) -> DataFrame:
+        return empty_frame(self.work.spark, FEEDS[feed].schema)
 
 
 class StoredMart:
-    """A mart kept month by month. Raw rows may be added; changed lists need a `rebuild`."""
+    """A mart kept month by month. Raw rows may be added; changed lists need a `rebuild`.
+
+    Each write is labelled with the number of raw rows that the mart then covers.
+    """
 
     def __init__(self, root: Folder):
         self.table = KeyedTable(root, TABLE_SCHEMAS[MART], keys=["month_date"])
@@ -37,51 +129,22 @@ class StoredMart:
 
     def rebuild(self, raw: TableReader) -> None:
         """Replace every month by a full build over the raw tables."""
-        self.table.replace(Star(raw)[MART].withColumn(BUILT_AT, utc_now()))
+        self.table.replace(Star(raw)[MART].withColumn(BUILT_AT, utc_now()), str(_count(raw)))
 
-    def take_in(self, raw: TableReader, new: TableReader) -> None:
-        """Restate the months whose figures the `new` rows change; `raw` holds old and new rows.
+    def take_in(self, old: TableReader, new: TableReader) -> None:
+        """Restate the months that the `new` rows change in the mart of the `old` ones.
 
-        Other months are not written, so taking in the same rows again changes nothing.
+        Other months are not written, and rows that the mart covers already change nothing.
         """
-        months = reachable_months(raw, new)
-        if not months:
+        total = _count(old, new)
+        if total <= int(self.table.last_label() or 0):
             return
-
-        def rows_that_matter(feed: str) -> DataFrame:
-            if feed not in MART_DATES:
-                return raw(feed)
-            days_after = FOLLOW_UP_DAYS if feed == "appointments" else 0
-            return raw(feed).where(near_months(MART_DATES[feed], months, days_after=days_after))
-
-        recomputed = Star(rows_that_matter)[MART].where(in_months("month_date", months))
         with shared_folder(self.table.spark).work_folder() as work:
-            compared = work.keep(with_change(recomputed, self.read()))
+            change = Change(old, {feed: new(feed) for feed in GROWING_FEEDS}, work)
+            compared = work.keep(with_change(change.applied_to(self.read()), self.read()))
             moved = compared.where(F.col("change") != "same").select("month_date")
             restated = join_null_safe(compared, moved, ["month_date"], "semi")
-            self.table.upsert(restated.withColumn(BUILT_AT, utc_now()))
-
-
-def reachable_months(raw: TableReader, new: TableReader) -> list[int | None]:
-    """The months whose figures new rows may change.
-
-    A row reaches its own month. An appointment may also be the follow-up of one up to 30 days
-    before it, and a new version of a patient multiplies all of that patient's facts.
-    """
-    days = [new(feed).select(F.col(day).alias("day")) for feed, day in MART_DATES.items()]
-    booked = F.col("appointment_date")
-    followed = F.sequence(
-        month_start(F.date_sub(booked, FOLLOW_UP_DAYS)), booked, F.expr("INTERVAL 1 MONTH")
-    )
-    booked_days = new("appointments").select(booked).distinct()
-    days.append(booked_days.select(F.explode(followed).alias("day")))
-    facts = union_all(
-        raw(feed).select("patient_id", month_start(MART_DATES[feed]).alias("day"))
-        for feed in FACT_FEEDS
-    )
-    changed_charts = new("patients").select("patient_id").distinct()
-    days.append(facts.distinct().join(changed_charts, "patient_id", "semi").select("day"))
-    return months_present(union_all(days), "day")
+            self.table.upsert(restated.withColumn(BUILT_AT, utc_now()), str(total))
 
 
 def with_change(mart: DataFrame, old_mart: DataFrame) -> DataFrame:
@@ -95,3 +158,8 @@ def with_change(mart: DataFrame, old_mart: DataFrame) -> DataFrame:
     )
     compared = join_null_safe(mart, before, MART_KEY, "left")
     return compared.select(*model_columns(MART), change.alias("change"))
+
+
+def _count(*readers: TableReader) -> int:
+    feeds = (read(feed).select("patient_id") for read in readers for feed in GROWING_FEEDS)
+    return union_all(feeds).count()

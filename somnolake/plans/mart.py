@@ -84,13 +84,25 @@ def monthly_mart(
     Billing alone makes no row. Undated facts show as a row without a month and with no measures,
     which the not-null check then reports.
     """
-    parts = union_all(
+    parts = monthly_parts(appointment_facts, study_facts, bills, dim_clinics)
+    return mart_of_parts(parts, dim_clinics)
+
+
+def monthly_parts(
+    appointment_facts: DataFrame, study_facts: DataFrame, bills: DataFrame, dim_clinics: DataFrame
+) -> DataFrame:
+    """What each input adds to the `COUNTS` and `AMOUNTS` of each clinic and month."""
+    return union_all(
         [
             appointments_by_month(appointment_facts),
             studies_by_month(study_facts),
             billing_by_month(bills, dim_clinics),
         ]
     )
+
+
+def mart_of_parts(parts: DataFrame, dim_clinics: DataFrame) -> DataFrame:
+    """The mart whose measures are the sums of any `monthly_parts`."""
     dated = F.col("month_date").isNotNull()
     months = parts.groupBy("clinic_sk", "month_date").agg(
         F.count(F.coalesce("total_appointments", "total_studies")).alias("fact_tables"),

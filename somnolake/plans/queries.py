@@ -18,7 +18,7 @@ from somnolake.plans.schemas import MART
 from somnolake.plans.star import Star, latest_versions, read_staged
 from somnolake.sources.extracts import read_extract
 from somnolake.sources.landing import read_landing_tables
-from somnolake.storage.folders import scratch_folder
+from somnolake.storage.folders import result_of, scratch_folder
 from somnolake.warehouse import BUILT_AT, Warehouse
 
 LAST_MART_REFRESH = datetime(2024, 12, 1)
@@ -81,7 +81,8 @@ def mart_clinic_monthly_metrics(spark: SparkSession, data_dir: str) -> DataFrame
 
 def mart_latest_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mart over one current row per id, which changed and re-sent rows do not inflate."""
-    return Star(latest_versions(partial(read_extract, spark, data_dir)))[MART]
+    extracts = partial(read_extract, spark, data_dir)
+    return result_of(spark, lambda work: Star(latest_versions(extracts, work))[MART])
 
 
 def mart_incremental_refresh(
@@ -97,7 +98,7 @@ def mart_incremental_refresh(
     mart = StoredMart(scratch_folder(spark))
     mart.rebuild(known_before)
     old_mart = mart.read()
-    mart.take_in(everything, new=lambda feed: everything(feed).where(is_new))
+    mart.take_in(known_before, new=lambda feed: everything(feed).where(is_new))
     return with_change(mart.read(), old_mart)
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
 from typing import NamedTuple
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from somnolake.feeds import FEEDS
 from somnolake.functions.dates import utc_now
-from somnolake.ingestion.audit import FAILED, SUCCESS, summarize
+from somnolake.ingestion.audit import FAILED, SUCCESS, still_failing, summarize
 from somnolake.ingestion.loader import load_everything
 from somnolake.operators.frames import literal_frame
 from somnolake.plans.build import build
@@ -54,9 +55,11 @@ def run_everything(warehouse: Warehouse, landing: DataFrame, today: date) -> Run
     """Take new files all the way to a checked mart, and add the summary to the run journal.
 
     Failed loads do not stop the build, and failed checks do not hold back the mart: yesterday's
-    figures for one feed beat none at all. Either makes the verdict a failure.
+    figures for one feed beat none at all. Either makes the verdict a failure, and so does a newest
+    delivery that an earlier run found bad and nobody has put right.
     """
-    loads = load_steps(load_everything(warehouse.create(), landing))
+    entries = load_everything(warehouse.create(), landing)
+    loads = load_steps(entries, still_failing(warehouse, FEEDS.values()))
     steps = [*loads, *_build_and_check(warehouse, today)]
     steps.append(Step("verdict", _overall(steps)))
 
@@ -66,10 +69,20 @@ def run_everything(warehouse: Warehouse, landing: DataFrame, today: date) -> Run
     return RunSummary(tuple(steps))
 
 
-def load_steps(audit_entries: DataFrame) -> list[Step]:
-    """One step per source that the audit rows mention, and one for all of them."""
-    sources = summarize(audit_entries, ["source_name"]).orderBy("source_name").take(len(FEEDS))
-    steps = [Step(row.source_name, row.status, row.rows_ingested) for row in sources]
+def last_run_succeeded(warehouse: Warehouse) -> bool:
+    """The verdict of the newest run in the journal; False if there is none."""
+    journal = run_journal(warehouse)
+    steps = journal.scan(journal.batches()[-1:])
+    return not steps.where(f"step = 'verdict' AND status = '{SUCCESS}'").isEmpty()
+
+
+def load_steps(audit_entries: DataFrame, failing: Collection[str] = ()) -> list[Step]:
+    """One step per source that the audit rows mention or that is `failing`, and one for all."""
+    by_source = {name: Step(name, FAILED, 0) for name in failing}
+    for row in summarize(audit_entries, ["source_name"]).take(len(FEEDS)):
+        status = FAILED if row.source_name in failing else row.status
+        by_source[row.source_name] = Step(row.source_name, status, row.rows_ingested)
+    steps = sorted(by_source.values())
     return [*steps, Step("all_loads", _overall(steps), sum(step.rows_ingested for step in steps))]
 
 
@@ -79,7 +92,7 @@ def _build_and_check(warehouse: Warehouse, today: date) -> list[Step]:
     except Exception:
         log.exception("the build failed, so the checks are skipped")
         return [Step("build", FAILED), Step("checks", SKIPPED)]
-    report = check_and_record(warehouse, star)
+    report = check_and_record(warehouse, star, just_built=True)
     return [Step("build", SUCCESS), Step("checks", SUCCESS if report.passed else FAILED)]
 
 

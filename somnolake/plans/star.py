@@ -7,18 +7,21 @@ from datetime import date
 from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from somnolake.feeds import FEEDS
 from somnolake.functions.dates import REPORTING_DAY
 from somnolake.history.current import current_rows
+from somnolake.operators.frames import join_null_safe
 from somnolake.operators.skew import HotKeys
 from somnolake.operators.weights import COPIES, expand_copies, spread_copies
 from somnolake.plans.dimensions import clinic_dimension, clinician_dimension, patient_dimension
 from somnolake.plans.facts import Dimensions, appointment_facts, study_facts
 from somnolake.plans.mart import monthly_mart
 from somnolake.plans.staging import STAGING_MODELS
+from somnolake.session import side_by_side
 from somnolake.sources.extracts import read_extract
-from somnolake.storage.folders import scratch_folder
+from somnolake.storage.folders import Folder
 
 TableReader = Callable[[str], DataFrame]
 
@@ -74,6 +77,15 @@ class Star:
                 stage = STAGING_MODELS[name]
                 return stage(self.raw(stage.feed.name))
 
+    def with_facts_kept(self, folder: Folder) -> Star:
+        """Write both facts to a folder, for a job that reads them and also the mart over them."""
+
+        def keep(feed: str) -> None:
+            self[f"fct_{feed}"] = folder.keep(self[f"fct_{feed}"])
+
+        side_by_side(folder.spark, keep, FACT_FEEDS)
+        return self
+
     def unweighted(self, rows: DataFrame) -> DataFrame:
         """A model's rows as they are handed out, with all copies made.
 
@@ -93,19 +105,38 @@ class Star:
         return Dimensions(self["dim_patients"], self["dim_clinics"], self["dim_clinicians"])
 
 
-def latest_versions(raw: TableReader) -> TableReader:
+def latest_versions(raw: TableReader, work: Folder | None = None) -> TableReader:
     """A reader of the same tables, which need a `received_at`, with one current row per id.
 
-    A fact reads its feed more than once, so those two feeds are reduced once and written.
+    A fact reads its feed more than once, so given a `work` folder, those two feeds are reduced once
+    and written there.
     """
 
     def current(feed: str) -> DataFrame:
         rows = current_rows(raw(feed), FEEDS[feed])
-        return scratch_folder(rows.sparkSession).keep(rows) if feed in FACT_FEEDS else rows
+        return work.keep(rows) if work and feed in FACT_FEEDS else rows
 
     return current
 
 
+def around_clinic(raw: TableReader, clinic_id: str, work: Folder) -> TableReader:
+    """A reader of just the rows on which one clinic's mart rows depend.
+
+    Those are its own studies and bills, and its patients' appointments at any clinic, since a visit
+    elsewhere counts as a follow-up too.
+    """
+    is_here = F.col("clinic_id") == clinic_id
+
+    def narrowed(feed: str) -> DataFrame:
+        rows = raw(feed)
+        if feed == "appointments":
+            patients = work.keep(rows.where(is_here).select("patient_id").distinct())
+            return work.keep(join_null_safe(rows, patients, ["patient_id"], "semi"))
+        return rows.where(is_here) if feed in ("sleep_studies", "billing") else rows
+
+    return narrowed
+
+
 def read_staged(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
     """A feed's typed extract, cleaned by its staging model."""
     return STAGING_MODELS[f"stg_{feed}"](read_extract(spark, data_dir, feed))

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Sequence
+from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from somnolake.functions.dates import utc_now
 from somnolake.functions.measures import sum_or_zero
-from somnolake.operators.frames import literal_frame, union_all
+from somnolake.operators.frames import join_null_safe, literal_frame, union_all
 from somnolake.operators.weights import weight
 from somnolake.plans.star import Star
 from somnolake.quality.catalog import CHECKS
@@ -24,6 +25,7 @@ from somnolake.quality.checks import Check, Relationship
 from somnolake.storage.tables import Table
 from somnolake.warehouse import Warehouse
 
+CHECK_KEY = ["model", "column_name", "check_name"]
 CHECK_SCHEMA = "model string, column_name string, check_name string"
 RESULT_SCHEMA = f"{CHECK_SCHEMA}, failures bigint, passed boolean"
 JOURNAL_SCHEMA = f"checked_at timestamp_ntz, {RESULT_SCHEMA}, verdict boolean"
@@ -56,18 +58,56 @@ def failing_values(star: Star, checks: Sequence[Check]) -> DataFrame:
     return described.select("model", "column_name", "value", "row_count")
 
 
+def without_checks(results: DataFrame, checks: Sequence[Check]) -> DataFrame:
+    """The results of all but these checks."""
+    return join_null_safe(results, _describe(results, checks).select(CHECK_KEY), CHECK_KEY, "anti")
+
+
+def added_up(results: DataFrame) -> DataFrame:
+    """One result per check, from results for separate parts of the models."""
+    failures = F.sum("failures")
+    totals = failures.alias("failures"), (failures == 0).alias("passed")
+    return results.groupBy(CHECK_KEY).agg(*totals)
+
+
 def check_journal(warehouse: Warehouse) -> Table:
     """The results of every run of the suite, told apart by `checked_at`."""
     return warehouse.journal("checks", JOURNAL_SCHEMA)
 
 
-def check_and_record(warehouse: Warehouse, star: Star) -> CheckReport:
-    """Run the whole suite and add the results, each with the run's verdict, to the journal."""
+def check_and_record(warehouse: Warehouse, star: Star, just_built: bool = False) -> CheckReport:
+    """Run the whole suite and `record` it; `just_built` says that no model lags the raw tables."""
+    return record(warehouse, run_checks(star), star.today if just_built else None)
+
+
+def record(warehouse: Warehouse, results: DataFrame, current_on: date | None) -> CheckReport:
+    """Add the suite's results, each with the overall verdict, to the journal.
+
+    If all models are up to date as of a day, `recorded_results` finds these until a table changes.
+    """
     with warehouse.root.work_folder() as work:
-        results = work.keep(run_checks(star).hint("rebalance"))
+        results = work.keep(results.hint("rebalance"))
         passed = results.where(~F.col("passed")).isEmpty()
         stamped = results.withColumns({"checked_at": utc_now(), "verdict": F.lit(passed)})
-        return CheckReport(check_journal(warehouse).append(stamped), passed)
+        label = current_on and _state_label(warehouse, current_on)
+        return CheckReport(check_journal(warehouse).append(stamped, label), passed)
+
+
+def recorded_results(warehouse: Warehouse, today: date) -> DataFrame | None:
+    """The results for the warehouse just as it is now, if it is known to be up to date."""
+    journal = check_journal(warehouse)
+    paths = journal.batches(_state_label(warehouse, today))
+    return journal.scan(paths) if paths else None
+
+
+def last_check_passed(warehouse: Warehouse) -> bool:
+    """The newest verdict in the journal; False if there is none."""
+    journal = check_journal(warehouse)
+    return not journal.scan(journal.batches()[-1:]).where("verdict").isEmpty()
+
+
+def _state_label(warehouse: Warehouse, today: date) -> str:
+    return f"{today:%Y%m%d}_{warehouse.state()}"
 
 
 def _failing_evidence(star: Star, checks: Sequence[Check]) -> DataFrame:

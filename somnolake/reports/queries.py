@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,10 +12,10 @@ from somnolake.functions.dates import REPORTING_DAY
 from somnolake.history.current import current_bills, current_rows
 from somnolake.plans.schemas import MART
 from somnolake.plans.staging import stage_billing, stage_patients
-from somnolake.plans.star import Star, read_staged
+from somnolake.plans.star import Star, around_clinic, read_staged
 from somnolake.reports import care, clinicians, dashboard, reach, revenue, studies
 from somnolake.sources.extracts import read_extract
-from somnolake.storage.folders import scratch_folder
+from somnolake.storage.folders import result_of, scratch_folder
 from somnolake.storage.tables import Table
 
 DEFAULT_CLINIC = "ST001"
@@ -29,12 +30,12 @@ def kpi_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_trend(spark: SparkSession, data_dir: str, clinic_id: str | None = None) -> DataFrame:
     """Volumes and rates month by month, for the chain or one clinic."""
-    return dashboard.trend_by_month(_mart(spark, data_dir), clinic_id)
+    return dashboard.trend_by_month(_mart(spark, data_dir, clinic_id), clinic_id)
 
 
 def clinic_slice(spark: SparkSession, data_dir: str, clinic_id: str = DEFAULT_CLINIC) -> DataFrame:
     """The monthly mart of one clinic."""
-    return dashboard.one_clinic(_mart(spark, data_dir), clinic_id)
+    return dashboard.one_clinic(_mart(spark, data_dir, clinic_id), clinic_id)
 
 
 def province_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -162,8 +163,12 @@ def duplicate_charges(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.repeated_charges(read_staged(spark, data_dir, "billing"))
 
 
-def _mart(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Star.over_extracts(spark, data_dir)[MART]
+def _mart(spark: SparkSession, data_dir: str, clinic_id: str | None = None) -> DataFrame:
+    """The mart. Given a clinic, only its rows are complete, and little else is read."""
+    raw = partial(read_extract, spark, data_dir)
+    if clinic_id is None:
+        return Star(raw)[MART]
+    return result_of(spark, lambda work: Star(around_clinic(raw, clinic_id, work))[MART])
 
 
 def _staged(spark: SparkSession, data_dir: str, *feeds: str) -> list[DataFrame]:

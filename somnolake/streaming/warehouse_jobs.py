@@ -2,62 +2,56 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from somnolake.feeds import APPOINTMENTS, FEEDS, INCREMENTAL_FEEDS, Feed
+from somnolake.feeds import FEEDS, INCREMENTAL_FEEDS, Feed
 from somnolake.ingestion.audit import not_yet_audited
 from somnolake.ingestion.loader import load
-from somnolake.ingestion.raw_tables import as_raw_rows
-from somnolake.plans.build import ALL_MODELS, build
+from somnolake.plans.refresh import take_in_appointments
 from somnolake.plans.run import run_everything
-from somnolake.plans.schemas import MART
-from somnolake.quality.suite import check_and_record
-from somnolake.sources.landing import FILE_COLUMNS
+from somnolake.sources.landing import FILE_COLUMNS, read_landing_folder, watch_landing_folder
 from somnolake.streaming.runner import start_stream
 from somnolake.warehouse import Warehouse
 
 CHECKPOINTS = "checkpoints"
-READERS_OF_APPOINTMENTS = ("fct_appointments", MART)
 
 
 def start_ingest(
     warehouse: Warehouse,
-    files: DataFrame,
+    landing: DataFrame | str,
     every_minutes: float | None = None,
     feeds: Sequence[Feed] = INCREMENTAL_FEEDS,
 ) -> StreamingQuery:
-    """Load and audit a stream of landing files, each micro-batch of which is whole deliveries.
+    """Load and audit files as they arrive.
 
-    The loader skips what is audited and resumes what is not, so a repeated batch does no harm.
+    `landing` is the path of a landing folder, or a stream of files whose micro-batches are whole
+    deliveries. The loader skips what is audited and resumes what is not, so a repeated batch does
+    no harm.
     """
 
-    def ingest(new: DataFrame, label: str) -> None:
-        load(warehouse, new, feeds)
-        _require_audited(warehouse, new)
+    def ingest(files: DataFrame) -> None:
+        load(warehouse, files, feeds)
 
-    wanted = files.where(F.col("feed").isin([feed.name for feed in feeds]))
-    return start_stream(wanted, ingest, warehouse.root / CHECKPOINTS / "ingest", every_minutes)
+    return _on_arrival(warehouse, landing, feeds, ingest, "ingest", every_minutes)
 
 
 def start_runs(
     warehouse: Warehouse,
-    files: DataFrame,
+    landing: DataFrame | str,
     every_minutes: float | None = None,
     today: date | None = None,
 ) -> StreamingQuery:
-    """Do a whole run, from loading to the verdict, whenever new deliveries arrive."""
+    """Do a whole run, from loading to the verdict, whenever files arrive as for `start_ingest`."""
 
-    def run(new: DataFrame, label: str) -> None:
-        run_everything(warehouse, new, today or date.today())
-        _require_audited(warehouse, new)
+    def run(files: DataFrame) -> None:
+        run_everything(warehouse, files, today or date.today())
 
-    wanted = files.where(F.col("feed").isin(*FEEDS))
-    return start_stream(wanted, run, warehouse.root / CHECKPOINTS / "runs", every_minutes)
+    return _on_arrival(warehouse, landing, list(FEEDS.values()), run, "runs", every_minutes)
 
 
 def start_refresh(
@@ -68,24 +62,38 @@ def start_refresh(
 ) -> StreamingQuery:
     """Append a stream of typed appointments, however late, and keep the mart and verdict current.
 
-    A new appointment can change the follow-up flag of an earlier one anywhere, so the two tables
-    that read appointments are rebuilt per batch. The others are built only if there is no mart
-    yet. Failing checks are recorded and stop nothing.
+    Failing checks are recorded and stop nothing.
     """
 
     def refresh(new: DataFrame, label: str) -> None:
-        warehouse.append(APPOINTMENTS.name, as_raw_rows(new, APPOINTMENTS), label)
-        models = READERS_OF_APPOINTMENTS if warehouse.table(MART).batches() else ALL_MODELS
-        check_and_record(warehouse, build(warehouse, today or date.today(), models))
+        take_in_appointments(warehouse, new, label, today or date.today())
 
     checkpoint = warehouse.root / CHECKPOINTS / "refresh"
     return start_stream(appointments, refresh, checkpoint, every_minutes)
 
 
-def _require_audited(warehouse: Warehouse, files: DataFrame) -> None:
-    """Fail the batch if an error, such as a full disk, left files neither loaded nor rejected.
+def _on_arrival(
+    warehouse: Warehouse,
+    landing: DataFrame | str,
+    feeds: Sequence[Feed],
+    take: Callable[[DataFrame], None],
+    job: str,
+    every_minutes: float | None,
+) -> StreamingQuery:
+    """Call `take` with the feeds' files per batch, and fail the batch if it leaves any unaudited.
 
-    A stream offers a file only once, unless the file's batch fails and is tried again.
+    That happens on an error such as a full disk, and has the stream try again when restarted.
+    A file stream passes over empty and rewritten files, so a folder's stream only gives the signal
+    and the folder is then listed as for a batch load.
     """
-    if not not_yet_audited(warehouse, files.select(FILE_COLUMNS)).isEmpty():
-        raise RuntimeError("some files could not be stored; start the job again to retry them")
+    spark, is_folder = warehouse.spark, isinstance(landing, str)
+    wanted = F.col("feed").isin([feed.name for feed in feeds])
+
+    def handle(batch: DataFrame, label: str) -> None:
+        files = read_landing_folder(spark, landing).where(wanted) if is_folder else batch
+        take(files)
+        if not not_yet_audited(warehouse, files.select(FILE_COLUMNS)).isEmpty():
+            raise RuntimeError("some files could not be stored; start the job again to retry them")
+
+    arrivals = watch_landing_folder(spark, landing) if is_folder else landing.where(wanted)
+    return start_stream(arrivals, handle, warehouse.root / CHECKPOINTS / job, every_minutes)

@@ -19,10 +19,17 @@ from tests.support.plans import assert_scalable
 QUERIES = ready_made_queries()
 STATED = sorted(set(QUERIES) & set(statement_names()))
 
+# This query gathers ids only into blocks of a fixed size.
+BOUNDED_BY_DESIGN = {"patient_duplicate_candidates": "a group gathered into one value"}
+
 
 @pytest.mark.parametrize("name", STATED)
-def test_query_matches_its_statement_by_a_plan_that_scales(spark, data_dir, database, name):
+def test_query_matches_its_statement_by_plans_that_scale(
+    spark, data_dir, database, written_plans, name
+):
     result = QUERIES[name](spark, data_dir)
+    for plan in written_plans:
+        assert_scalable(plan, but_for=BOUNDED_BY_DESIGN.get(name))
     assert_scalable(result)
     assert_matches_sql(result, database, plain_sql(name))
 

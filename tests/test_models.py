@@ -59,7 +59,7 @@ def test_a_refresh_writes_only_the_months_that_change_and_only_once(spark, tmp_p
     mart = StoredMart(folder)
     mart.rebuild(partial(read_extract, spark, before))
     for _ in range(2):
-        mart.take_in(partial(read_extract, spark, after), partial(read_extract, spark, new))
+        mart.take_in(partial(read_extract, spark, before), partial(read_extract, spark, new))
 
     _, restatement = mart.table.batches()
     assert {row.month_year for row in mart.table.scan([restatement]).collect()} == {

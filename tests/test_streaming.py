@@ -14,11 +14,11 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from somnolake.functions.dates import REPORTING_DAY
+from somnolake.operators.frames import literal_frame
 from somnolake.plain_sql import plain_sql
 from somnolake.plans.schemas import MART
 from somnolake.quality.suite import check_journal
 from somnolake.sources.extracts import EXTRACT_SCHEMAS, read_extract
-from somnolake.sources.landing import read_landing_folder
 from somnolake.storage.tables import Table
 from somnolake.streaming import warehouse_jobs
 from somnolake.streaming.alerts import SevereStudyAlerts
@@ -26,7 +26,7 @@ from somnolake.streaming.billing_match import BillingMatch
 from somnolake.streaming.bookings import DailyBookings
 from somnolake.streaming.episodes import CareEpisodes
 from somnolake.streaming.quality_monitor import QualityMonitor
-from somnolake.streaming.runner import read_arrivals
+from somnolake.streaming.runner import read_arrivals, start_stream
 from somnolake.warehouse import Warehouse
 from tests.support.compare import assert_matches_sql, assert_same_rows, open_duckdb
 from tests.support.files import arrow_table, extract_of, write_data_folder
@@ -117,8 +117,7 @@ def test_files_that_were_written_long_before_they_arrive_still_count(spark, ware
         for file in (delivery / "appointments.json", extract):
             os.utime(file, (written.timestamp(), written.timestamp()))
 
-        files = read_landing_folder(spark, str(landing), streaming=True)
-        warehouse_jobs.start_ingest(warehouse, files).awaitTermination()
+        warehouse_jobs.start_ingest(warehouse, str(landing)).awaitTermination()
         rows = read_arrivals(spark, str(inbox), EXTRACT_SCHEMAS["appointments"])
         bookings.start(rows).awaitTermination()
 
@@ -129,7 +128,7 @@ def test_files_that_were_written_long_before_they_arrive_still_count(spark, ware
 def test_files_that_could_not_be_stored_are_offered_again(spark, warehouse, tmp_path):
     landing = tmp_path / "landing"
     write_delivery(landing / "2025-01-01T020000", {"patients": small_chain()["patients"]})
-    files, append = read_landing_folder(spark, str(landing), streaming=True), warehouse.append
+    files, append = str(landing), warehouse.append
 
     def failing_for_patients(name, rows):
         if name == "patients":
@@ -157,3 +156,24 @@ def test_a_refresh_that_stops_after_appending_doubles_no_appointment(spark, fold
 
     assert_same_rows(warehouse.read(MART).select(*MART_COLUMNS), MART_ROWS)
     assert check_journal(warehouse).read().groupBy("verdict").count().collect() == [(True, 73)]
+
+
+def test_a_stream_with_a_new_checkpoint_is_refused_rather_than_ignored(spark, folder):
+    inbox, stream = inbox_and_stream(folder, "appointments")
+    inbox.append(extract_of(spark, "appointments", {"appointment_id": "a1"}))
+    table = Table(folder / "copy", inbox.schema)
+    start_stream(stream, table.append, folder / "first", None).awaitTermination()
+    with pytest.raises(StreamingQueryException, match="another checkpoint"):
+        start_stream(stream, table.append, folder / "second", None).awaitTermination()
+    assert table.read().count() == 1
+
+
+def test_matching_goes_on_rightly_when_its_tables_compact_themselves(spark, folder):
+    job, day = BillingMatch(folder), date(2024, 1, 1)
+    job.seen.max_batches = job.table.max_batches = 2
+    schema = "appointment_id string, day date, clinic_id string, billing_id string, amount double"
+    for number, bill in enumerate([None, "b1", "b2", "b3"]):
+        for _ in range(2):
+            job.match(literal_frame(spark, [("a", day, "C1", bill, 1.0)], schema), f"job.{number}")
+    assert sorted(row.billing_id for row in job.table.read().collect()) == ["b1", "b2", "b3"]
+    assert len(job.seen.batches()) == 2
