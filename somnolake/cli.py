@@ -12,24 +12,26 @@ from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
-from somnolake.feeds import FEEDS, INCREMENTAL_FEEDS
+from somnolake.feeds import ACTIVITY_FEEDS, FEEDS, INCREMENTAL_FEEDS, LISTS, Feed
 from somnolake.ingestion import loader
-from somnolake.ingestion.audit import SUCCESS
+from somnolake.ingestion.audit import SUCCESS, last_log_id, still_failing
 from somnolake.ingestion.backfill import backfill
-from somnolake.ingestion.raw_tables import compact
+from somnolake.ingestion.compaction import TARGET_FILE_BYTES, compact
 from somnolake.plans.build import build, inventory, published_star
-from somnolake.plans.run import Step, load_steps, run_everything
+from somnolake.plans.run import Step, last_run_succeeded, load_steps, run_everything
 from somnolake.plans.schemas import MART
 from somnolake.plans.star import Star
-from somnolake.privacy.export import export_by_clinic
+from somnolake.privacy.erasure import erase
+from somnolake.privacy.export import EXPORTS, export_by_clinic
 from somnolake.privacy.roles import STANDARD_ROLES, publish_views
-from somnolake.quality.suite import check_and_record
+from somnolake.quality.suite import check_and_record, last_check_passed
 from somnolake.reports import dashboard
 from somnolake.session import start_session
 from somnolake.sources.landing import read_drop_folder, read_landing_folder, read_landing_tables
+from somnolake.storage.tables import leftovers
 from somnolake.streaming.runner import DEFAULT_INTERVAL_MINUTES, read_arrivals
 from somnolake.streaming.warehouse_jobs import start_ingest, start_refresh, start_runs
-from somnolake.warehouse import LAYERS, Warehouse
+from somnolake.warehouse import AUDIT_TABLE, LAYERS, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -49,7 +51,8 @@ QUERY_PACKAGES = (
     "learning",
     "streaming",
 )
-SHOWN_ROWS = 100
+PREVIEW_ROWS = 100
+MEBIBYTE = 2**20
 
 Command = Callable[[SparkSession, Namespace], bool]
 
@@ -87,15 +90,17 @@ def _setup(spark: SparkSession, args: Namespace) -> bool:
 
 def _load_lists(spark: SparkSession, args: Namespace) -> bool:
     """Refresh the clinic and clinician lists."""
-    return _report(load_steps(loader.load_lists(_warehouse(spark, args), _landing(spark, args))))
+    warehouse = _warehouse(spark, args)
+    return _report_loads(warehouse, loader.load_lists(warehouse, _landing(spark, args)), LISTS)
 
 
 def _ingest(spark: SparkSession, args: Namespace) -> bool:
     """Load new files of the five activity feeds, or of one feed."""
     warehouse, landing = _warehouse(spark, args), _landing(spark, args)
     if args.feed:
-        return _report(load_steps(loader.load(warehouse, landing, [FEEDS[args.feed]])))
-    return _report(load_steps(loader.load_activity(warehouse, landing)))
+        feeds = [FEEDS[args.feed]]
+        return _report_loads(warehouse, loader.load(warehouse, landing, feeds), feeds)
+    return _report_loads(warehouse, loader.load_activity(warehouse, landing), ACTIVITY_FEEDS)
 
 
 def _backfill(spark: SparkSession, args: Namespace) -> bool:
@@ -108,10 +113,21 @@ def _compact(spark: SparkSession, args: Namespace) -> bool:
     """Rewrite each raw table's many small loads as one clustered batch."""
     warehouse = _warehouse(spark, args)
     for name in LAYERS["raw"]:
-        compact(warehouse, name)
+        compact(warehouse, name, args.target_mib * MEBIBYTE)
+        for path in leftovers(warehouse.table(name).root):
+            print("superseded, safe to delete:", path)
     return True
 
 
+def _erase(spark: SparkSession, args: Namespace) -> bool:
+    """Erase patients' records; fails while superseded versions from earlier runs remain."""
+    patient_ids = spark.read.text(args.ids).toDF("patient_id")
+    remaining = erase(_warehouse(spark, args), patient_ids, _today(args))
+    for path in remaining:
+        print("may still hold erased records, delete it:", path)
+    return not remaining
+
+
 def _build(spark: SparkSession, args: Namespace) -> bool:
     """Publish the staging views and rebuild the analytics tables."""
     warehouse = _warehouse(spark, args)
@@ -137,19 +153,21 @@ def _run(spark: SparkSession, args: Namespace) -> bool:
 def _watch(spark: SparkSession, args: Namespace) -> bool:
     """Load the incremental feeds as delivery folders arrive."""
     warehouse = _warehouse(spark, args)
-    files = read_landing_folder(spark, args.landing, streaming=True)
     if args.whole_runs:
-        start_runs(warehouse, files, args.every, args.today).awaitTermination()
-    else:
-        start_ingest(warehouse, files, args.every).awaitTermination()
-    return True
+        start_runs(warehouse, args.landing, args.every, args.today).awaitTermination()
+        return last_run_succeeded(warehouse)
+    known = last_log_id(warehouse)
+    start_ingest(warehouse, args.landing, args.every).awaitTermination()
+    entries = warehouse.read(AUDIT_TABLE).where(f"log_id > {known}")
+    return _report_loads(warehouse, entries, INCREMENTAL_FEEDS)
 
 
 def _refresh(spark: SparkSession, args: Namespace) -> bool:
     """Keep the mart and its checks current as Parquet files of appointments arrive."""
     appointments = read_arrivals(spark, args.inbox, FEEDS["appointments"].schema)
-    start_refresh(_warehouse(spark, args), appointments, args.every, args.today).awaitTermination()
-    return True
+    warehouse = _warehouse(spark, args)
+    start_refresh(warehouse, appointments, args.every, args.today).awaitTermination()
+    return last_check_passed(warehouse)
 
 
 def _publish_roles(spark: SparkSession, args: Namespace) -> bool:
@@ -162,7 +180,7 @@ def _export(spark: SparkSession, args: Namespace) -> bool:
     """Write a folder of masked rows for each clinic."""
     warehouse = _warehouse(spark, args)
     star = _built_star(warehouse, args)
-    print(export_by_clinic(star, warehouse.root / "exports").path)
+    print(export_by_clinic(star, warehouse.root / EXPORTS).path)
     return True
 
 
@@ -182,7 +200,7 @@ def _query(spark: SparkSession, args: Namespace) -> bool:
     if args.output:
         rows.write.parquet(args.output)
     else:
-        _show(rows)
+        rows.show(args.rows, truncate=False)
     return True
 
 
@@ -206,7 +224,13 @@ def _today(args: Namespace) -> date:
 
 
 def _show(rows: DataFrame) -> None:
-    rows.show(SHOWN_ROWS, truncate=False)
+    """Print every row of a summary, whose size the models, the clinics or the calendar bound."""
+    rows.show(rows.count(), truncate=False)
+
+
+def _report_loads(warehouse: Warehouse, entries: DataFrame, feeds: Sequence[Feed]) -> bool:
+    """Report new audit rows. A newest delivery that is still bad fails its feed again."""
+    return _report(load_steps(entries, still_failing(warehouse, feeds)))
 
 
 def _report(steps: Sequence[Step]) -> bool:
@@ -248,7 +272,10 @@ def _parser() -> ArgumentParser:
     add("load-lists", _load_lists, warehouse, landing, layout)
     add("ingest", _ingest, warehouse, landing, layout).add_argument("--feed", choices=FEEDS)
     add("backfill", _backfill, warehouse, landing, layout)
-    add("compact", _compact, warehouse)
+    add("compact", _compact, warehouse).add_argument(
+        "--target-mib", type=int, default=TARGET_FILE_BYTES // MEBIBYTE, help="the size of a file"
+    )
+    add("erase", _erase, warehouse).add_argument("ids", help="a text file of one patient id a line")
     add("build", _build, warehouse)
     add("check", _check, warehouse)
     add("run", _run, warehouse, landing, layout)
@@ -265,4 +292,5 @@ def _parser() -> ArgumentParser:
     query.add_argument("query", choices=ready_made_queries(), metavar="QUERY")
     query.add_argument("data_dir", help="a folder with one <table>.parquet per feed")
     query.add_argument("--output", help="a new folder to write to; default: show the first rows")
+    query.add_argument("--rows", type=int, default=PREVIEW_ROWS, help="how many rows to show")
     return parser

@@ -11,6 +11,7 @@ from somnolake.privacy.roles import MASK_TEXT, as_seen_by
 from somnolake.storage.folders import Folder
 from somnolake.storage.tables import current_version, new_version
 
+EXPORTS = "exports"
 EXPORT_ROLE = "CLINIC_ROLE"
 EXPORTED_MODELS = ("dim_patients", "fct_appointments", "fct_sleep_studies", MART)
 

@@ -1,4 +1,4 @@
-"""Ready-made masking jobs over a data folder."""
+"""Ready-made masking and erasure jobs over a data folder."""
 
 from __future__ import annotations
 
@@ -8,14 +8,19 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from somnolake.feeds import FEEDS, Feed
 from somnolake.functions.dates import REPORTING_DAY
-from somnolake.operators.frames import union_all
+from somnolake.ingestion.raw_tables import as_raw_rows
+from somnolake.operators.frames import literal_frame, union_all
 from somnolake.plans.build import build
 from somnolake.plans.schemas import model_columns
 from somnolake.plans.star import Star
+from somnolake.privacy.erasure import erase, row_counts
 from somnolake.privacy.export import export_by_clinic, export_manifest
 from somnolake.privacy.roles import STANDARD_ROLES, publish_views, read_as
-from somnolake.storage.folders import scratch_folder
+from somnolake.session import side_by_side
+from somnolake.sources.extracts import read_extract
+from somnolake.storage.folders import scratch_folder, shared_folder
 from somnolake.warehouse import Warehouse
 
 
@@ -42,4 +47,34 @@ def clinic_scoped_export(
 ) -> DataFrame:
     """Export a folder for each clinic, and count what each of them holds."""
     star = Star.over_extracts(spark, data_dir, today)
-    return export_manifest(export_by_clinic(star, scratch_folder(spark)), star["dim_clinics"])
+    with shared_folder(spark).work_folder() as work:
+        export = export_by_clinic(star.with_facts_kept(work), scratch_folder(spark))
+    return export_manifest(export, star["dim_clinics"])
+
+
+def erase_patients(
+    spark: SparkSession,
+    data_dir: str,
+    patient_ids: DataFrame | None = None,
+    today: date = REPORTING_DAY,
+) -> DataFrame:
+    """Store and publish the tables, erase some patients, and count the rows before and after.
+
+    Unless they are given, the patients are those whose charts are inactive in every version.
+    """
+    warehouse = Warehouse.scratch(spark)
+
+    def store(feed: Feed) -> None:
+        warehouse.append(feed.name, as_raw_rows(read_extract(spark, data_dir, feed.name), feed))
+
+    side_by_side(spark, store, FEEDS.values())
+    build(warehouse, today)
+    if patient_ids is None:
+        inactive = F.bool_and(F.col("is_active").eqNullSafe(False)).alias("inactive")
+        charts = warehouse.read("patients").groupBy("patient_id").agg(inactive)
+        patient_ids = charts.where("inactive")
+
+    before = row_counts(warehouse)
+    erase(warehouse, patient_ids, today)
+    counts = [(name, before[name], after) for name, after in row_counts(warehouse).items()]
+    return literal_frame(spark, counts, "table_name string, rows_before bigint, rows_after bigint")

@@ -16,12 +16,15 @@ from somnolake.quality.catalog import ORPHAN_CHECKS, checks_of_kind
 from somnolake.quality.checks import AcceptedValues, NotNull, Relationship, Unique
 from somnolake.quality.profiling import heavy_values, profile_columns
 from somnolake.quality.suite import failing_values, run_checks
+from somnolake.quality.visit_links import link_conflicts
 from somnolake.sources.extracts import read_extract
+from somnolake.storage.folders import result_of
 
 
 def check_suite(spark: SparkSession, data_dir: str, today: date = REPORTING_DAY) -> DataFrame:
     """The number of failures of each of the 73 checks."""
-    return run_checks(Star.over_extracts(spark, data_dir, today))
+    star = Star.over_extracts(spark, data_dir, today)
+    return result_of(spark, lambda work: run_checks(star.with_facts_kept(work)))
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,6 +56,12 @@ def check_no_future_appointments(
     return violations.future_appointments(facts, today)
 
 
+def visit_link_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The notes and bills that name another patient, clinician, clinic or day than their visit."""
+    tables = "appointments", "clinician_notes", "billing"
+    return link_conflicts(*(read_extract(spark, data_dir, table) for table in tables))
+
+
 def feed_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, longest text and approximate distinct values of every column of the five feeds."""
     return union_all(

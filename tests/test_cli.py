@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from somnolake.cli import main
+from somnolake.operators.frames import union_all
 from somnolake.plans import run
 from somnolake.plans.schemas import MART
 from tests.support.compare import assert_same_rows
@@ -100,6 +101,33 @@ def test_watching_and_then_refreshing(command, warehouse, landing, tmp_path):
     assert warehouse.read(MART).where("month_year = '2024-02'").first().total_appointments == 2
 
 
+def test_runs_fail_until_a_broken_file_is_repaired(command, warehouse, landing):
+    workbook = landing / "2025-01-01T020000" / "billing.xlsx"
+    whole = workbook.read_bytes()
+    workbook.write_bytes(whole[:100])
+    assert command("run", landing) == command("run", landing) == command("ingest", landing) == 1
+    workbook.write_bytes(whole)
+    assert command("run", landing) == 0
+    assert_same_rows(warehouse.read(MART).select(*MART_COLUMNS), MART_ROWS)
+
+
+def test_jobs_that_run_once_return_their_verdict(command, landing, tmp_path):
+    (landing / "2025-01-01T020000" / "patients.csv").write_bytes(b"")
+    assert command("watch", landing, "--once") == command("watch", landing, "--once") == 1
+
+    (tmp_path / "inbox").mkdir()
+    nameless = arrow_table("appointments", [{"appointment_id": "a7"}])
+    pq.write_table(nameless, tmp_path / "inbox" / "new.parquet")
+    assert command("refresh", tmp_path / "inbox", "--once") == 1
+
+
+def test_the_dashboard_shows_every_clinic(spark, command, warehouse, capsys):
+    clinics = spark.range(150).selectExpr("format_string('C%03d', id) AS clinic_id")
+    warehouse.replace(MART, union_all([warehouse.read(MART), clinics]))
+    assert command("dashboard") == 0
+    assert "C149" in capsys.readouterr().out
+
+
 def test_a_query_is_written_only_to_a_new_folder(spark, sample_dir, tmp_path):
     arguments = ["query", "load_health", sample_dir, "--output", str(tmp_path / "health")]
     assert [main(arguments), main(arguments)] == [0, 1]
