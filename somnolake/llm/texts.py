@@ -85,12 +85,16 @@ def spare_name(rows: DataFrame, name: str) -> str:
     return name
 
 
-def with_findings(docs: DataFrame, findings: DataFrame, how: str = "left") -> DataFrame:
-    """Join a table with one row per `document` key; its other columns replace their namesakes."""
+def with_findings(docs: DataFrame, findings: DataFrame) -> DataFrame:
+    """Left-join a table with a row per `document` key; its other columns replace their namesakes.
+
+    Findings grow with the corpus, so they are never broadcast. They are small beside the texts,
+    though, so each task hashes its share of them and the texts need no sorting.
+    """
     key = spare_name(docs, "document")
     added = [column for column in findings.columns if column != "document"]
-    findings = findings.withColumnRenamed("document", key)
-    return docs.drop(*added).join(findings, document_key() == F.col(key), how).drop(key)
+    findings = findings.withColumnRenamed("document", key).hint("shuffle_hash")
+    return docs.drop(*added).join(findings, document_key() == F.col(key), "left").drop(key)
 
 
 def between_cuts(cuts: Column, size: Column, part: Callable[[Column, Column], Column]) -> Column:
