@@ -122,7 +122,7 @@ class _Search:
         depth = 8
         while True:
             probed = np.concatenate(list(_probed(queries, hashing, depth)))
-            hits = [(probed[at] == home).any(axis=0) for at, home in zip(owners, homes, strict=True)]
+            hits = [(probed[owners[at]] == home).any(axis=0) for at, home in enumerate(homes)]
             recalls = np.logical_or.accumulate(hits, axis=1).mean(axis=0)
             if recalls[-1] >= target:
                 return int(np.searchsorted(recalls, target)) + 1
@@ -167,7 +167,8 @@ def _hashed(rows: DataFrame, hashing: CrossPolytopeHash, probes: int) -> DataFra
             for probed in _probed(_matrix(batch["vector"], hashing.dimension), hashing, probes):
                 edges = np.arange(len(probed) + 1, dtype=np.int32) * probed[0].size
                 buckets = pa.ListArray.from_arrays(edges, probed.ravel())
-                yield pa.record_batch({"id": batch["id"].slice(done, len(probed)), "bucket": buckets})
+                ids = batch["id"].slice(done, len(probed))
+                yield pa.record_batch({"id": ids, "bucket": buckets})
                 done += len(probed)
 
     return rows.mapInArrow(file, "id bigint, bucket array<bigint>")

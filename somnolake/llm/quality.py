@@ -117,7 +117,8 @@ def text_statistics(text: Column | str) -> Column:
             "symbol_share": (marks(r"[\p{L}\p{M}\p{N}.,]+"), chars),
             "stops_per_word": (marks(r"[^.,]+"), words),
         }
-        return F.array(*(F.coalesce(F.try_divide(*ratios[name]), F.lit(0.0)) for name in STATISTICS))
+        quotients = (F.try_divide(*ratios[name]) for name in STATISTICS)
+        return F.array(*(F.coalesce(quotient, F.lit(0.0)) for quotient in quotients))
 
     def take_apart(words: Column) -> Column:
         return F.struct(

@@ -94,14 +94,14 @@ def without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality score and verdict, and whether its label was held out."""
     docs = read_table(spark, data_dir, "documents")
-    score = quality_model(docs, data_dir).score("text")
+    score = quality_model(spark, data_dir).score("text")
     scored = docs.select("doc_id", _is_held_out().alias("held_out"), score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= MIN_QUALITY_SCORE).cast("int"))
 
 
-def quality_model(docs: DataFrame, data_dir: str) -> RuleModel:
-    """The classifier learned from the folder's labels, less the fifth that is held out."""
-    labels = read_table(docs.sparkSession, data_dir, "labels")
+def quality_model(spark: SparkSession, data_dir: str) -> RuleModel:
+    """The classifier learned from the folder's labelled documents, less the fifth held out."""
+    docs, labels = (read_table(spark, data_dir, table) for table in ("documents", "labels"))
     return fit_quality_model(docs, labels.where(~_is_held_out()))
 
 
