@@ -20,8 +20,8 @@ from somnolake.llm.steps import lasting, written_steps
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the classifier, learned from the folder's labels, rejects."""
-    return drop_low_quality(docs, quality_model(docs, sf_dir), MIN_QUALITY_SCORE)
+    """Drop the documents that the classifier, learned from the folder's tables, rejects."""
+    return drop_low_quality(docs, quality_model(spark, sf_dir), MIN_QUALITY_SCORE)
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
