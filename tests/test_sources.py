@@ -52,14 +52,15 @@ def test_a_zone_is_dropped_not_converted(spark):
 
 
 def test_a_whole_number_may_have_a_zero_fraction(spark):
-    body = json_file(*({"appointment_id": "A", "duration_minutes": n} for n in (30.0, "-5.00", 0.5)))
-    found = [(row.duration_minutes, bool(row.problem)) for row in records(spark, APPOINTMENTS, body)]
+    visits = ({"appointment_id": "A", "duration_minutes": n} for n in (30.0, "-5.00", 0.5))
+    rows = records(spark, APPOINTMENTS, json_file(*visits))
+    found = [(row.duration_minutes, bool(row.problem)) for row in rows]
     assert found == [(30, False), (-5, False), (None, True)]
 
 
 def test_every_fault_of_a_file_is_listed(spark):
     header = ["patient_id", "shoe", "gender", "Gender", "hat", "date_of_birth"]
-    body = csv_file(header, ["", 1, "x" * 11, "", 1, "soon"], ["P2"], ["P3", 1, "F", "F", 1, "never"])
+    body = csv_file(header, ["", 1, "x" * 11, "", 1, "soon"], ["P2"], ["P3", 1, "F", "F", 1, "?"])
     files = [("patients", 1, body + b'"open'), ("patients", 1, b"P1,Ana\nP2,Ben")]
     faults = list_faults(landing_of(spark, *files), PATIENTS)
     assert_same_rows(
