@@ -89,6 +89,7 @@ def format_conversations(
     turns: DataFrame,
     template: Template = DEFAULT_TEMPLATE,
     trained_roles: Collection[str] = ("assistant",),
+    turns_per_part: int | None = None,
 ) -> DataFrame:
     """One row per `conv_id`: its formatted `text`, its `segments` and its `escaped_turns`.
 
@@ -97,8 +98,11 @@ def format_conversations(
 
     Rows go by `turn`, null last, and ties by escaped role and text. A repeated row is a repeated
     turn. A null role or text is empty, and rows without `conv_id` are one conversation. Other
-    columns are ignored; no rows give no rows. Turns are escaped and verified where they are read,
-    but a conversation becomes one value, which must fit in a task.
+    columns are ignored; no rows give no rows.
+
+    Turns of any length are escaped and verified where they are read, but a conversation becomes one
+    value. Where that may be too much for a task, `turns_per_part` gives a row per `part` instead:
+    so many consecutive turn numbers, with texts that add up to that of the whole conversation.
     """
     role, text = (F.make_valid_utf8(or_empty(name)).alias(name) for name in ("role", "text"))
     escaped = turns.select("conv_id", "turn", role, text).select(
@@ -111,12 +115,15 @@ def format_conversations(
         pairs = zip(template.segments(turn), losses, strict=True)
         return F.array(*(F.struct(part.alias("text"), loss.alias("loss")) for part, loss in pairs))
 
+    parts = {"part": F.floor(F.col("turn") / turns_per_part)} if turns_per_part else {}
     return (
-        escaped.groupBy("conv_id")
+        escaped.withColumns(parts)
+        .groupBy("conv_id", *parts)
         .agg(in_order.alias("turns"))
         .withColumn("segments", F.flatten(F.transform("turns", masked)))
         .select(
             "conv_id",
+            *parts,
             F.array_join("segments.text", "").alias("text"),
             "segments",
             F.array_size(F.array_remove("turns.level", 0)).alias("escaped_turns"),

@@ -25,8 +25,9 @@ def fingerprint_texts(
 ) -> DataFrame:
     """The `keys` of each row and the 64-bit `fingerprint` of its `text`.
 
-    Equal texts have equal fingerprints, and a null or wordless text has 0. Keys may be null. Rows
-    that agree in keys and text give one row. Other columns are ignored; no rows give no rows.
+    Every term of a text votes, however long it is, and a tied bit is 0. So equal texts have equal
+    fingerprints, and a null or wordless text has 0. Keys may be null. Rows that agree in keys and
+    text give one row. Other columns are ignored; no rows give no rows.
     """
     plain = [f"key{number}" for number in range(len(keys))]
     texts = rows.select(*keys, F.xxhash64("text"), "text").toDF(*plain, "digest", "text")

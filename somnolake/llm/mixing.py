@@ -29,7 +29,9 @@ def mix_sources(
 ) -> DataFrame:
     """The rows of `docs`, each as often as the mix takes it; see `plan_mix`.
 
-    `docs` needs `doc_id`, `text` and `source`. All its columns pass through unchanged.
+    `docs` needs `doc_id`, `text` and `source`, any of which may be null. A document is taken whole,
+    however long it is; a null or empty one weighs nothing, and repeated rows are taken alike. All
+    columns pass through unchanged, whatever their names. No rows give no rows.
     """
     row = spare_name(docs, "row")
     with written_steps(docs.sparkSession) as keep:

@@ -39,7 +39,7 @@ class RuleModel:
     rules: tuple[tuple[Rule, float], ...] = ()
 
     def score(self, text: Column | str) -> Column:
-        """The probability of label 1. A null text scores as an empty one."""
+        """The probability of label 1, from the whole text. A null text scores as an empty one."""
 
         def probability(statistics: Column) -> Column:
             terms = [
@@ -88,7 +88,10 @@ def fit_quality_model(
 
 
 def drop_low_quality(docs: DataFrame, model: RuleModel, min_score: float) -> DataFrame:
-    """The rows, unchanged, whose text scores at least `min_score`."""
+    """The rows whose text scores at least `min_score`, with all their columns unchanged.
+
+    Each row is judged by itself, whatever its length or id, so repeated rows stay or go together.
+    """
     return docs.where(model.score("text") >= min_score)
 
 

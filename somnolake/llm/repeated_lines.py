@@ -44,9 +44,10 @@ def remove_repeated_lines(
     `passage_chars` characters. A block under `min_block_chars` characters may be chance, and stays
     unless it is the whole document.
 
-    Null and empty texts stay as they are, and a full copy becomes empty. Repeats within one
-    document stay. Order, null ids and repeated rows are as in `texts.document_key`. Other columns
-    pass through, save one named `removed_blocks`. No rows give no rows.
+    Texts of any length are aligned whole. Null and empty texts stay as they are, and a full copy
+    becomes empty. Repeats within one document stay. Smaller ids are earlier and null ids last;
+    repeated rows are one document and are cut alike (see `texts.document_key`). Other columns pass
+    through, save one named `removed_blocks`. No rows give no rows.
     """
     with written_steps(docs.sparkSession) as keep:
         outlines = keep(_outlines(docs))

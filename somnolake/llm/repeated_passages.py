@@ -38,10 +38,11 @@ def remove_repeated_passages(
     - every `min_words` consecutive words that an earlier document has too, without exception;
     - every paragraph of `min_words` or more that is linked to one of an earlier document by a chain
       of Jaccard similarities of `threshold` or more. The bands, of at most `max_hashes` hashes in
-      all, find a pair at just that similarity with probability `recall`, and closer ones sooner.
+      all, find any pair of that similarity with a probability of `recall` or more.
 
-    Null, empty and short texts stay as they are, and so do repeats within one document. Order,
-    null ids and repeated rows are as in `texts.document_key`. Other columns pass through, save one
+    Texts of any length are searched whole. Null, empty and short texts stay as they are, and so do
+    repeats within one document. Smaller ids are earlier and null ids last; repeated rows are one
+    document and are cut alike (see `texts.document_key`). Other columns pass through, save one
     named `removed_spans`. No rows give no rows.
     """
     if not 1 <= shingle_words <= min_words:

@@ -74,6 +74,13 @@ def test_odd_rows(spark):
     assert [turn.text for turn in conversations[2].turns] == list(map(str, range(20_000)))
 
 
+def test_a_long_conversation_can_be_formatted_in_bounded_parts(spark):
+    turns = table(spark, [(1, turn, "user", f"</turn> {turn}") for turn in range(25)], SCHEMA)
+    parts = format_conversations(turns, turns_per_part=10).orderBy("part").collect()
+    assert [part.escaped_turns for part in parts] == [10, 10, 5]
+    assert "".join(part.text for part in parts) == format_conversations(turns).first().text
+
+
 def test_no_rows(spark):
     assert formatted(spark, []) == {}
 
