@@ -1,12 +1,16 @@
 """From raw documents to packed training sequences, in five stages of `somnolake.llm`.
 
-A stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the folder of the tables, and all but the
-last return the columns that they were given. Null and empty texts, null or repeated ids and empty
-tables pass through every stage as its operator describes.
+    python corpus_pipeline.py DATA_DIR OUTPUT_DIR
+
+A stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the folder of the tables. All but the last
+return the columns that they were given, extra ones of any name included. Every stage reads texts
+of any length whole, accepts nulls in any column, and gives no rows for no rows.
 """
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,17 +21,22 @@ from somnolake.llm.quality import drop_low_quality
 from somnolake.llm.queries import MIN_QUALITY_SCORE, SOURCE_WEIGHT_CYCLE, quality_model, read_table
 from somnolake.llm.repeated_lines import remove_repeated_lines
 from somnolake.llm.steps import lasting, written_steps
+from somnolake.session import start_session
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the classifier, learned from the folder's tables, rejects."""
+    """Drop the documents that the classifier, learned from the folder's tables, rejects.
+
+    A null text is judged as an empty one, a score at the limit passes, and repeated rows go alike.
+    """
     return drop_low_quality(docs, quality_model(spark, sf_dir), MIN_QUALITY_SCORE)
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut the blocks of lines that an earlier document has, and recount `n_chars` where it did.
 
-    Every row stays. Full copies become empty here, and so fall to the next stage.
+    Every row stays, null and empty texts as they are, and repeated rows are cut alike. Full copies
+    become empty here, and so fall to the next stage.
     """
     whole = F.struct("*").withField("text", F.lit(""))
     cut = remove_repeated_lines(docs.select("doc_id", "text", whole.alias("row")))
@@ -38,17 +47,26 @@ def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each SimHash group, that with the least id."""
+    """Keep one document of each SimHash group, that with the least id; null ids come last.
+
+    Null and empty texts form one group, and of repeated rows only one stays.
+    """
     return drop_near_duplicates(docs, shingle_words=3, max_distance=2)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop or repeat documents, up to three times, so that sources weigh 5, 2, 1, 5 and so on."""
+    """Drop or repeat documents, up to three times, so that sources weigh 5, 2, 1, 5 and so on.
+
+    Null is the last source. Null and empty texts weigh nothing, and repeated rows are taken alike.
+    """
     return mix_sources(docs, cycled_weights(docs, SOURCE_WEIGHT_CYCLE))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack every row into sequences of 2048 tokens, and list the pieces with their token ids."""
+    """Pack every row into sequences of 2048 tokens, and list the pieces with their token ids.
+
+    A null or empty text is its end token alone, and a repeated row is packed each time.
+    """
     return packed_pieces(pack_documents(docs))
 
 
@@ -62,10 +80,24 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Take the folder's `documents` through all stages, each written as Parquet and read again."""
+    """Take the folder's `documents` through the stages, with Parquet written between them."""
     docs = read_table(spark, sf_dir, "documents")
-    *earlier, (_, last) = STAGES
+    *cleaning, mix, pack = (stage for _, stage in STAGES)
     with written_steps(spark) as keep:
-        for _, stage in earlier:
+        for stage in cleaning:
             docs = keep(stage(spark, docs, sf_dir))
-        return lasting(last(spark, docs, sf_dir))
+        docs = lasting(mix(spark, docs, sf_dir))
+    return pack(spark, docs, sf_dir)
+
+
+def main() -> None:
+    """Run the pipeline and write its packed pieces."""
+    parser = ArgumentParser(description=main.__doc__)
+    parser.add_argument("data_dir", help="a folder with documents.parquet and labels.parquet")
+    parser.add_argument("output_dir", help="a new folder to write to")
+    args = parser.parse_args()
+    run(start_session(), args.data_dir).write.parquet(args.output_dir)
+
+
+if __name__ == "__main__":
+    main()
