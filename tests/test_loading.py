@@ -163,7 +163,7 @@ def test_compaction_leaves_sorted_files_whose_ranges_do_not_overlap(spark, wareh
         rows = [{"appointment_id": "A", "appointment_date": d, "clinic_id": clinic} for d in days]
         offer_batches(warehouse, {APPOINTMENTS: extract_of(spark, "appointments", *rows)})
 
-    compact(warehouse, "appointments")
+    compact(warehouse, "appointments", target_bytes=10_000)
 
     paths = warehouse.read("appointments").inputFiles()
     tables = [pq.read_table(path, columns=list(APPOINTMENTS.cluster_by)) for path in paths]
