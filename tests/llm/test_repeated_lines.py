@@ -12,6 +12,7 @@ from somnolake.llm.patience import patience_matches
 from somnolake.llm.repeated_lines import remove_repeated_lines
 from tests.llm.support import assert_extras_kept, documents, prose
 from tests.support.compare import assert_same_rows
+from tests.support.plans import physical_plan
 
 A, B, C, D, E, X, Y = (prose(seed, 12) for seed in range(7))
 
@@ -84,6 +85,11 @@ def test_odd_rows(spark):
     assert_extras_kept(found)
 
 
+def test_the_cuts_reach_the_texts_without_a_broadcast_or_a_sort(spark):
+    plan = physical_plan(remove_repeated_lines(documents(spark, [(1, A), (2, A)])))
+    assert "ShuffledHashJoin" in plan and "Broadcast" not in plan and "Sort" not in plan
+
+
 def test_no_rows(spark):
     assert cut(spark) == []
 
