@@ -57,9 +57,10 @@ def skipping_other_keys(rows: DataFrame, keys: DataFrame, column: str) -> DataFr
     """
     if dict(keys.dtypes)[column] != "string":
         return rows
-    values = [value for (value,) in keys.select(column).dropna().take(MAX_SPELLED_KEYS + 1)]
-    if len(values) > MAX_SPELLED_KEYS:
+    found = keys.select(column).dropna().take(MAX_SPELLED_KEYS + 1)
+    if len(found) > MAX_SPELLED_KEYS:
         return rows
+    values = sorted({value for (value,) in found})
     lists = (values[at : at + KEYS_PER_LIST] for at in range(0, len(values), KEYS_PER_LIST))
     return rows.where(reduce(or_, map(F.col(column).isin, lists), F.isnull(column)))
 

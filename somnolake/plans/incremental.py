@@ -3,7 +3,7 @@
 A new appointment changes one old fact at most: that of its patient's appointment just before it.
 A new version of a chart changes the weight of all of that patient's facts. So the facts are built
 twice over just those old rows, with and without the new ones, and the difference is added to the
-mart. Of the history, only the patient and date columns are scanned whole, and none is rewritten.
+mart. The history is scanned to find those rows, but it is neither sorted nor rewritten.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from somnolake.plans.facts import SAME_DAY_ORDER
 from somnolake.plans.mart import AMOUNTS, COUNTS, billing_by_month, mart_of_parts, monthly_parts
 from somnolake.plans.schemas import ANALYTICS_SCHEMAS, MART, model_columns
 from somnolake.plans.staging import STAGING_MODELS
-from somnolake.plans.star import Star, TableReader
+from somnolake.plans.star import FACT_FEEDS, Star, TableReader
 from somnolake.storage.folders import Folder, shared_folder
 from somnolake.storage.tables import KeyedTable
 from somnolake.warehouse import BUILT_AT, TABLE_SCHEMAS
@@ -47,18 +47,15 @@ class Change:
         }
         self.reached = self._reached_rows(charts_changed="patients" in new)
 
-        before = Star(lambda feed: self.reached.get(feed) or old(feed))
         grown = {feed: rows.unionByName(self.new[feed]) for feed, rows in self.reached.items()}
-        after = Star(lambda feed: grown.get(feed) or old(feed))
-        self.facts = {
-            fact: work.keep(net_rows(after[fact], before[fact]))
-            if {feed, "patients"} & set(new)
-            else empty_frame(work.spark, ANALYTICS_SCHEMAS[fact])
-            for feed, fact in (
-                ("appointments", "fct_appointments"),
-                ("sleep_studies", "fct_sleep_studies"),
-            )
-        }
+        before, after = (Star(_overriding(old, rows)) for rows in (self.reached, grown))
+        self.facts = {}
+        for feed in FACT_FEEDS:
+            fact = f"fct_{feed}"
+            if feed in new or "patients" in new:
+                self.facts[fact] = work.keep(net_rows(after[fact], before[fact]))
+            else:
+                self.facts[fact] = empty_frame(work.spark, ANALYTICS_SCHEMAS[fact])
 
     def applied_to(self, old_mart: DataFrame) -> DataFrame:
         """The mart of the old and new rows together, given that of the old rows."""
@@ -67,7 +64,7 @@ class Change:
         known = old_mart.select(*key, *COUNTS, *AMOUNTS).distinct()
 
         # Bills alone make no mart row, so a clinic-month that is new may have old bills waiting.
-        opened = added.join(known, key, "anti")
+        opened = added.dropna(subset=key).join(known, key, "anti")
         in_reach = near_months("service_date", months_present(opened, "month_date"))
         waiting = billing_by_month(self.old["stg_billing"].where(in_reach), clinics)
         return mart_of_parts(union_all([known, added, waiting.join(opened, key, "semi")]), clinics)
@@ -160,6 +157,10 @@ def with_change(mart: DataFrame, old_mart: DataFrame) -> DataFrame:
     return compared.select(*model_columns(MART), change.alias("change"))
 
 
+def _overriding(raw: TableReader, tables: Mapping[str, DataFrame]) -> TableReader:
+    return lambda feed: tables[feed] if feed in tables else raw(feed)
+
+
 def _count(*readers: TableReader) -> int:
     feeds = (read(feed).select("patient_id") for read in readers for feed in GROWING_FEEDS)
     return union_all(feeds).count()

@@ -202,9 +202,8 @@ class KeyedTable(Table):
 
     def rows_for(self, keys: DataFrame) -> DataFrame:
         """The stored rows whose key occurs in `keys`. Few keys read few parts of the files."""
-        wanted = keys.select(self.keys).distinct()
-        nearby = skipping_other_keys(self.read(), wanted, self.keys[0])
-        return join_null_safe(nearby, wanted, self.keys, "semi")
+        nearby = skipping_other_keys(self.read(), keys, self.keys[0])
+        return join_null_safe(nearby, keys.select(self.keys).distinct(), self.keys, "semi")
 
     def upsert(self, rows: DataFrame, label: str | None = None) -> None:
         """Put `rows` in place of all stored rows with the same keys, once per `label`."""

@@ -67,7 +67,7 @@ class QualityMonitor:
     def _orphans(self, flagged: DataFrame, entity: str) -> DataFrame:
         """Rows are counted before the lookup, so a hot id is one row per extract."""
         key = f"{entity}_id"
-        known = skipping_other_keys(self._known_ids[entity], flagged.select(key).distinct(), key)
+        known = skipping_other_keys(self._known_ids[entity], flagged, key)
         return (
             flagged.where(F.isnotnull(key))
             .groupBy("received_at", key)
