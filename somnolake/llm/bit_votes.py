@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from somnolake.llm.texts import shingle, word_runs
+from somnolake.llm.texts import folded_words, shingle, word_runs
 
 BITS = 64
 
@@ -28,7 +28,8 @@ def vote_on_bits(
     """
     if shingle_words < 1:
         raise ValueError("a shingle needs at least one word")
-    runs = rows.select(*keys, F.explode_outer(word_runs("text", shingle_words)).alias("_run"))
+    run = F.explode_outer(word_runs(F.col("_words"), shingle_words)).alias("_run")
+    runs = rows.select(*keys, folded_words("text").alias("_words")).select(*keys, run)
     term = shingle(F.col("_run"), shingle_words)
     ballots = runs.select(
         *keys,

@@ -20,9 +20,10 @@ from somnolake.operators.components import connected_components
 def simhash_groups(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
     """One row per document: `doc_id`, `fingerprint` and `component_id`, its group's least id.
 
-    Texts without words, null ones too, have fingerprint 0 and are linked like any other. Rows that
-    agree in id and text give one row. A document without an id joins its group but does not name
-    it. Other columns are ignored, and no rows give no rows.
+    Every shingle of a text votes, however long it is, and a tied bit is 0. Texts without words,
+    null ones too, have fingerprint 0 and are linked like any other. Rows that agree in id and text
+    give one row. A document without an id joins its group but does not name it. Other columns are
+    ignored, and no rows give no rows.
     """
     prints = lasting(_fingerprints(docs, shingle_words))
     with written_steps(docs.sparkSession) as keep:
@@ -52,8 +53,9 @@ def drop_near_duplicates(
 
 
 def _fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
-    texts = docs.select(document_key().alias("document"), "text")
-    return vote_on_bits(texts, ["document"], shingle_words, weight=lambda _: F.lit(1))
+    texts = docs.select(document_key().alias("document"), "text").select("document.*", "text")
+    voted = vote_on_bits(texts, ["id", "digest"], shingle_words, weight=lambda _: F.lit(1))
+    return voted.select(F.struct("id", "digest").alias("document"), "fingerprint")
 
 
 def _first_of_group(prints: DataFrame, max_distance: int, keep: Keep) -> DataFrame:

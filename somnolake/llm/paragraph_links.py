@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from somnolake.llm.steps import Keep
-from somnolake.llm.texts import let, shingle, word_runs
+from somnolake.llm.texts import folded_words, let, shingle, word_runs
 from somnolake.llm.tiles import in_tiles
 from somnolake.llm.word_hashes import Words
 
@@ -63,7 +63,8 @@ def link_similar(
 
 def _jaccard(one: str, other: str, shingle_words: int) -> Column:
     def shingles(quote: str) -> Column:
-        runs = word_runs(F.col(quote).cast("string"), shingle_words)
+        words = folded_words(F.col(quote).cast("string"))
+        runs = let(words, lambda each: word_runs(each, shingle_words))
         return F.transform(runs, lambda run: shingle(run, shingle_words))
 
     def similarity(both: Column) -> Column:

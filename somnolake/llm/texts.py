@@ -44,16 +44,14 @@ def folded_words(text: Column | str) -> Column:
     return F.array_remove(F.split(plain, " "), "")
 
 
-def word_runs(text: Column | str, length: int) -> Column:
-    """Every `length` consecutive words as a struct; a shorter text has one run, or none at all."""
+def word_runs(words: Column, length: int) -> Column:
+    """Every `length` consecutive words as a struct; fewer words make one run, and none make none.
 
-    def runs(words: Column) -> Column:
-        size = F.array_size(words)
-        count = F.greatest(size - length + 1, F.least(size, F.lit(1)))
-        shifted = (F.slice(words, at + 1, count) for at in range(length))
-        return F.arrays_zip(*shifted)
-
-    return let(folded_words(text), runs)
+    `words` is used several times, so it should be a column and not a costly expression.
+    """
+    size = F.array_size(words)
+    count = F.greatest(size - length + 1, F.least(size, F.lit(1)))
+    return F.arrays_zip(*(F.slice(words, at + 1, count) for at in range(length)))
 
 
 def shingle(run: Column, length: int) -> Column:
