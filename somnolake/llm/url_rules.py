@@ -37,8 +37,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     all. The longest fitting rule decides, and of equally long ones a blocking one. Without any,
     `rule` is null and the verdict is `default`. Other verdicts than allow and block are an error.
 
-    Repeated rows stay repeated, and no rows give no rows. Other columns pass through, save those
-    named like the four new ones.
+    Addresses of any length are matched whole. Repeated rows stay repeated, and no rows give no
+    rows. Other columns pass through, save those named like the four new ones.
     """
     if default not in VERDICTS:
         raise ValueError(f"the default verdict must be one of {VERDICTS}")
@@ -57,7 +57,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
             .select("host", "path", "best.rule", "best.verdict")
         )
     verdict = F.coalesce("verdict", F.lit(default)).alias("verdict")
-    return parsed.join(decisions, ["host", "path"], "left").select(parsed["*"], "rule", verdict)
+    judged = parsed.join(decisions.hint("shuffle_hash"), ["host", "path"], "left")
+    return judged.select(parsed["*"], "rule", verdict)
 
 
 def _tokens(text: Column, pattern: str) -> Column:
@@ -89,8 +90,8 @@ def _compiled(rules: DataFrame) -> DataFrame:
 
 def _index(rule_tokens: DataFrame, address_tokens: DataFrame, keep: Keep) -> DataFrame:
     """Each rule once, under its rarest token; the longer one where the counts tie."""
-    wanted = keep(rule_tokens.select("token").distinct())
-    counts = address_tokens.join(wanted, "token", "semi").groupBy("token").count()
+    wanted = rule_tokens.select("token").distinct()
+    counts = address_tokens.groupBy("token").count().join(wanted, "token", "semi")
     rarity = F.struct(F.coalesce("count", F.lit(0)), -F.length("token"), "token")
     return keep(
         rule_tokens.join(keep(counts), "token", "left")
