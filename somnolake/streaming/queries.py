@@ -5,7 +5,7 @@ The job is stopped and started again between batches, so each backfill also exer
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -50,11 +50,15 @@ def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_refresh(spark: SparkSession, data_dir: str, today: date = REPORTING_DAY) -> DataFrame:
-    """Stream appointments into a warehouse, rebuilding and checking it per batch; show the mart."""
+    """Stream appointments into a warehouse, refreshing and checking it per batch; show the mart.
+
+    The history comes as one backlog, and its last two weeks as a batch each.
+    """
     static_feeds = [name for name in FEEDS if name != APPOINTMENTS.name]
     warehouse = Warehouse.over_extracts(spark, data_dir, static_feeds)
     start = partial(start_refresh, warehouse, today=today)
-    if not replay(_extracts(spark, data_dir, "appointments"), start):
+    appointments = _extracts(spark, data_dir, "appointments")
+    if not replay(appointments, start, period_length=timedelta(weeks=1)):
         build(warehouse, today)
     return in_mart_order(warehouse.read(MART).drop(BUILT_AT))
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,12 +23,14 @@ def replay(
     arrival: str = "received_at",
     periods: int = REPLAY_PERIODS,
     read: Callable[..., DataFrame] = read_arrivals,
+    period_length: timedelta | None = None,
 ) -> bool:
     """Feed tables to a job in the order of their `arrival` times, which must not be null.
 
     `start` takes one stream per table and runs until they are drained. The time span is cut into
     equal periods; after each period's rows are put in the inboxes, the job is started anew from
-    its checkpoint, as a scheduled run would be. Returns False if there was nothing to feed.
+    its checkpoint, as a scheduled run would be. Given a `period_length`, the first period is the
+    backlog of all that comes before the others. Returns False if there was nothing to feed.
     """
     spark = tables[0].sparkSession
     times = union_all(rows.select(arrival) for rows in tables)
@@ -35,7 +38,8 @@ def replay(
     if first is None:
         return False
 
-    begins = [first + (last - first) * number / periods for number in range(periods)]
+    length = period_length or (last - first) / periods
+    begins = [first, *(last - length * number for number in range(1, periods))]
     period = sum((F.col(arrival) >= time_literal(begin)).cast("int") for begin in begins)
     with shared_folder(spark).work_folder() as work:
         routes = [(work / f"waiting{at}", work / f"inbox{at}") for at in range(len(tables))]

@@ -10,14 +10,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from somnolake.cli import main
-from somnolake.feeds import APPOINTMENTS, FEEDS
+from somnolake.feeds import ACTIVITY_FEEDS, APPOINTMENTS, FEEDS
 from somnolake.functions.dates import REPORTING_DAY
 from somnolake.ingestion.compaction import compact_table, disk_usage
 from somnolake.ingestion.typed_batches import offer_batches
 from somnolake.operators.frames import literal_frame
+from somnolake.plain_sql import plain_sql
 from somnolake.plans.build import build
 from somnolake.privacy import erasure
 from somnolake.privacy.export import EXPORTS, export_by_clinic
+from somnolake.privacy.queries import erase_patients
 from somnolake.sources.extracts import EXTRACT_SCHEMAS, read_extract
 from somnolake.storage.folders import Folder
 from somnolake.storage.tables import Table, leftovers
@@ -86,3 +88,27 @@ def test_an_erasure_fails_while_versions_of_other_runs_remain(spark, warehouse,
     assert main(["erase", *arguments]) == 1
     assert earlier.exists() and str(earlier) in capsys.readouterr().out
     assert warehouse.read("patients").isEmpty()
+
+
+def test_erasing_inactive_patients_leaves_what_deleting_them_in_sql_does(spark, data_dir, database):
+    tables = erasure.ERASED_TABLES
+
+    def counts():
+        sources = (name if name in FEEDS else f"({plain_sql(name)})" for name in tables)
+        return [database.sql(f"SELECT count(*) FROM {rows}").fetchall()[0][0] for rows in sources]
+
+    before = counts()
+    database.execute(
+        """CREATE TABLE listed AS SELECT patient_id FROM patients
+           GROUP BY ALL HAVING bool_and(is_active IS FALSE);
+           CREATE TABLE visits AS SELECT appointment_id FROM appointments
+           JOIN listed USING (patient_id)"""
+    )
+    for table in ("clinician_notes", "billing"):
+        database.execute(
+            f"DELETE FROM {table} WHERE patient_id IS NULL AND appointment_id IN (FROM visits)"
+        )
+    for feed in ACTIVITY_FEEDS:
+        database.execute(f"DELETE FROM {feed.name} WHERE patient_id IN (FROM listed)")
+    expected = zip(tables, before, counts(), strict=True)
+    assert_same_rows(erase_patients(spark, data_dir), expected)
