@@ -42,14 +42,14 @@ def drop_near_duplicates(
     """
     with written_steps(docs.sparkSession) as keep:
         groups = _first_of_group(_fingerprints(docs, shingle_words), max_distance, keep)
-        keepers = lasting(groups.where("node = first").select(F.col("first").alias("document")))
+        keepers = lasting(groups.where("node = first").select("first.*"))
 
     # The window shuffles the rows by the same key as the join after it, which then needs none.
     rows = docs.select(document_key().alias("document"), F.struct("*").alias("row"))
     other_values = F.to_json(F.col("row").dropFields("text"))
-    place = F.row_number().over(Window.partitionBy("document").orderBy(other_values))
-    once = rows.withColumn("place", place).where("place = 1")
-    return once.join(keepers, "document").select("row.*")
+    place = F.row_number().over(Window.partitionBy(keepers.columns).orderBy(other_values))
+    once = rows.select("document.*", "row").withColumn("place", place).where("place = 1")
+    return once.join(keepers, keepers.columns).select("row.*")
 
 
 def _fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:

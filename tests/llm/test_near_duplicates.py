@@ -23,6 +23,7 @@ from tests.llm.support import (
     shingles_of,
     table,
 )
+from tests.support.plans import physical_plan
 
 LONG_TEXT = prose(1, 70_000)
 ODD_ROWS = [
@@ -106,6 +107,12 @@ def test_one_row_of_each_group_stays_even_in_a_flood(spark, small_keys_are_hot):
     assert_extras_kept(rows)
 
 
+def test_the_texts_are_shuffled_once_to_meet_the_verdicts(spark, setting):
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    plan = physical_plan(drop_near_duplicates(documents(spark, ODD_ROWS[:5])))
+    assert plan.count("Exchange hashpartitioning") == 2
+
+
 def test_weighted_fingerprints_of_odd_rows(spark):
     prints = fingerprints.fingerprint_texts(documents(spark, ODD_ROWS), keys=["doc_id", "digest"])
     rows = prints.collect()
