@@ -1,16 +1,19 @@
 """Verifying by exact Jaccard similarity which of the paragraphs that share a band are alike.
 
-Each paragraph is first compared with the leader of its bucket, the most copied one, which settles
+Each paragraph is first compared with the leader of its bucket, the most central one, which settles
 a flood of near copies in linear time. Those that fail are compared with all others of the bucket,
-in tiles that pass on no more links than they have paragraphs. The components that result are
-those of comparing every pair that shares a band.
+in tiles that pass on no more links than they have paragraphs.
+
+A flood may also have no centre, as when one form is filled in over and over. So in crowded buckets,
+*twins* count as one: paragraphs of one size that differ only in shingles which no other has, and
+which are therefore equally similar to every other. No pair that shares a band is left undecided.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from somnolake.llm.steps import Keep
@@ -28,29 +31,51 @@ def link_similar(
     """Enough links `a`-`b` between nodes to connect all similar paragraphs that share a band.
 
     `paragraphs` is a written table with a unique `id`, the `node` that stands for it, its `quote`
-    as UTF-8, its number of `copies` and its `bands`.
+    as UTF-8 and its `bands`.
     """
-    members = paragraphs.select("id", "copies", F.explode("bands").alias("bucket"))
-    leader = F.max(F.struct("copies", "id"))["id"].alias("leader")
-    leaders = members.groupBy("bucket").agg(leader, F.count("*").alias("size")).where("size > 1")
-    led = keep(members.join(keep(leaders), "bucket").where("id <> leader").drop("copies"))
-
     quotes = paragraphs.select("id", "node", "quote")
-    alike = _jaccard("quote", "leader_quote", shingle_words) >= threshold
+    filed = paragraphs.select("id", F.explode("bands").alias("bucket"))
+    sizes = filed.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
+    # The paragraph that others are copies of lies in the largest bucket of every band.
+    centrality = F.sum("size").over(Window.partitionBy("id"))
+    members = keep(filed.join(keep(sizes), "bucket").withColumn("centrality", centrality))
+
+    is_crowded = F.col("size") > TILE_ROWS
+    roomy, crowded = members.where(~is_crowded), members.where(is_crowded)
+    if crowded.isEmpty():
+        return _verified_links(roomy, quotes, shingle_words, threshold, keep)
+
+    twins = keep(_twins(quotes.join(crowded, "id", "semi"), shingle_words, keep))
+    proxies = (
+        crowded.join(twins, "id")
+        .groupBy("bucket", "size", F.col("proxy.id").alias("id"))
+        .agg(F.max("centrality").alias("centrality"))
+    )
+    members = roomy.unionByName(keep(proxies))
+    links = keep(_verified_links(members, quotes, shingle_words, threshold, keep))
+    return links.unionByName(_twin_links(twins, links, threshold, keep))
+
+
+def _verified_links(
+    members: DataFrame, quotes: DataFrame, shingle_words: int, threshold: float, keep: Keep
+) -> DataFrame:
+    leader = F.max(F.struct("centrality", "id"))["id"].alias("leader")
+    leaders = keep(members.groupBy("bucket").agg(leader))
+    led = keep(members.join(leaders, "bucket").where("id <> leader").drop("centrality"))
+
+    both = F.array(_shingles("quote", shingle_words), _shingles("leader_quote", shingle_words))
     tried = keep(
         keep(led.select("id", "leader").distinct())
         .join(quotes.toDF("leader", "b", "leader_quote"), "leader")
-        .join(quotes, "id")
-        .select("id", "leader", F.col("node").alias("a"), "b", alike.alias("alike"))
+        .join(quotes.toDF("id", "a", "quote"), "id")
+        .select("id", "leader", "a", "b", (let(both, _jaccard) >= threshold).alias("alike"))
     )
 
-    rest = led.where("size > 2")
+    rest = led.where("size > 2").withColumn("is_left", F.lit(False))
     strays = rest.join(tried.where("NOT alike"), ["id", "leader"], "semi")
-    sides = strays.withColumn("is_left", F.lit(True)).unionByName(
-        rest.withColumn("is_left", F.lit(False))
-    )
+    sides = keep(strays.withColumn("is_left", F.lit(True)).unionByName(rest))
     further = (
-        in_tiles(keep(sides), TILE_ROWS, keep)
+        in_tiles(sides, TILE_ROWS, keep)
         .join(quotes, "id")
         .groupBy("tile")
         .applyInArrow(
@@ -61,17 +86,54 @@ def link_similar(
     return tried.where("alike").select("a", "b").unionByName(further)
 
 
-def _jaccard(one: str, other: str, shingle_words: int) -> Column:
-    def shingles(quote: str) -> Column:
-        words = folded_words(F.col(quote).cast("string"))
-        runs = let(words, lambda each: word_runs(each, shingle_words))
-        return F.transform(runs, lambda run: shingle(run, shingle_words))
+def _twins(quotes: DataFrame, shingle_words: int, keep: Keep) -> DataFrame:
+    """Each `id` and `node`, the `proxy` that stands for its twins, and their `twin_similarity`."""
+    hashes = F.transform(_shingles("quote", shingle_words), lambda each: F.xxhash64(each))
+    sets = keep(quotes.select("id", "node", F.array_distinct(hashes).alias("shingles")))
+    unshared = (
+        sets.select("id", F.explode("shingles").alias("shingle"))
+        .groupBy("shingle")
+        .agg(F.count("*").alias("holders"), F.min("id").alias("id"))
+        .where("holders = 1")
+        .groupBy("id")
+        .agg(F.collect_list("shingle").alias("own"))
+    )
+    core = F.array_except("shingles", F.coalesce("own", F.array()))
+    size, shared = F.array_size("shingles"), F.array_size(core)
+    described = keep(
+        sets.join(unshared, "id", "left").select(
+            "id",
+            "node",
+            F.xxhash64(size, F.sort_array(core)).alias("kind"),
+            (shared / (2 * size - shared)).alias("twin_similarity"),
+        )
+    )
+    proxies = described.groupBy("kind").agg(F.min(F.struct("id", "node")).alias("proxy"))
+    return described.join(keep(proxies), "kind")
+
+
+def _twin_links(twins: DataFrame, links: DataFrame, threshold: float, keep: Keep) -> DataFrame:
+    """Twins belong together if they are alike, or if their proxy is like a third paragraph.
+
+    The third must be among those whose shingles were counted, or it may share the proxy's own.
+    """
+    for end in ("a", "b"):
+        links = links.join(twins.select(F.col("node").alias(end)), end, "semi")
+    linked = keep(links.select(F.explode(F.array("a", "b")).alias("b")).distinct())
+    pairs = twins.selectExpr("node AS a", "proxy.node AS b", "twin_similarity")
+    alike = pairs.where(F.col("twin_similarity") >= threshold)
+    return alike.unionByName(pairs.join(linked, "b", "semi")).select("a", "b")
+
+
+def _shingles(quote: str, shingle_words: int) -> Column:
+    words = folded_words(F.col(quote).cast("string"))
+    runs = let(words, lambda each: word_runs(each, shingle_words))
+    return F.transform(runs, lambda run: shingle(run, shingle_words))
 
-    def similarity(both: Column) -> Column:
-        common = F.array_size(F.array_intersect(both[0], both[1]))
-        return common / F.array_size(F.array_union(both[0], both[1]))
 
-    return let(F.array(shingles(one), shingles(other)), similarity)
+def _jaccard(both: Column) -> Column:
+    common = F.array_size(F.array_intersect(both[0], both[1]))
+    return common / F.array_size(F.array_union(both[0], both[1]))
 
 
 def _links_in_tile(tile: pa.Table, shingle_words: int, threshold: float) -> pa.Table:

@@ -95,10 +95,9 @@ def _colliding(units: DataFrame) -> DataFrame:
 
 
 def _first_places(places: DataFrame) -> DataFrame:
-    """Each unit once, with its earliest place as `node` and its number of `copies`."""
+    """Each unit once, with its earliest place as `node`."""
     return places.groupBy("unit", "is_paragraph").agg(
         F.min(F.struct("document", "start", "end")).alias("node"),
-        F.count("*").alias("copies"),
         F.first("bands").alias("bands"),
     )
 
@@ -129,6 +128,7 @@ def _merged(repeats: DataFrame) -> DataFrame:
     reach = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     spans = (
         repeats.select("document", "start", "end", "source")
+        .distinct()
         .withColumn("opens", F.col("start") > reach + 1)
         .withColumn("span", F.count_if("opens").over(in_order))
         .groupBy("document", "span")

@@ -11,6 +11,7 @@ import pytest
 
 from somnolake.llm import paragraph_links, queries
 from somnolake.llm.repeated_passages import remove_repeated_passages
+from somnolake.llm.tiles import in_tiles
 from somnolake.llm.word_hashes import Banding, Words
 from somnolake.operators.frames import literal_frame
 from tests.llm.support import (
@@ -93,18 +94,43 @@ def test_planted_passages_and_near_copies(spark, small_keys_are_hot):
         assert spans[doc_id] == [(start, end, source_id)]
 
 
-def test_one_crowded_bucket_gives_the_components_of_all_its_pairs(spark, folder, monkeypatch):
+def components_in_one_bucket(folder, texts):
+    rows = [(number, number, text.encode(), [0]) for number, text in texts.items()]
+    schema = "id bigint, node bigint, quote binary, bands array<bigint>"
+    paragraphs = folder.keep(literal_frame(folder.spark, rows, schema))
+    links = paragraph_links.link_similar(paragraphs, 5, 0.8, folder.keep)
+    return least_linked(texts, links.collect())
+
+
+def test_one_crowded_bucket_gives_the_components_of_all_its_pairs(folder, monkeypatch):
     monkeypatch.setattr(paragraph_links, "TILE_ROWS", 16)
     base, chooser = prose(6, 60), random.Random(6)
     texts = {number: reworded(base, *chooser.sample(range(0, 60, 4), 3)) for number in range(90)}
-    rows = [(number, number, text.encode(), 1, [0]) for number, text in texts.items()]
-    schema = "id bigint, node bigint, quote binary, copies bigint, bands array<bigint>"
-    paragraphs = folder.keep(literal_frame(spark, rows, schema))
+    # Twins that are alike, twins that are not, and twins that only a shorter text connects.
+    for number in range(90, 120):
+        places = [(30,), (10, 30, 50), range(52, 60)][number % 3]
+        texts[number] = reworded(base, *places, mark=f"own{number}_")
+    texts[120] = " ".join(base.split()[:52])
 
-    links = paragraph_links.link_similar(paragraphs, 5, 0.8, folder.keep).collect()
     expected = least_linked(texts, similar_pairs(texts))
-    assert 5 < len(set(expected.values())) < 85
-    assert least_linked(texts, links) == expected
+    assert 5 < len(set(expected.values())) < 100
+    assert expected[92] == expected[95] and expected[91] != expected[94]
+    assert components_in_one_bucket(folder, texts) == expected
+
+
+def test_a_form_filled_in_thousands_of_times_is_not_compared_pair_by_pair(folder, monkeypatch):
+    tiled = []
+
+    def counting(*arguments):
+        tiles = in_tiles(*arguments)
+        tiled.append(tiles.count())
+        return tiles
+
+    monkeypatch.setattr(paragraph_links, "in_tiles", counting)
+    form = prose(9, 60)
+    texts = {n: reworded(form, 10 + n % 10, 40, mark=f"own{n}_") for n in range(5000)}
+    assert components_in_one_bucket(folder, texts) == {number: number for number in texts}
+    assert sum(tiled) <= 20
 
 
 def test_odd_rows(spark):
