@@ -3,10 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Sequence
-from functools import reduce
 from heapq import nlargest
 from itertools import accumulate, chain, pairwise
-from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,8 +15,6 @@ from somnolake.storage.folders import scratch_folder
 LONGEST_MONTH_DAYS = 31
 MAX_SKIPPED_GAPS = 16
 MAX_SPELLED_KEYS = 1000
-# Spark passes a longer list to Parquet as a set, of which statistics see only the two ends.
-KEYS_PER_LIST = 10
 
 
 def in_ranges(
@@ -52,17 +48,16 @@ def numbered(rows: DataFrame, order: Sequence[Column | str], into: str) -> DataF
 def skipping_other_keys(rows: DataFrame, keys: DataFrame, column: str) -> DataFrame:
     """At least the rows whose text `column` occurs in `keys`, to be joined to those afterwards.
 
-    If the keys are few, they become a filter by which a scan skips the row groups and pages of
-    sorted files that hold none of them. More keys than that would leave little to skip.
+    If the keys are few, they become a filter by which a scan skips the row groups whose statistics
+    or Bloom filters rule them all out. More keys than that would leave little to skip.
     """
     if dict(keys.dtypes)[column] != "string":
         return rows
-    found = keys.select(column).dropna().take(MAX_SPELLED_KEYS + 1)
-    if len(found) > MAX_SPELLED_KEYS:
+    values = [value for (value,) in keys.select(column).take(MAX_SPELLED_KEYS + 1)]
+    if len(values) > MAX_SPELLED_KEYS:
         return rows
-    values = sorted({value for (value,) in found})
-    lists = (values[at : at + KEYS_PER_LIST] for at in range(0, len(values), KEYS_PER_LIST))
-    return rows.where(reduce(or_, map(F.col(column).isin, lists), F.isnull(column)))
+    listed = F.col(column).isin(sorted(set(values) - {None}))
+    return rows.where(listed | F.isnull(column) if None in values else listed)
 
 
 def months_present(rows: DataFrame, day: str) -> list[int | None]:

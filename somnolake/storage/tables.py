@@ -84,6 +84,7 @@ class Table:
         self.spark = root.spark
         self.root = root
         self.schema = schema
+        self.write_options: dict[str, str] = {}
 
     def location(self) -> Folder:
         """The folder that holds the current rows."""
@@ -158,7 +159,7 @@ class Table:
         return self.batches(label)
 
     def _write(self, rows: DataFrame, folder: Folder) -> None:
-        rows.select(self.scan([]).columns).write.parquet(folder.path)
+        rows.select(self.scan([]).columns).write.options(**self.write_options).parquet(folder.path)
 
 
 class LogTable(Table):
@@ -193,6 +194,14 @@ class KeyedTable(Table):
         super().__init__(root, schema)
         self.keys = list(keys)
         self.max_batches = max_batches
+        # A lookup tries hundreds of keys at once, so false positives must be rare.
+        self.write_options = {
+            f"parquet.bloom.filter.enabled#{self.keys[0]}": "true",
+            f"parquet.bloom.filter.fpp#{self.keys[0]}": "0.0001",
+            f"parquet.bloom.filter.candidates.number#{self.keys[0]}": "10",
+            "parquet.bloom.filter.adaptive.enabled": "true",
+            "parquet.bloom.filter.max.bytes": str(4 * 2**20),
+        }
 
     def read(self) -> DataFrame:
         paths = self.batches()
@@ -208,11 +217,10 @@ class KeyedTable(Table):
     def upsert(self, rows: DataFrame, label: str | None = None) -> None:
         """Put `rows` in place of all stored rows with the same keys, once per `label`."""
         if len(self.batches()) < self.max_batches or self._written_before(label):
-            self.append(rows.sortWithinPartitions(self.keys), label)
+            self.append(rows, label)
             return
         with self.root.work_folder() as work:
-            folded = self._overlay(self.read(), work.keep(rows))
-            self.replace(folded.sortWithinPartitions(self.keys), label)
+            self.replace(self._overlay(self.read(), work.keep(rows)), label)
 
     def select_from(self, all_batches: str) -> str:
         """The same as `read`, as the text of a view over a catalog table of the whole version."""

@@ -15,7 +15,7 @@ from somnolake.functions.text import folded
 from somnolake.operators.frames import union_all
 from somnolake.operators.layout import in_ranges, skipping_other_keys
 from somnolake.storage.folders import Folder
-from somnolake.storage.tables import KeyedTable, Table
+from somnolake.storage.tables import KeyedTable
 from somnolake.streaming.runner import start_stream
 
 REQUIRED_COLUMNS = ("appointment_id", "patient_id", "clinic_id", "appointment_date")
@@ -60,7 +60,7 @@ class QualityMonitor:
         known = {}
         for entity, rows in self.parents.items():
             key = f"{entity}_id"
-            table = Table(self.root / f"known_{key}s", f"{key} string")
+            table = KeyedTable(self.root / f"known_{key}s", f"{key} string", [key])
             known[entity] = table.replace(in_ranges(rows.select(key).dropna().distinct(), [key]))
         return known
 

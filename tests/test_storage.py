@@ -79,6 +79,11 @@ def test_a_few_keys_are_looked_up_by_filters_that_reach_the_scan(spark, folder):
     assert "In(k, [7,absent])" in physical_plan(found)
     assert found.collect() == [("7",)]
 
+    # Hundreds of keys must be one hashed set, not hundreds of comparisons per stored row.
+    many = table.rows_for(spark.range(50, 900).selectExpr("string(id) AS k"))
+    assert "INSET" in physical_plan(many) and " OR " not in physical_plan(many)
+    assert many.count() == 50
+
 
 def test_fifty_appends_leave_few_batches(spark, folder):
     log = LogTable(folder, "id bigint")
