@@ -11,28 +11,30 @@ Match = tuple[int, int]
 def patience_matches(one: Sequence[Hashable], other: Sequence[Hashable]) -> list[Match]:
     """Pairs of positions with equal items, ascending in both sequences.
 
-    Equal beginnings and ends match. Between them, the items that occur once on each side match as
-    far as they keep their order, and the gaps that they leave are aligned in the same way.
+    The items that occur once on each side match as far as they keep their order. Those matches grow
+    over equal neighbours, and the gaps that remain are aligned in the same way. Only where no such
+    item exists do equal beginnings and ends match by themselves.
     """
     matches: list[Match] = []
-    gaps = [(range(len(one)), range(len(other)))]
+    gaps = [(range(len(one)), range(len(other)), False)]
     while gaps:
-        left, right = gaps.pop()
-        while left and right and one[left[0]] == other[right[0]]:
+        left, right, exhausted = gaps.pop()
+        from_start, from_end = exhausted or left.start > 0, exhausted or left.stop < len(one)
+        while from_start and left and right and one[left[0]] == other[right[0]]:
             matches.append((left[0], right[0]))
             left, right = left[1:], right[1:]
-        while left and right and one[left[-1]] == other[right[-1]]:
+        while from_end and left and right and one[left[-1]] == other[right[-1]]:
             matches.append((left[-1], right[-1]))
             left, right = left[:-1], right[:-1]
 
         here, there = _unique_items(one, left), _unique_items(other, right)
         anchors = _longest_rise([(at, there[item]) for item, at in here.items() if item in there])
         for at, other_at in anchors:
-            gaps.append((range(left.start, at), range(right.start, other_at)))
+            gaps.append((range(left.start, at), range(right.start, other_at), False))
             left, right = range(at + 1, left.stop), range(other_at + 1, right.stop)
-        if anchors:
-            gaps.append((left, right))
-            matches += anchors
+        if anchors or not (from_start and from_end):
+            gaps.append((left, right, not anchors))
+        matches += anchors
     return sorted(matches)
 
 

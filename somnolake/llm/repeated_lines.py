@@ -3,14 +3,17 @@
 A shared rare line shows that two documents overlap. It pairs each of its holders with the first
 one only, so there are never more pairs than lines, however many copies exist. Each pair's line
 hashes are aligned by patience diff, and the aligned blocks leave the later document, together with
-any frequent lines inside them. The texts themselves move once at most, to meet their cuts.
+any frequent lines inside them. The texts themselves move only once, to meet their cuts.
+
+An anthology may overlap a great many later documents. So an earlier document's hashes are kept in
+pages, and a pair gets just the pages that a block around one of its rare lines could reach.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
-from itertools import groupby, islice
+from itertools import chain, groupby, islice
 from operator import itemgetter
 
 import pyarrow as pa
@@ -22,16 +25,18 @@ from pyspark.sql.types import StructType
 from somnolake.llm.patience import patience_matches
 from somnolake.llm.steps import Keep, lasting, written_steps
 from somnolake.llm.texts import WHITE_SPACE, between_cuts, document_key, id_of, let, with_findings
+from somnolake.operators.frames import union_all
 
 BLOCKS_TYPE = "array<struct<start int, end int, source_id bigint>>"
 FINDINGS_SCHEMA = f"document struct<id bigint, digest bigint>, removed_blocks {BLOCKS_TYPE}"
 DOCUMENTS_PER_BATCH = 1024
+LINES_PER_PAGE = 128
 
 Block = tuple[int, int, int | None]
 
 
 def remove_repeated_lines(
-    docs: DataFrame, rare_holders: int = 100, passage_chars: int = 200, min_block_chars: int = 40
+    docs: DataFrame, rare_count: int = 100, passage_chars: int = 200, min_block_chars: int = 40
 ) -> DataFrame:
     """Every row of `docs`, with its `text` cut and the cuts listed in `removed_blocks`.
 
@@ -39,7 +44,7 @@ def remove_repeated_lines(
     earlier document that has them too. Lines are compared without their outer white space, and
     blank ones go only with a block around them.
 
-    A line is rare if at most `rare_holders` documents hold it. So that much-copied texts are not
+    A line is rare if it occurs at most `rare_count` times. So that much-copied texts are not
     missed, more frequent lines pair documents too where they fill a whole document or a stretch of
     `passage_chars` characters. A block under `min_block_chars` characters may be chance, and stays
     unless it is the whole document.
@@ -51,7 +56,7 @@ def remove_repeated_lines(
     """
     with written_steps(docs.sparkSession) as keep:
         outlines = keep(_outlines(docs))
-        pairs = keep(_overlapping_pairs(outlines, rare_holders, passage_chars, keep))
+        pairs = keep(_overlapping_pairs(outlines, rare_count, passage_chars, keep))
         findings = lasting(_aligned_blocks(outlines, pairs, min_block_chars))
     blocks = F.col("removed_blocks")
     return with_findings(docs, findings).withColumns(
@@ -79,38 +84,45 @@ def _outlines(docs: DataFrame) -> DataFrame:
 
 
 def _overlapping_pairs(
-    outlines: DataFrame, rare_holders: int, passage_chars: int, keep: Keep
+    outlines: DataFrame, rare_count: int, passage_chars: int, keep: Keep
 ) -> DataFrame:
-    """The distinct pairs of a `later` document and the first holder of one of its telling lines."""
-    lines = outlines.select(
-        "document", F.array_size("lines").alias("line_count"), F.posexplode("lines")
-    ).select("document", "line_count", "pos", "col.hash", "col.chars")
-    shared = keep(
-        outlines.select("document", F.explode(F.array_distinct("lines.hash")).alias("hash"))
-        .groupBy("hash")
-        .agg(F.count("*").alias("holders"), F.min("document").alias("earlier"))
-        .where("holders > 1")
+    """Each `later` document, the `earlier` first holders of its telling lines, and their pages."""
+    lines = (
+        outlines.withColumn("line_count", F.array_size("lines"))
+        .select("document", "line_count", F.posexplode("lines"))
+        .select("document", "pos", "line_count", "col.hash", "col.chars")
     )
+    first_place = F.min(F.struct("document", "pos", "line_count")).alias("first")
+    counted = lines.groupBy("hash").agg(F.count("*").alias("occurrences"), first_place)
+    shared = keep(counted.where("occurrences > 1"))
+
     in_order = Window.partitionBy("document").orderBy("pos")
     stretch = Window.partitionBy("document", "stretch")
     telling = (
-        (F.col("holders") <= rare_holders)
+        (F.col("occurrences") <= rare_count)
         | (F.sum("chars").over(stretch) >= passage_chars)
         | (F.count("*").over(stretch) == F.col("line_count"))
     )
+    # A common block cannot go beyond the stretch of lines that have all been seen before.
+    shift = F.col("first.pos") - F.col("pos")
+    lowest = F.greatest(F.min("pos").over(stretch) + shift, F.lit(0))
+    highest = F.least(F.max("pos").over(stretch) + shift, F.col("first.line_count") - 1)
+    reach = {"low": F.floor(lowest / LINES_PER_PAGE), "high": F.floor(highest / LINES_PER_PAGE)}
     return (
         lines.join(shared, "hash")
-        .where("earlier < document")
+        .where("first.document < document")
         .withColumn("stretch", F.col("pos") - F.row_number().over(in_order))
-        .withColumn("telling", telling)
+        .withColumns({"telling": telling, **reach})
         .where("telling")
-        .select(F.col("document").alias("later"), "earlier")
+        .select(F.col("document").alias("later"), F.col("first.document").alias("earlier"), *reach)
+        .distinct()
+        .select("later", "earlier", F.explode(F.sequence("low", "high")).alias("page"))
         .distinct()
     )
 
 
 def _aligned_blocks(outlines: DataFrame, pairs: DataFrame, min_block_chars: int) -> DataFrame:
-    """Stream each later document's outline, and then those of its partners, through the diff."""
+    """Stream each later document's outline, and then its partners' pages, through the diff."""
     schema = to_arrow_schema(StructType.fromDDL(FINDINGS_SCHEMA))
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -123,13 +135,18 @@ def _aligned_blocks(outlines: DataFrame, pairs: DataFrame, min_block_chars: int)
         while some := list(islice(findings, DOCUMENTS_PER_BATCH)):
             yield pa.RecordBatch.from_pylist(some, schema)
 
-    own = outlines.withColumn("later", F.col("document")).join(pairs, "later", "semi")
-    partners = pairs.withColumnRenamed("earlier", "document").join(outlines, "document")
+    def paged(hashes: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size(hashes), F.lit(1)), F.lit(LINES_PER_PAGE))
+        return F.transform(starts, lambda start: F.slice(hashes, start, LINES_PER_PAGE))
+
+    pages = outlines.select("document", F.posexplode(let(F.col("lines.hash"), paged)))
+    partners = pairs.join(pages.toDF("earlier", "page", "hash"), ["earlier", "page"])
+    own = outlines.selectExpr("document AS later", "lines.number", "lines.hash", "lines.chars")
     return (
-        own.unionByName(partners)
+        union_all([own.join(pairs, "later", "semi"), partners])
         .repartition("later")
-        .sortWithinPartitions("later", F.col("document") != F.col("later"), "document")
-        .select("later", id_of("document").alias("id"), "lines.number", "lines.hash", "lines.chars")
+        .sortWithinPartitions("later", F.asc_nulls_first("earlier"), "page")
+        .withColumn("source_id", id_of("earlier"))
         .mapInArrow(align, FINDINGS_SCHEMA)
     )
 
@@ -139,16 +156,17 @@ def _few_at_a_time(batch: pa.RecordBatch, count: int = 64) -> Iterator[dict]:
         yield from batch.slice(at, count).to_pylist()
 
 
-def _common_blocks(own: dict, partners: Iterable[dict], min_block_chars: int) -> Iterator[Block]:
+def _common_blocks(own: dict, pages: Iterable[dict], min_block_chars: int) -> Iterator[Block]:
     """The runs of aligned lines. Only lines that both sides have go through the diff."""
     places = defaultdict(list)
     for at, line in enumerate(own["hash"]):
         places[line].append(at)
     least = min(min_block_chars, sum(own["chars"]))
 
-    for partner in partners:
-        theirs = [at for at, line in enumerate(partner["hash"]) if line in places]
-        their_lines = [partner["hash"][at] for at in theirs]
+    for (_, source_id), partner in groupby(pages, itemgetter("earlier", "source_id")):
+        numbered = (enumerate(page["hash"], page["page"] * LINES_PER_PAGE) for page in partner)
+        common = {at: line for at, line in chain.from_iterable(numbered) if line in places}
+        theirs, their_lines = list(common), list(common.values())
         ours = sorted(at for line in set(their_lines) for at in places[line])
         matches = patience_matches([own["hash"][at] for at in ours], their_lines)
         shifts = (
@@ -158,7 +176,7 @@ def _common_blocks(own: dict, partners: Iterable[dict], min_block_chars: int) ->
         for _, run in groupby(shifts, itemgetter(1)):
             lines = [at for at, _ in run]
             if sum(own["chars"][at] for at in lines) >= least:
-                yield own["number"][lines[0]], own["number"][lines[-1]] + 1, partner["id"]
+                yield own["number"][lines[0]], own["number"][lines[-1]] + 1, source_id
 
 
 def _disjoint(blocks: Iterable[Block]) -> list[Block]:

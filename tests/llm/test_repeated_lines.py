@@ -7,7 +7,7 @@ from itertools import pairwise
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from somnolake.llm import queries
+from somnolake.llm import queries, repeated_lines
 from somnolake.llm.patience import patience_matches
 from somnolake.llm.repeated_lines import remove_repeated_lines
 from tests.llm.support import assert_extras_kept, documents, prose
@@ -63,7 +63,7 @@ def test_a_frequent_line_alone_pairs_nothing_but_much_copied_passages_go(spark):
     own = [prose(100 + number, 12) for number in range(20)]
     with_footer = [[line, X] for line in own[:10]]
     with_passage = [[A, B, C, D, line] for line in own[10:]]
-    results = cut(spark, *with_footer, *with_passage, *[["tiny copy"]] * 10, rare_holders=3)
+    results = cut(spark, *with_footer, *with_passage, *[["tiny copy"]] * 10, rare_count=3)
     assert [lines for lines, _ in results] == [
         *with_footer,
         with_passage[0],
@@ -73,6 +73,21 @@ def test_a_frequent_line_alone_pairs_nothing_but_much_copied_passages_go(spark):
     ]
 
 
+def test_an_anthology_is_not_copied_whole_to_each_document_that_quotes_it(spark, monkeypatch):
+    align, pages_sent = repeated_lines._aligned_blocks, []
+
+    def counting(outlines, pairs, least):
+        pages_sent.append(pairs.count())
+        return align(outlines, pairs, least)
+
+    monkeypatch.setattr(repeated_lines, "_aligned_blocks", counting)
+    poems = [["*", prose(seed, 12), "*", "-", "*"] for seed in range(1000)]
+    anthology = [line for poem in poems for line in poem]
+    assert cut(spark, anthology, *poems) == [(anthology, []), *[([""], [(0, 5, 0)])] * 1000]
+    # Of the forty pages, a poem needs its own and that on which its separators first occur.
+    assert pages_sent[0] < 2.1 * len(poems)
+
+
 def test_odd_rows(spark):
     lines = [f"line {number} of a made-up document that is very long" for number in range(30_000)]
     edited = ["new" if number % 3 == 0 else line for number, line in enumerate(lines)]
