@@ -103,13 +103,23 @@ def _first_places(places: DataFrame) -> DataFrame:
 
 
 def _quoted(firsts: DataFrame, docs: DataFrame) -> DataFrame:
-    """Add each unit's words as the UTF-8 `quote`."""
+    """Add each unit's words as the UTF-8 `quote`. A text meets all its units in a single row."""
+
+    def quote_all(data: Column) -> Column:
+        def quote(unit: Column) -> Column:
+            start, end = unit["node"]["start"], unit["node"]["end"]
+            return unit.withField("quote", F.substring(data, start + 1, end - start))
+
+        return F.transform("wanted", quote)
+
     texts = docs.select(document_key().alias("document"), F.col("text").cast("binary"))
-    start, end = F.col("node.start"), F.col("node.end")
+    key = ["id", "digest"]
     return (
-        firsts.withColumn("document", F.col("node.document"))
-        .join(texts.dropDuplicates(["document"]), "document")
-        .select(*firsts.columns, F.substring("text", start + 1, end - start).alias("quote"))
+        firsts.select("node.document.*", F.struct("*").alias("unit"))
+        .groupBy(key)
+        .agg(F.collect_list("unit").alias("wanted"))
+        .join(texts.select("document.*", "text").dropDuplicates(key), key)
+        .select(F.inline(let(F.col("text"), quote_all)))
     )
 
 
