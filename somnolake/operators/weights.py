@@ -21,10 +21,9 @@ def weight(rows: DataFrame) -> Column:
     return F.col(COPIES) if COPIES in rows.columns else F.lit(1).cast("bigint")
 
 
-def net_rows(plus: DataFrame, minus: DataFrame) -> DataFrame:
-    """The distinct rows of which two weighted tables hold unequal numbers, weighing the surplus."""
-    signed = plus.withColumn(COPIES, weight(plus)).unionByName(negated(minus))
-    totals = signed.groupBy(plus.drop(COPIES).columns).agg(F.sum(COPIES).alias(COPIES))
+def net_rows(signed: DataFrame) -> DataFrame:
+    """Each distinct row with the sum of its weights, unless those cancel out."""
+    totals = signed.groupBy(signed.drop(COPIES).columns).agg(F.sum(COPIES).alias(COPIES))
     return totals.where(F.col(COPIES) != 0)
 
 

@@ -17,7 +17,7 @@ from somnolake.feeds import FEEDS
 from somnolake.functions.dates import utc_now
 from somnolake.operators.frames import empty_frame, join_null_safe, union_all
 from somnolake.operators.layout import months_present, near_months
-from somnolake.operators.weights import net_rows
+from somnolake.operators.weights import negated, net_rows
 from somnolake.plans.facts import SAME_DAY_ORDER
 from somnolake.plans.mart import AMOUNTS, COUNTS, billing_by_month, mart_of_parts, monthly_parts
 from somnolake.plans.schemas import ANALYTICS_SCHEMAS, MART, model_columns
@@ -53,10 +53,15 @@ class Change:
         for feed in FACT_FEEDS:
             fact = f"fct_{feed}"
             if feed in new or "patients" in new:
-                self.facts[fact] = work.keep(net_rows(after[fact], before[fact]))
+                self.facts[fact] = after[fact].unionByName(negated(before[fact]))
             else:
                 self.facts[fact] = empty_frame(work.spark, ANALYTICS_SCHEMAS[fact])
 
+    def net_facts(self, fact: str) -> DataFrame:
+        """One of the `facts`, written down without the rows that only go and come back."""
+        self.facts[fact] = self.work.keep(net_rows(self.facts[fact]))
+        return self.facts[fact]
+
     def applied_to(self, old_mart: DataFrame) -> DataFrame:
         """The mart of the old and new rows together, given that of the old rows."""
         clinics, key = self.old["dim_clinics"], ["clinic_sk", "month_date"]

@@ -11,7 +11,7 @@ from somnolake.feeds import APPOINTMENTS
 from somnolake.functions.dates import utc_now
 from somnolake.ingestion.raw_tables import as_raw_rows
 from somnolake.operators.frames import union_all
-from somnolake.operators.weights import expand_evenly, negated, net_rows
+from somnolake.operators.weights import COPIES, expand_evenly, net_rows
 from somnolake.plans.build import build, published_star
 from somnolake.plans.incremental import Change
 from somnolake.plans.mart import in_mart_order
@@ -61,10 +61,11 @@ def _restate(
 
     with shared_folder(warehouse.spark).work_folder() as work:
         change = Change(raw_before, {APPOINTMENTS.name: new}, work)
-        ids = work.keep(change.facts[FACTS].select(APPOINTMENTS.key).distinct())
+        difference = change.net_facts(FACTS)
+        ids = work.keep(difference.select(APPOINTMENTS.key).distinct())
         staged = work.keep(change.old[STAGED].join(ids, APPOINTMENTS.key, "semi"))
         facts = work.keep(warehouse.table(FACTS).rows_for(ids).drop(BUILT_AT))
-        restated = work.keep(net_rows(facts, negated(change.facts[FACTS])))
+        restated = work.keep(net_rows(union_all([facts.withColumn(COPIES, F.lit(1)), difference])))
 
         warehouse.restate(FACTS, expand_evenly(restated).withColumn(BUILT_AT, utc_now()))
         mart = in_mart_order(work.keep(change.applied_to(warehouse.read(MART))))
