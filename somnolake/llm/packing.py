@@ -152,6 +152,9 @@ def _pieces(
             for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoded, strict=True)
             for piece in _cut(doc_id, np.append(ids, ID_TYPE.type(end_id)), capacity)
         ]
+        # Arrow would keep the encoder's buffers for as long as Spark keeps this worker.
+        del encoded
+        pa.default_memory_pool().release_unused()
         yield from sorted(pieces, key=attrgetter("length"), reverse=True)
 
 
