@@ -3,7 +3,8 @@
 In each pass every node joins whichever of itself and its neighbours hashes lowest, and the edges
 are redrawn between those leaders (Bögeholz, Brand and Todor, "In-database connected component
 analysis", ICDE 2020). A pass removes a steady share of the nodes whatever the graph's shape, so
-a chain of n needs about log n passes, each smaller than the one before.
+a chain of n needs about log n passes, each smaller than the one before. The edges of a hub are
+spread over several tasks.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from somnolake.operators.skew import HotKeys, salted_join
+from somnolake.operators.spread import KeySpread, spread_join
 from somnolake.storage.folders import scratch_folder
 
 
@@ -29,20 +30,21 @@ def connected_components(
     edges = keep(_simplified(edges))
     passes = []
     while not passes or not edges.isEmpty():
-        # Written steps cut the lineage, and let Spark broadcast them or split their hub nodes.
+        # Written steps cut the lineage, and let Spark broadcast them once they are small.
         leaders = keep(_elect_leaders(edges, seed=len(passes)))
-        passes.append(leaders)
-        edges = keep(_simplified(_follow(_follow(edges, "a", leaders), "b", leaders)))
+        hubs = KeySpread.find(edges.select(F.explode(F.array("a", "b")).alias("node")), ["node"])
+        passes.append((leaders, hubs))
+        edges = keep(_simplified(_follow(_follow(edges, "a", leaders, hubs), "b", leaders, hubs)))
 
-    labels = passes.pop()
-    while passes:
-        labels = _follow(passes.pop(), "leader", labels)
+    labels, _ = passes.pop()
+    for leaders, hubs in reversed(passes):
+        labels = _follow(leaders, "leader", labels, hubs)
     labels = keep(labels)
 
     components = keep(
         labels.groupBy("leader").agg(F.min("node").alias("component"), F.count("*").alias("size"))
     )
-    return salted_join(labels, components, HotKeys.find(labels, "leader"), "inner").drop("leader")
+    return spread_join(labels, components, ["leader"], apart_by=["node"]).drop("leader")
 
 
 def _simplified(edges: DataFrame) -> DataFrame:
@@ -63,8 +65,8 @@ def _elect_leaders(edges: DataFrame, seed: int) -> DataFrame:
     )
 
 
-def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
+def _follow(rows: DataFrame, column: str, leaders: DataFrame, hubs: KeySpread) -> DataFrame:
     """Replace the nodes in a column by their leaders, where they have one."""
     moves = leaders.select(F.col("node").alias(column), F.col("leader").alias("_moved"))
-    moved = rows.join(moves, column, "left")
+    moved = hubs.join(rows, moves, [column], "left", apart_by=rows.columns)
     return moved.withColumn(column, F.coalesce("_moved", column)).drop("_moved")

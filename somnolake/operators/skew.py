@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
@@ -31,6 +31,11 @@ PART = "_part"
 HOT = "_hot"
 
 
+def hot_key_rows(spark: SparkSession, default: int = DEFAULT_HOT_ROWS) -> int:
+    """From how many rows on a key is hot in this session."""
+    return int(spark.conf.get(HOT_ROWS_SETTING, str(default)))
+
+
 @dataclass(frozen=True)
 class HotKeys:
     """The values of a key column whose rows are each cut into `parts` parts.
@@ -50,7 +55,7 @@ class HotKeys:
         A key is hot from `hot_rows` rows on, unless the session sets another number.
         """
         spark = rows.sparkSession
-        hot_rows = int(spark.conf.get(HOT_ROWS_SETTING, str(hot_rows)))
+        hot_rows = hot_key_rows(spark, hot_rows)
         fraction = min(1.0, SAMPLED_ROWS_PER_HOT_KEY / hot_rows)
         heavy = (
             rows.select(key)

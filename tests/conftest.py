@@ -63,6 +63,13 @@ def small_keys_are_hot(setting: Callable[[str, str], None]) -> None:
     setting(HOT_ROWS_SETTING, "12")
 
 
+@pytest.fixture
+def plain_shuffles(setting: Callable[[str, str], None]) -> None:
+    """Join as for large tables, and keep Spark from evening out or merging the tasks."""
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    setting("spark.sql.adaptive.enabled", "false")
+
+
 @pytest.fixture
 def written_plans(monkeypatch: pytest.MonkeyPatch) -> list[str]:
     """The physical plan of everything that is written as Parquet until the test ends."""
