@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from somnolake.llm.bit_votes import BITS, vote_on_bits
 from somnolake.llm.hamming import close_pairs, distance
 from somnolake.llm.steps import Keep, lasting, written_steps
+from somnolake.operators.spread import spread_join
 
 # Each table brings two blocks to the front as its key: ten tables of 25 bits for a radius of 3.
 KEY_BLOCKS = 2
@@ -50,7 +51,7 @@ def similar_fingerprints(prints: DataFrame, radius: int = 3) -> DataFrame:
 def with_neighbour_counts(prints: DataFrame, radius: int = 3) -> DataFrame:
     """Add `neighbours`: how many other rows lie within `radius` bits; null without a fingerprint.
 
-    `prints` is read twice. Rows with one fingerprint are counted together, never paired.
+    `prints` is read three times. Rows with one fingerprint are counted together, never paired.
     """
     with written_steps(prints.sparkSession) as keep:
         holders = _holders(prints, keep)
@@ -59,8 +60,7 @@ def with_neighbour_counts(prints: DataFrame, radius: int = 3) -> DataFrame:
         )
         nearby = _pairs(holders, radius, keep).select(F.inline(both_ways)).unionByName(holders)
         counts = nearby.groupBy("fingerprint").agg((F.sum("holders") - 1).alias("neighbours"))
-        own = prints.drop("neighbours")
-        return own.join(lasting(counts), "fingerprint", "left").select(own["*"], "neighbours")
+        return spread_join(prints.drop("neighbours"), lasting(counts), ["fingerprint"], "left")
 
 
 def _holders(prints: DataFrame, keep: Keep) -> DataFrame:

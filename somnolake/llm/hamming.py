@@ -20,6 +20,7 @@ from somnolake.llm.bit_votes import BITS
 from somnolake.llm.steps import Keep
 from somnolake.llm.texts import let
 from somnolake.operators.frames import union_all
+from somnolake.operators.spread import spread_join
 
 BUCKET_ROWS = 128
 
@@ -59,7 +60,7 @@ def close_pairs(
             .where("size > 1")
             .withColumn("masks", F.when(crowded, _blocks_of(F.col("masks"), blocks)))
         )
-        members = keep(filed.join(buckets, "bucket"))
+        members = keep(spread_join(filed, buckets, ["bucket"], apart_by=["fingerprint"]))
         comparable.append(members.where(~crowded))
         pending = members.where(crowded)
     return _compare_within_buckets(union_all(comparable), radius)

@@ -15,9 +15,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from somnolake.llm.steps import Keep, lasting, written_steps
-from somnolake.llm.texts import spare_name, word_count
-from somnolake.operators.frames import join_null_safe, union_all
+from somnolake.llm.texts import word_count
+from somnolake.operators.frames import join_null_safe, spare_name, union_all
 from somnolake.operators.layout import numbered
+from somnolake.operators.spread import spread_join
 
 DRAW_BITS = 60
 BUCKET_BITS = 10
@@ -81,10 +82,13 @@ def plan_mix(
 
 
 def with_copies(sized: DataFrame, plan: DataFrame) -> DataFrame:
-    """A row per document and budget of the plan, with how many `copies` the mix takes."""
+    """A row per document and budget of the plan, with how many `copies` the mix takes.
+
+    Spark broadcasts a plan of few sources. With more, a dominant source is spread over many tasks.
+    """
     copies = F.col("epochs") + (F.col("draw") < F.col("threshold")).cast("bigint")
     own = sized.drop(*(column for column in plan.columns if column != "source"))
-    planned = join_null_safe(own, plan, ["source"], "inner")
+    planned = spread_join(own, plan, ["source"], apart_by=["draw"])
     return planned.withColumn("copies", copies).drop("epochs", "threshold")
 
 
@@ -138,7 +142,7 @@ def _boundary_buckets(sized: DataFrame, pending: DataFrame, shift: int) -> DataF
         "source", "size", "draw", F.shiftright("draw", shift + BUCKET_BITS).alias("bucket")
     )
     histogram = (
-        join_null_safe(placed, pending, ["source", "bucket"], "inner")
+        spread_join(placed, pending, ["source", "bucket"], apart_by=["draw"])
         .groupBy(*QUOTA, "missing", F.shiftright("draw", shift).alias("bucket"))
         .agg(F.sum("size").alias("words"), (F.min("draw") == F.max("draw")).alias("single"))
     )

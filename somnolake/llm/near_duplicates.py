@@ -15,6 +15,7 @@ from somnolake.llm.hamming import close_pairs
 from somnolake.llm.steps import Keep, lasting, written_steps
 from somnolake.llm.texts import document_key, id_of
 from somnolake.operators.components import connected_components
+from somnolake.operators.spread import spread_join
 
 
 def simhash_groups(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
@@ -28,7 +29,7 @@ def simhash_groups(docs: DataFrame, shingle_words: int = 3, max_distance: int =
     prints = lasting(_fingerprints(docs, shingle_words))
     with written_steps(docs.sparkSession) as keep:
         firsts = lasting(_first_of_group(prints, max_distance, keep))
-    return prints.join(firsts, "fingerprint").select(
+    return spread_join(prints, firsts, ["fingerprint"], apart_by=["document"]).select(
         id_of("document").alias("doc_id"), "fingerprint", id_of("first").alias("component_id")
     )
 

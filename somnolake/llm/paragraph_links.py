@@ -20,6 +20,7 @@ from somnolake.llm.steps import Keep
 from somnolake.llm.texts import folded_words, let, shingle, word_runs
 from somnolake.llm.tiles import in_tiles
 from somnolake.llm.word_hashes import Words
+from somnolake.operators.spread import spread_join
 
 TILE_ROWS = 256
 SHINGLES_AT_ONCE = 8192
@@ -38,7 +39,7 @@ def link_similar(
     sizes = filed.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
     # The paragraph that others are copies of lies in the largest bucket of every band.
     centrality = F.sum("size").over(Window.partitionBy("id"))
-    members = keep(filed.join(keep(sizes), "bucket").withColumn("centrality", centrality))
+    members = keep(_looked_up(filed, keep(sizes), "bucket").withColumn("centrality", centrality))
 
     is_crowded = F.col("size") > TILE_ROWS
     roomy, crowded = members.where(~is_crowded), members.where(is_crowded)
@@ -56,17 +57,22 @@ def link_similar(
     return links.unionByName(_twin_links(twins, links, threshold, keep))
 
 
+def _looked_up(members: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """Join paragraphs to what is known of their group, however large that is."""
+    return spread_join(members, table, [key], apart_by=["id"])
+
+
 def _verified_links(
     members: DataFrame, quotes: DataFrame, shingle_words: int, threshold: float, keep: Keep
 ) -> DataFrame:
     leader = F.max(F.struct("centrality", "id"))["id"].alias("leader")
     leaders = keep(members.groupBy("bucket").agg(leader))
-    led = keep(members.join(leaders, "bucket").where("id <> leader").drop("centrality"))
+    led = keep(_looked_up(members, leaders, "bucket").where("id <> leader").drop("centrality"))
 
     both = F.array(_shingles("quote", shingle_words), _shingles("leader_quote", shingle_words))
+    trials = keep(led.select("id", "leader").distinct())
     tried = keep(
-        keep(led.select("id", "leader").distinct())
-        .join(quotes.toDF("leader", "b", "leader_quote"), "leader")
+        _looked_up(trials, quotes.toDF("leader", "b", "leader_quote"), "leader")
         .join(quotes.toDF("id", "a", "quote"), "id")
         .select("id", "leader", "a", "b", (let(both, _jaccard) >= threshold).alias("alike"))
     )
@@ -109,7 +115,7 @@ def _twins(quotes: DataFrame, shingle_words: int, keep: Keep) -> DataFrame:
         )
     )
     proxies = described.groupBy("kind").agg(F.min(F.struct("id", "node")).alias("proxy"))
-    return described.join(keep(proxies), "kind")
+    return _looked_up(described, keep(proxies), "kind")
 
 
 def _twin_links(twins: DataFrame, links: DataFrame, threshold: float, keep: Keep) -> DataFrame:
@@ -122,7 +128,8 @@ def _twin_links(twins: DataFrame, links: DataFrame, threshold: float, keep: Keep
     linked = keep(links.select(F.explode(F.array("a", "b")).alias("b")).distinct())
     pairs = twins.selectExpr("node AS a", "proxy.node AS b", "twin_similarity")
     alike = pairs.where(F.col("twin_similarity") >= threshold)
-    return alike.unionByName(pairs.join(linked, "b", "semi")).select("a", "b")
+    through_third = spread_join(pairs, linked, ["b"], "semi", apart_by=["a"])
+    return alike.unionByName(through_third).select("a", "b")
 
 
 def _shingles(quote: str, shingle_words: int) -> Column:

@@ -26,6 +26,7 @@ from somnolake.llm.patience import patience_matches
 from somnolake.llm.steps import Keep, lasting, written_steps
 from somnolake.llm.texts import WHITE_SPACE, between_cuts, document_key, id_of, let, with_findings
 from somnolake.operators.frames import union_all
+from somnolake.operators.spread import spread_join
 
 BLOCKS_TYPE = "array<struct<start int, end int, source_id bigint>>"
 FINDINGS_SCHEMA = f"document struct<id bigint, digest bigint>, removed_blocks {BLOCKS_TYPE}"
@@ -108,15 +109,16 @@ def _overlapping_pairs(
     lowest = F.greatest(F.min("pos").over(stretch) + shift, F.lit(0))
     highest = F.least(F.max("pos").over(stretch) + shift, F.col("first.line_count") - 1)
     reach = {"low": F.floor(lowest / LINES_PER_PAGE), "high": F.floor(highest / LINES_PER_PAGE)}
+    pages = F.sequence("low", "high").cast("array<int>")
     return (
-        lines.join(shared, "hash")
+        spread_join(lines, shared, ["hash"], apart_by=["document"])
         .where("first.document < document")
         .withColumn("stretch", F.col("pos") - F.row_number().over(in_order))
         .withColumns({"telling": telling, **reach})
         .where("telling")
         .select(F.col("document").alias("later"), F.col("first.document").alias("earlier"), *reach)
         .distinct()
-        .select("later", "earlier", F.explode(F.sequence("low", "high")).alias("page"))
+        .select("later", "earlier", F.explode(pages).alias("page"))
         .distinct()
     )
 
@@ -139,8 +141,9 @@ def _aligned_blocks(outlines: DataFrame, pairs: DataFrame, min_block_chars: int)
         starts = F.sequence(F.lit(1), F.greatest(F.size(hashes), F.lit(1)), F.lit(LINES_PER_PAGE))
         return F.transform(starts, lambda start: F.slice(hashes, start, LINES_PER_PAGE))
 
-    pages = outlines.select("document", F.posexplode(let(F.col("lines.hash"), paged)))
-    partners = pairs.join(pages.toDF("earlier", "page", "hash"), ["earlier", "page"])
+    numbered_pages = F.posexplode(let(F.col("lines.hash"), paged)).alias("page", "hash")
+    pages = outlines.select(F.col("document").alias("earlier"), numbered_pages)
+    partners = spread_join(pairs, pages, ["earlier", "page"], apart_by=["later"])
     own = outlines.selectExpr("document AS later", "lines.number", "lines.hash", "lines.chars")
     return (
         union_all([own.join(pairs, "later", "semi"), partners])

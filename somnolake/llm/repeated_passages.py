@@ -18,6 +18,7 @@ from somnolake.llm.texts import between_cuts, document_key, id_of, let, with_fin
 from somnolake.llm.word_hashes import Banding
 from somnolake.operators.components import connected_components
 from somnolake.operators.skew import PART, HotKeys
+from somnolake.operators.spread import spread_join
 
 SPANS_TYPE = "array<struct<start int, end int, source_id bigint>>"
 
@@ -50,7 +51,7 @@ def remove_repeated_passages(
     banding = Banding.tuned(threshold, recall, max_hashes)
     with written_steps(docs.sparkSession) as keep:
         units = keep(text_units(docs, min_words, shingle_words, banding))
-        places = keep(units.drop("bands").join(keep(_colliding(units)), "unit"))
+        places = keep(_looked_up(units.drop("bands"), keep(_colliding(units)), "unit"))
         firsts = keep(_first_places(places))
         quotes = keep(_quoted(firsts.where(F.array_size("bands") > 0), docs))
 
@@ -60,7 +61,7 @@ def remove_repeated_passages(
             "unit", F.coalesce("component", "node")["document"].alias("source")
         )
         stretches = quotes.where("NOT is_paragraph").select("node.*", "quote")
-        repeats = places.join(keep(origins), "unit").unionByName(
+        repeats = _looked_up(places, keep(origins), "unit").unionByName(
             _shared_windows(stretches, min_words, keep), allowMissingColumns=True
         )
         findings = lasting(_merged(repeats.where("source < document")))
@@ -74,6 +75,11 @@ def remove_repeated_passages(
     )
 
 
+def _looked_up(places: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """Join places to what is known of their words, however many documents have those."""
+    return spread_join(places, table, [key], apart_by=["document"])
+
+
 def _colliding(units: DataFrame) -> DataFrame:
     """The units that are repeated or share a band, with the `bands` in which they meet others."""
     entries = units.select("unit", F.explode("bands").alias("band"))
@@ -129,7 +135,7 @@ def _shared_windows(stretches: DataFrame, min_words: int, keep: Keep) -> DataFra
     holders = windows.groupBy("digest").agg(
         F.min("document").alias("source"), F.max("document").alias("last")
     )
-    return windows.join(keep(holders.where("source < last").drop("last")), "digest")
+    return _looked_up(windows, keep(holders.where("source < last").drop("last")), "digest")
 
 
 def _merged(repeats: DataFrame) -> DataFrame:

@@ -12,6 +12,8 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from somnolake.operators.frames import spare_name
+
 WHITE_SPACE = " \t\n\v\f\r"
 WORD = r"[^\x20\x09-\x0D]+"
 NO_ID = 2**63 - 1
@@ -75,14 +77,6 @@ def id_of(document: Column | str) -> Column:
     return F.when(key["id"] != NO_ID, key["id"])
 
 
-def spare_name(rows: DataFrame, name: str) -> str:
-    """A column name that the rows do not use."""
-    taken = {column.lower() for column in rows.columns}
-    while name in taken:
-        name = f"_{name}"
-    return name
-
-
 def with_findings(docs: DataFrame, findings: DataFrame) -> DataFrame:
     """Left-join a table with a row per `document` key; its other columns replace their namesakes.
 

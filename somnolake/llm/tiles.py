@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from somnolake.llm.steps import Keep
+from somnolake.operators.spread import spread_join
 
 
 def in_tiles(members: DataFrame, tile_rows: int, keep: Keep) -> DataFrame:
     """Rows of `tile`, `is_left` and `id`, such that a bucket's left and right ids meet once.
 
-    `members` has `bucket`, `is_left` and `id`, and is read twice. Each side of a bucket is dealt
-    into slices of about `tile_rows` ids at most, and a tile is a left slice with a right one.
+    `members` has `bucket`, `is_left` and `id`, and is read three times. Each side of a bucket is
+    dealt into slices of about `tile_rows` ids at most, and a tile is a left slice with a right one.
     A bucket that lacks a side has no tiles. Only ids move here; callers attach their data last.
     """
     is_left = F.col("is_left")
@@ -31,7 +32,7 @@ def in_tiles(members: DataFrame, tile_rows: int, keep: Keep) -> DataFrame:
         F.xxhash64("bucket", other, own)
     )
     return (
-        members.join(grids, "bucket")
+        spread_join(members, grids, ["bucket"], apart_by=["id"])
         .withColumn("other", F.explode(F.sequence(F.lit(0), other_slices - 1)))
         .select(tile.alias("tile"), "is_left", "id")
     )

@@ -3,7 +3,8 @@
 Each rule is filed under one token that every address it fits must contain: of its literal tokens,
 the one that the fewest addresses have. An address fetches the rules filed under its own tokens and
 runs only their regular expressions, so a list of millions of rules costs little more than a short
-one. Spark broadcasts the index if it is small and joins to it by token if not.
+one. Spark broadcasts the index if it is small and joins to it by token if not, with frequent
+tokens such as `com` spread over many tasks.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 from somnolake.llm.steps import Keep, lasting, written_steps
 from somnolake.llm.texts import ascii_lower, or_empty
+from somnolake.operators.spread import spread_join
 
 RULES_SCHEMA = "verdict string, host string, path string"
 VERDICTS = ("allow", "block")
@@ -49,16 +51,16 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     precedence = F.struct(F.length("rule"), "verdict", "rule")
 
     with written_steps(pages.sparkSession) as keep:
+        index = _index(_compiled(rules), tokens, keep)
         decisions = lasting(
-            tokens.join(_index(_compiled(rules), tokens, keep), "token")
+            spread_join(tokens, index, ["token"], apart_by=["host", "path"])
             .where(F.regexp_like(address, F.col("pattern")))
             .groupBy("host", "path")
             .agg(F.max(precedence).alias("best"))
             .select("host", "path", "best.rule", "best.verdict")
         )
-    verdict = F.coalesce("verdict", F.lit(default)).alias("verdict")
-    judged = parsed.join(decisions.hint("shuffle_hash"), ["host", "path"], "left")
-    return judged.select(parsed["*"], "rule", verdict)
+    judged = spread_join(parsed, decisions.hint("shuffle_hash"), ["host", "path"], "left", ["url"])
+    return judged.withColumn("verdict", F.coalesce("verdict", F.lit(default)))
 
 
 def _tokens(text: Column, pattern: str) -> Column:
