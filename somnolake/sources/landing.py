@@ -9,6 +9,7 @@ too large for one value has no `body`, but says where it lies in the extra colum
 from __future__ import annotations
 
 from datetime import datetime
+from fnmatch import fnmatchcase
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,6 +20,7 @@ from somnolake.feeds import BILLING, FEEDS
 from somnolake.functions.dates import time_literal, utc_now
 from somnolake.operators.frames import literal_frame, union_all
 from somnolake.sources.extracts import read_extract
+from somnolake.storage.folders import Folder
 
 LANDING_SCHEMA = (
     "file_id bigint, feed string, file_name string, delivered_at timestamp_ntz, body binary"
@@ -68,12 +70,9 @@ def read_landing_folder(spark: SparkSession, path: str) -> DataFrame:
     return _as_landing(files, F.to_timestamp_ntz(folder, F.lit(DELIVERY_TIME_FORMAT)))
 
 
-def watch_landing_folder(spark: SparkSession, path: str) -> DataFrame:
-    """A stream that has a batch whenever files appear in a landing folder; it opens none."""
-    files = file_stream(spark).load(
-        f"{path}/{DELIVERY_FOLDERS}", "binaryFile", BINARY_FILE_SCHEMA, pathGlobFilter=FEED_FILES
-    )
-    return files.select("path")
+def has_deliveries(spark: SparkSession, path: str) -> bool:
+    """Whether a landing folder has any delivery folder yet, without which it cannot be read."""
+    return any(fnmatchcase(name, DELIVERY_FOLDERS) for name in Folder(spark, path).names())
 
 
 def read_drop_folder(spark: SparkSession, path: str, at: datetime | None = None) -> DataFrame:

@@ -30,6 +30,11 @@ def read_arrivals(
     return reader.parquet(path)
 
 
+def clock_ticks(spark: SparkSession) -> DataFrame:
+    """A stream with one row at every trigger, for jobs that look for their own work."""
+    return spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
+
+
 def start_stream(
     rows: DataFrame,
     handle: BatchHandler,

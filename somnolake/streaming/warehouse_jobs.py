@@ -14,8 +14,8 @@ from somnolake.ingestion.audit import not_yet_audited
 from somnolake.ingestion.loader import load
 from somnolake.plans.refresh import take_in_appointments
 from somnolake.plans.run import run_everything
-from somnolake.sources.landing import FILE_COLUMNS, read_landing_folder, watch_landing_folder
-from somnolake.streaming.runner import start_stream
+from somnolake.sources.landing import FILE_COLUMNS, has_deliveries, read_landing_folder
+from somnolake.streaming.runner import clock_ticks, start_stream
 from somnolake.warehouse import Warehouse
 
 CHECKPOINTS = "checkpoints"
@@ -83,17 +83,26 @@ def _on_arrival(
     """Call `take` with the feeds' files per batch, and fail the batch if it leaves any unaudited.
 
     That happens on an error such as a full disk, and has the stream try again when restarted.
-    A file stream passes over empty and rewritten files, so a folder's stream only gives the signal
-    and the folder is then listed as for a batch load.
+    A file stream passes over empty and rewritten files, so a folder is instead listed at every
+    trigger, as for a batch load, and the audit trail says whether anything in it is new.
     """
-    spark, is_folder = warehouse.spark, isinstance(landing, str)
+    spark, checkpoints = warehouse.spark, warehouse.root / CHECKPOINTS
     wanted = F.col("feed").isin([feed.name for feed in feeds])
 
-    def handle(batch: DataFrame, label: str) -> None:
-        files = read_landing_folder(spark, landing).where(wanted) if is_folder else batch
+    def any_waiting(files: DataFrame) -> bool:
+        return not not_yet_audited(warehouse, files.select(FILE_COLUMNS)).isEmpty()
+
+    def handle(files: DataFrame, label: str) -> None:
         take(files)
-        if not not_yet_audited(warehouse, files.select(FILE_COLUMNS)).isEmpty():
+        if any_waiting(files):
             raise RuntimeError("some files could not be stored; start the job again to retry them")
 
-    arrivals = watch_landing_folder(spark, landing) if is_folder else landing.where(wanted)
-    return start_stream(arrivals, handle, warehouse.root / CHECKPOINTS / job, every_minutes)
+    def look(tick: DataFrame, label: str) -> None:
+        if has_deliveries(spark, landing):
+            files = read_landing_folder(spark, landing).where(wanted)
+            if any_waiting(files):
+                handle(files, label)
+
+    if isinstance(landing, str):
+        return start_stream(clock_ticks(spark), look, checkpoints / f"{job}_clock", every_minutes)
+    return start_stream(landing.where(wanted), handle, checkpoints / job, every_minutes)

@@ -110,9 +110,17 @@ def test_large_files_follow_the_rules_for_small_ones(spark, landing, setting, mo
         assert_same_rows(in_pieces, whole)
 
 
-def test_repaired_and_rewritten_files_load_what_is_missing(spark, warehouse, landing):
+def test_a_folder_can_be_watched_before_its_first_delivery(warehouse, landing):
+    landing.mkdir()
+    start_ingest(warehouse, str(landing)).awaitTermination()
+    deliver(landing, 1, {})
+    start_ingest(warehouse, str(landing)).awaitTermination()
+    assert warehouse.read(AUDIT_TABLE).isEmpty()
+
+
+def test_repaired_and_rewritten_files_load_what_is_missing(warehouse, landing, take_in):
     def run():
-        load(warehouse, read_landing_folder(spark, str(landing)), [PATIENTS, BILLING])
+        take_in()
         return still_failing(warehouse, [PATIENTS, BILLING])
 
     deliver(landing, 1, {"patients_1.csv": charts(a=9), "patients_2.csv": b'"cut short'})
