@@ -10,7 +10,7 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Sequence
-from itertools import chain
+from itertools import chain, pairwise
 from pathlib import Path
 from string import ascii_letters
 
@@ -26,6 +26,7 @@ SPACE_LEADS = b"\t\n\v\f\r\x1c\x1d\x1e\x1f \xc2\xe1\xe2\xe3"
 # No token goes on with one of these after a letter.
 WORD_ENDS = b".,\n"
 PARTS_PER_CALL = 256
+BYTES_SEARCHED_AT_ONCE = 2**18
 
 
 def default_vocabulary() -> str:
@@ -55,32 +56,38 @@ class Encoder:
 
     def encode(self, texts: Sequence[bytes]) -> list[np.ndarray]:
         """The ids of each UTF-8 text, with no special tokens added."""
-        data = b"".join(texts)
-        if not (self.by_parts and data):
+        if not (self.by_parts and any(texts)):
             whole = [text.decode() for text in texts]
             encoded = self.tokenizer.encode_batch_fast(whole, add_special_tokens=False)
             return [np.array(each.ids, np.uint32) for each in encoded]
 
+        parts, first_parts = self._cut(texts)
+        ids, numbers = self._encode_parts(parts.dictionary), parts.indices
+        return [ids.take(numbers[at:stop]).values.to_numpy() for at, stop in pairwise(first_parts)]
+
+    def _cut(self, texts: Sequence[bytes]) -> tuple[pa.DictionaryArray, np.ndarray]:
+        """The parts of all texts, and where among them each text starts and the last one ends."""
+        data = np.frombuffer(b"".join(texts), np.uint8)
         text_edges = np.cumsum([0, *map(len, texts)])
-        edges = self._part_edges(np.frombuffer(data, np.uint8), text_edges)
+        is_edge = np.zeros(len(data) + 1, bool)
+        is_edge[text_edges] = True
+        for at in range(0, len(data), BYTES_SEARCHED_AT_ONCE):
+            self._mark_edges(data[at : at + BYTES_SEARCHED_AT_ONCE + 1], is_edge[at:])
+        edges = np.flatnonzero(is_edge)
+        del is_edge
         parts = pa.LargeStringArray.from_buffers(
             len(edges) - 1, pa.py_buffer(edges), pa.py_buffer(data)
-        ).dictionary_encode()
-        placed = self._encode_parts(parts.dictionary).take(parts.indices)
-        id_edges = placed.offsets.to_numpy()[np.searchsorted(edges, text_edges)]
-        return np.split(placed.values.to_numpy(), id_edges[1:-1])
+        )
+        return parts.dictionary_encode(), np.searchsorted(edges, text_edges)
 
-    def _part_edges(self, data: np.ndarray, text_edges: np.ndarray) -> np.ndarray:
-        """Cut between texts, before a space that opens a word, and after a word's last letter."""
-        is_edge = np.zeros(len(data) + 1, bool)
-        is_edge[text_edges] = True
+    def _mark_edges(self, data: np.ndarray, is_edge: np.ndarray) -> None:
+        """Mark the cuts before a space that opens a word, and after a word's last letter."""
         spaces = np.flatnonzero(data[:-1] == ord(" "))
         is_edge[spaces[self.opens_word[data[spaces + 1]]]] = True
         is_letter = _byte_set(ascii_letters.encode())
         for mark in WORD_ENDS:
             before = np.flatnonzero(data[1:] == mark)
             is_edge[before[is_letter[data[before]]] + 1] = True
-        return np.flatnonzero(is_edge)
 
     def _encode_parts(self, parts: pa.Array) -> pa.Array:
         """A list of ids per part. Many parts share a call; their bytes tell their ids apart."""

@@ -13,7 +13,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from somnolake.llm import queries
+from somnolake.llm import queries, tokens
 from somnolake.llm.packing import OpenBins, Piece, pack_documents, packed_pieces
 from somnolake.llm.tokens import Encoder, default_vocabulary
 from tests.llm.support import documents, prose
@@ -43,6 +43,14 @@ def test_encoding_by_parts_gives_the_ids_of_whole_texts(encoder, texts):
     assert [ids.tolist() for ids in encoded] == [ids_of(encoder.tokenizer, text) for text in texts]
 
 
+@pytest.mark.parametrize("step", [1, 2, 7])
+def test_the_ids_do_not_depend_on_how_many_bytes_are_searched_at_once(encoder, monkeypatch, step):
+    monkeypatch.setattr(tokens, "BYTES_SEARCHED_AT_ONCE", step)
+    texts = ["".join(random.Random(size).choices(FRAGMENTS, k=size)) for size in (900, 0, 1, 400)]
+    encoded = encoder.encode([text.encode() for text in texts])
+    assert [ids.tolist() for ids in encoded] == [ids_of(encoder.tokenizer, text) for text in texts]
+
+
 @pytest.mark.parametrize("limit", [1, 3, 50])
 def test_open_bins_fill_and_close_as_a_plain_search_would(limit):
     lengths = random.Random(limit).choices(range(1, 101), k=2000)
