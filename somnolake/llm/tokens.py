@@ -10,7 +10,7 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Sequence
-from itertools import chain, pairwise
+from itertools import pairwise
 from pathlib import Path
 from string import ascii_letters
 
@@ -18,6 +18,8 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
+from somnolake.llm.ranked_merges import word_encoder
+
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 
@@ -25,7 +27,7 @@ DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 SPACE_LEADS = b"\t\n\v\f\r\x1c\x1d\x1e\x1f \xc2\xe1\xe2\xe3"
 # No token goes on with one of these after a letter.
 WORD_ENDS = b".,\n"
-PARTS_PER_CALL = 256
+PARTS_AT_ONCE = 1024
 BYTES_SEARCHED_AT_ONCE = 2**18
 
 
@@ -46,13 +48,10 @@ class Encoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         settings = json.loads(definition)
-        added = {token["id"]: token["content"].encode() for token in settings["added_tokens"]}
+        openers = bytes(token["content"].encode()[0] for token in settings["added_tokens"])
+        self.opens_word = ~_byte_set(SPACE_LEADS + openers)
         self.by_parts = _encodes_words_apart(settings)
-        self.opens_word = ~_byte_set(SPACE_LEADS + bytes(text[0] for text in added.values()))
-        sizes = {number: len(text) for text, number in self.tokenizer.get_vocab().items()}
-        sizes.update({number: len(text) for number, text in added.items()})
-        self.token_bytes = np.zeros(max(sizes) + 1, np.int64)
-        self.token_bytes[list(sizes)] = list(sizes.values())
+        self.encode_part = word_encoder(self.tokenizer, settings) if self.by_parts else None
 
     def encode(self, texts: Sequence[bytes]) -> list[np.ndarray]:
         """The ids of each UTF-8 text, with no special tokens added."""
@@ -90,19 +89,11 @@ class Encoder:
             is_edge[before[is_letter[data[before]]] + 1] = True
 
     def _encode_parts(self, parts: pa.Array) -> pa.Array:
-        """A list of ids per part. Many parts share a call; their bytes tell their ids apart."""
-        calls = (
-            self.tokenizer.encode_batch_fast(
-                [parts[at : at + PARTS_PER_CALL].to_pylist()],
-                is_pretokenized=True,
-                add_special_tokens=False,
-            )[0].ids
-            for at in range(0, len(parts), PARTS_PER_CALL)
-        )
-        ids = np.fromiter(chain.from_iterable(calls), np.uint32)
-        byte_edges = np.frombuffer(parts.buffers()[1], np.int64, len(parts) + 1)
-        id_edges = np.searchsorted(np.cumsum(self.token_bytes[ids]), byte_edges, "right")
-        return pa.LargeListArray.from_arrays(id_edges, ids)
+        """A list of ids per part."""
+        starts = range(0, len(parts), PARTS_AT_ONCE)
+        groups = (parts[at : at + PARTS_AT_ONCE].to_pylist() for at in starts)
+        lists = pa.large_list(pa.uint32())
+        return pa.concat_arrays([pa.array(map(self.encode_part, some), lists) for some in groups])
 
 
 def _encodes_words_apart(settings: dict) -> bool:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import random
 import zlib
 from collections import Counter, defaultdict
@@ -13,7 +14,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from somnolake.llm import queries, tokens
+from somnolake.llm import queries, ranked_merges, tokens
 from somnolake.llm.packing import OpenBins, Piece, pack_documents, packed_pieces
 from somnolake.llm.tokens import Encoder, default_vocabulary
 from tests.llm.support import documents, prose
@@ -51,6 +52,26 @@ def test_the_ids_do_not_depend_on_how_many_bytes_are_searched_at_once(encoder, m
     assert [ids.tolist() for ids in encoded] == [ids_of(encoder.tokenizer, text) for text in texts]
 
 
+def test_every_ordinary_character_and_a_long_word_are_encoded_as_by_the_tokenizer(encoder):
+    characters = map(chr, range(ord(ranked_merges.FIRST_UNSETTLED_CHARACTER) + 9))
+    texts = [f"a{c}b 1{c}2 !{c}? {c}{c}'s {c} \n{c}" for c in characters] + ["ab" * 5000]
+    encoded = encoder.encode([text.encode() for text in texts])
+    assert [ids.tolist() for ids in encoded] == [ids_of(encoder.tokenizer, text) for text in texts]
+
+
+@pytest.mark.parametrize(
+    "merges", [[["a", "b"], ["b", "c"]], [["b", "c"], ["a", "b"], ["ab", "c"]]]
+)
+def test_vocabularies_whose_ids_do_not_tell_their_merges(merges):
+    # Made-up merges: out of the order of their ids, and one that the others never lead to.
+    made_up = json.loads(Path(default_vocabulary()).read_text(encoding="utf-8"))
+    singles = {token: at for token, at in made_up["model"]["vocab"].items() if len(token) == 1}
+    made_up["model"].update(vocab=singles | {"bc": 256, "ab": 257, "abc": 258}, merges=merges)
+    encoder = Encoder(json.dumps(made_up | {"added_tokens": []}))
+    assert encoder.by_parts
+    assert encoder.encode([b"abc"])[0].tolist() == ids_of(encoder.tokenizer, "abc")
+
+
 @pytest.mark.parametrize("limit", [1, 3, 50])
 def test_open_bins_fill_and_close_as_a_plain_search_would(limit):
     lengths = random.Random(limit).choices(range(1, 101), k=2000)
