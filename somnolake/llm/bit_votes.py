@@ -11,11 +11,6 @@ from somnolake.llm.texts import folded_words, shingle, word_runs
 
 BITS = 64
 
-# One 64-bit sum counts the votes for two bits, one in each of its halves.
-LANE_BITS = 32
-BOTH_LANES = 1 << LANE_BITS | 1
-LOW_LANE = (1 << LANE_BITS) - 1
-
 
 def vote_on_bits(
     rows: DataFrame, keys: Sequence[str], shingle_words: int, weight: Callable[[Column], Column]
@@ -24,7 +19,8 @@ def vote_on_bits(
 
     Every occurrence of a shingle votes with `weight(shingle)` for the bits that are set in its
     XXH64 hash, and against the others. A tie gives 0, so a text without words has fingerprint 0.
-    The votes are summed where the text is read, and only one row per text is shuffled.
+    The votes are summed where the text is read, and only one row per text is shuffled. Repeated
+    rows vote together, so each bit has a 64-bit sum of its own, which no flood of them can fill.
     """
     if shingle_words < 1:
         raise ValueError("a shingle needs at least one word")
@@ -38,10 +34,7 @@ def vote_on_bits(
     )
     tallies = ballots.groupBy(*keys).agg(
         F.sum("_weight").alias("_total"),
-        *(
-            F.expr(f"sum((shiftright(_hash, {bit}) & {BOTH_LANES}) * _weight) AS _ayes{bit}")
-            for bit in range(LANE_BITS)
-        ),
+        *(F.expr(f"{_ayes(bit)} AS _ayes{bit}") for bit in range(BITS)),
     )
     fingerprint = F.expr(" | ".join(map(_bit_if_won, range(BITS))))
     return tallies.select(*keys, fingerprint.alias("fingerprint"))
@@ -52,7 +45,9 @@ def as_hex(fingerprint: Column | str) -> Column:
     return F.lower(F.lpad(F.hex(fingerprint), BITS // 4, "0"))
 
 
+def _ayes(bit: int) -> str:
+    return f"sum((shiftright(_hash, {bit}) & 1) * _weight)"
+
+
 def _bit_if_won(bit: int) -> str:
-    lane, tally = divmod(bit, LANE_BITS)
-    ayes = f"(shiftrightunsigned(_ayes{tally}, {lane * LANE_BITS}) & {LOW_LANE})"
-    return f"if(2 * {ayes} > _total, shiftleft(1L, {bit}), 0L)"
+    return f"if(2 * _ayes{bit} > _total, shiftleft(1L, {bit}), 0L)"

@@ -8,8 +8,10 @@ from itertools import combinations
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from somnolake.llm import fingerprints, queries
+from somnolake.llm.bit_votes import vote_on_bits
 from somnolake.llm.hamming import close_pairs
 from somnolake.llm.near_duplicates import drop_near_duplicates, simhash_groups
 from somnolake.operators.frames import literal_frame
@@ -121,6 +123,14 @@ def test_weighted_fingerprints_of_odd_rows(spark):
     assert_runs_no_python(prints)
 
 
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_a_trillion_repeats_vote_like_one_row(spark, setting, ansi):
+    setting("spark.sql.ansi.enabled", ansi)
+    text = prose(4, 200)
+    voted = vote_on_bits(documents(spark, [(1, text)]), ["doc_id"], 3, lambda _: F.lit(10**12))
+    assert voted.collect() == [(1, signed(simhash(text)))]
+
+
 def test_the_block_tables_find_every_fingerprint_within_the_radius(spark):
     values = flood_of_fingerprints()
     held = values + values[:50] * 2
