@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from somnolake.operators.frames import spare_name
+from somnolake.operators.spread import KeySpread
 
 WHITE_SPACE = " \t\n\v\f\r"
 WORD = r"[^\x20\x09-\x0D]+"
@@ -81,12 +82,18 @@ def with_findings(docs: DataFrame, findings: DataFrame) -> DataFrame:
     """Left-join a table with a row per `document` key; its other columns replace their namesakes.
 
     Findings grow with the corpus, so they are never broadcast. They are small beside the texts,
-    though, so each task hashes its share of them and the texts need no sorting.
+    though, so each task hashes its share of them and the texts need no sorting. The rows of a much
+    repeated document, such as copies without an id, are spread over many tasks.
     """
     key = spare_name(docs, "document")
     added = [column for column in findings.columns if column != "document"]
     findings = findings.withColumnRenamed("document", key).hint("shuffle_hash")
-    return docs.drop(*added).join(findings, document_key() == F.col(key), "left").drop(key)
+    keyed = docs.drop(*added).withColumn(key, document_key())
+    # No document is more frequent than its id, and the ids are far cheaper to read than the texts.
+    spread = KeySpread.find(docs, ["doc_id"])
+    if spread.hashes_by_parts:
+        spread = KeySpread.find(keyed, [key])
+    return spread.join(keyed, findings, [key], "left").drop(key)
 
 
 def between_cuts(cuts: Column, size: Column, part: Callable[[Column, Column], Column]) -> Column:

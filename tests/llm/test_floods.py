@@ -11,6 +11,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from somnolake.llm.fingerprints import fingerprint_texts, with_neighbour_counts
 from somnolake.llm.mixing import mix_sources
@@ -102,3 +103,12 @@ def test_one_passage(docs, file_sizes):
     assert sorted(row.doc_id for row in emptied) == list(COPIES[1:])
     places = [sizes for columns, sizes in file_sizes if {"unit", "document"} <= columns]
     assert places and all(max(sizes) < FAIR_SHARE * sum(sizes) for sizes in places)
+
+
+@pytest.mark.parametrize("remove", [remove_repeated_lines, remove_repeated_passages])
+def test_copies_without_an_id(docs, remove):
+    is_later_copy = F.col("doc_id").isin(*COPIES[1:])
+    cut = remove(docs.withColumn("doc_id", F.when(~is_later_copy, F.col("doc_id"))))
+    emptied = Counter(row.doc_id for row in cut.where("text = ''").collect())
+    assert emptied == {None: len(COPIES) - 1}
+    assert busiest_share(cut) < FAIR_SHARE
