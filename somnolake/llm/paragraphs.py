@@ -60,6 +60,7 @@ def word_windows(quotes: DataFrame, width: int) -> DataFrame:
     """The place and `digest` of every `width` words of each `quote` that lies at a `start`.
 
     Equal windows that follow one another, as where one word is said over and over, give one row.
+    A window's `stretch` is the `unit` of its quote.
     """
 
     def slide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -74,11 +75,12 @@ def word_windows(quotes: DataFrame, width: int) -> DataFrame:
                     "start": words.start[first] + offsets,
                     "end": words.end[stop - 1] + offsets,
                     "digest": digests[first].view(np.int64),
+                    "stretch": batch["unit"].take(words.text[first]),
                 }
             )
 
-    texts = quotes.select("document", "start", F.col("quote").alias("text"))
-    return texts.mapInArrow(slide, f"{PLACE_SCHEMA}, digest bigint")
+    texts = quotes.select("document", "start", "unit", F.col("quote").alias("text"))
+    return texts.mapInArrow(slide, f"{PLACE_SCHEMA}, digest bigint, stretch bigint")
 
 
 def _units(

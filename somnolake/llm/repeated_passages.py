@@ -53,18 +53,22 @@ def remove_repeated_passages(
         units = keep(text_units(docs, min_words, shingle_words, banding))
         places = keep(_looked_up(units.drop("bands"), keep(_colliding(units)), "unit"))
         firsts = keep(_first_places(places))
-        quotes = keep(_quoted(firsts.where(F.array_size("bands") > 0), docs))
+        quotes = keep(_quoted(_to_verify(places, firsts), docs))
+
+        stretches = quotes.where("NOT is_paragraph").select("node.*", "unit", "quote")
+        windows = keep(_repeated_windows(stretches, min_words, keep))
+        sources = windows.groupBy(F.col("stretch").alias("unit")).agg(F.min("source").alias("of"))
 
         paragraphs = quotes.where("is_paragraph").withColumnRenamed("unit", "id")
         links = link_similar(paragraphs, shingle_words, threshold, keep)
-        origins = firsts.join(connected_components(links, keep), "node", "left").select(
-            "unit", F.coalesce("component", "node")["document"].alias("source")
-        )
-        stretches = quotes.where("NOT is_paragraph").select("node.*", "quote")
-        repeats = _looked_up(places, keep(origins), "unit").unionByName(
-            _shared_windows(stretches, min_words, keep), allowMissingColumns=True
+        origins = (
+            firsts.join(connected_components(links, keep), "node", "left")
+            .select("unit", F.coalesce("component", "node")["document"].alias("holder"))
+            .join(sources, "unit", "left")
+            .select("unit", "holder", F.least("holder", "of").alias("source"))
         )
-        findings = lasting(_merged(repeats.where("source < document")))
+        copies = _looked_up(places, keep(origins), "unit").where("holder < document")
+        findings = lasting(_merged(copies.unionByName(windows, allowMissingColumns=True)))
 
     spans = F.col("removed_spans")
     return with_findings(docs, findings).withColumns(
@@ -108,7 +112,24 @@ def _first_places(places: DataFrame) -> DataFrame:
     )
 
 
-def _quoted(firsts: DataFrame, docs: DataFrame) -> DataFrame:
+def _to_verify(places: DataFrame, firsts: DataFrame) -> DataFrame:
+    """The first place of each unit that meets others, and a stretch's other places in that text.
+
+    Later documents lose a stretch whole. Its first holder loses only the windows that an earlier
+    one has, but at every place, and white space may put those at other bytes each time.
+    """
+    meets_others, is_stretch = F.array_size("bands") > 0, ~F.col("is_paragraph")
+    firsts = firsts.where(meets_others)
+    stretches = places.where(meets_others & is_stretch).drop("is_paragraph", "bands")
+    again = (
+        _looked_up(stretches, firsts.where(is_stretch), "unit")
+        .where("document = node.document AND start > node.start")
+        .withColumn("node", F.struct("document", "start", "end"))
+    )
+    return firsts.unionByName(again.select(firsts.columns).distinct())
+
+
+def _quoted(nodes: DataFrame, docs: DataFrame) -> DataFrame:
     """Add each unit's words as the UTF-8 `quote`. A text meets all its units in a single row."""
 
     def quote_all(data: Column) -> Column:
@@ -121,7 +142,7 @@ def _quoted(firsts: DataFrame, docs: DataFrame) -> DataFrame:
     texts = docs.select(document_key().alias("document"), F.col("text").cast("binary"))
     key = ["id", "digest"]
     return (
-        firsts.select("node.document.*", F.struct("*").alias("unit"))
+        nodes.select("node.document.*", F.struct("*").alias("unit"))
         .groupBy(key)
         .agg(F.collect_list("unit").alias("wanted"))
         .join(texts.select("document.*", "text").dropDuplicates(key), key)
@@ -129,13 +150,14 @@ def _quoted(firsts: DataFrame, docs: DataFrame) -> DataFrame:
     )
 
 
-def _shared_windows(stretches: DataFrame, min_words: int, keep: Keep) -> DataFrame:
-    """The windows that several documents have, each with the earliest of them as `source`."""
+def _repeated_windows(stretches: DataFrame, min_words: int, keep: Keep) -> DataFrame:
+    """The windows that earlier documents have too, each with the earliest of them as `source`."""
     windows = keep(word_windows(stretches, min_words))
     holders = windows.groupBy("digest").agg(
         F.min("document").alias("source"), F.max("document").alias("last")
     )
-    return _looked_up(windows, keep(holders.where("source < last").drop("last")), "digest")
+    shared = keep(holders.where("source < last").drop("last"))
+    return _looked_up(windows, shared, "digest").where("source < document")
 
 
 def _merged(repeats: DataFrame) -> DataFrame:

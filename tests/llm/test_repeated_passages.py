@@ -94,6 +94,26 @@ def test_planted_passages_and_near_copies(spark, small_keys_are_hot):
         assert spans[doc_id] == [(start, end, source_id)]
 
 
+def test_a_passage_pasted_several_times_goes_at_every_place(spark):
+    passages = [prose(seed, 52) for seed in range(5)]
+    framed = [f"{prose(10 + n, 60)} {one} {prose(20 + n, 60)}" for n, one in enumerate(passages)]
+    pasted = [" ".join([one, one, one.replace(" ", " \t")]) for one in framed]
+    texts = dict(enumerate([*passages, *pasted]))
+
+    rows = remove_repeated_passages(documents(spark, texts.items())).collect()
+    assert {row.doc_id: words_of(row.text) for row in rows} == surviving_words(texts)
+    sources = [[span.source_id for span in row.removed_spans] for row in sorted(rows)]
+    assert sources == [[]] * 5 + [[n] * 3 for n in range(5)]
+
+
+def test_a_copy_of_a_quoting_text_names_the_earliest_source(spark):
+    passage = prose(1, 50)
+    quoting = f"{prose(2, 60)} {passage} {prose(3, 60)}"
+    docs = documents(spark, enumerate([passage, quoting, quoting]))
+    copy = max(remove_repeated_passages(docs).collect())
+    assert copy.removed_spans == [(0, len(quoting.encode()), 0)]
+
+
 def components_in_one_bucket(folder, texts):
     rows = [(number, number, text.encode(), [0]) for number, text in texts.items()]
     schema = "id bigint, node bigint, quote binary, bands array<bigint>"
