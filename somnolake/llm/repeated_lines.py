@@ -37,7 +37,7 @@ Block = tuple[int, int, int | None]
 
 
 def remove_repeated_lines(
-    docs: DataFrame, rare_count: int = 100, passage_chars: int = 200, min_block_chars: int = 40
+    docs: DataFrame, rare_count: int = 100, min_block_chars: int = 40
 ) -> DataFrame:
     """Every row of `docs`, with its `text` cut and the cuts listed in `removed_blocks`.
 
@@ -47,8 +47,8 @@ def remove_repeated_lines(
 
     A line is rare if it occurs at most `rare_count` times. So that much-copied texts are not
     missed, more frequent lines pair documents too where they fill a whole document or a stretch of
-    `passage_chars` characters. A block under `min_block_chars` characters may be chance, and stays
-    unless it is the whole document.
+    `min_block_chars` characters. A shorter block may be chance, and stays unless it is the whole
+    document.
 
     Texts of any length are aligned whole. Null and empty texts stay as they are, and a full copy
     becomes empty. Repeats within one document stay. Smaller ids are earlier and null ids last;
@@ -57,7 +57,7 @@ def remove_repeated_lines(
     """
     with written_steps(docs.sparkSession) as keep:
         outlines = keep(_outlines(docs))
-        pairs = keep(_overlapping_pairs(outlines, rare_count, passage_chars, keep))
+        pairs = keep(_overlapping_pairs(outlines, rare_count, min_block_chars, keep))
         findings = lasting(_aligned_blocks(outlines, pairs, min_block_chars))
     blocks = F.col("removed_blocks")
     return with_findings(docs, findings).withColumns(
@@ -85,7 +85,7 @@ def _outlines(docs: DataFrame) -> DataFrame:
 
 
 def _overlapping_pairs(
-    outlines: DataFrame, rare_count: int, passage_chars: int, keep: Keep
+    outlines: DataFrame, rare_count: int, min_block_chars: int, keep: Keep
 ) -> DataFrame:
     """Each `later` document, the `earlier` first holders of its telling lines, and their pages."""
     lines = (
@@ -101,7 +101,7 @@ def _overlapping_pairs(
     stretch = Window.partitionBy("document", "stretch")
     telling = (
         (F.col("occurrences") <= rare_count)
-        | (F.sum("chars").over(stretch) >= passage_chars)
+        | (F.sum("chars").over(stretch) >= min_block_chars)
         | (F.count("*").over(stretch) == F.col("line_count"))
     )
     # A common block cannot go beyond the stretch of lines that have all been seen before.

@@ -59,13 +59,14 @@ def test_aligned_blocks_leave_the_later_document(spark):
     ]
 
 
-def test_a_frequent_line_alone_pairs_nothing_but_much_copied_passages_go(spark):
+def test_frequent_footers_and_much_copied_passages_go(spark):
     own = [prose(100 + number, 12) for number in range(20)]
     with_footer = [[line, X] for line in own[:10]]
     with_passage = [[A, B, C, D, line] for line in own[10:]]
     results = cut(spark, *with_footer, *with_passage, *[["tiny copy"]] * 10, rare_count=3)
     assert [lines for lines, _ in results] == [
-        *with_footer,
+        with_footer[0],
+        *([line] for line in own[1:10]),
         with_passage[0],
         *([line] for line in own[11:]),
         ["tiny copy"],
@@ -73,6 +74,13 @@ def test_a_frequent_line_alone_pairs_nothing_but_much_copied_passages_go(spark):
     ]
 
 
+def test_the_least_block_is_the_same_however_often_it_occurs(spark):
+    footers = [["x" * 40], ["y" * 20, "z" * 20], ["w" * 39]]
+    texts = [[prose(100 + n, 12), *footers[n % 3]] for n in range(3 * 101)]
+    expected = [lines if n < 3 or n % 3 == 2 else lines[:1] for n, lines in enumerate(texts)]
+    assert [lines for lines, _ in cut(spark, *texts)] == expected
+
+
 def test_an_anthology_is_not_copied_whole_to_each_document_that_quotes_it(spark, monkeypatch):
     align, pages_sent = repeated_lines._aligned_blocks, []
 
