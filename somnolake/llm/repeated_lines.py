@@ -1,27 +1,30 @@
 """Deleting from each document the blocks of lines that it shares with an earlier one.
 
-A shared rare line shows that two documents overlap. It pairs each of its holders with the first
-one only, so there are never more pairs than lines, however many copies exist. Each pair's line
-hashes are aligned by patience diff, and the aligned blocks leave the later document, together with
-any frequent lines inside them. The texts themselves move only once, to meet their cuts.
+A shared run of lines (see `line_runs`) shows that two documents overlap. Each pair's line hashes
+are aligned by patience diff, and the aligned blocks leave the later document. A document meets the
+first holder of each of its runs, which settles copies and most else. But a diff keeps order, so it
+may leave a run that was moved or is said twice. Such a run meets its other earlier holders, more of
+them in each pass, until it is cut or none is left. The texts move only once, to meet their cuts.
 
 An anthology may overlap a great many later documents. So an earlier document's hashes are kept in
-pages, and a pair gets just the pages that a block around one of its rare lines could reach.
+pages, and in the first pass a pair gets just the pages on which its runs lie.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from itertools import chain, groupby, islice
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from somnolake.llm.line_runs import line_runs
 from somnolake.llm.patience import patience_matches
 from somnolake.llm.steps import Keep, lasting, written_steps
 from somnolake.llm.texts import WHITE_SPACE, between_cuts, document_key, id_of, let, with_findings
@@ -30,8 +33,11 @@ from somnolake.operators.spread import spread_join
 
 BLOCKS_TYPE = "array<struct<start int, end int, source_id bigint>>"
 FINDINGS_SCHEMA = f"document struct<id bigint, digest bigint>, removed_blocks {BLOCKS_TYPE}"
+RUNS_TYPE = "array<struct<run bigint, occurrences bigint, start int, end int>>"
+PROGRESS_SCHEMA = f"{FINDINGS_SCHEMA}, uncut {RUNS_TYPE}"
 DOCUMENTS_PER_BATCH = 1024
 LINES_PER_PAGE = 128
+GROWTH_PER_PASS = 16
 
 Block = tuple[int, int, int | None]
 
@@ -45,20 +51,20 @@ def remove_repeated_lines(
     earlier document that has them too. Lines are compared without their outer white space, and
     blank ones go only with a block around them.
 
-    A line is rare if it occurs at most `rare_count` times. So that much-copied texts are not
-    missed, more frequent lines pair documents too where they fill a whole document or a stretch of
-    `min_block_chars` characters. A shorter block may be chance, and stays unless it is the whole
-    document.
+    Whatever a patience diff with any earlier document aligns goes, however often it occurs. Only a
+    block under `min_block_chars` characters may be chance, and stays unless it is the whole
+    document. A run that occurs at most `rare_count` times meets all its other holders in one pass,
+    and a more frequent one in several; that affects speed, never the text that stays.
 
     Texts of any length are aligned whole. Null and empty texts stay as they are, and a full copy
     becomes empty. Repeats within one document stay. Smaller ids are earlier and null ids last;
     repeated rows are one document and are cut alike (see `texts.document_key`). Other columns pass
     through, save one named `removed_blocks`. No rows give no rows.
     """
+    if rare_count < 1:
+        raise ValueError("rare_count must be at least 1")
     with written_steps(docs.sparkSession) as keep:
-        outlines = keep(_outlines(docs))
-        pairs = keep(_overlapping_pairs(outlines, rare_count, min_block_chars, keep))
-        findings = lasting(_aligned_blocks(outlines, pairs, min_block_chars))
+        findings = lasting(_findings(keep(_outlines(docs)), rare_count, min_block_chars, keep))
     blocks = F.col("removed_blocks")
     return with_findings(docs, findings).withColumns(
         {
@@ -84,58 +90,85 @@ def _outlines(docs: DataFrame) -> DataFrame:
     return described.dropDuplicates(["document"])
 
 
-def _overlapping_pairs(
-    outlines: DataFrame, rare_count: int, min_block_chars: int, keep: Keep
-) -> DataFrame:
-    """Each `later` document, the `earlier` first holders of its telling lines, and their pages."""
-    lines = (
-        outlines.withColumn("line_count", F.array_size("lines"))
-        .select("document", "line_count", F.posexplode("lines"))
-        .select("document", "pos", "line_count", "col.hash", "col.chars")
+def _findings(outlines: DataFrame, rare_count: int, min_block_chars: int, keep: Keep) -> DataFrame:
+    """Each document's `removed_blocks`, once its repeated runs are cut or have no holder left."""
+
+    def advanced(progress: DataFrame, pairs: DataFrame) -> DataFrame:
+        return keep(_with_blocks(progress, _aligned_blocks(outlines, keep(pairs), min_block_chars)))
+
+    runs = keep(line_runs(outlines, min_block_chars))
+    repeats = keep(_repeated_runs(runs, keep))
+    progress = repeats.groupBy("document").agg(
+        F.array().cast(BLOCKS_TYPE).alias("removed_blocks"),
+        F.collect_list(F.struct("run", "occurrences", "start", "end")).alias("uncut"),
     )
-    first_place = F.min(F.struct("document", "pos", "line_count")).alias("first")
-    counted = lines.groupBy("hash").agg(F.count("*").alias("occurrences"), first_place)
-    shared = keep(counted.where("occurrences > 1"))
-
-    in_order = Window.partitionBy("document").orderBy("pos")
-    stretch = Window.partitionBy("document", "stretch")
-    telling = (
-        (F.col("occurrences") <= rare_count)
-        | (F.sum("chars").over(stretch) >= min_block_chars)
-        | (F.count("*").over(stretch) == F.col("line_count"))
+    progress = advanced(progress, _pairs(repeats, parts=1))
+
+    finished, turns = [], range(rare_count)
+    while True:
+        has_holders_left = F.exists("uncut", lambda run: run["occurrences"] > turns.start)
+        finished.append(progress.where(~has_holders_left))
+        progress = progress.where(has_holders_left)
+        if progress.isEmpty():
+            return union_all(finished).where(F.array_size("removed_blocks") > 0).drop("uncut")
+        holders = _other_holders(runs, progress, turns, keep)
+        progress = advanced(progress, _pairs(holders, parts=turns.stop // rare_count))
+        turns = range(turns.stop, turns.stop * GROWTH_PER_PASS)
+
+
+def _repeated_runs(runs: DataFrame, keep: Keep) -> DataFrame:
+    """The runs that could be cut, each with its first holder and its `low` and `high` there."""
+    counted = runs.groupBy("run").agg(
+        F.count("*").alias("occurrences"),
+        F.min(F.struct(F.col("document").alias("earlier"), "low", "high")).alias("first"),
     )
-    # A common block cannot go beyond the stretch of lines that have all been seen before.
-    shift = F.col("first.pos") - F.col("pos")
-    lowest = F.greatest(F.min("pos").over(stretch) + shift, F.lit(0))
-    highest = F.least(F.max("pos").over(stretch) + shift, F.col("first.line_count") - 1)
-    reach = {"low": F.floor(lowest / LINES_PER_PAGE), "high": F.floor(highest / LINES_PER_PAGE)}
-    pages = F.sequence("low", "high").cast("array<int>")
-    return (
-        spread_join(lines, shared, ["hash"], apart_by=["document"])
-        .where("first.document < document")
-        .withColumn("stretch", F.col("pos") - F.row_number().over(in_order))
-        .withColumns({"telling": telling, **reach})
-        .where("telling")
-        .select(F.col("document").alias("later"), F.col("first.document").alias("earlier"), *reach)
-        .distinct()
-        .select("later", "earlier", F.explode(pages).alias("page"))
+    shared = keep(counted.where("occurrences > 1").select("run", "occurrences", "first.*"))
+    blocks = runs.where("is_block").select("document", "run", "start", "end")
+    return spread_join(blocks, shared, ["run"], apart_by=["document"]).where("earlier < document")
+
+
+def _other_holders(runs: DataFrame, progress: DataFrame, turns: range, keep: Keep) -> DataFrame:
+    """The earlier holders of each document's uncut runs whose turn it is, with all their lines.
+
+    Every holder has one turn, which is less than the number of the run's occurrences.
+    """
+    uncut = progress.select("document", F.inline("uncut")).where(F.col("occurrences") > turns.start)
+    places = runs.selectExpr("run", "document AS earlier", "line_count - 1 AS high")
+    counts = uncut.select("run", "occurrences").distinct()
+    turn = F.pmod(F.xxhash64("earlier"), F.col("occurrences"))
+    holders = keep(
+        spread_join(places, counts, ["run"], apart_by=["earlier"])
+        .where(turn.between(turns.start, turns.stop - 1))
+        .select("run", "earlier", F.lit(0).alias("low"), "high")
         .distinct()
     )
+    wanted = uncut.select("document", "run").distinct()
+    return spread_join(wanted, holders, ["run"], apart_by=["document"]).where("earlier < document")
+
+
+def _pairs(holders: DataFrame, parts: int) -> DataFrame:
+    """Each `later` document and the pages of its `earlier` partners, which are dealt into parts."""
+    pages = F.sequence(*(F.floor(F.col(edge) / LINES_PER_PAGE) for edge in ("low", "high")))
+    return holders.select(
+        F.col("document").alias("later"),
+        F.pmod(F.hash("earlier"), F.lit(parts)).alias("part"),
+        "earlier",
+        F.explode(pages.cast("array<int>")).alias("page"),
+    ).distinct()
 
 
 def _aligned_blocks(outlines: DataFrame, pairs: DataFrame, min_block_chars: int) -> DataFrame:
-    """Stream each later document's outline, and then its partners' pages, through the diff."""
+    """Stream a later document's outline, and then a part of its partners, through the diff."""
     schema = to_arrow_schema(StructType.fromDDL(FINDINGS_SCHEMA))
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in _few_at_a_time(batch))
         findings = (
             {"document": later, "removed_blocks": blocks}
-            for later, group in groupby(rows, itemgetter("later"))
+            for (later, _), group in groupby(rows, itemgetter("later", "part"))
             if (blocks := _disjoint(_common_blocks(next(group), group, min_block_chars)))
         )
-        while some := list(islice(findings, DOCUMENTS_PER_BATCH)):
-            yield pa.RecordBatch.from_pylist(some, schema)
+        return _in_batches(findings, schema)
 
     def paged(hashes: Column) -> Column:
         starts = F.sequence(F.lit(1), F.greatest(F.size(hashes), F.lit(1)), F.lit(LINES_PER_PAGE))
@@ -145,15 +178,52 @@ def _aligned_blocks(outlines: DataFrame, pairs: DataFrame, min_block_chars: int)
     pages = outlines.select(F.col("document").alias("earlier"), numbered_pages)
     partners = spread_join(pairs, pages, ["earlier", "page"], apart_by=["later"])
     own = outlines.selectExpr("document AS later", "lines.number", "lines.hash", "lines.chars")
+    parts = pairs.select("later", "part").distinct()
     return (
-        union_all([own.join(pairs, "later", "semi"), partners])
-        .repartition("later")
-        .sortWithinPartitions("later", F.asc_nulls_first("earlier"), "page")
+        union_all([parts.join(own, "later", "left"), partners])
+        .repartition("later", "part")
+        .sortWithinPartitions("later", "part", F.asc_nulls_first("earlier"), "page")
         .withColumn("source_id", id_of("earlier"))
         .mapInArrow(align, FINDINGS_SCHEMA)
     )
 
 
+def _with_blocks(progress: DataFrame, aligned: DataFrame) -> DataFrame:
+    """Add the aligned blocks to each document's, and strike the runs they cover from `uncut`."""
+    schema = to_arrow_schema(StructType.fromDDL(PROGRESS_SCHEMA))
+
+    def updated(row: dict) -> dict:
+        every = chain(row["removed_blocks"], *(row["found"] or []))
+        blocks = _disjoint(map(itemgetter("start", "end", "source_id"), every))
+        return row | {"removed_blocks": blocks, "uncut": _uncovered(row["uncut"], blocks)}
+
+    def update(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in _few_at_a_time(batch))
+        return _in_batches(map(updated, rows), schema)
+
+    found = aligned.groupBy("document").agg(
+        F.sort_array(F.collect_list("removed_blocks")).alias("found")
+    )
+    return progress.join(found, "document", "left").mapInArrow(update, PROGRESS_SCHEMA)
+
+
+def _uncovered(runs: Iterable[dict], blocks: Iterable[Block]) -> list[dict]:
+    """The runs that have a line outside these sorted, disjoint blocks."""
+    starts, ends = [0], [0]
+    for start, end, _ in blocks:
+        if start == ends[-1]:
+            ends[-1] = end
+        else:
+            starts.append(start)
+            ends.append(end)
+    return [run for run in runs if ends[bisect_right(starts, run["start"]) - 1] < run["end"]]
+
+
+def _in_batches(rows: Iterator[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    while some := list(islice(rows, DOCUMENTS_PER_BATCH)):
+        yield pa.RecordBatch.from_pylist(some, schema)
+
+
 def _few_at_a_time(batch: pa.RecordBatch, count: int = 64) -> Iterator[dict]:
     for at in range(0, len(batch), count):
         yield from batch.slice(at, count).to_pylist()

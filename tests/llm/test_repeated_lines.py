@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from itertools import pairwise
+import random
+from itertools import groupby, pairwise
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -24,6 +26,21 @@ def cut(spark, *texts, **options):
     return [(row.text.split("\n"), row.removed_blocks) for row in rows]
 
 
+def surviving_lines(lines, earlier_texts):
+    """The lines that stay after a diff with every one of the earlier texts."""
+    gone, numbers = set(), [number for number, line in enumerate(lines) if line]
+    own = [lines[number] for number in numbers]
+    for other in ([line for line in text if line] for text in earlier_texts):
+        ours = [at for at, line in enumerate(own) if line in other]
+        theirs = [at for at, line in enumerate(other) if line in own]
+        matches = patience_matches([own[at] for at in ours], [other[at] for at in theirs])
+        shifts = {ours[a]: (ours[a] - n, theirs[b] - n) for n, (a, b) in enumerate(matches)}
+        for block in (list(run) for _, run in groupby(shifts, shifts.get)):
+            if sum(len(own[at]) for at in block) >= 40 or len(block) == len(own):
+                gone.update(range(numbers[block[0]], numbers[block[-1]] + 1))
+    return [line for number, line in enumerate(lines) if number not in gone] or [""]
+
+
 @settings(deadline=None, database=None)
 @given(st.text("abcdef", max_size=15), st.text("abcdef", max_size=15))
 def test_matches_are_equal_items_in_order(one, other):
@@ -59,6 +76,25 @@ def test_aligned_blocks_leave_the_later_document(spark):
     ]
 
 
+def test_a_copy_of_a_reordered_text_becomes_empty(spark):
+    assert cut(spark, [A, B], *[[B, A]] * 3)[2:] == [([""], [(0, 2, 1)])] * 2
+
+
+def test_a_block_goes_whose_lines_first_occur_apart(spark):
+    block = ["x" * 15, "y" * 15, "z" * 15]
+    results = cut(spark, *([line] for line in block), [A, *block], [*block, B])
+    assert results[3:] == [([A, *block], []), ([B], [(0, 3, 3)])]
+
+
+@pytest.mark.parametrize("rare_count", [2, 100])
+def test_the_cuts_are_those_of_a_diff_with_every_earlier_text(spark, rare_count):
+    chooser = random.Random(0)
+    pool = [A, B, C, D, "", "", "}", "-", *(letter * 15 for letter in "uvwxyz")]
+    texts = [chooser.choices(pool, k=chooser.randint(1, 9)) for _ in range(300)]
+    expected = [surviving_lines(lines, texts[:at]) for at, lines in enumerate(texts)]
+    assert [lines for lines, _ in cut(spark, *texts, rare_count=rare_count)] == expected
+
+
 def test_frequent_footers_and_much_copied_passages_go(spark):
     own = [prose(100 + number, 12) for number in range(20)]
     with_footer = [[line, X] for line in own[:10]]
