@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from somnolake.feeds import ACTIVITY_FEEDS, BILLING, CLINICIAN_NOTES, Feed
 from somnolake.ingestion.raw_tables import clustered
 from somnolake.operators.frames import union_all
+from somnolake.operators.sieve import KeySieve
 from somnolake.plans.build import build
 from somnolake.privacy.export import EXPORTS, export_by_clinic
 from somnolake.session import side_by_side
@@ -36,9 +37,9 @@ def erase(warehouse: Warehouse, patient_ids: DataFrame, today: date) -> list[str
     """
     spark = warehouse.spark
     with shared_folder(spark).work_folder() as work:
-        listed = work.keep(patient_ids.select("patient_id").dropna().distinct())
-        theirs = warehouse.read("appointments").join(listed, "patient_id", "semi")
-        visits = work.keep(theirs.select(F.col("appointment_id").alias("visit")).distinct())
+        listed = KeySieve.of(patient_ids, "patient_id", work)
+        theirs = listed.pick(warehouse.read("appointments"))
+        visits = work.keep(theirs.select("appointment_id").distinct())
         rewrite = partial(_erase_from, warehouse, listed, visits)
         side_by_side(spark, rewrite, LINKED_BY_VISIT)
         side_by_side(spark, rewrite, set(ACTIVITY_FEEDS) - set(LINKED_BY_VISIT))
@@ -61,13 +62,13 @@ def row_counts(warehouse: Warehouse) -> dict[str, int]:
     return dict(union_all(counts).collect())
 
 
-def _erase_from(warehouse: Warehouse, listed: DataFrame, visits: DataFrame, feed: Feed) -> None:
+def _erase_from(warehouse: Warehouse, listed: KeySieve, visits: DataFrame, feed: Feed) -> None:
     def rest(rows: DataFrame) -> DataFrame:
-        rows = rows.join(listed, "patient_id", "anti")
-        if feed in LINKED_BY_VISIT:
-            nameless = (F.col("appointment_id") == F.col("visit")) & F.isnull("patient_id")
-            rows = rows.join(visits, nameless, "anti")
-        return clustered(rows, feed)
+        if feed not in LINKED_BY_VISIT:
+            return clustered(listed.drop(rows), feed)
+        named = listed.drop(rows.where(F.isnotnull("patient_id")))
+        nameless = rows.where(F.isnull("patient_id")).join(visits, "appointment_id", "anti")
+        return clustered(named.unionByName(nameless), feed)
 
     warehouse.table(feed.name).rewrite(rest)
     warehouse.register(feed.name)

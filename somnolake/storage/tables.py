@@ -84,7 +84,8 @@ class Table:
         self.spark = root.spark
         self.root = root
         self.schema = schema
-        self.write_options: dict[str, str] = {}
+        # Ids and hashes fill most of a table, and Spark's default, Snappy, hardly shrinks them.
+        self.write_options = {"compression": "zstd"}
 
     def location(self) -> Folder:
         """The folder that holds the current rows."""
@@ -195,7 +196,7 @@ class KeyedTable(Table):
         self.keys = list(keys)
         self.max_batches = max_batches
         # A lookup tries hundreds of keys at once, so false positives must be rare.
-        self.write_options = {
+        self.write_options |= {
             f"parquet.bloom.filter.enabled#{self.keys[0]}": "true",
             f"parquet.bloom.filter.fpp#{self.keys[0]}": "0.0001",
             f"parquet.bloom.filter.candidates.number#{self.keys[0]}": "10",

@@ -31,3 +31,17 @@ def busiest_share(rows: DataFrame) -> float:
     """The share of the rows that the fullest task puts out, with every column computed."""
     tasks = rows.select("*", F.spark_partition_id().alias("task")).toArrow()["task"]
     return max(tasks.value_counts().field("counts").to_pylist()) / len(tasks)
+
+
+def shuffled_rows(rows: DataFrame, column: str) -> int:
+    """How many rows with this column are shuffled to compute a frame. Needs `plain_shuffles`."""
+
+    def under(node) -> int:
+        children, count = node.children(), 0
+        if node.nodeName() == "Exchange" and column in list(node.schema().fieldNames()):
+            count = node.metrics().apply("shuffleRecordsWritten").value()
+        return count + sum(under(children.apply(place)) for place in range(children.size()))
+
+    plan = rows._jdf.queryExecution().executedPlan()
+    plan.execute().count()
+    return under(plan)

@@ -13,6 +13,7 @@ from somnolake.cli import main
 from somnolake.feeds import ACTIVITY_FEEDS, APPOINTMENTS, FEEDS
 from somnolake.functions.dates import REPORTING_DAY
 from somnolake.ingestion.compaction import compact_table, disk_usage
+from somnolake.ingestion.raw_tables import as_raw_rows
 from somnolake.ingestion.typed_batches import offer_batches
 from somnolake.operators.frames import literal_frame
 from somnolake.plain_sql import plain_sql
@@ -25,6 +26,7 @@ from somnolake.storage.folders import Folder
 from somnolake.storage.tables import Table, leftovers
 from tests.support.compare import assert_same_rows
 from tests.support.files import extract_of
+from tests.support.plans import shuffled_rows
 from tests.support.small_chain import small_chain
 
 
@@ -80,6 +82,32 @@ def test_an_erasure_that_stops_is_finished_and_leaves_no_trace(spark, warehouse,
     assert not any(f"'{value}'" in on_disk for value in ("P2", "a5", "erased_by_visit"))
 
 
+@pytest.mark.usefixtures("plain_shuffles")
+def test_an_erasure_shuffles_the_rows_that_stay_only_to_cluster_them(spark, warehouse, monkeypatch):
+    for feed in ACTIVITY_FEEDS:
+        records = [{feed.key: f"r{number}", "patient_id": f"P{number}"} for number in range(200)]
+        warehouse.append(feed.name, as_raw_rows(extract_of(spark, feed.name, *records), feed))
+    shuffled, rewrite = {}, Table.rewrite
+
+    def count_and_rewrite(table, change):
+        feed = FEEDS[Path(table.root.path).name]
+        shuffled[feed.name] = shuffled_rows(change(table.read()), "_ingested_at")
+        rewrite(table, change)
+
+    monkeypatch.setattr(Table, "rewrite", count_and_rewrite)
+    listed = spark.range(10).selectExpr("concat('P', id) AS patient_id")
+    erasure.erase(warehouse, listed, REPORTING_DAY)
+    assert shuffled == {feed.name: 10 + (190 if feed.cluster_by else 0) for feed in ACTIVITY_FEEDS}
+    assert {warehouse.read(feed.name).count() for feed in ACTIVITY_FEEDS} == {190}
+
+
+@pytest.mark.parametrize("name", ["appointments", "fct_appointments"])
+def test_stored_ids_take_much_less_room_than_their_text(spark, warehouse, name):
+    ids = spark.range(20_000, numPartitions=1).selectExpr("md5(string(id)) AS appointment_id")
+    warehouse.replace(name, ids.unionByName(warehouse.read(name), allowMissingColumns=True))
+    assert disk_usage(warehouse.table(name).location()).size < 0.8 * 32 * 20_000
+
+
 def test_an_erasure_fails_while_versions_of_other_runs_remain(spark, warehouse, tmp_path, capsys):
     earlier = Path(tmp_path, "warehouse/raw/patients/version-00000001")
     extract_of(spark, "patients", {"patient_id": "P1"}).write.parquet(f"{earlier}/batch-00000001")
